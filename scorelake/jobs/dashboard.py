@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from scorelake import schemas
 from scorelake.operators.attempts import attempt_scores
+from scorelake.operators.filters import filterable_questions
 from scorelake.operators.interactions import question_interactions
 from scorelake.operators.overview import headline_figures, overview_by_test
 from scorelake.operators.question_stats import question_insights
@@ -29,10 +30,11 @@ def refresh_tabs(warehouse: Warehouse, sources: Sources, as_of: datetime) -> Dat
     if attempts.isEmpty():
         attempts = checkpoint(attempt_scores(sources.answers, sources.questions, sources.sessions))
 
+    insights = question_insights(interactions)
     activity = (sources.tests, sources.sessions, sources.submissions, attempts)
     warehouse[schemas.DASHBOARD_ACCURACY].replace(accuracy_over_time(sources.answers, sources.questions))
     warehouse[schemas.DASHBOARD_TESTS].replace(overview_by_test(*activity))
-    warehouse[schemas.DASHBOARD_QUESTIONS].replace(question_insights(interactions))
+    warehouse[schemas.DASHBOARD_QUESTIONS].replace(filterable_questions(insights, sources.questions, sources.tests))
     warehouse[schemas.DASHBOARD_SESSIONS].replace(session_statuses(sources.sessions, sources.tests, as_of))
     warehouse[schemas.DASHBOARD_HEADLINES].replace(headline_figures(*activity, as_of))
     return warehouse[schemas.DASHBOARD_HEADLINES].read()

@@ -69,6 +69,29 @@ def filterable_attempts(attempts: DataFrame, submissions: DataFrame, tests: Data
     return lookup(described, tests.select("test_id", "title"), "test_id", "left")
 
 
+def filterable_questions(insights: DataFrame, questions: DataFrame, tests: DataFrame) -> DataFrame:
+    """Question insights with the id and title of the question's test, so that the title filter applies."""
+    in_test = insights.join(questions.select("question_id", "test_id"), "question_id")
+    return lookup(in_test, tests.select("test_id", "title"), "test_id", "left")
+
+
+def question_filter_cube(questions: DataFrame) -> DataFrame:
+    """The question tab's figures for every combination of title and difficulty, each also left open.
+
+    ``rolled_up`` adds 2 and 1 for the two being left open.
+    """
+    figures = {
+        "questions": F.count("*"),
+        "total_attempts": F.sum("total_attempts"),
+        "revisit_count": F.sum("revisit_count"),
+        "avg_accuracy_percent": F.avg("accuracy_percent"),
+    }
+    cube = questions.cube("title", "difficulty").agg(
+        F.grouping_id().cast("int").alias("rolled_up"), *(figure.alias(name) for name, figure in figures.items())
+    )
+    return cube.select("rolled_up", "title", "difficulty", *figures)
+
+
 def daily_figures_by_view(attempts: DataFrame, views: Mapping[str, DashboardFilter]) -> DataFrame:
     """The daily figures of several named filter settings, from one pass over filterable attempts."""
     passed = F.array(*(F.when(view.condition(attempts.columns), name) for name, view in views.items()))

@@ -8,18 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def literal_row(spark: SparkSession, schema: StructType, values: Sequence[object]) -> DataFrame:
-    """One row of scalars as a DataFrame. Unlike ``createDataFrame``, it needs no Python worker."""
-    cells = (
-        F.lit(None if value is None else str(value)).cast(field.dataType).alias(field.name)
-        for field, value in zip(schema, values, strict=True)
-    )
-    return spark.range(1, numPartitions=1).select(*cells)
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame, which the optimizer removes from the joins and unions it takes part in."""
-    return literal_row(spark, schema, [None] * len(schema)).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

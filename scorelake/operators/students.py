@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions.measures import percent, zero_if_negligible
-from scorelake.functions.predicates import all_present
-from scorelake.functions.times import day_of
+from scorelake.functions.predicates import all_present, is_completed
+from scorelake.functions.times import day_of, mean_seconds, seconds_between
 from scorelake.operators.attempts import attempt_points
-from scorelake.operators.frames import with_overall_scope
+from scorelake.operators.frames import stack, with_overall_scope
 from scorelake.operators.interactions import graded, time_spent
 from scorelake.operators.joins import lookup
 from scorelake.operators.sequences import with_position, with_preceding
@@ -18,6 +18,28 @@ from scorelake.session import checkpoint
 SKETCH_PRECISION = 14
 
 
+def student_overview(sessions: DataFrame, submissions: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The dashboard's headline figures for each student with any activity, defined as for the platform."""
+    activity = [
+        sessions.select("student_id", "session_id"),
+        submissions.select("student_id", "submission_id", "completion_status"),
+        attempts.select("student_id", "score", seconds_between("test_start_time", "test_submit_time").alias("seconds")),
+    ]
+    return (
+        stack(activity)
+        .where(all_present("student_id"))
+        .groupBy("student_id")
+        .agg(
+            F.count("session_id").alias("tests_started"),
+            F.count_if(is_completed()).alias("tests_completed"),
+            F.count_if(~is_completed()).alias("tests_not_completed"),
+            percent(F.count_if(is_completed()), F.count("submission_id")).alias("completion_rate"),
+            F.avg("score").alias("avg_score"),
+            mean_seconds(F.sum("seconds"), F.count("seconds")).alias("avg_completion_seconds"),
+        )
+    )
+
+
 def work_per_test(interactions: DataFrame) -> DataFrame:
     """Per student and test: the time on its questions, and the questions touched and finally right."""
     return interactions.groupBy(*ATTEMPT_KEY).agg(

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.jobs.dashboard import refresh_tabs
 from scorelake.jobs.environment import Environment
-from scorelake.operators import filters, funnels, overview, submissions
+from scorelake.operators import filters, funnels, overview, question_stats, submissions
 from scorelake.plans.defaults import AS_OF, VIEWS
-from scorelake.plans.inputs import attempts_of, submitted_attempts_of
+from scorelake.plans.inputs import attempts_of, interactions_of, submitted_attempts_of
 from scorelake.sources.tables import Sources
 
 
@@ -31,6 +31,13 @@ def dashboard_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filter_cube(_filterable_attempts(Sources.parquet(spark, data_dir)))
 
 
+def question_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions, attempts, revisits and mean accuracy for every combination of test title and difficulty."""
+    sources = Sources.parquet(spark, data_dir)
+    insights = question_stats.question_insights(interactions_of(sources))
+    return filters.question_filter_cube(filters.filterable_questions(insights, sources.questions, sources.tests))
+
+
 def overview_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test with its starters, completions, attempts, mean score and mean time."""
     sources = Sources.parquet(spark, data_dir)

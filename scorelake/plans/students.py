@@ -7,6 +7,12 @@ from scorelake.plans.inputs import attempts_of, interactions_of, submitted_attem
 from scorelake.sources.tables import Sources
 
 
+def student_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's tests started and completed, completion rate, mean score and mean time to complete."""
+    sources = Sources.parquet(spark, data_dir)
+    return students.student_overview(sources.sessions, sources.submissions, submitted_attempts_of(sources))
+
+
 def accuracy_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily accuracy, overall and per student."""
     sources = Sources.parquet(spark, data_dir)

@@ -31,7 +31,9 @@ class TableSpec:
         name: The table's name in a folder or database.
         schema: The columns that readers see.
         key: The columns by which a change finds the stored rows that it affects.
-        dated_by: The timestamp by whose day the warehouse partitions the table, if any.
+        dated_by: The timestamp by whose date the warehouse partitions the table, if any.
+        partition_days: The days in a partition. Tables with about a row per answer take one; the
+            others are many times smaller and take a week. It cannot change once rows are stored.
         bookkeeping: Further columns that the warehouse stores so that later changes can be merged.
     """
 
@@ -39,6 +41,7 @@ class TableSpec:
     schema: T.StructType
     key: tuple[str, ...] = ()
     dated_by: str | None = None
+    partition_days: int = 7
     bookkeeping: T.StructType = field(default_factory=T.StructType)
 
     @property
@@ -106,6 +109,7 @@ ANSWERS = TableSpec(
     ),
     key=("answer_id",),
     dated_by="answered_at",
+    partition_days=1,
     bookkeeping=_schema(received_at=TIMESTAMP, file_name=STRING, line_no=BIGINT),
 )
 SUBMISSIONS = TableSpec(
@@ -169,6 +173,7 @@ INTERACTION_FACT = TableSpec(
     ),
     key=INTERACTION_KEY,
     dated_by="first_answer_time",
+    partition_days=1,
     bookkeeping=_schema(last_answer_id=BIGINT),
 )
 # The same fact as left by a loader that appends each window's rows instead of merging them.
@@ -303,6 +308,7 @@ DISTINCT_ANSWERS = TableSpec(
     _schema(*ANSWERS.schema[1:], hour_start=TIMESTAMP),
     key=("test_id", "hour_start"),
     dated_by="hour_start",
+    partition_days=1,
 )
 SUBMIT_TIMES = TableSpec(
     "submit_times",
@@ -372,6 +378,8 @@ DASHBOARD_QUESTIONS = TableSpec(
     "dashboard_questions",
     _schema(
         question_id=BIGINT,
+        test_id=BIGINT,
+        title=STRING,
         total_attempts=BIGINT,
         accuracy_percent=DOUBLE,
         revisit_count=BIGINT,

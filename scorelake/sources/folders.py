@@ -4,15 +4,14 @@ Spark cannot overwrite partitions atomically: a job that stops while committing
 them deleted. So every write goes to a new, numbered folder, and counts only once Spark has put its
 ``_SUCCESS`` marker there::
 
-    <table>/00000001.table/day=2024-05-01/       supersedes everything before it
-    <table>/00000002.days/day=2024-05-01/        supersedes the days for which it has a folder
-    <table>/00000003.none.<batch>/day=.../       supersedes nothing
+    <table>/00000001.whole/day=2024-05-01/           replaces everything before it
+    <table>/00000002.partitions/day=2024-05-01/      replaces the partitions it has a folder for
+    <table>/00000003.added.<batch>/day=2024-05-01/   replaces nothing
 
 Nothing is ever deleted here, so a running reader is never disturbed.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,19 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 DAY = "day"
 
 
-class Supersedes(StrEnum):
-    TABLE = "table"
-    DAYS = "days"
-    NONE = "none"
+class Extent(StrEnum):
+    """What a write's rows stand for."""
 
-
-@dataclass(frozen=True)
-class Write:
-    """A finished write: what it supersedes, the batch it applied, and its folder for each day."""
-
-    supersedes: Supersedes
-    batch: str | None
-    days: dict[str, str]
+    WHOLE = "whole"
+    PARTITIONS = "partitions"
+    ADDED = "added"
 
 
 class TableFolder:
@@ -42,49 +34,54 @@ class TableFolder:
         self._path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._finished: dict[str, list[str]] = {}
+
+    def exists(self) -> bool:
+        return next(self._writes(), None) is not None
 
-    def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        finished = []
-        for name in self._names_in(self._path):
-            children = self._names_in(f"{self._path}/{name}")
-            if "_SUCCESS" in children:
-                _, supersedes, *batch = name.split(".", 2)
-                days = {
-                    child.removeprefix(f"{DAY}="): f"{self._path}/{name}/{child}"
-                    for child in children
-                    if child.startswith(f"{DAY}=")
-                }
-                finished.append(Write(Supersedes(supersedes), batch[0] if batch else None, days))
-        return finished
+    def holds(self, batch: str) -> bool:
+        return any(self._is_finished(name) for name in self._names_in(self._path) if name.endswith(f".{batch}"))
 
     def current(self) -> dict[str, list[str]]:
-        """For each day, the folders that hold its rows now."""
+        """For each partition, named by its first day, the folders that hold its rows now."""
         folders: dict[str, list[str]] = {}
-        for write in self.writes():
-            if write.supersedes is Supersedes.TABLE:
-                folders.clear()
-            for day, folder in write.days.items():
-                earlier = folders.get(day, []) if write.supersedes is Supersedes.NONE else []
-                folders[day] = [*earlier, folder]
+        replaced: set[str] = set()
+        for extent, partitions in self._writes():
+            for day in partitions.keys() - replaced:
+                folders.setdefault(day, []).append(partitions[day])
+            if extent == Extent.WHOLE:
+                break
+            if extent == Extent.PARTITIONS:
+                replaced.update(partitions)
         return folders
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need."""
-        current = {folder for folders in self.current().values() for folder in folders}
-        return [folder for write in self.writes() for folder in write.days.values() if folder not in current]
+        written = {folder for _, partitions in self._writes() for folder in partitions.values()}
+        return sorted(written.difference(*self.current().values()))
 
-    def write(self, rows: DataFrame, supersedes: Supersedes, batch: str | None, days: Iterable[str] = ()) -> None:
-        """Write ``rows`` by their ``day`` column. Each of ``days`` gets a folder even without rows."""
+    def write(self, rows: DataFrame, extent: Extent, batch: str | None, replaced: Iterable[str] = ()) -> None:
+        """Write ``rows`` by their ``day`` column. A ``replaced`` partition gets a folder even without rows."""
         number = 1 + max((int(name.partition(".")[0]) for name in self._names_in(self._path)), default=0)
-        folder = f"{self._path}/{number:08d}.{supersedes}" + (f".{batch}" if batch else "")
-        for day in days:
+        folder = f"{self._path}/{number:08d}.{extent}" + (f".{batch}" if batch else "")
+        for day in replaced:
             self._files.mkdirs(self._hadoop_path(f"{folder}/{DAY}={day}"))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, mode="append", partitionBy=DAY)
 
+    def _writes(self) -> Iterator[tuple[Extent, dict[str, str]]]:
+        """The finished writes, newest first: the extent of each, and its folder for each partition."""
+        for name in filter(self._is_finished, sorted(self._names_in(self._path), reverse=True)):
+            days = (child.removeprefix(f"{DAY}=") for child in self._finished[name] if child.startswith(f"{DAY}="))
+            yield Extent(name.split(".")[1]), {day: f"{self._path}/{name}/{DAY}={day}" for day in days}
+
+    def _is_finished(self, name: str) -> bool:
+        if name not in self._finished and "_SUCCESS" in (children := self._names_in(f"{self._path}/{name}")):
+            self._finished[name] = children
+        return name in self._finished
+
     def _names_in(self, folder: str) -> list[str]:
         path = self._hadoop_path(folder)
         if not self._files.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(path))
+        return [status.getPath().getName() for status in self._files.listStatus(path)]

@@ -1,10 +1,11 @@
-"""The warehouse: Parquet tables, partitioned by day, that jobs append to, merge into and replace.
+"""The warehouse: Parquet tables, partitioned by date, that jobs append to, merge into and replace.
 
-A change rewrites only the days that it touches, and takes effect as a whole or not at all. A table
-has one writer at a time, except that appends under different batch names may run side by side.
+A change rewrites only the partitions that it touches, and takes effect as a whole or not at all. A
+table has one writer at a time, except that appends under different batch names may run side by side.
 """
 
 from collections.abc import Callable, Collection
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from scorelake.operators.frames import no_rows, stack
 from scorelake.operators.joins import broadcast_if_small
 from scorelake.schemas import TableSpec
 from scorelake.session import checkpoint
-from scorelake.sources.folders import DAY, Supersedes, TableFolder
+from scorelake.sources.folders import DAY, Extent, TableFolder
 from scorelake.sources.tables import check_schema
 
 _UNDATED = "undated"
@@ -34,49 +35,49 @@ class Table:
         self._spark = spark
 
     def exists(self) -> bool:
-        return bool(self.folder.writes())
+        return self.folder.exists()
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes don't affect the result. Empty if it is absent."""
         return self.stored().select(*self.spec.columns)
 
-    def stored(self, days: Collection[str] | None = None) -> DataFrame:
-        """The rows with their bookkeeping columns, of all days or of some (as ``YYYY-MM-DD``)."""
+    def stored(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows with their bookkeeping columns, of all partitions or of the named ones."""
         current = self.folder.current()
-        paths = [path for day in current if days is None or day in days for path in current[day]]
+        paths = sorted(path for day in current if partitions is None or day in partitions for path in current[day])
         if not paths:
             return no_rows(self._spark, self.spec.stored_schema)
         return self._spark.read.schema(self.spec.stored_schema).parquet(*paths)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share their key with any of ``rows``."""
-        days = self._days_of(rows) if self.spec.dated_by in self.spec.key else None
-        return self.stored(days).join(self._keys_of(rows), list(self.spec.key), "left_semi")
+        """The stored rows that share their key with any of ``rows``, which should be checkpointed."""
+        partitions = self._partitions_of(rows) if self.spec.dated_by in self.spec.key else None
+        return self.stored(partitions).join(self._keys_of(rows), list(self.spec.key), "left_semi")
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or with ``rows``, unless it exists."""
         if not self.exists():
-            self.replace(no_rows(self._spark, self.spec.stored_schema) if rows is None else rows)
+            self.replace(self.stored() if rows is None else rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, Supersedes.TABLE)
+        self._write(rows, Extent.WHOLE)
 
     def compact(self) -> None:
-        """Rewrite the table in few files, as tables that grow by appends need now and then."""
+        """Rewrite the table in few files and folders, as one that changes often needs now and then."""
         self.replace(self.stored().hint("rebalance"))
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows`` without reading the table."""
-        if not self._holds(batch):
-            self._write(rows, Supersedes.NONE, batch)
+        if not self.folder.holds(batch):
+            self._write(rows, Extent.ADDED, batch)
 
     def replace_window(self, rows: DataFrame, window: TimeWindow) -> None:
         """Put ``rows``, which are dated within ``window``, in place of the stored rows that are."""
-        first, last = window.start.date().isoformat(), window.end.date().isoformat()
-        days = [day for day in self.folder.current() if first <= day <= last]
-        kept = self.stored(days).where(~window.contains(self.spec.dated_by))
-        self._write(stack([kept, rows]), Supersedes.DAYS, days=days)
+        too_early = window.start.date() - timedelta(days=self.spec.partition_days)
+        touched = [day for day in self.folder.current() if str(too_early) < day <= str(window.end.date())]
+        kept = self.stored(touched).where(~window.contains(self.spec.dated_by))
+        self._write(stack([kept, rows]), Extent.PARTITIONS, replaced=touched)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
         """Combine ``changes`` with the stored rows of their keys, and leave other rows alone.
@@ -84,14 +85,14 @@ class Table:
         ``combine`` gets both in one frame and returns the rows to store. Each of those must be dated
         like one of the rows it was made from.
         """
-        if self._holds(batch):
+        if batch and self.folder.holds(batch):
             return
         if not self.spec.dated_by or not self.folder.current():
-            self._write(combine(stack([self.stored(), changes])), Supersedes.TABLE, batch)
+            self._write(combine(stack([self.stored(), changes])), Extent.WHOLE, batch)
             return
         changes = checkpoint(changes)
-        days, matched, kept = self._split(changes, changes)
-        self._write(stack([kept, combine(stack([matched, changes]))]), Supersedes.DAYS, batch, days)
+        touched, matched, kept = self._split(changes, changes)
+        self._write(stack([kept, combine(stack([matched, changes]))]), Extent.PARTITIONS, batch, touched)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows of their keys, and add those with new keys.
@@ -102,30 +103,30 @@ class Table:
             self.replace(rows)
             return
         rows = checkpoint(self._declared_columns(rows))
-        days, _, kept = self._split(rows, rows if replacing is None else replacing)
-        self._write(stack([kept, rows]), Supersedes.DAYS, days=days)
+        touched, _, kept = self._split(rows, rows if replacing is None else replacing)
+        self._write(stack([kept, rows]), Extent.PARTITIONS, replaced=touched)
 
     def _split(self, incoming: DataFrame, affected: DataFrame) -> tuple[set[str], DataFrame, DataFrame]:
-        """The days that a change touches, and their stored rows with and without an affected key."""
+        """The stored partitions that a change touches, and their rows with and without an affected key."""
         key, keys = list(self.spec.key), self._keys_of(affected)
         outgoing = affected if self.spec.dated_by in key else self.stored().join(keys, key, "left_semi")
-        days = self._days_of(stack([incoming, outgoing]))
-        stored = self.stored(days)
-        return days, stored.join(keys, key, "left_semi"), stored.join(keys, key, "left_anti")
+        touched = self._partitions_of(stack([incoming, outgoing])) & self.folder.current().keys()
+        stored = self.stored(touched)
+        return touched, stored.join(keys, key, "left_semi"), stored.join(keys, key, "left_anti")
 
     def _keys_of(self, rows: DataFrame) -> DataFrame:
         return broadcast_if_small(rows.select(*self.spec.key))
 
-    def _days_of(self, rows: DataFrame) -> set[str]:
-        return {day for (day,) in rows.select(self._day()).distinct().collect()}
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        """At most one name per calendar day, however many rows there are."""
+        return {day for (day,) in rows.select(self._partition()).distinct().collect()}
 
-    def _day(self) -> Column:
+    def _partition(self) -> Column:
         if not self.spec.dated_by:
             return F.lit(_UNDATED)
-        return F.coalesce(day_of(self.spec.dated_by).cast("string"), F.lit(_UNDATED))
-
-    def _holds(self, batch: str | None) -> bool:
-        return batch is not None and any(write.batch == batch for write in self.folder.writes())
+        day = F.unix_date(day_of(self.spec.dated_by))
+        first_day = F.date_from_unix_date(day - F.pmod(day, self.spec.partition_days))
+        return F.coalesce(first_day.cast("string"), F.lit(_UNDATED))
 
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, checked; absent bookkeeping columns read back as null."""
@@ -135,14 +136,12 @@ class Table:
         check_schema(self.spec.name, rows.schema, declared)
         return rows
 
-    def _write(
-        self, rows: DataFrame, supersedes: Supersedes, batch: str | None = None, days: Collection[str] = ()
-    ) -> None:
-        rows = self._declared_columns(rows).withColumn(DAY, self._day())
+    def _write(self, rows: DataFrame, extent: Extent, batch: str | None = None, replaced: Collection[str] = ()) -> None:
+        rows = self._declared_columns(rows).withColumn(DAY, self._partition())
         if self.spec.dated_by:
-            # Quiet days get one file each, and a busy day is split over many tasks.
+            # A quiet partition gets one file, and a busy one is split over many tasks.
             rows = rows.hint("rebalance", DAY)
-        self.folder.write(rows, supersedes, batch, [day for day in self.folder.current() if day in days])
+        self.folder.write(rows, extent, batch, replaced)
 
 
 class Warehouse:
@@ -151,6 +150,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._tables: dict[str, Table] = {}
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{spec.name}", spec)
+        if spec.name not in self._tables:
+            self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec)
+        return self._tables[spec.name]
