@@ -25,5 +25,9 @@ def wide(count: Column) -> Column:
     return count.cast("decimal(38,0)")
 
 
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def logistic(log_odds: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-log_odds))

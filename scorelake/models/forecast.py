@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.times import HOUR, TimeWindow, timestamp_literal
 from scorelake.operators.arrivals import answers_per_hour
+from scorelake.session import checkpoint
 
 HORIZON = timedelta(weeks=1)
 LOOK_BACK = timedelta(weeks=12)
@@ -20,7 +21,7 @@ def hourly_forecast(answers: DataFrame, cutoff: datetime) -> DataFrame:
     a fixed length, and starts to count at the first hour that has an answer.
     """
     span = TimeWindow(cutoff - LOOK_BACK, cutoff + HORIZON)
-    counts = answers_per_hour(answers.where(span.contains("answered_at")))
+    counts = checkpoint(answers_per_hour(answers.where(span.contains("answered_at"))))
     hour = F.col("window_start")
     grid = answers.sparkSession.range((span.end - span.start) // HOUR, numPartitions=1).select(
         (timestamp_literal(span.start) + F.col("id") * F.lit(HOUR)).alias("window_start")

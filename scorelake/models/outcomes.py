@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.functions.measures import logistic
+from scorelake.functions.measures import clamp, logistic
 from scorelake.functions.predicates import all_present
 from scorelake.functions.times import timestamp_literal
 from scorelake.models.wording import predict_from_wording, shares_correct
@@ -45,10 +45,11 @@ def expected_scores(answers: DataFrame, questions: DataFrame, sessions: DataFram
     """For each attempt first answered from the cutoff on: its score, and the predicted one."""
     history = attempt_scores(answers.where(_before("answered_at", cutoff)), questions, sessions)
     history = checkpoint(history.select(*ATTEMPT_KEY, F.col("score").alias("outcome")))
-    coming = attempt_scores(answers, questions, sessions).where(~_before("first_answer_time", cutoff))
+    attempts = attempt_scores(answers, questions, sessions)
+    coming = attempts.where(~_before("first_answer_time", cutoff)).select(*ATTEMPT_KEY, "score")
     # A score averages many answers, so it is far less noisy than a yes or no and is shrunk less.
     shrinkage = {"test_id": 1.0, "student_id": 0.25}
-    return _add_effects(history, coming.select(*ATTEMPT_KEY, "score"), _mean_outcome(history), shrinkage, "predicted_score")
+    return _add_effects(history, coming, _mean_outcome(history), shrinkage, "predicted_score")
 
 
 def answer_chances(answers: DataFrame, questions: DataFrame, cutoff: datetime) -> DataFrame:
@@ -56,8 +57,9 @@ def answer_chances(answers: DataFrame, questions: DataFrame, cutoff: datetime) -
 
     Most coming questions are new, so the base rate is what their wording suggests.
     """
-    earlier = _interactions_before(answers, questions, cutoff)
-    wording = checkpoint(predict_from_wording(questions, earlier))
+    earlier = question_interactions(answers.where(_before("answered_at", cutoff)), questions)
+    earlier = checkpoint(earlier.select("student_id", "question_id", "is_correct"))
+    wording = checkpoint(predict_from_wording(questions, shares_correct(earlier)))
     history = lookup(earlier, wording, "question_id").withColumn("outcome", F.col("is_correct").cast("double"))
     coming = question_interactions(answers, questions).where(~_before("first_answer_time", cutoff))
     coming = lookup(coming.select(*INTERACTION_KEY, "is_correct"), wording, "question_id")
@@ -67,11 +69,12 @@ def answer_chances(answers: DataFrame, questions: DataFrame, cutoff: datetime) -
 
 def unseen_question_shares(answers: DataFrame, questions: DataFrame, cutoff: datetime) -> DataFrame:
     """For each question unanswered before the cutoff: its share of right answers, and the predicted one."""
-    earlier = _interactions_before(answers, questions, cutoff)
+    earlier = question_interactions(answers.where(_before("answered_at", cutoff)), questions)
     later = question_interactions(answers.where(~_before("answered_at", cutoff)), questions)
+    known = checkpoint(shares_correct(earlier))
     return (
-        predict_from_wording(questions, earlier)
-        .join(earlier.select("question_id").distinct(), "question_id", "left_anti")
+        predict_from_wording(questions, known)
+        .join(known, "question_id", "left_anti")
         .join(shares_correct(later), "question_id", "left")
         .select("question_id", "share_correct", "predicted_share")
     )
@@ -81,11 +84,6 @@ def _before(time: str, cutoff: datetime) -> Column:
     return F.col(time) < timestamp_literal(cutoff)
 
 
-def _interactions_before(answers: DataFrame, questions: DataFrame, cutoff: datetime) -> DataFrame:
-    earlier = question_interactions(answers.where(_before("answered_at", cutoff)), questions)
-    return checkpoint(earlier.select("student_id", "question_id", "is_correct"))
-
-
 def _mean_outcome(history: DataFrame) -> Column:
     return F.lit(history.agg(F.coalesce(F.avg("outcome"), F.lit(0.5))).first()[0])
 
@@ -98,12 +96,17 @@ def _add_effects(
     The effects of each id column in ``shrinkage`` are fitted in turn to what is still unexplained,
     by one Newton step under a normal prior of the given precision.
     """
-    rate = F.least(F.greatest(base_rate, F.lit(_MARGIN)), F.lit(1 - _MARGIN))
-    frames = [rows.withColumn("log_odds", F.log(rate / (1 - rate))) for rows in (history, coming)]
-    chance = logistic(F.col("log_odds"))
+    rate = clamp(base_rate, _MARGIN, 1 - _MARGIN)
+    chance = logistic(F.log(rate / (1 - rate)) + F.col("effects"))
+    columns = coming.columns
+    history, coming = (rows.withColumn("effects", F.lit(0.0)) for rows in (history, coming))
     for id_column, precision in shrinkage.items():
         effect = F.sum(F.col("outcome") - chance) / (F.sum(chance * (1 - chance)) + precision)
-        effects = checkpoint(frames[0].groupBy(id_column).agg(effect.alias("effect")))
-        adjusted = F.col("log_odds") + F.zeroifnull("effect")
-        frames = [lookup(rows, effects, id_column, "left").withColumn("log_odds", adjusted).drop("effect") for rows in frames]
-    return frames[1].select(*coming.columns, chance.alias(name))
+        fitted = checkpoint(history.groupBy(id_column).agg(effect.alias("effect")))
+        history, coming = (_plus_effect(rows, fitted, id_column) for rows in (history, coming))
+    return coming.select(*columns, chance.alias(name))
+
+
+def _plus_effect(rows: DataFrame, fitted: DataFrame, id_column: str) -> DataFrame:
+    joined = lookup(rows, fitted, id_column, "left")
+    return joined.withColumn("effects", F.col("effects") + F.zeroifnull("effect")).drop("effect")

@@ -43,9 +43,10 @@ def tag_questions(questions: DataFrame, topics: int = TOPICS) -> DataFrame:
         scaling = Vectors.dense(list(weights.values()))
         return ElementwiseProduct(scalingVec=scaling, inputCol="present", outputCol="features").transform(counted)
 
-    clusters = KMeans(k=topics, seed=0, distanceMeasure="cosine").fit(checkpoint(vectors("test_id").select("features")))
-    tags = [" ".join(np.array(list(weights))[np.argsort(-centre)[:_WORDS_PER_TAG]]) for centre in clusters.clusterCenters()]
-    tagged = clusters.transform(vectors("question_id")).select("question_id", F.get(F.lit(tags), "prediction").alias("topic"))
+    tests = checkpoint(vectors("test_id").select("features"))
+    clusters = KMeans(k=topics, seed=0, distanceMeasure="cosine").fit(tests)
+    tags = F.lit([_tag(centre, list(weights)) for centre in clusters.clusterCenters()])
+    tagged = clusters.transform(vectors("question_id")).select("question_id", F.get(tags, "prediction").alias("topic"))
     return questions.select("question_id").join(tagged, "question_id", "left").fillna(UNTAGGED, "topic")
 
 
@@ -64,6 +65,10 @@ def accuracy_by_topic(tags: DataFrame, interactions: DataFrame) -> DataFrame:
     )
 
 
+def _tag(centre: np.ndarray, vocabulary: list[str]) -> str:
+    return " ".join(vocabulary[index] for index in np.argsort(-centre, kind="stable")[:_WORDS_PER_TAG])
+
+
 def _vocabulary(uses: DataFrame, questions: DataFrame) -> DataFrame:
     """The most widely used words short of the common ones, each with its inverse frequency among tests."""
     tests = questions.select("test_id").distinct().count()

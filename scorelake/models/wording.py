@@ -1,18 +1,20 @@
-"""How hard a question looks from its wording and options alone."""
+"""How hard a question looks from its wording and options alone.
+
+A prediction is the mean share of right answers plus an effect for each of the question's terms. The
+effects are aggregates, so the model is a table that grows with the vocabulary.
+"""
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelake.functions.measures import clamp
 from scorelake.functions.text import json_entries, words
+from scorelake.operators.joins import lookup
 from scorelake.session import checkpoint
 
-# The size of the model, whatever the size of the vocabulary.
-FEATURE_SLOTS = 2**14
-
-# A word moves the prediction only half as far as its evidence says when this many questions have it.
-_PRIOR_QUESTIONS = 10.0
+# A term's effect is what remains of its evidence beyond this many standard errors. Most terms thus
+# have none, and a long text doesn't add up their noise.
+_NOISE_THRESHOLD = 3.0
 
 # A question's observed share counts half when it rests on this many interactions.
 _PRIOR_INTERACTIONS = 5.0
@@ -24,35 +26,32 @@ def shares_correct(interactions: DataFrame) -> DataFrame:
     return interactions.groupBy("question_id").agg(F.count("*").alias("responses"), share.alias("share_correct"))
 
 
-def predict_from_wording(questions: DataFrame, interactions: DataFrame) -> DataFrame:
-    """Every question's ``predicted_share`` of right answers, by ridge regression on those with interactions."""
-    features = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True)
-    described = features.transform(_terms(questions)).drop("terms")
+def predict_from_wording(questions: DataFrame, shares: DataFrame) -> DataFrame:
+    """Every question's ``predicted_share`` of right answers, learnt from the observed ``shares`` of some."""
     weight = F.col("responses") / (F.col("responses") + _PRIOR_INTERACTIONS)
-    examples = checkpoint(described.join(shares_correct(interactions), "question_id").withColumn("weight", weight))
-
-    count = examples.count()
-    if not count:
-        return questions.select("question_id", F.lit(0.5).alias("predicted_share"))
-    regression = LinearRegression(
-        labelCol="share_correct",
-        weightCol="weight",
-        regParam=_PRIOR_QUESTIONS / count,
-        standardization=False,
-        solver="l-bfgs",
+    mean_share = shares.agg(F.coalesce(F.sum(weight * F.col("share_correct")) / F.sum(weight), F.lit(0.5))).first()[0]
+    terms = checkpoint(_terms(questions))
+
+    residual = weight * (F.col("share_correct") - mean_share)
+    noise = _NOISE_THRESHOLD * F.sqrt(F.sum(residual * residual))
+    effects = (
+        terms.join(shares, "question_id")
+        .withColumn("term", F.explode("terms"))
+        .groupBy("term")
+        .agg(((F.sum(residual) - clamp(F.sum(residual), -noise, noise)) / F.sum(weight)).alias("effect"))
+        .where("effect != 0")
+    )
+    return (
+        lookup(terms.select("question_id", F.explode("terms").alias("term")), effects, "term", "left")
+        .groupBy("question_id")
+        .agg(clamp(mean_share + F.zeroifnull(F.sum("effect")), 0.0, 1.0).alias("predicted_share"))
     )
-    share = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
-    return regression.fit(examples).transform(described).select("question_id", share.alias("predicted_share"))
 
 
 def _terms(questions: DataFrame) -> DataFrame:
-    """The words of the text and options, the number of options, and whether the key is among them."""
-    traits = {
-        "options": F.size("offered"),
-        "key_offered": F.array_contains("offered.key", F.col("correct_option")),
-        "has_key": F.col("correct_option").isNotNull(),
-    }
-    text = F.concat_ws(" ", "question_text", "offered.value")
-    tags = F.array(*(F.concat_ws("=", F.lit(f"#{name}"), value.cast("string")) for name, value in traits.items()))
+    """Hashes of the words of the text and options, of the number of options, and of whether the key is one."""
+    key_offered = F.coalesce(F.array_contains("offered.key", F.col("correct_option")), F.lit(False))
+    traits = F.array(F.format_string("options=%s", F.size("offered")), F.format_string("key=%s", key_offered))
+    terms = F.concat(words(F.concat_ws(" ", "question_text", "offered.value")), traits)
     described = questions.withColumn("offered", json_entries("options"))
-    return described.select("question_id", F.concat(words(text), tags).alias("terms"))
+    return described.select("question_id", F.transform(terms, lambda term: F.xxhash64(term)).alias("terms"))

@@ -58,7 +58,8 @@ def headline_figures(
 def overview_by_test(tests: DataFrame, sessions: DataFrame, submissions: DataFrame, attempts: DataFrame) -> DataFrame:
     """Every test with its starters, completions and attempts, and their mean score and time."""
     started = sessions.groupBy("test_id").agg(F.count_distinct("student_id").alias("students_started"))
-    completed = completed_attempts(submissions).groupBy("test_id").agg(F.count("student_id").alias("students_completed"))
+    completions = completed_attempts(submissions)
+    completed = completions.groupBy("test_id").agg(F.count("student_id").alias("students_completed"))
     results = attempts.groupBy("test_id").agg(
         F.count("*").alias("total_attempts"),
         F.avg("score").alias("avg_score"),

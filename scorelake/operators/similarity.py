@@ -9,10 +9,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorelake.functions.id_sets import id_bit, id_block
 from scorelake.functions.predicates import all_present
 from scorelake.operators.components import connected_components
 from scorelake.operators.frames import stack
 from scorelake.operators.joins import join_in_tiles, lookup
+from scorelake.operators.sequences import with_preceding
 from scorelake.schemas import ATTEMPT_KEY
 from scorelake.session import checkpoint
 
@@ -22,6 +24,9 @@ MIN_SIMILARITY = Fraction(4, 5)
 # Together these identify the content of a sheet within its test, by 128 bits of hash.
 _CONTENT = ("test_id", "hash_1", "hash_2")
 
+# What is known of a sheet without reading it. Each mistake flips one of the 64 bits of ``parity``.
+_OUTLINE = ("length", "parity")
+
 # A signature is one mistake, plus one more for each of these lengths that the sheet stays below.
 # Longer signatures match fewer strangers, but a long sheet would have too many of them.
 _LONGER_SIGNATURE_BELOW = (80, 40, 25)
@@ -53,7 +58,8 @@ def similar_sheets(interactions: DataFrame) -> DataFrame:
     sheets = checkpoint(_sheets(mistakes))
     contents = _contents(sheets)
 
-    near = _similar_originals(mistakes, contents.select("test_id", F.col("first_holder").alias("student_id")))
+    originals = contents.select("test_id", F.col("first_holder").alias("student_id"), *_OUTLINE)
+    near = _similar_originals(checkpoint(lookup(mistakes, originals, ATTEMPT_KEY)))
     identical = contents.where("holders > 1").select(
         "test_id",
         F.col("first_holder").alias("original_a"),
@@ -78,16 +84,19 @@ def similar_sheets(interactions: DataFrame) -> DataFrame:
 
 def _mistakes(interactions: DataFrame) -> DataFrame:
     wrong = interactions.where(all_present("final_answer_option") & ~F.col("is_correct"))
-    return wrong.select(*ATTEMPT_KEY, "question_id", F.col("final_answer_option").alias("option"))
+    chosen = wrong.select(*ATTEMPT_KEY, "question_id", F.col("final_answer_option").alias("option"))
+    return chosen.withColumn("mistake", F.xxhash64("question_id", "option"))
 
 
 def _sheets(mistakes: DataFrame) -> DataFrame:
-    """The length and content hash of each sheet. XOR ignores order, so no sheet is gathered."""
+    """The outline and content hash of each sheet. XOR ignores order, so no sheet is gathered."""
     return (
         mistakes.groupBy(*ATTEMPT_KEY)
         .agg(
             F.count("*").alias("length"),
-            *(F.bit_xor(F.xxhash64(F.lit(name), "question_id", "option")).alias(name) for name in _CONTENT[1:]),
+            F.bit_xor(id_bit("mistake")).alias("parity"),
+            F.bit_xor("mistake").alias("hash_1"),
+            F.bit_xor(F.xxhash64("option", "question_id")).alias("hash_2"),
         )
         .where(F.col("length") >= MIN_MISTAKES)
     )
@@ -95,72 +104,86 @@ def _sheets(mistakes: DataFrame) -> DataFrame:
 
 def _contents(sheets: DataFrame) -> DataFrame:
     """One row per distinct sheet of a test. Its ``first_holder`` stands for all its ``holders``."""
-    return sheets.groupBy(*_CONTENT).agg(
-        F.min("student_id").alias("first_holder"), F.count("*").alias("holders"), F.max("length").alias("length")
+    holders = (F.min("student_id").alias("first_holder"), F.count("*").alias("holders"))
+    return sheets.groupBy(*_CONTENT, *_OUTLINE).agg(*holders)
+
+
+def _similar_originals(mistakes: DataFrame) -> DataFrame:
+    """The similar pairs among sheets that all differ from each other, from their mistakes and outlines.
+
+    Sheets are compared in pages of at most 64 questions, so that one of any length is never held whole.
+    """
+    entries = F.collect_list(F.concat_ws(":", "question_id", "option"))
+    pages = mistakes.groupBy("test_id", id_block("question_id"), "student_id").agg(entries)
+    pages_a, pages_b = (pages.toDF("test_id", "page", f"original_{side}", f"entries_{side}") for side in "ab")
+    compared = lookup(_candidates(mistakes), pages_a, ["test_id", "original_a"])
+    compared = lookup(compared, pages_b, ["test_id", "original_b", "page"])
+
+    pair, shared = ("test_id", "original_a", "original_b"), F.col("shared_mistakes")
+    either = F.col("length_a") + F.col("length_b") - shared
+    return (
+        compared.groupBy(*pair, "length_a", "length_b")
+        .agg(F.sum(F.size(F.array_intersect("entries_a", "entries_b"))).alias("shared_mistakes"))
+        .where(_similar_enough(shared, either))
+        .select(*pair, shared, (shared / either).alias("similarity"))
     )
 
 
-def _similar_originals(mistakes: DataFrame, originals: DataFrame) -> DataFrame:
-    """The similar pairs among sheets that all differ from each other."""
-    sheets = checkpoint(_rarest_first(lookup(mistakes, originals, ATTEMPT_KEY, "left_semi")))
+def _candidates(mistakes: DataFrame) -> DataFrame:
+    """The pairs of sheets that share a signature and whose outlines allow them to be similar.
 
-    signatures = _signatures(sheets)
+    Two sheets differ in at least as many mistakes as their lengths or their parity bits do. That
+    rules out nearly all strangers within the join, before any pair is shuffled.
+    """
+    signatures = _signatures(mistakes)
     bucket = ["test_id", "signature"]
-    contested = signatures.groupBy(bucket).count().where("count > 1")
-    signatures = checkpoint(lookup(signatures, contested, bucket, "left_semi"))
-    sides = [signatures.withColumnRenamed("student_id", f"original_{side}") for side in "ab"]
-    candidates = join_in_tiles(*sides, bucket).where("original_a < original_b").drop("signature").distinct()
+    crowded = signatures.groupBy(bucket).count().where("count > 1")
+    contested = checkpoint(lookup(signatures, crowded, bucket, "left_semi").select(*bucket, "student_id", *_OUTLINE))
+    sides = (contested.toDF(*bucket, f"original_{side}", f"length_{side}", f"parity_{side}") for side in "ab")
 
-    for side in "ab":
-        named = sheets.toDF(f"original_{side}", "test_id", f"sheet_{side}")
-        candidates = lookup(candidates, named, ["test_id", f"original_{side}"])
-    shared = F.col("shared_mistakes")
-    either = F.size("sheet_a") + F.size("sheet_b") - shared
+    length_a, length_b = F.col("length_a"), F.col("length_b")
+    differences = F.greatest(F.abs(length_a - length_b), F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))))
+    may_be_similar = _similar_enough(length_a + length_b - differences, length_a + length_b + differences)
     return (
-        candidates.withColumn("shared_mistakes", F.size(F.array_intersect("sheet_a", "sheet_b")).cast("bigint"))
-        .where(shared >= _least_overlap(either))
-        .select("test_id", "original_a", "original_b", shared, (shared / either).alias("similarity"))
+        join_in_tiles(*sides, bucket)
+        .where((F.col("original_a") < F.col("original_b")) & may_be_similar)
+        .select("test_id", "original_a", "original_b", length_a, length_b)
+        .distinct()
     )
 
 
-def _rarest_first(mistakes: DataFrame) -> DataFrame:
-    """Each sheet as an array, of at most one entry per question, in one order common to all sheets."""
-    labelled = mistakes.select(*ATTEMPT_KEY, F.concat_ws(":", "question_id", "option").alias("mistake"))
-    labelled = labelled.withColumn("mistake_hash", F.xxhash64("mistake"))
-    counted = lookup(labelled, labelled.groupBy("mistake_hash").count(), "mistake_hash")
-    ordered = F.sort_array(F.collect_list(F.struct("count", "mistake")))
-    return counted.groupBy(*ATTEMPT_KEY).agg(ordered["mistake"].alias("sheet"))
-
-
-def _signatures(sheets: DataFrame) -> DataFrame:
+def _signatures(mistakes: DataFrame) -> DataFrame:
     """Hashes of a few rare mistakes each, such that any two similar sheets have one in common.
 
-    A sheet has at most ``slack`` mistakes that a similar one lacks. So the first k mistakes that
-    the two share lie among the first ``slack + k`` of each, and every choice of k of those is a
-    signature. The shorter sheet decides k, so a sheet also signs for its shortest possible partner.
+    Take each sheet's mistakes rarest first. A sheet has at most ``slack`` mistakes that a similar
+    one lacks, so the first k that the two share lie among the first ``slack + k`` of each, and every
+    choice of k of those is a signature. The shorter sheet decides this ``depth`` k, so a sheet also
+    signs for its shortest possible partner.
     """
-    length = F.size("sheet")
-    shortest_partner = _least_overlap(length)
+    counted = checkpoint(lookup(mistakes, mistakes.groupBy("mistake").count(), "mistake").drop("question_id", "option"))
+    ranked = with_preceding(counted, ATTEMPT_KEY, ["count", "mistake"], sums={"rank": F.lit(1)})
+
+    length, depth = F.col("length"), F.col("depth")
+    shortest_partner = F.ceil(length * MIN_SIMILARITY.numerator / MIN_SIMILARITY.denominator)
     depths = F.array_distinct(F.array(_signature_depth(length), _signature_depth(shortest_partner)))
-    chosen = sheets.select(
-        *ATTEMPT_KEY,
-        F.transform("sheet", lambda mistake: F.xxhash64(mistake)).alias("hashes"),
-        (length - shortest_partner).alias("slack"),
-        F.explode(depths).alias("depth"),
-        F.lit(-1).alias("index"),
-        F.lit(0).cast("bigint").alias("signature"),
+    rarest = ranked.withColumn("depth", F.explode(depths)).where(F.col("rank") < length - shortest_partner + depth)
+
+    # Only short sheets combine mistakes. Those of a long one stay a row each, so every array is small.
+    chosen = (
+        rarest.groupBy(*ATTEMPT_KEY, *_OUTLINE, depth, F.when(depth == 1, F.col("rank")))
+        .agg(F.sort_array(F.collect_list("mistake")).alias("choices"))
+        .withColumns({"index": F.lit(-1), "signature": F.lit(0).cast("bigint")})
     )
     for step in range(1 + len(_LONGER_SIGNATURE_BELOW)):
-        choices = F.when(F.col("depth") > step, F.sequence(F.col("index") + 1, F.col("slack") + step))
-        chosen = chosen.withColumn("index", F.explode_outer(choices))
-        chosen = chosen.withColumn("signature", F.xxhash64("signature", F.get("hashes", "index")))
-    return chosen.select(*ATTEMPT_KEY, "signature")
+        next_indexes = F.when(depth > step, F.sequence(F.col("index") + 1, F.size("choices") - depth + step))
+        chosen = chosen.withColumn("index", F.explode_outer(next_indexes))
+        chosen = chosen.withColumn("signature", F.xxhash64("signature", F.get("choices", "index")))
+    return chosen.select(*ATTEMPT_KEY, *_OUTLINE, "signature")
 
 
 def _signature_depth(length: Column) -> Column:
     return sum(((length < limit).cast("int") for limit in _LONGER_SIGNATURE_BELOW), F.lit(1))
 
 
-def _least_overlap(length: Column) -> Column:
-    """The fewest of ``length`` mistakes that make up the minimum similarity."""
-    return F.ceil(length * MIN_SIMILARITY.numerator / MIN_SIMILARITY.denominator).cast("int")
+def _similar_enough(shared: Column, either: Column) -> Column:
+    return shared * MIN_SIMILARITY.denominator >= either * MIN_SIMILARITY.numerator
