@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from scorelake import schemas
 from scorelake.jobs import facts, ingest
@@ -14,7 +14,7 @@ from scorelake.jobs.alerts import ALERTS, alert_handlers
 from scorelake.jobs.dashboard import refresh_tabs
 from scorelake.jobs.environment import Environment, UnknownEnvironment
 from scorelake.jobs.loads import FACT_LOADS, backfill, run_loads
-from scorelake.jobs.run_log import utc_now
+from scorelake.jobs.run_log import refresh_metadata, utc_now
 from scorelake.jobs.setup import set_up_warehouse
 from scorelake.operators.arrivals import late_answers
 from scorelake.plans.catalog import named_queries
@@ -24,7 +24,6 @@ from scorelake.streaming import facts as fact_streams
 from scorelake.streaming import monitors
 
 _LOADS = {load.name: load for load in FACT_LOADS}
-_TABLES = {spec.name: spec for spec in vars(schemas).values() if isinstance(spec, schemas.TableSpec)}
 _REBUILDS = {
     schemas.SUBMISSION_FUNNEL_FACT.name: facts.rebuild_submission_funnel,
     schemas.ACCURACY_FACT.name: facts.rebuild_accuracy_fact,
@@ -68,7 +67,8 @@ def _setup(env: Environment, _args: argparse.Namespace) -> None:
 
 def _load(env: Environment, args: argparse.Namespace) -> int:
     """Load the facts since their last success, or between both given bounds."""
-    runs = run_loads(env, args.start, args.end, loads=[_LOADS[name] for name in args.job or _LOADS])
+    loads = [_LOADS[name] for name in args.job or _LOADS]
+    runs = run_loads(env, args.start, args.end, loads=loads, look_back_hours=args.look_back)
     for run in runs:
         print(run.load.name, run.window, run.status)
     return int(any(run.status != schemas.SUCCESS for run in runs))
@@ -76,7 +76,10 @@ def _load(env: Environment, args: argparse.Namespace) -> int:
 
 def _backfill(env: Environment, args: argparse.Namespace) -> None:
     """Load one fact for an explicit window."""
-    backfill(env, _LOADS[args.job], args.start, args.end)
+    try:
+        backfill(env, _LOADS[args.job], args.start, args.end)
+    finally:
+        refresh_metadata(env.warehouse)
 
 
 def _merge_late(env: Environment, _args: argparse.Namespace) -> None:
@@ -112,21 +115,30 @@ def _stream(env: Environment, args: argparse.Namespace) -> None:
 
 def _compact(env: Environment, args: argparse.Namespace) -> None:
     """Rewrite a table in few files. No other job may write to it meanwhile."""
-    env.warehouse[_TABLES[args.table]].compact()
+    env.warehouse[schemas.TABLES[args.table]].compact()
 
 
 def _superseded(env: Environment, _args: argparse.Namespace) -> None:
     """List the warehouse's folders that later writes have replaced."""
-    for spec in _TABLES.values():
-        for folder in env.warehouse[spec].folder.superseded():
+    for table in env.warehouse.tables():
+        for folder in table.folder.superseded():
             print(folder)
 
 
+def _sql(env: Environment, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the warehouse's tables."""
+    env.warehouse.register_views()
+    _deliver(env.spark.sql(args.statement), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(named_queries()[args.name](spark, args.data), args.output)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=False)
 
@@ -144,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     job("setup", _setup)
     load, fill = job("load", _load), job("backfill", _backfill)
     load.add_argument("--job", action="append", choices=_LOADS, help="run only this load; may be repeated")
+    load.add_argument("--look-back", type=int, default=0, metavar="HOURS", help="also reload the hours before")
     fill.add_argument("job", choices=_LOADS)
     for command in (load, fill):
         for bound in ("--start", "--end"):
@@ -157,8 +170,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="holds a folder of Parquet files per input table")
     stream.add_argument("--every", help="such as '5 minutes'; default: work off what has landed and stop")
-    job("compact", _compact).add_argument("table", choices=_TABLES, metavar="TABLE")
+    job("compact", _compact).add_argument("table", choices=schemas.TABLES, metavar="TABLE")
     job("superseded", _superseded)
+    sql = job("sql", _sql)
+    sql.add_argument("statement")
 
     queries = named_queries()
     listing = "\n".join(f"  {name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())
@@ -167,5 +182,6 @@ def _parser() -> argparse.ArgumentParser:
     )
     query.add_argument("name", choices=queries, metavar="NAME")
     query.add_argument("--data", required=True, help="the folder of source tables")
-    query.add_argument("--output", help="a new folder for the whole result; default: print its first rows")
+    for command in (sql, query):
+        command.add_argument("--output", help="a new folder for the whole result; default: print its first rows")
     return parser

@@ -1,14 +1,10 @@
-"""Expressions over text: email addresses, question wording, JSON options and CSV records."""
+"""Expressions over text: email addresses, question wording and JSON options."""
 
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A CSV field is either enclosed in quotes, with quotes doubled inside, or has no quote or comma.
-# The quantifiers are possessive, so that a field of any length is matched without backtracking.
-_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -32,19 +28,3 @@ def json_entries(text: str) -> Column:
     wrapped = F.concat(F.lit("["), F.col(text), F.lit(",{}]"))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
     return F.when(F.size(parsed) == 2, F.map_entries(F.get(parsed, 0)))
-
-
-def csv_fields(line: str, count: int) -> Column:
-    """The fields of a well-quoted CSV record with exactly ``count`` of them, else null.
-
-    Fields are unquoted, and null if empty. Spark's CSV reader won't do, as it repairs bad quoting
-    instead of reporting it.
-    """
-    well_formed = F.col(line).rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{count - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(F.col(line), F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    return F.when(well_formed, F.transform(fields, _unquote))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -5,7 +5,7 @@ and shift them around clock changes. The expressions here give the same result i
 """
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import Column
@@ -80,6 +80,18 @@ class TimeWindow:
         """The window between two optional bounds, which count only if both are there."""
         return cls.parse(start, end) if start and end else None
 
+    @classmethod
+    def covering(cls, first: datetime, last: datetime) -> Self:
+        """The shortest window that holds both moments."""
+        return cls(whole_hour(first), whole_hour(last) + HOUR)
+
+    @property
+    def first_day(self) -> date:
+        return self.start.date()
+
+    @property
+    def last_day(self) -> date:
+        return (self.end - HOUR).date()
+
     def contains(self, time: str) -> Column:
-        """A filter that Spark pushes down to Parquet and JDBC."""
         return (F.col(time) >= timestamp_literal(self.start)) & (F.col(time) < timestamp_literal(self.end))

@@ -1,13 +1,14 @@
 """Where a deployment such as ``dev`` or ``prod`` finds its sources and keeps its warehouse."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.functions.times import TimeWindow
+from scorelake.schemas import TableSpec
 from scorelake.session import scratch_folder
 from scorelake.sources.database import Database
 from scorelake.sources.tables import Sources
@@ -22,14 +23,21 @@ class UnknownEnvironment(ValueError):
 class Environment:
     """A warehouse and the sources that feed it.
 
-    The sources are Parquet tables, else CSV exports, else the database's tables. If there is a
-    database, the loads also publish their facts to it.
+    Attributes:
+        warehouse: Where jobs store their tables.
+        parquet_folder: The platform's tables as Parquet.
+        csv_folder: The same as CSV exports, read if there is no Parquet folder.
+        database: The platform's database. It is read if there is neither folder, and the loads
+            publish their facts to it.
+        ingested: The source tables that are read from the warehouse instead, because answer files
+            or session extracts keep them current there.
     """
 
     warehouse: Warehouse
     parquet_folder: str | None = None
     csv_folder: str | None = None
     database: Database | None = None
+    ingested: Collection[str] = ()
 
     @classmethod
     def named(cls, spark: SparkSession, name: str, variables: Mapping[str, str] = os.environ) -> Self:
@@ -42,9 +50,15 @@ class Environment:
             )
         database = None
         if settings.get("JDBC_URL"):
-            login = {"user": settings.get("JDBC_USER"), "password": settings.get("JDBC_PASSWORD")}
+            login = {name: settings.get(f"JDBC_{name.upper()}") for name in ("user", "password", "driver")}
             database = Database(spark, settings["JDBC_URL"], {key: value for key, value in login.items() if value})
-        return cls(Warehouse(spark, settings["WAREHOUSE"]), settings.get("PARQUET"), settings.get("CSV"), database)
+        return cls(
+            Warehouse(spark, settings["WAREHOUSE"]),
+            parquet_folder=settings.get("PARQUET"),
+            csv_folder=settings.get("CSV"),
+            database=database,
+            ingested=settings.get("INGESTED", "").replace(",", " ").split(),
+        )
 
     @classmethod
     def trial(cls, spark: SparkSession, parquet_folder: str) -> Self:
@@ -55,10 +69,19 @@ class Environment:
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
-    def sources(self, *, verify: bool = False, focus: TimeWindow | None = None) -> Sources:
-        """The source tables as they are now. See :class:`Sources` and :class:`Database` for the options."""
+    def platform(self, *, verify: bool = False) -> Sources:
+        """The tables as the platform has them now. See :meth:`Sources.parquet` for ``verify``."""
         if self.parquet_folder:
             return Sources.parquet(self.spark, self.parquet_folder, verify=verify)
         if self.csv_folder:
             return Sources.csv(self.spark, self.csv_folder)
-        return Sources(lambda spec: self.database.read(spec, focus))
+        return Sources(self.database.read)
+
+    def sources(self) -> Sources:
+        """The tables that jobs read: the warehouse's for those that are ingested, else the platform's."""
+        platform = self.platform()
+
+        def read(spec: TableSpec, focus: TimeWindow | None) -> DataFrame:
+            return self.warehouse[spec].read(focus) if spec.name in self.ingested else platform.read(spec, focus)
+
+        return Sources(read)

@@ -4,40 +4,48 @@ Loading the same window again, or one that overlaps it, never counts an answer t
 answers that have arrived in the meantime.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake import schemas
 from scorelake.functions.times import TimeWindow, hour_of, timestamp_literal
 from scorelake.operators.attempts import accuracy_fact, attempt_progress, summary_fact
 from scorelake.operators.frames import stack
-from scorelake.operators.funnels import engagement_funnel, funnel_events
+from scorelake.operators.funnels import engagement_funnel, funnel_events, participation
 from scorelake.operators.interactions import (
     attributable,
     compact_interactions,
     merge_interactions,
     question_interactions,
 )
-from scorelake.operators.joins import broadcast_if_small, lookup
+from scorelake.operators.keys import Keys, referenced_by
 from scorelake.operators.submissions import submission_funnel
-from scorelake.schemas import INTERACTION_KEY
+from scorelake.schemas import ATTEMPT_KEY, INTERACTION_KEY
 from scorelake.session import checkpoint
 from scorelake.sources.tables import Sources
 from scorelake.sources.warehouse import Warehouse
 
+_FIRST, _LAST = "first_answer_time", "last_answer_time"
+
 
 def store_interactions(warehouse: Warehouse, sources: Sources, window: TimeWindow) -> None:
     """Work a window's answers into the question interaction fact.
 
-    A window that lies after everything stored, as each hourly one does, is simply added to the rows
-    of its keys. Any other may hold answers that are already counted, so its keys are rebuilt.
+    The window's rows are added to stored rows that lie outside it, and replace those that an
+    earlier run made of it. No other answers are read, unless a stored row reaches across a bound
+    of the window: such a row cannot be taken apart, so the keys are then rebuilt.
     """
     fact = warehouse[schemas.INTERACTION_FACT]
-    answers = sources.answers.where(window.contains("answered_at"))
-    if fact.read().where(F.col("last_answer_time") >= timestamp_literal(window.start)).isEmpty():
-        fact.merge(question_interactions(answers, sources.questions), merge_interactions)
-    else:
+    answers = sources.within(schemas.ANSWERS, window)
+    if not fact.read().where(_reaches_across(window)).isEmpty():
         rebuild_interactions(warehouse, sources, answers)
+        return
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return merge_interactions(rows.where(F.col("fresh") | ~window.contains(_FIRST)))
+
+    fresh = question_interactions(answers, *referenced_by(answers, sources.questions))
+    fact.merge(fresh.withColumn("fresh", F.lit(True)), combine)
 
 
 def rebuild_interactions(warehouse: Warehouse, sources: Sources, answers: DataFrame) -> None:
@@ -47,43 +55,49 @@ def rebuild_interactions(warehouse: Warehouse, sources: Sources, answers: DataFr
     these answers and the keys' stored rows span.
     """
     fact = warehouse[schemas.INTERACTION_FACT]
-    first, last = "first_answer_time", "last_answer_time"
-    touched = checkpoint(
-        attributable(answers).groupBy(*INTERACTION_KEY).agg(F.min("answered_at").alias(first), F.max("answered_at").alias(last))
-    )
-    since, until = stack([touched, fact.matching(touched)]).agg(F.min(first), F.max(last)).first()
-    if since is None:
-        return
-    in_span = sources.answers.where(F.col("answered_at").between(timestamp_literal(since), timestamp_literal(until)))
-    history = lookup(in_span, broadcast_if_small(touched.select(*INTERACTION_KEY)), INTERACTION_KEY, "left_semi")
-    fact.upsert(question_interactions(history, sources.questions))
+    times = (F.min("answered_at").alias(_FIRST), F.max("answered_at").alias(_LAST))
+    touched = checkpoint(attributable(answers).groupBy(*INTERACTION_KEY).agg(*times))
+    keys = Keys(touched, INTERACTION_KEY)
+    if keys.count:
+        since, until = stack([touched, fact.matching(keys)]).agg(F.min(_FIRST), F.max(_LAST)).first()
+        history = keys.matching(sources.within(schemas.ANSWERS, TimeWindow.covering(since, until)))
+        fact.upsert(question_interactions(history, sources.questions.where(keys.in_range("question_id"))), keys)
 
 
 def store_summaries(warehouse: Warehouse, sources: Sources, window: TimeWindow) -> None:
-    """Work a window's answers into the test summary fact.
+    """Work a window's answers and submissions into the test summary fact.
 
     The window's hours are replaced in the much smaller progress table, and the attempts that they
-    touch are summarised anew from there. No answer outside the window is read.
+    touch are summarised anew from there. No answer outside the window is read. Attempts that were
+    only handed in count as touched, as the last answer may have come in the hour before.
     """
-    answers = sources.answers.where(window.contains("answered_at"))
-    hourly = checkpoint(attempt_progress(answers, sources.questions, sources.sessions, hour_of("answered_at").alias("hour")))
+    answers = sources.within(schemas.ANSWERS, window)
+    questions, sessions = referenced_by(answers, sources.questions, sources.sessions)
+    hourly = checkpoint(attempt_progress(answers, questions, sessions, hour_of("answered_at").alias("hour")))
     warehouse[schemas.ATTEMPT_PROGRESS].replace_window(hourly, window)
-    refresh_summaries(warehouse, sources, hourly)
+    refresh_summaries(warehouse, sources, stack([hourly, sources.within(schemas.SUBMISSIONS, window)]))
 
 
 def refresh_summaries(warehouse: Warehouse, sources: Sources, attempts: DataFrame) -> None:
     """Summarise the given attempts anew, from their stored progress and their latest submission."""
-    progress = warehouse[schemas.ATTEMPT_PROGRESS].matching(attempts)
-    warehouse[schemas.SUMMARY_FACT].upsert(summary_fact(progress, sources.submissions))
+    keys = Keys.of(attempts, ATTEMPT_KEY)
+    progress = warehouse[schemas.ATTEMPT_PROGRESS].matching(keys)
+    warehouse[schemas.SUMMARY_FACT].upsert(summary_fact(progress, keys.matching(sources.submissions)), keys)
 
 
 def store_funnels(warehouse: Warehouse, sources: Sources, window: TimeWindow) -> None:
     """Store the engagement funnel, over all activity so far, of the tests that open in the window."""
-    tests = sources.tests.where(window.contains("start_time"))
-    # Ids are serial, so their range is a filter that lets the scans skip most of the other tests.
-    of_tests = F.col("test_id").between(*tests.agg(F.min("test_id"), F.max("test_id")).first())
-    events = funnel_events(sources.sessions, sources.submissions, sources.answers).where(of_tests)
-    warehouse[schemas.FUNNEL_FACT].upsert(engagement_funnel(tests, sources.questions.where(of_tests), events))
+    events = participation(funnel_events(sources.sessions, sources.submissions, sources.answers))
+    refresh_funnels(warehouse, sources.within(schemas.TESTS, window), sources.questions, events)
+
+
+def refresh_funnels(warehouse: Warehouse, tests: DataFrame, questions: DataFrame, events: DataFrame) -> None:
+    """Count the funnels of the given tests anew, from the funnel events of all tests."""
+    tests = checkpoint(tests.select("test_id", "start_time"))
+    keys = Keys(tests, schemas.FUNNEL_FACT.key)
+    if keys.count:
+        funnels = engagement_funnel(tests, keys.matching(questions), keys.matching(events))
+        warehouse[schemas.FUNNEL_FACT].upsert(funnels, keys)
 
 
 def rebuild_submission_funnel(warehouse: Warehouse, sources: Sources) -> None:
@@ -101,3 +115,10 @@ def compact_appended_interactions(warehouse: Warehouse) -> None:
     """Replace a question fact that was loaded by appending with one row per key, from that table alone."""
     appended = warehouse[schemas.APPENDED_INTERACTIONS]
     appended.replace(compact_interactions(appended.stored()))
+
+
+def _reaches_across(window: TimeWindow) -> Column:
+    """Whether an interaction has answers on both sides of one of the window's bounds."""
+    first, last = F.col(_FIRST), F.col(_LAST)
+    start, end = timestamp_literal(window.start), timestamp_literal(window.end)
+    return ((first < start) & (last >= start)) | ((first < end) & (last >= end))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 
 from scorelake import schemas
-from scorelake.operators.answer_lines import DELIVERY_ORDER, parse_answer_lines
+from scorelake.operators.answer_lines import DELIVERY_ORDER, bad_answer_lines, parse_answer_lines
 from scorelake.operators.frames import keep_latest
 from scorelake.operators.interactions import enriched_answers
 from scorelake.operators.quality import inconsistent_answers
-from scorelake.session import checkpoint
 from scorelake.sources.tables import Sources
 from scorelake.sources.warehouse import Warehouse
 
@@ -18,16 +17,14 @@ def ingest_answer_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     Each stored answer remembers the delivery it came from, so the newest version wins in whatever
     order and however often files are loaded.
     """
-    parsed = checkpoint(parse_answer_lines(lines))
-    quarantine_lines(warehouse, parsed)
-    good = parsed.where("reason IS NULL").drop("line", "reason")
-    warehouse[schemas.ANSWERS].merge(good, lambda rows: keep_latest(rows, schemas.ANSWERS.key, DELIVERY_ORDER))
+    quarantine_lines(warehouse, lines)
+    answers = warehouse[schemas.ANSWERS]
+    answers.merge(parse_answer_lines(lines), lambda rows: keep_latest(rows, answers.spec.key, DELIVERY_ORDER))
 
 
-def quarantine_lines(warehouse: Warehouse, parsed: DataFrame) -> None:
-    """Keep each bad one of the parsed lines, once, in ``rejected_lines``."""
-    bad = parsed.where("reason IS NOT NULL").select(*schemas.REJECTED_LINES.columns)
-    warehouse[schemas.REJECTED_LINES].upsert(bad.distinct())
+def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Keep each bad one of the lines, once, in ``rejected_lines``."""
+    warehouse[schemas.REJECTED_LINES].merge(bad_answer_lines(lines), lambda rows: rows.distinct())
 
 
 def apply_session_updates(warehouse: Warehouse, updates: DataFrame) -> None:

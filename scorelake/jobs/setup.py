@@ -13,7 +13,7 @@ def set_up_warehouse(env: Environment) -> None:
 
     All sources are checked against their schemas before anything is written.
     """
-    sources = env.sources(verify=True)
+    sources = env.platform(verify=True)
     contents = {spec.name: sources.read(spec) for spec in schemas.PLATFORM_TABLES}
     for spec in WAREHOUSE_TABLES:
         env.warehouse[spec].create_if_absent(contents.get(spec.name))

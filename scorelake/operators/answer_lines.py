@@ -1,41 +1,64 @@
-"""Turn the raw lines of CSV answer files into typed answers, and say what is wrong with the rest."""
+"""Turn the raw lines of CSV answer files into typed answers, and say what is wrong with the rest.
+
+Spark's CSV parser won't do for this, as it repairs bad quoting and odd numbers instead of reporting them.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.functions.text import csv_fields
-from scorelake.schemas import ANSWER_LINES, ANSWERS, BIGINT
+from scorelake.schemas import ANSWER_LINES, ANSWERS, TIMESTAMP
 
 HEADER = ",".join(ANSWERS.columns)
 
 # Of several versions of an answer, the last in this order counts.
 DELIVERY_ORDER = ("received_at", "file_name", "line_no")
 
-_ID = r"\A[0-9]{1,18}\z"
-_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
+# A field is either enclosed in quotes, with quotes doubled inside, or has no quote or comma. The
+# quantifiers are possessive, so that a field of any length is matched without backtracking.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_ID = r"[0-9]{1,18}"
+_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+
+_SEVEN_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{6}}\z"
+_FIVE_IDS_FIRST = rf'\A(?:{_ID}|"{_ID}"),(?:(?:{_ID}|"{_ID}"|""|),){{4}}'
+_TIME_OR_EMPTY = rf'\A(?:{_TIME}|"{_TIME}"|""|)\z'
 
 
 def parse_answer_lines(lines: DataFrame) -> DataFrame:
-    """Every line but headers, with the typed columns of ``answers`` and a ``reason``, null if it is good.
+    """The good lines as rows of ``answers``, each with the delivery that it came from."""
+    line = F.col("line")
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    fields = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    typed = (
+        _value(F.get("fields", position)).try_cast(field.dataType).alias(field.name)
+        for position, field in enumerate(ANSWERS.schema)
+    )
+    return lines.where(_reason().isNull()).withColumn("fields", fields).select(*typed, *DELIVERY_ORDER)
+
+
+def bad_answer_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither good nor a header, with the first ``reason`` that applies.
 
-    The reason is ``fields`` for bad quoting or the wrong number of fields, ``id`` for a malformed id
-    or a missing ``answer_id``, and ``time`` for a malformed or impossible time.
+    That is ``fields`` for bad quoting or the wrong number of fields, ``id`` for a malformed id or a
+    missing ``answer_id``, and ``time`` for a malformed or impossible time.
     """
-    text = {name: F.get("fields", position) for position, name in enumerate(ANSWERS.columns)}
-    typed = {field.name: text[field.name].try_cast(field.dataType) for field in ANSWERS.schema}
-
-    bad_id: Column = text["answer_id"].isNull()
-    for field in ANSWERS.schema:
-        if field.dataType == BIGINT:
-            bad_id |= ~text[field.name].rlike(_ID)
-    good_time = text["answered_at"].rlike(_TIME) & typed["answered_at"].isNotNull()
-    reason = (
-        F.when(F.col("fields").isNull(), "fields")
-        .when(bad_id, "id")
-        .when(text["answered_at"].isNotNull() & ~good_time, "time")
-    )
+    judged = lines.where(F.col("line") != HEADER).select(*ANSWER_LINES.columns, _reason().alias("reason"))
+    return judged.where(F.col("reason").isNotNull())
+
+
+def _reason() -> Column:
+    """What is wrong with the line; null if nothing is."""
+    line = F.col("line")
+    time = F.substring_index(line, ",", -1)
+    no_such_day = _value(time).isNotNull() & _value(time).try_cast(TIMESTAMP).isNull()
     return (
-        lines.where(F.col("line") != HEADER)
-        .withColumn("fields", csv_fields("line", len(text)))
-        .select(*ANSWER_LINES.columns, *(value.alias(name) for name, value in typed.items()), reason.alias("reason"))
+        F.when(~line.rlike(_SEVEN_FIELDS), "fields")
+        .when(~line.rlike(_FIVE_IDS_FIRST), "id")
+        .when(~time.rlike(_TIME_OR_EMPTY) | no_such_day, "time")
     )
+
+
+def _value(field: Column) -> Column:
+    """A field's text without its quoting; null if that is empty."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -2,38 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.predicates import all_present
 from scorelake.operators.frames import stack
 from scorelake.operators.sequences import with_preceding
+from scorelake.schemas import BIGINT
 from scorelake.session import shuffle_partitions
 
-# Rows of a few ids each: some tens of megabytes as a hash table.
-BROADCAST_ROWS = 500_000
-
 # The most partners that a row meets within one tile of a many-to-many join, on average.
-TILE_ROWS = 64
+TILE_ROWS = 256
 
 
-def lookup(rows: DataFrame, table: DataFrame, ids: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a table that has one row per id, leaving Spark free to split hot ids.
+def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many rows to a table that has few rows per key, leaving Spark free to split hot keys.
 
     Adaptive execution splits an oversized join partition only if the join has shuffles of its own.
-    Spark would rather share them with an aggregation on the same id before or after the join, and
-    then a hot id stays in one task. Comparing the ids' bitwise complements matches the same rows
+    Spark would rather share them with an aggregation on the same key before or after the join, and
+    then a hot key stays in one task. Comparing the bitwise complements of ids matches the same rows
     and prevents that sharing. A table that proves small is still broadcast.
     """
-    ids = [ids] if isinstance(ids, str) else ids
-    renamed = {name: f"_looked_up_{name}" for name in ids}
-    same_ids = [F.bitwise_not(name) == F.bitwise_not(other) for name, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), same_ids, how).drop(*renamed.values())
+    renamed = {name: f"_looked_up_{name}" for name in ([key] if isinstance(key, str) else key)}
 
+    def same(name: str, other: str) -> Column:
+        operand = F.bitwise_not if table.schema[name].dataType == BIGINT else F.col
+        return operand(name) == operand(other)
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Count narrow, already computed rows, and mark them for broadcast only if they are few."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+    same_key = [same(name, other) for name, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def join_as_of(rows: DataFrame, events: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:

@@ -7,7 +7,6 @@ from scorelake import schemas
 from scorelake.jobs import ingest
 from scorelake.jobs.environment import Environment
 from scorelake.jobs.setup import WAREHOUSE_TABLES, set_up_warehouse
-from scorelake.operators.answer_lines import parse_answer_lines
 from scorelake.operators.frames import in_batches, stack, with_action
 
 
@@ -37,7 +36,7 @@ def ingest_answer_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_bad_answer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw lines that break the schema, and list them with the reason."""
     env = Environment.trial(spark, data_dir)
-    ingest.quarantine_lines(env.warehouse, parse_answer_lines(env.sources().answer_lines))
+    ingest.quarantine_lines(env.warehouse, env.sources().answer_lines)
     return env.warehouse[schemas.REJECTED_LINES].read().drop("received_at")
 
 

@@ -118,7 +118,8 @@ def build_test_accuracy_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_in_runs(env: Environment, load: FactLoad) -> DataFrame:
     """Start a load at the first hour of its input; the later runs find their start in the run history."""
-    first, last = env.sources().read(load.source).agg(F.min(load.time), F.max(load.time)).first()
+    time = load.source.dated_by
+    first, last = env.sources().read(load.source).agg(F.min(time), F.max(time)).first()
     start, last = whole_hour(first or AS_OF), last or AS_OF
     stride = ((last - start) // HOUR // _CATCH_UP_RUNS + 1) * HOUR
     run_load(env, load, TimeWindow(start, start + stride))

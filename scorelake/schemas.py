@@ -16,6 +16,9 @@ TIMESTAMP = T.TimestampNTZType()
 ATTEMPT_KEY = ("student_id", "test_id")
 INTERACTION_KEY = ("student_id", "test_id", "question_id")
 
+# The column by which folders of Parquet files are partitioned.
+DAY = "day"
+
 COMPLETED = "completed"
 COMPLETION_STATUSES = (COMPLETED, "timeout", "skipped", "incomplete")
 SESSION_STATUSES = ("active", "expired")
@@ -31,7 +34,7 @@ class TableSpec:
         name: The table's name in a folder or database.
         schema: The columns that readers see.
         key: The columns by which a change finds the stored rows that it affects.
-        dated_by: The timestamp by whose date the warehouse partitions the table, if any.
+        dated_by: The timestamp that places a row in a load window and in a partition, if any.
         partition_days: The days in a partition. Tables with about a row per answer take one; the
             others are many times smaller and take a week. It cannot change once rows are stored.
         bookkeeping: Further columns that the warehouse stores so that later changes can be merged.
@@ -69,6 +72,7 @@ TESTS = TableSpec(
     "tests",
     _schema(test_id=BIGINT, teacher_id=BIGINT, title=STRING, start_time=TIMESTAMP, deadline=TIMESTAMP),
     key=("test_id",),
+    dated_by="start_time",
 )
 QUESTIONS = TableSpec(
     "questions",
@@ -122,6 +126,7 @@ SUBMISSIONS = TableSpec(
         completion_status=STRING,
     ),
     key=("submission_id",),
+    dated_by="submit_time",
 )
 PLATFORM_TABLES = (STUDENTS, TEACHERS, TESTS, QUESTIONS, SESSIONS, ANSWERS, SUBMISSIONS)
 
@@ -399,3 +404,6 @@ DASHBOARD_SESSIONS = TableSpec(
         stored_status_differs=BOOLEAN,
     ),
 )
+
+# Every table above, by name.
+TABLES = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}

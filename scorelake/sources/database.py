@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.functions.times import TimeWindow
 from scorelake.operators.frames import no_rows
-from scorelake.schemas import ANSWERS, STRING, TableSpec
+from scorelake.schemas import STRING, TableSpec
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,7 @@ class Database:
         """A whole table in its declared schema, read in parallel over ranges of its primary key.
 
         Spark pushes filters and column choices down to the database and does all joins itself.
-        Ids rise with time, so one window's answers would all fall into one range; ``focus`` spreads
+        Ids rise with time, so one window's rows would all fall into one range; ``focus`` spreads
         the ranges over that window instead, without leaving out any other row.
         """
         rows = self._load(dbtable=spec.name, **self._key_ranges(spec, focus))
@@ -68,10 +68,10 @@ class Database:
         if spec.schema[key].dataType == STRING:
             return {}
         bounds = f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {spec.name}'
-        if focus and spec is ANSWERS:
-            bounds += f""" WHERE "answered_at" >= '{focus.start}' AND "answered_at" < '{focus.end}'"""
-        low, high = self._load(query=bounds).first()
-        return {"partitionColumn": key, "lowerBound": low or 0, "upperBound": high or 0, "numPartitions": self.connections}
+        if focus:
+            bounds += f""" WHERE "{spec.dated_by}" >= '{focus.start}' AND "{spec.dated_by}" < '{focus.end}'"""
+        low, high = (bound or 0 for bound in self._load(query=bounds).first())
+        return {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
 
     def _load(self, **options: object) -> DataFrame:
         return self.spark.read.load(

@@ -2,29 +2,34 @@
 
 Spark cannot overwrite partitions atomically: a job that stops while committing may leave some of
 them deleted. So every write goes to a new, numbered folder, and counts only once Spark has put its
-``_SUCCESS`` marker there::
+``_SUCCESS`` marker there. It adds rows, and names the partitions whose earlier rows it replaces::
 
-    <table>/00000001.whole/day=2024-05-01/           replaces everything before it
-    <table>/00000002.partitions/day=2024-05-01/      replaces the partitions it has a folder for
-    <table>/00000003.added.<batch>/day=2024-05-01/   replaces nothing
+    <table>/00000001.<batch>/day=2024-05-01/
+    <table>/00000002.<batch>/day=2024-05-01/
+    <table>/00000002.<batch>/day=2024-05-02/
+    <table>/00000002.<batch>/_replaces-2024-05-01/
 
 Nothing is ever deleted here, so a running reader is never disturbed.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator
-from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-DAY = "day"
+from scorelake.schemas import DAY
 
+# Stands for all partitions among those that a write replaces.
+EVERYTHING = "everything"
 
-class Extent(StrEnum):
-    """What a write's rows stand for."""
+_PARTITION = f"{DAY}="
+_REPLACES = "_replaces-"
 
-    WHOLE = "whole"
-    PARTITIONS = "partitions"
-    ADDED = "added"
+
+class _Write(NamedTuple):
+    partitions: dict[str, str]
+    replaces: set[str]
 
 
 class TableFolder:
@@ -34,54 +39,61 @@ class TableFolder:
         self._path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._finished: dict[str, list[str]] = {}
+        self._finished: dict[str, _Write] = {}
 
     def exists(self) -> bool:
-        return next(self._writes(), None) is not None
+        return any(self._writes())
 
     def holds(self, batch: str) -> bool:
-        return any(self._is_finished(name) for name in self._names_in(self._path) if name.endswith(f".{batch}"))
+        """Whether a write of that name has finished."""
+        return any(self._writes(suffix=f".{batch}"))
 
     def current(self) -> dict[str, list[str]]:
         """For each partition, named by its first day, the folders that hold its rows now."""
         folders: dict[str, list[str]] = {}
         replaced: set[str] = set()
-        for extent, partitions in self._writes():
-            for day in partitions.keys() - replaced:
-                folders.setdefault(day, []).append(partitions[day])
-            if extent == Extent.WHOLE:
+        for write in self._writes():
+            for day in write.partitions.keys() - replaced:
+                folders.setdefault(day, []).append(write.partitions[day])
+            replaced |= write.replaces
+            if EVERYTHING in replaced:
                 break
-            if extent == Extent.PARTITIONS:
-                replaced.update(partitions)
         return folders
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need."""
-        written = {folder for _, partitions in self._writes() for folder in partitions.values()}
+        written = {folder for write in self._writes() for folder in write.partitions.values()}
         return sorted(written.difference(*self.current().values()))
 
-    def write(self, rows: DataFrame, extent: Extent, batch: str | None, replaced: Iterable[str] = ()) -> None:
-        """Write ``rows`` by their ``day`` column. A ``replaced`` partition gets a folder even without rows."""
-        number = 1 + max((int(name.partition(".")[0]) for name in self._names_in(self._path)), default=0)
-        folder = f"{self._path}/{number:08d}.{extent}" + (f".{batch}" if batch else "")
-        for day in replaced:
-            self._files.mkdirs(self._hadoop_path(f"{folder}/{DAY}={day}"))
+    def write(self, rows: DataFrame, replaces: Iterable[str], batch: str | None = None) -> None:
+        """Add ``rows`` by their ``day`` column, in place of all earlier rows of the partitions in ``replaces``."""
+        number = 1 + max((int(name.partition(".")[0]) for name in self._write_names()), default=0)
+        folder = f"{self._path}/{number:08d}.{batch or uuid.uuid4().hex}"
+        for day in replaces:
+            self._files.mkdirs(self._hadoop_path(f"{folder}/{_REPLACES}{day}"))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, mode="append", partitionBy=DAY)
 
-    def _writes(self) -> Iterator[tuple[Extent, dict[str, str]]]:
-        """The finished writes, newest first: the extent of each, and its folder for each partition."""
-        for name in filter(self._is_finished, sorted(self._names_in(self._path), reverse=True)):
-            days = (child.removeprefix(f"{DAY}=") for child in self._finished[name] if child.startswith(f"{DAY}="))
-            yield Extent(name.split(".")[1]), {day: f"{self._path}/{name}/{DAY}={day}" for day in days}
+    def _writes(self, suffix: str = "") -> Iterator[_Write]:
+        """The finished writes, newest first. One that has finished never changes, so it is listed only once."""
+        for name in self._write_names(suffix):
+            folder = f"{self._path}/{name}"
+            if name not in self._finished and "_SUCCESS" in (children := self._names_in(folder)):
+                partitions = {day: f"{folder}/{_PARTITION}{day}" for day in _after_prefix(children, _PARTITION)}
+                self._finished[name] = _Write(partitions, _after_prefix(children, _REPLACES))
+            if name in self._finished:
+                yield self._finished[name]
 
-    def _is_finished(self, name: str) -> bool:
-        if name not in self._finished and "_SUCCESS" in (children := self._names_in(f"{self._path}/{name}")):
-            self._finished[name] = children
-        return name in self._finished
+    def _write_names(self, suffix: str = "") -> list[str]:
+        names = self._names_in(self._path)
+        return sorted((name for name in names if name[0].isdigit() and name.endswith(suffix)), reverse=True)
 
     def _names_in(self, folder: str) -> list[str]:
         path = self._hadoop_path(folder)
         if not self._files.exists(path):
             return []
         return [status.getPath().getName() for status in self._files.listStatus(path)]
+
+
+def _after_prefix(names: Iterable[str], prefix: str) -> set[str]:
+    return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorelake import schemas
+from scorelake.functions.times import TimeWindow
 from scorelake.operators.sequences import with_preceding
-from scorelake.schemas import TableSpec
+from scorelake.schemas import DAY, TableSpec
+
+# Opens a table. If it is given a window to focus on, it may leave out rows that lie outside.
+Reader = Callable[[TableSpec, TimeWindow | None], DataFrame]
 
 
 class SchemaMismatch(ValueError):
@@ -46,27 +50,37 @@ class Sources:
     answer_lines = _table(schemas.ANSWER_LINES)
     etl_runs = _table(schemas.ETL_RUNS)
 
-    def __init__(self, read: Callable[[TableSpec], DataFrame]) -> None:
+    def __init__(self, read: Reader) -> None:
         self._read = read
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[tuple[str, TimeWindow | None], DataFrame] = {}
+
+    def read(self, spec: TableSpec, focus: TimeWindow | None = None) -> DataFrame:
+        if (spec.name, focus) not in self._opened:
+            self._opened[spec.name, focus] = self._read(spec, focus)
+        return self._opened[spec.name, focus]
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        if spec.name not in self._opened:
-            self._opened[spec.name] = self._read(spec)
-        return self._opened[spec.name]
+    def within(self, spec: TableSpec, window: TimeWindow) -> DataFrame:
+        """The rows of a table that are dated within a window."""
+        return self.read(spec, window).where(window.contains(spec.dated_by))
 
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str, *, verify: bool = False) -> Self:
         """Tables at ``<folder>/<name>.parquet``.
 
+        Spark cannot skip row groups by a timestamp without a zone. So that a load reads only its
+        own days, partition a large table into ``day=YYYY-MM-DD`` by the time that dates its rows.
+
         Parquet reads a missing column as nulls. ``verify`` compares the files' schema first.
         """
 
-        def read(spec: TableSpec) -> DataFrame:
+        def read(spec: TableSpec, focus: TimeWindow | None) -> DataFrame:
             path = f"{folder}/{spec.name}.parquet"
             if verify:
-                check_schema(spec.name, spark.read.parquet(path).schema, spec.schema)
-            return spark.read.schema(spec.schema).parquet(path)
+                check_schema(spec.name, spark.read.parquet(path).drop(DAY).schema, spec.schema)
+            rows = spark.read.schema(spec.schema).parquet(path)
+            if focus and DAY in rows.columns:
+                rows = rows.where(F.col(DAY).between(focus.first_day, focus.last_day))
+            return rows.drop(DAY)
 
         return cls(read)
 
@@ -78,7 +92,7 @@ class Sources:
         large question table as a folder of files.
         """
 
-        def read(spec: TableSpec) -> DataFrame:
+        def read(spec: TableSpec, _focus: TimeWindow | None) -> DataFrame:
             return spark.read.csv(
                 f"{folder}/{spec.name}.csv",
                 spec.schema,
@@ -95,7 +109,7 @@ class Sources:
     def landing(cls, spark: SparkSession, folder: str, *, max_batch_bytes: int = 2**38) -> Self:
         """Streams of the Parquet files that land in ``<folder>/<name>/``. A backlog is taken in batches."""
 
-        def read(spec: TableSpec) -> DataFrame:
+        def read(spec: TableSpec, _focus: TimeWindow | None) -> DataFrame:
             reader = spark.readStream.schema(spec.schema).option("maxBytesPerTrigger", max_batch_bytes)
             return reader.parquet(f"{folder}/{spec.name}")
 

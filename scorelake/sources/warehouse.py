@@ -1,7 +1,7 @@
 """The warehouse: Parquet tables, partitioned by date, that jobs append to, merge into and replace.
 
-A change rewrites only the partitions that it touches, and takes effect as a whole or not at all. A
-table has one writer at a time, except that appends under different batch names may run side by side.
+A change rewrites only the partitions from which it takes rows away, and takes effect as a whole or
+not at all. A table has one writer at a time, except that appends may run side by side.
 """
 
 from collections.abc import Callable, Collection
@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 
 from scorelake.functions.times import TimeWindow, day_of
 from scorelake.operators.frames import no_rows, stack
-from scorelake.operators.joins import broadcast_if_small
-from scorelake.schemas import TableSpec
+from scorelake.operators.keys import Keys
+from scorelake.schemas import DAY, TABLES, TableSpec
 from scorelake.session import checkpoint
-from scorelake.sources.folders import DAY, Extent, TableFolder
+from scorelake.sources.folders import EVERYTHING, TableFolder
 from scorelake.sources.tables import check_schema
 
 _UNDATED = "undated"
@@ -33,13 +33,17 @@ class Table:
         self.spec = spec
         self.folder = TableFolder(spark, path)
         self._spark = spark
+        self._last_opened: tuple[list[str], DataFrame] | None = None
 
     def exists(self) -> bool:
         return self.folder.exists()
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later changes don't affect the result. Empty if it is absent."""
-        return self.stored().select(*self.spec.columns)
+    def read(self, focus: TimeWindow | None = None) -> DataFrame:
+        """The table as it is now; later changes don't affect the result. Empty if it is absent.
+
+        With a ``focus``, partitions that lie wholly outside that window are left out.
+        """
+        return self.stored(self._partitions_in(focus) if focus else None).select(*self.spec.columns)
 
     def stored(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows with their bookkeeping columns, of all partitions or of the named ones."""
@@ -47,12 +51,15 @@ class Table:
         paths = sorted(path for day in current if partitions is None or day in partitions for path in current[day])
         if not paths:
             return no_rows(self._spark, self.spec.stored_schema)
-        return self._spark.read.schema(self.spec.stored_schema).parquet(*paths)
+        # Opening lists every file, and one change looks at the same files several times.
+        if not self._last_opened or self._last_opened[0] != paths:
+            self._last_opened = paths, self._spark.read.schema(self.spec.stored_schema).parquet(*paths)
+        return self._last_opened[1]
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share their key with any of ``rows``, which should be checkpointed."""
-        partitions = self._partitions_of(rows) if self.spec.dated_by in self.spec.key else None
-        return self.stored(partitions).join(self._keys_of(rows), list(self.spec.key), "left_semi")
+    def matching(self, keys: Keys) -> DataFrame:
+        """The stored rows that have one of the keys."""
+        partitions = self._partitions_of(keys.rows) if self.spec.dated_by in keys.rows.columns else None
+        return keys.matching(self.stored(partitions))
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or with ``rows``, unless it exists."""
@@ -61,61 +68,58 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, Extent.WHOLE)
+        self._write(rows, [EVERYTHING])
 
     def compact(self) -> None:
         """Rewrite the table in few files and folders, as one that changes often needs now and then."""
-        self.replace(self.stored().hint("rebalance"))
+        self.replace(self.stored() if self.spec.dated_by else self.stored().hint("rebalance"))
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows`` without reading the table."""
         if not self.folder.holds(batch):
-            self._write(rows, Extent.ADDED, batch)
+            self._write(rows, [], batch)
 
     def replace_window(self, rows: DataFrame, window: TimeWindow) -> None:
         """Put ``rows``, which are dated within ``window``, in place of the stored rows that are."""
-        too_early = window.start.date() - timedelta(days=self.spec.partition_days)
-        touched = [day for day in self.folder.current() if str(too_early) < day <= str(window.end.date())]
-        kept = self.stored(touched).where(~window.contains(self.spec.dated_by))
-        self._write(stack([kept, rows]), Extent.PARTITIONS, replaced=touched)
+        in_window = window.contains(self.spec.dated_by)
+        nearby = self._partitions_in(window)
+        touched = self._partitions_of(self.stored(nearby).where(in_window)) if nearby else set()
+        self._write(stack([self.stored(touched).where(~in_window), rows]), touched)
+
+    def upsert(self, rows: DataFrame, keys: Keys) -> None:
+        """Put ``rows`` in place of all stored rows that have one of ``keys``, which include those of ``rows``."""
+        if not self.folder.current():
+            self.replace(rows)
+            return
+        touched = self._partitions_holding(keys)
+        self._write(stack([keys.others(self.stored(touched)), rows]), touched)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
         """Combine ``changes`` with the stored rows of their keys, and leave other rows alone.
 
-        ``combine`` gets both in one frame and returns the rows to store. Each of those must be dated
-        like one of the rows it was made from.
+        ``combine`` gets both in one frame and returns the rows to store. It must leave a stored row
+        as it is if nothing else has its key.
         """
         if batch and self.folder.holds(batch):
             return
         if not self.spec.dated_by or not self.folder.current():
-            self._write(combine(stack([self.stored(), changes])), Extent.WHOLE, batch)
+            self._write(combine(stack([self.stored(), changes])), [EVERYTHING], batch)
             return
         changes = checkpoint(changes)
-        touched, matched, kept = self._split(changes, changes)
-        self._write(stack([kept, combine(stack([matched, changes]))]), Extent.PARTITIONS, batch, touched)
-
-    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of the stored rows of their keys, and add those with new keys.
-
-        ``replacing`` may hold those keys and more; the further ones lose their stored rows.
-        """
-        if not self.folder.current():
-            self.replace(rows)
-            return
-        rows = checkpoint(self._declared_columns(rows))
-        touched, _, kept = self._split(rows, rows if replacing is None else replacing)
-        self._write(stack([kept, rows]), Extent.PARTITIONS, replaced=touched)
-
-    def _split(self, incoming: DataFrame, affected: DataFrame) -> tuple[set[str], DataFrame, DataFrame]:
-        """The stored partitions that a change touches, and their rows with and without an affected key."""
-        key, keys = list(self.spec.key), self._keys_of(affected)
-        outgoing = affected if self.spec.dated_by in key else self.stored().join(keys, key, "left_semi")
-        touched = self._partitions_of(stack([incoming, outgoing])) & self.folder.current().keys()
+        keys = Keys(changes, self.spec.key)
+        touched = self._partitions_holding(keys)
         stored = self.stored(touched)
-        return touched, stored.join(keys, key, "left_semi"), stored.join(keys, key, "left_anti")
+        self._write(stack([keys.others(stored), combine(stack([keys.matching(stored), changes]))]), touched, batch)
 
-    def _keys_of(self, rows: DataFrame) -> DataFrame:
-        return broadcast_if_small(rows.select(*self.spec.key))
+    def _partitions_in(self, window: TimeWindow) -> set[str]:
+        """The stored partitions that overlap a window."""
+        too_early = window.first_day - timedelta(days=self.spec.partition_days)
+        return {day for day in self.folder.current() if str(too_early) < day <= str(window.last_day)}
+
+    def _partitions_holding(self, keys: Keys) -> set[str]:
+        """Where the keys' rows are stored. Unless the keys tell, this scans the key and date columns."""
+        dated = keys.rows if self.spec.dated_by in keys.rows.columns else keys.matching(self.stored())
+        return self._partitions_of(dated) & self.folder.current().keys()
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         """At most one name per calendar day, however many rows there are."""
@@ -136,12 +140,12 @@ class Table:
         check_schema(self.spec.name, rows.schema, declared)
         return rows
 
-    def _write(self, rows: DataFrame, extent: Extent, batch: str | None = None, replaced: Collection[str] = ()) -> None:
+    def _write(self, rows: DataFrame, replaces: Collection[str], batch: str | None = None) -> None:
         rows = self._declared_columns(rows).withColumn(DAY, self._partition())
         if self.spec.dated_by:
             # A quiet partition gets one file, and a busy one is split over many tasks.
             rows = rows.hint("rebalance", DAY)
-        self.folder.write(rows, extent, batch, replaced)
+        self.folder.write(rows, replaces, batch)
 
 
 class Warehouse:
@@ -156,3 +160,12 @@ class Warehouse:
         if spec.name not in self._tables:
             self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec)
         return self._tables[spec.name]
+
+    def tables(self) -> list[Table]:
+        """The tables that exist."""
+        return [self[spec] for spec in TABLES.values() if self[spec].exists()]
+
+    def register_views(self) -> None:
+        """Let ``spark.sql`` see every existing table, as it is now, under its name."""
+        for table in self.tables():
+            table.read().createOrReplaceTempView(table.spec.name)

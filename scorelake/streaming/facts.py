@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorelake import schemas
 from scorelake.jobs.environment import Environment
-from scorelake.jobs.facts import refresh_summaries
+from scorelake.jobs.facts import refresh_funnels, refresh_summaries
 from scorelake.jobs.ingest import ingest_answer_lines
 from scorelake.operators.attempts import attempt_progress
-from scorelake.operators.funnels import engagement_funnel, funnel_events, participation
+from scorelake.operators.funnels import funnel_events, participation
 from scorelake.operators.interactions import merge_interactions, question_interactions
+from scorelake.operators.keys import referenced_by
 from scorelake.session import checkpoint
 from scorelake.sources.tables import Sources
 from scorelake.streaming.runner import start_stream
@@ -33,7 +34,8 @@ def keep_interaction_fact(env: Environment, arrivals: Sources, every: str | None
     fact = env.warehouse[schemas.INTERACTION_FACT]
 
     def apply(answers: DataFrame, batch: str) -> None:
-        fact.merge(question_interactions(answers, env.sources().questions), merge_interactions, batch)
+        fresh = question_interactions(answers, *referenced_by(answers, env.sources().questions))
+        fact.merge(fresh, merge_interactions, batch)
 
     return start_stream(env.warehouse, fact.spec.name, arrivals.answers, apply, every)
 
@@ -43,7 +45,7 @@ def keep_summary_fact(env: Environment, arrivals: Sources, every: str | None = N
 
     def apply(answers: DataFrame, batch: str) -> None:
         sources = env.sources()
-        progress = checkpoint(attempt_progress(answers, sources.questions, sources.sessions))
+        progress = checkpoint(attempt_progress(answers, *referenced_by(answers, sources.questions, sources.sessions)))
         env.warehouse[schemas.ATTEMPT_PROGRESS].append(progress, batch)
         refresh_summaries(env.warehouse, sources, progress)
 
@@ -58,9 +60,7 @@ def keep_funnel_fact(env: Environment, arrivals: Sources, every: str | None = No
     fact, seen = env.warehouse[schemas.FUNNEL_FACT], env.warehouse[schemas.PARTICIPATION]
 
     def recount(tests: DataFrame) -> None:
-        tests = checkpoint(tests)
-        if not tests.isEmpty():
-            fact.upsert(engagement_funnel(tests, env.sources().questions, seen.matching(tests)))
+        refresh_funnels(env.warehouse, tests, env.sources().questions, seen.read())
 
     def apply(events: DataFrame, batch: str) -> None:
         seen.append(participation(events), batch)

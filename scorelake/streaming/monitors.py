@@ -10,9 +10,9 @@ from scorelake.functions.predicates import all_present, is_expired
 from scorelake.jobs.environment import Environment
 from scorelake.operators.arrivals import hourly_activity, without_double_clicks
 from scorelake.operators.frames import stack
+from scorelake.operators.keys import Keys
 from scorelake.operators.sessions import activity_fragments, merge_spells, with_submitted_during
 from scorelake.schemas import ATTEMPT_KEY
-from scorelake.session import checkpoint
 from scorelake.sources.tables import Sources
 from scorelake.sources.warehouse import Warehouse
 from scorelake.streaming.runner import start_stream
@@ -25,8 +25,8 @@ def keep_hourly_activity(env: Environment, arrivals: Sources, every: str | None
     def apply(answers: DataFrame, batch: str) -> None:
         distinct = without_double_clicks(answers)
         seen.append(distinct, batch)
-        touched = checkpoint(distinct.select(*hourly.spec.key).distinct())
-        hourly.upsert(hourly_activity(seen.matching(touched), env.sources().questions))
+        touched = Keys.of(distinct, hourly.spec.key)
+        hourly.upsert(hourly_activity(seen.matching(touched), env.sources().questions), touched)
 
     return start_stream(env.warehouse, hourly.spec.name, arrivals.answers, apply, every)
 
@@ -51,11 +51,11 @@ def keep_unsubmitted_sessions(env: Environment, arrivals: Sources, every: str |
 
     def apply(rows: DataFrame, batch: str) -> None:
         submit_times.append(rows.where(all_present("submit_time")), batch)
-        touched = checkpoint(rows.select(*ATTEMPT_KEY).distinct())
+        touched = Keys.of(rows, ATTEMPT_KEY)
         opened = rows.where(all_present("session_id")).select(*waiting.spec.columns)
         sessions = stack([opened, waiting.matching(touched)]).distinct()
         checked = with_submitted_during(sessions, submit_times.matching(touched))
-        waiting.upsert(checked.where("NOT submitted"), replacing=touched)
+        waiting.upsert(checked.where("NOT submitted"), touched)
 
     sessions = arrivals.sessions.where(all_present(*waiting.spec.columns)).select(*waiting.spec.columns)
     submissions = arrivals.submissions.where(all_present(*submit_times.spec.columns)).select(*submit_times.spec.columns)
