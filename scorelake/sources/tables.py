@@ -15,6 +15,9 @@ from scorelake.schemas import DAY, TableSpec
 # Opens a table. If it is given a window to focus on, it may leave out rows that lie outside.
 Reader = Callable[[TableSpec, TimeWindow | None], DataFrame]
 
+# As the CSV reader's null value, this keeps a quoted empty text apart from an empty field, which is null.
+_NEVER_IN_TEXT = "\0"
+
 
 class SchemaMismatch(ValueError):
     """A table's columns or types are not the declared ones."""
@@ -99,6 +102,7 @@ class Sources:
                 header=True,
                 enforceSchema=False,
                 escape='"',
+                nullValue=_NEVER_IN_TEXT,
                 multiLine=spec is schemas.QUESTIONS,
                 mode="FAILFAST",
             )
