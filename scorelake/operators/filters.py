@@ -1,7 +1,7 @@
 """The dashboard's filters, and figures precomputed for their combinations."""
 
 import operator
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -9,13 +9,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.functions.times import day_of
+from scorelake.functions.times import day_of, mean_seconds
 from scorelake.operators.joins import lookup
 from scorelake.operators.submissions import completed_attempts
 from scorelake.schemas import ATTEMPT_KEY, COMPLETED
 
 # The date range applies to the first of these columns that the data has.
-_DATE_COLUMNS = ("attempt_date", "answer_date", "first_answer_time", "answered_at", "start_time", "submit_time")
+_DATE_COLUMNS = (
+    "attempt_date",
+    "answer_date",
+    "session_date",
+    "first_answer_time",
+    "answered_at",
+    "start_time",
+    "submit_time",
+)
 
 
 @dataclass(frozen=True)
@@ -75,41 +83,50 @@ def filterable_questions(insights: DataFrame, questions: DataFrame, tests: DataF
     return lookup(in_test, tests.select("test_id", "title"), "test_id", "left")
 
 
-def question_filter_cube(questions: DataFrame) -> DataFrame:
-    """The question tab's figures for every combination of title and difficulty, each also left open.
-
-    ``rolled_up`` adds 2 and 1 for the two being left open.
-    """
-    figures = {
-        "questions": F.count("*"),
-        "total_attempts": F.sum("total_attempts"),
-        "revisit_count": F.sum("revisit_count"),
-        "avg_accuracy_percent": F.avg("accuracy_percent"),
-    }
-    cube = questions.cube("title", "difficulty").agg(
-        F.grouping_id().cast("int").alias("rolled_up"), *(figure.alias(name) for name, figure in figures.items())
-    )
-    return cube.select("rolled_up", "title", "difficulty", *figures)
-
-
 def daily_figures_by_view(attempts: DataFrame, views: Mapping[str, DashboardFilter]) -> DataFrame:
     """The daily figures of several named filter settings, from one pass over filterable attempts."""
     passed = F.array(*(F.when(view.condition(attempts.columns), name) for name, view in views.items()))
     in_views = attempts.withColumn("view_name", F.explode(passed)).where("view_name IS NOT NULL")
-    return in_views.groupBy("view_name", "attempt_date").agg(*_figures())
+    return in_views.groupBy("view_name", "attempt_date").agg(*_attempt_figures())
+
+
+def attempt_cube(attempts: DataFrame) -> DataFrame:
+    """The figures of filterable attempts for every combination of day, title and completion."""
+    return _cube(attempts, ["attempt_date", "title", "completion"], _attempt_figures())
+
+
+def question_cube(questions: DataFrame) -> DataFrame:
+    """The figures of filterable questions for every combination of title and difficulty."""
+    figures = [
+        F.count("*").alias("questions"),
+        F.sum("total_attempts").alias("total_attempts"),
+        F.sum("revisit_count").alias("revisit_count"),
+        F.avg("accuracy_percent").alias("avg_accuracy_percent"),
+    ]
+    return _cube(questions, ["title", "difficulty"], figures)
+
+
+def session_cube(sessions: DataFrame) -> DataFrame:
+    """The figures of filterable sessions for every combination of day, title and status."""
+    figures = [
+        F.count("*").alias("sessions"),
+        F.count_if("abandoned").alias("abandoned_sessions"),
+        mean_seconds(F.sum("seconds"), F.count("seconds")).alias("avg_duration_seconds"),
+    ]
+    return _cube(sessions, ["session_date", "title", "status"], figures)
 
 
-def filter_cube(attempts: DataFrame) -> DataFrame:
-    """The figures for every combination of day, title and completion, each of them also left open.
+def _cube(rows: DataFrame, dimensions: Sequence[str], figures: Sequence[Column]) -> DataFrame:
+    """Figures for every combination of the dimensions' values, with each dimension also left open.
 
-    ``rolled_up`` adds 4, 2 and 1 for the three being left open, which tells that from a null title.
+    ``rolled_up`` has a bit set for each open dimension, the lowest for the last. That tells an open
+    dimension from a null value.
     """
-    dimensions = ("attempt_date", "title", "completion")
-    cube = attempts.cube(*dimensions).agg(F.grouping_id().cast("int").alias("rolled_up"), *_figures())
-    return cube.select("rolled_up", *dimensions, "attempts", "students", "avg_score")
+    cube = rows.cube(*dimensions).agg(*figures, F.grouping_id().cast("int").alias("rolled_up"))
+    return cube.select("rolled_up", *cube.columns[:-1])
 
 
-def _figures() -> list[Column]:
+def _attempt_figures() -> list[Column]:
     return [
         F.count("*").alias("attempts"),
         F.count_distinct("student_id").alias("students"),

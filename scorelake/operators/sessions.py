@@ -19,7 +19,7 @@ SPELL_GAP_MINUTES = 10
 
 def session_statuses(sessions: DataFrame, tests: DataFrame, as_of: datetime) -> DataFrame:
     """Every session of a known test, with its status derived from the expiry time."""
-    status = F.when(is_expired(as_of), "expired").otherwise("active")
+    status = _status(as_of)
     return lookup(sessions, tests.select("test_id", "title"), "test_id").select(
         "session_id",
         "test_id",
@@ -31,6 +31,22 @@ def session_statuses(sessions: DataFrame, tests: DataFrame, as_of: datetime) ->
     )
 
 
+def filterable_sessions(
+    sessions: DataFrame, tests: DataFrame, submissions: DataFrame, answers: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Sessions of known tests with their day, title and status, their length, and whether they were abandoned."""
+    timed = sessions.join(_last_answers(answers), "session_id", "left")
+    judged = lookup(timed, _submitted_attempts(submissions), ATTEMPT_KEY, "left")
+    return lookup(judged, tests.select("test_id", "title"), "test_id").select(
+        "student_id",
+        day_of("start_time").alias("session_date"),
+        "title",
+        _status(as_of).alias("status"),
+        (is_expired(as_of) & F.col("submitted").isNull()).alias("abandoned"),
+        seconds_between("start_time", "last_answer_time").alias("seconds"),
+    )
+
+
 def session_counts(sessions: DataFrame, submissions: DataFrame, as_of: datetime) -> DataFrame:
     """Active, expired and abandoned sessions per test and overall. Abandoned is expired and never handed in."""
     attempts = sessions.groupBy(*ATTEMPT_KEY).agg(
@@ -38,8 +54,7 @@ def session_counts(sessions: DataFrame, submissions: DataFrame, as_of: datetime)
         F.count_if(~is_expired(as_of)).alias("active_sessions"),
         F.count_if(is_expired(as_of)).alias("expired_sessions"),
     )
-    submitted = submissions.select(*ATTEMPT_KEY).distinct().withColumn("submitted", F.lit(True))
-    attempts = attempts.join(submitted, list(ATTEMPT_KEY), "left").withColumn(
+    attempts = attempts.join(_submitted_attempts(submissions), list(ATTEMPT_KEY), "left").withColumn(
         "abandoned_sessions", F.when(F.col("submitted").isNull(), F.col("expired_sessions"))
     )
     counts = ("total_sessions", "active_sessions", "expired_sessions", "abandoned_sessions")
@@ -68,9 +83,8 @@ def expired_without_status(sessions: DataFrame, submissions: DataFrame, as_of: d
 
 def session_durations(sessions: DataFrame, answers: DataFrame) -> DataFrame:
     """Mean seconds from a session's start to its last answer, per test and overall."""
-    last_answers = answers.groupBy("session_id").agg(F.max("answered_at").alias("last_answer_time"))
     timed = (
-        sessions.join(last_answers, "session_id")
+        sessions.join(_last_answers(answers), "session_id")
         .select("test_id", seconds_between("start_time", "last_answer_time").alias("seconds"))
         .where(all_present("seconds"))
     )
@@ -146,3 +160,15 @@ def merge_spells(pieces: DataFrame) -> DataFrame:
         )
         .drop("spell")
     )
+
+
+def _status(as_of: datetime) -> Column:
+    return F.when(is_expired(as_of), "expired").otherwise("active")
+
+
+def _submitted_attempts(submissions: DataFrame) -> DataFrame:
+    return submissions.select(*ATTEMPT_KEY).distinct().withColumn("submitted", F.lit(True))
+
+
+def _last_answers(answers: DataFrame) -> DataFrame:
+    return answers.groupBy("session_id").agg(F.max("answered_at").alias("last_answer_time"))

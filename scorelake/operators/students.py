@@ -49,6 +49,14 @@ def work_per_test(interactions: DataFrame) -> DataFrame:
     )
 
 
+def answer_times(interactions: DataFrame) -> DataFrame:
+    """Per student: the questions touched, and the mean seconds from the first answer to one to the last."""
+    return interactions.groupBy("student_id").agg(
+        F.count("*").alias("questions_touched"),
+        mean_seconds(F.sum(time_spent()), F.count("*")).alias("avg_time_spent_seconds"),
+    )
+
+
 def standings(interactions: DataFrame) -> DataFrame:
     """Each taker's place in each test; ties share a place.
 

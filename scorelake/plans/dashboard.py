@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.jobs.dashboard import refresh_tabs
 from scorelake.jobs.environment import Environment
-from scorelake.operators import filters, funnels, overview, question_stats, submissions
+from scorelake.operators import filters, funnels, overview, question_stats, sessions, submissions
 from scorelake.plans.defaults import AS_OF, VIEWS
 from scorelake.plans.inputs import attempts_of, interactions_of, submitted_attempts_of
 from scorelake.sources.tables import Sources
@@ -28,14 +28,21 @@ def filtered_dashboard_views(
 
 def dashboard_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, students and mean score for every combination of day, test title and completion."""
-    return filters.filter_cube(_filterable_attempts(Sources.parquet(spark, data_dir)))
+    return filters.attempt_cube(_filterable_attempts(Sources.parquet(spark, data_dir)))
 
 
 def question_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions, attempts, revisits and mean accuracy for every combination of test title and difficulty."""
     sources = Sources.parquet(spark, data_dir)
     insights = question_stats.question_insights(interactions_of(sources))
-    return filters.question_filter_cube(filters.filterable_questions(insights, sources.questions, sources.tests))
+    return filters.question_cube(filters.filterable_questions(insights, sources.questions, sources.tests))
+
+
+def session_filter_cube(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Sessions, abandoned ones and mean duration for every combination of day, test title and status."""
+    sources = Sources.parquet(spark, data_dir)
+    tables = (sources.sessions, sources.tests, sources.submissions, sources.answers)
+    return filters.session_cube(sessions.filterable_sessions(*tables, as_of))
 
 
 def overview_by_test(spark: SparkSession, data_dir: str) -> DataFrame:

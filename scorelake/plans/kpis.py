@@ -40,6 +40,11 @@ def kpi_question_answer_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.select("question_id", F.col("avg_time_spent").alias("avg_time_spent_seconds"))
 
 
+def kpi_student_answer_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student, the mean seconds between their first and last answer to a question."""
+    return students.answer_times(interactions_of(Sources.parquet(spark, data_dir)))
+
+
 def kpi_slowest_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten questions on which students spend the most time."""
     return top_questions(interactions_of(Sources.parquet(spark, data_dir)), "avg_time_spent")

@@ -50,6 +50,11 @@ def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.accuracy_by_topic(topics.tag_questions(sources.questions), interactions_of(sources))
 
 
+def question_topic_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's topic, for the dashboard's topic filter."""
+    return topics.tag_questions(Sources.parquet(spark, data_dir).questions)
+
+
 def forecast_hourly_volume(spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF) -> DataFrame:
     """The expected answers in each hourly window of the coming week."""
     return forecast.hourly_forecast(Sources.parquet(spark, data_dir).answers, cutoff)
