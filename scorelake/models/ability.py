@@ -6,7 +6,7 @@ So they stay in a table and are fitted by preconditioned conjugate gradients. Ea
 over the responses, and only a handful of sums leave the executors.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.measures import logistic
@@ -39,13 +39,13 @@ def abilities_and_difficulties(interactions: DataFrame, tolerance: float = TOLER
 
     parameters = start.select(*_PARAMETER, "estimate", "direction")
     for _ in range(MAX_STEPS):
-        sums = Observation()
-        derivatives = write_scratch_table(_derivatives(responses, parameters).observe(sums, *_step_sums()))
-        if (sums.get.get("largest_slope") or 0.0) <= tolerance:
+        derivatives = write_scratch_table(_derivatives(responses, parameters))
+        sums = derivatives.agg(*_step_sums()).first().asDict()
+        if (sums["largest_slope"] or 0.0) <= tolerance:
             kind = F.when(F.col("side") == _STUDENT, "student").otherwise("question").alias("kind")
             fitted = start.drop("estimate").join(derivatives, list(_PARAMETER))
             return fitted.select(kind, "entity_id", "responses", "correct_responses", "estimate")
-        parameters = _step(derivatives, sums.get)
+        parameters = _step(derivatives, sums)
     raise RuntimeError(f"the estimates did not come within {tolerance} in {MAX_STEPS} steps")
 
 
@@ -99,10 +99,13 @@ def _step(derivatives: DataFrame, sums: dict[str, float]) -> DataFrame:
     """Move to the best point along the direction, and choose the next direction conjugate to it.
 
     Shifting all estimates alike changes only the prior, which is best at a mean of zero. Doing that
-    outright removes the slowest part of the search.
+    outright removes the slowest part of the search. If no direction is left, as happens with very
+    regular responses, the search starts afresh from the slopes.
     """
-    length = sums["direction_slope"] / sums["direction_bend"]
-    carry_over = (length * sums["bend_bend"] - sums["bend_slope"]) / sums["direction_bend"]
+    length = carry_over = 0.0
+    if sums["direction_bend"] > 0:
+        length = sums["direction_slope"] / sums["direction_bend"]
+        carry_over = (length * sums["bend_bend"] - sums["bend_slope"]) / sums["direction_bend"]
     mean = sums["mean_estimate"] + length * sums["mean_direction"]
     slope_there = F.col("slope") - length * F.col("bend")
     return derivatives.select(

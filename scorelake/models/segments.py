@@ -5,6 +5,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelake.operators.frames import all_alike
 from scorelake.session import checkpoint
 
 SEGMENTS = 4
@@ -24,7 +25,7 @@ def behaviour_segments(interactions: DataFrame, segments: int = SEGMENTS) -> Dat
             (F.count("*") / F.count_distinct("test_id")).alias("questions_per_test"),
         )
     )
-    if students.isEmpty():
+    if all_alike(students.select(_FIGURES)):
         return students.withColumn("segment", F.lit(0))
 
     figures = VectorAssembler(inputCols=_FIGURES, outputCol="figures").transform(students)

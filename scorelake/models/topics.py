@@ -5,6 +5,8 @@ tests are clustered by the words of their questions, and each question is then g
 nearest to its own words. Words that nearly all tests use carry no weight.
 """
 
+from collections.abc import Mapping, Sequence
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.measures import percent
 from scorelake.functions.text import words
+from scorelake.operators.frames import all_alike
 from scorelake.operators.question_stats import question_figures
 from scorelake.session import checkpoint
 
@@ -31,22 +34,19 @@ _WORDS_PER_TAG = 3
 
 def tag_questions(questions: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Each question's ``topic``, named by its most telling words; ``untagged`` if it has no such word."""
+    untagged = questions.select("question_id", F.lit(UNTAGGED).alias("topic"))
     uses = questions.select("question_id", "test_id", F.explode(words(F.col("question_text"))).alias("word"))
-    vocabulary = checkpoint(_vocabulary(uses, questions))
-    weights = dict(sorted(vocabulary.collect()))
+    weights = _word_weights(uses, questions.select("test_id").distinct().count())
     if not weights:
-        return questions.select("question_id", F.lit(UNTAGGED).alias("topic"))
-
-    def vectors(owner: str) -> DataFrame:
-        known = uses.join(F.broadcast(vocabulary), "word").groupBy(owner).agg(F.collect_set("word").alias("words"))
-        counted = CountVectorizerModel.from_vocabulary(list(weights), "words", "present").transform(known)
-        scaling = Vectors.dense(list(weights.values()))
-        return ElementwiseProduct(scalingVec=scaling, inputCol="present", outputCol="features").transform(counted)
+        return untagged
+    tests = checkpoint(_vectors(uses, "test_id", weights).select("features"))
+    if all_alike(tests):
+        return untagged
 
-    tests = checkpoint(vectors("test_id").select("features"))
     clusters = KMeans(k=topics, seed=0, distanceMeasure="cosine").fit(tests)
     tags = F.lit([_tag(centre, list(weights)) for centre in clusters.clusterCenters()])
-    tagged = clusters.transform(vectors("question_id")).select("question_id", F.get(tags, "prediction").alias("topic"))
+    placed = clusters.transform(_vectors(uses, "question_id", weights))
+    tagged = placed.select("question_id", F.get(tags, "prediction").alias("topic"))
     return questions.select("question_id").join(tagged, "question_id", "left").fillna(UNTAGGED, "topic")
 
 
@@ -65,13 +65,23 @@ def accuracy_by_topic(tags: DataFrame, interactions: DataFrame) -> DataFrame:
     )
 
 
-def _tag(centre: np.ndarray, vocabulary: list[str]) -> str:
-    return " ".join(vocabulary[index] for index in np.argsort(-centre, kind="stable")[:_WORDS_PER_TAG])
-
-
-def _vocabulary(uses: DataFrame, questions: DataFrame) -> DataFrame:
-    """The most widely used words short of the common ones, each with its inverse frequency among tests."""
-    tests = questions.select("test_id").distinct().count()
+def _word_weights(uses: DataFrame, tests: int) -> dict[str, float]:
+    """The vocabulary: the most widely used words short of the common ones, with their inverse frequency among tests."""
     spread = uses.select("word", "test_id").distinct().groupBy("word").count()
     telling = spread.where(F.col("count") <= tests * _COMMON_SHARE).orderBy(F.desc("count"), "word")
-    return telling.limit(VOCABULARY_SIZE).select("word", F.log(tests / F.col("count")).alias("weight"))
+    return dict(sorted(telling.select("word", F.log(tests / F.col("count"))).take(VOCABULARY_SIZE)))
+
+
+def _vectors(uses: DataFrame, owner: str, weights: Mapping[str, float]) -> DataFrame:
+    """For each test or question, the weights of the vocabulary's words that it uses as ``features``."""
+    vocabulary = uses.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.split(F.lit(" ".join(weights)), " ")).alias("word")
+    )
+    known = uses.join(F.broadcast(vocabulary), "word").groupBy(owner).agg(F.collect_set("word").alias("words"))
+    counted = CountVectorizerModel.from_vocabulary(list(weights), "words", "present").transform(known)
+    scaling = Vectors.dense(list(weights.values()))
+    return ElementwiseProduct(scalingVec=scaling, inputCol="present", outputCol="features").transform(counted)
+
+
+def _tag(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
+    return " ".join(vocabulary[index] for index in np.argsort(-centre, kind="stable")[:_WORDS_PER_TAG])

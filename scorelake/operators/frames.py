@@ -25,6 +25,11 @@ def side_by_side(*figures: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(column).alias(column) for column in stacked.columns))
 
 
+def all_alike(rows: DataFrame) -> bool:
+    """Whether no two rows differ."""
+    return len(rows.distinct().take(2)) < 2
+
+
 def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by ``order``, in which nulls come first.
 

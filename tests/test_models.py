@@ -11,7 +11,7 @@ from scorelake.plans.defaults import FORECAST_CUTOFF, PREDICTION_CUTOFF
 from scorelake.plans.sql import with_shared_definitions
 from scorelake.schemas import QUESTIONS
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_table, frame, rows_of, run_sql, write_tables
+from tests.support import answer, assert_same_table, frame, rows_of, run_sql, small_test, write_tables
 
 # For each model: the column that it predicts into, and its rows with what really happened.
 PREDICTIONS = {
@@ -46,6 +46,11 @@ PREDICTIONS = {
 }
 
 
+@pytest.fixture
+def one_answer_dir(tmp_path):
+    return write_tables(tmp_path, small_test() | {"answers": [answer(1, "10:00")]})
+
+
 def area_under_curve(outcomes, scores):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
@@ -108,7 +113,7 @@ def test_the_forecast_beats_the_mean_hourly_volume(spark, large_sample_dir):
     assert (rows.actual_rows - rows.predicted_rows).abs().mean() <= 0.8 * (rows.actual_rows - mean).abs().mean()
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "one_answer_dir"])
 def test_abilities_and_difficulties_agree_with_newtons_method(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     responses = run_sql(data_dir, with_shared_definitions("FROM interactions")).to_pandas()
@@ -146,12 +151,14 @@ def test_behaviour_groups_are_tight(request, spark, tables):
     assert distances[students.index, students.segment].sum() <= 0.55 * (points**2).to_numpy().sum()
 
 
-def test_behaviour_figures_are_exact(spark, odd_dir):
+@pytest.mark.parametrize("tables", ["odd_dir", "one_answer_dir"])
+def test_behaviour_figures_are_exact(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
     figures = """SELECT student_id, avg(is_correct::INT) AS accuracy, avg(revisited::INT) AS revisit_rate,
                         count(*) / count(DISTINCT test_id) AS questions_per_test
                  FROM interactions GROUP BY ALL"""
-    students = models.student_behaviour_groups(spark, odd_dir).toArrow()
-    assert_same_table(students.drop("segment"), run_sql(odd_dir, with_shared_definitions(figures)))
+    students = models.student_behaviour_groups(spark, data_dir).toArrow()
+    assert_same_table(students.drop("segment"), run_sql(data_dir, with_shared_definitions(figures)))
     assert set(students["segment"].to_pylist()) <= {0, 1, 2, 3}
 
 
@@ -170,6 +177,11 @@ def test_questions_on_one_subject_share_a_topic(spark):
     assert all(set(topic.split()) <= set(subjects[number % 3]) for number, topic in topics.items())
 
 
+def test_a_single_subject_gives_no_topics(spark):
+    questions = [(1, 1, 1, "Add the fractions.", None, "A"), (2, 2, 1, None, None, "A")]
+    assert rows_of(tag_questions(frame(spark, QUESTIONS, questions))) == [(1, UNTAGGED), (2, UNTAGGED)]
+
+
 def test_topics_account_for_every_question_and_interaction(spark, odd_dir):
     counts = "SELECT (SELECT count(*) FROM questions), count(*), count(*) FILTER (is_correct) FROM interactions"
     (expected,) = run_sql(odd_dir, with_shared_definitions(counts)).to_pandas().values.tolist()
