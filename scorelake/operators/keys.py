@@ -27,7 +27,8 @@ class Keys:
         ids = [field.name for field in self.rows.schema if field.dataType == BIGINT]
         self.count, *ranges = self.rows.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in ids)).first()
         self._ranges = dict(zip(ids, ranges, strict=True))
-        self._join_side = F.broadcast(self.rows) if self.count <= BROADCAST_KEYS else self.rows.distinct()
+        self.few = self.count <= BROADCAST_KEYS
+        self._join_side = F.broadcast(self.rows) if self.few else self.rows.distinct()
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Self:

@@ -7,6 +7,7 @@ as-of joins are all sums or maxima over preceding rows, and are built on it.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,47 +39,70 @@ def with_preceding(
         sums: New columns and what they add up; 0 for a group's first row.
         maxima: New columns and what they take the greatest of; null for a group's first row.
     """
-    sums, maxima = sums or {}, maxima or {}
-    aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
-    terms = {**sums, **maxima}
+    terms = _Terms(sums or {}, maxima or {})
+    if group and not _has_oversized_group(rows, group):
+        running = terms.accumulate(rows.withColumns(terms.values), Window.partitionBy(*group).orderBy(*order))
+    else:
+        running = _accumulate_in_slices(rows, group, order, terms)
+    return running.withColumns({name: F.zeroifnull(name) for name in terms.sums})
+
+
+def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order, without sorting them in one task."""
+    return with_preceding(rows, [], order, sums={name: F.lit(1)}).withColumn(name, F.col(name) + 1)
+
+
+@dataclass(frozen=True)
+class _Terms:
+    """What is added up and what is maximised, by the name of the resulting column."""
+
+    sums: Mapping[str, Column]
+    maxima: Mapping[str, Column]
+
+    @property
+    def values(self) -> dict[str, Column]:
+        return {**self.sums, **self.maxima}
+
+    @property
+    def aggregates(self) -> dict[str, Column]:
+        return {name: F.sum(name) for name in self.sums} | {name: F.max(name) for name in self.maxima}
 
-    def accumulate(frame: DataFrame, window: WindowSpec) -> DataFrame:
+    def accumulate(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
+        """Replace each row's values by the aggregates of those before it."""
         before = window.rowsBetween(Window.unboundedPreceding, -1)
-        return frame.withColumns({name: aggregate(name).over(before) for name, aggregate in aggregates.items()})
+        return rows.withColumns({name: aggregate.over(before) for name, aggregate in self.aggregates.items()})
 
-    if group and not _has_oversized_group(rows, group):
-        running = accumulate(rows.withColumns(terms), Window.partitionBy(*group).orderBy(*order))
-        return running.withColumns({name: F.zeroifnull(name) for name in sums})
 
+def _accumulate_in_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], terms: _Terms
+) -> DataFrame:
+    """Cut the ordered rows into one slice per task, and carry each group's totals over the cuts."""
+    tasks = shuffle_partitions(rows.sparkSession)
     # Range bounds come from a sample, so the slices are pinned down before they are used twice.
-    sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumns(terms | {"_group": F.struct(F.lit(0), *group)})
+    sliced = checkpoint(rows.repartitionByRange(tasks, *group, *order).withColumn("_slice", F.spark_partition_id()))
+    described = terms.values | {"_group": F.struct(F.lit(0), *group)}
 
     # Only the last group of a slice can go on in the next, so both broadcasts below hold at most
-    # two rows per shuffle partition, whatever the size of the data.
-    cut_groups = sliced.groupBy("_slice").agg(F.max("_group").alias("_group")).select("_group")
-    slice_totals = (
-        sliced.join(F.broadcast(cut_groups), "_group", "left_semi")
-        .groupBy("_group", "_slice")
-        .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
-    )
-    carried = accumulate(slice_totals, Window.partitionBy("_group").orderBy("_slice"))
-    carried = carried.select("_group", "_slice", F.struct(*terms).alias("_carried"))
-
+    # two rows per task, whatever the size of the data.
+    cut = sliced.withColumns(described)
+    if group:
+        last_groups = cut.groupBy("_slice").agg(F.max("_group").alias("_group")).select("_group")
+        cut = cut.join(F.broadcast(last_groups), "_group", "left_semi")
+    totals = cut.groupBy("_group", "_slice").agg(*(total.alias(name) for name, total in terms.aggregates.items()))
+    carried = terms.accumulate(totals, Window.partitionBy("_group").orderBy("_slice"))
+    carried = carried.select("_group", "_slice", F.struct(*terms.values).alias("_carried"))
+
+    # Left to hashing, some tasks would get several slices and others none.
+    slices = sliced.repartitionById(tasks, "_slice").withColumns(described)
     return (
-        accumulate(sliced, Window.partitionBy(*group, "_slice").orderBy(*order))
+        terms.accumulate(slices, Window.partitionBy(*group, "_slice").orderBy(*order))
         .join(F.broadcast(carried), ["_group", "_slice"], "left")
-        .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in sums})
-        .withColumns({name: F.greatest(name, f"_carried.{name}") for name in maxima})
+        .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in terms.sums})
+        .withColumns({name: F.greatest(name, f"_carried.{name}") for name in terms.maxima})
         .drop("_group", "_slice", "_carried")
     )
 
 
-def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order, without sorting them in one task."""
-    return with_preceding(rows, [], order, sums={name: F.lit(1)}).withColumn(name, F.col(name) + 1)
-
-
 def _has_oversized_group(rows: DataFrame, group: Sequence[str]) -> bool:
     """Whether a group may hold more than one task's fair share of the rows.
 

@@ -135,7 +135,7 @@ def _candidates(mistakes: DataFrame) -> DataFrame:
     Two sheets differ in at least as many mistakes as their lengths or their parity bits do. That
     rules out nearly all strangers within the join, before any pair is shuffled.
     """
-    signatures = _signatures(mistakes)
+    signatures = checkpoint(_signatures(mistakes))
     bucket = ["test_id", "signature"]
     crowded = signatures.groupBy(bucket).count().where("count > 1")
     contested = checkpoint(lookup(signatures, crowded, bucket, "left_semi").select(*bucket, "student_id", *_OUTLINE))

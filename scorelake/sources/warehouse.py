@@ -19,7 +19,8 @@ from scorelake.session import checkpoint
 from scorelake.sources.folders import EVERYTHING, TableFolder
 from scorelake.sources.tables import check_schema
 
-_UNDATED = "undated"
+# The name that Spark gives to the partition of rows without a date.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table:
@@ -109,7 +110,12 @@ class Table:
         keys = Keys(changes, self.spec.key)
         touched = self._partitions_holding(keys)
         stored = self.stored(touched)
-        self._write(stack([keys.others(stored), combine(stack([keys.matching(stored), changes]))]), touched, batch)
+        if keys.few:
+            merged = stack([keys.others(stored), combine(stack([keys.matching(stored), changes]))])
+        else:
+            # Setting the other rows aside would take more shuffles than combining them too.
+            merged = combine(stack([stored, changes]))
+        self._write(merged, touched, batch)
 
     def _partitions_in(self, window: TimeWindow) -> set[str]:
         """The stored partitions that overlap a window."""
@@ -123,14 +129,15 @@ class Table:
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         """At most one name per calendar day, however many rows there are."""
-        return {day for (day,) in rows.select(self._partition()).distinct().collect()}
+        days = rows.select(self._partition().alias(DAY)).distinct()
+        return {day or _UNDATED for (day,) in days.select(F.col(DAY).cast("string")).collect()}
 
     def _partition(self) -> Column:
+        """The first day of a row's partition."""
         if not self.spec.dated_by:
-            return F.lit(_UNDATED)
+            return F.lit(None).cast("date")
         day = F.unix_date(day_of(self.spec.dated_by))
-        first_day = F.date_from_unix_date(day - F.pmod(day, self.spec.partition_days))
-        return F.coalesce(first_day.cast("string"), F.lit(_UNDATED))
+        return F.date_from_unix_date(day - F.pmod(day, self.spec.partition_days))
 
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, checked; absent bookkeeping columns read back as null."""

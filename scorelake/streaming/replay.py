@@ -1,4 +1,4 @@
-"""Feed existing tables through a stream, to fill its tables from history or to try it out."""
+"""Feed existing tables through a stream, to try it out on history."""
 
 from collections.abc import Callable
 

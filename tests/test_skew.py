@@ -61,13 +61,13 @@ def test_running_aggregates_equal_a_loop(spark, either_way):
 def test_a_hot_group_is_not_sorted_in_one_task(skewed):
     numbered = with_preceding(skewed, ["key"], ["id"], sums={"before": F.lit(1)})
     assert numbered.where("before != IF(key = 0, id / 3, 0)").isEmpty()
-    assert largest_share(numbered) < 0.2
+    assert largest_share(numbered) < 0.06
 
 
 def test_all_rows_are_numbered_without_a_single_sort(skewed):
     numbered = with_position(skewed, [F.desc("id")], "place")
     assert numbered.where("place != 60000 - id").isEmpty()
-    assert largest_share(numbered) < 0.2
+    assert largest_share(numbered) < 0.06
 
 
 def test_an_as_of_join_equals_a_search(spark, either_way):

@@ -29,6 +29,11 @@ def table(warehouse, answers):
     return warehouse[ANSWERS]
 
 
+@pytest.fixture(params=[keys.BROADCAST_KEYS, 0], ids=["few keys", "many keys"])
+def few_or_many_keys(request, monkeypatch):
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", request.param)
+
+
 def upsert(table, rows):
     table.upsert(rows, Keys(rows, table.spec.key))
 
@@ -48,9 +53,7 @@ def test_creating_an_existing_table_changes_nothing(table, answers):
     assert rows_of(table.read()) == STORED
 
 
-@pytest.mark.parametrize("broadcast_keys", [keys.BROADCAST_KEYS, 0])
-def test_an_upsert_rewrites_only_the_partitions_that_lose_rows(table, answers, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(keys, "BROADCAST_KEYS", broadcast_keys)
+def test_an_upsert_rewrites_only_the_partitions_that_lose_rows(table, answers, few_or_many_keys):
     changed, new = answer(1, "10:00", "B", day=1), answer(5, "12:00", day=2)
     upsert(table, answers(changed, new))
     assert rows_of(table.read()) == [changed, *STORED[1:], new]
@@ -68,7 +71,7 @@ def test_a_key_without_a_new_row_is_deleted(table, answers):
     assert rows_of(table.read()) == STORED[1:]
 
 
-def test_a_merge_combines_changes_with_the_stored_rows_of_their_keys(table, answers):
+def test_a_merge_combines_changes_with_the_stored_rows_of_their_keys(table, answers, few_or_many_keys):
     older, newer = answer(1, "09:00", "B", day=1), answer(2, "09:00", "B", day=3)
     table.merge(answers(older, newer), lambda rows: keep_latest(rows, ANSWERS.key, ["answered_at"]))
     assert rows_of(table.read()) == [STORED[0], newer, *STORED[2:]]
