@@ -3,6 +3,9 @@
 A single question is too short to cluster well, but the questions of one test share a subject. So
 tests are clustered by the words of their questions, and each question is then given the topic
 nearest to its own words. Words that nearly all tests use carry no weight.
+
+Asked for the right number of clusters, k-means tends to split one subject and mix two others. It is
+therefore asked for too many, and clusters with similar words are joined afterwards.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,7 +23,7 @@ from scorelake.operators.frames import all_alike
 from scorelake.operators.question_stats import question_figures
 from scorelake.session import checkpoint
 
-TOPICS = 8
+MAX_TOPICS = 32
 UNTAGGED = "untagged"
 
 # The size of the model, whatever the size of the question bank.
@@ -29,10 +32,13 @@ VOCABULARY_SIZE = 8_192
 # A word that a larger share of the tests use says nothing about their subject.
 _COMMON_SHARE = 0.5
 
+# Clusters are one topic if the cosine of their centres is at least this.
+_SAME_TOPIC = 0.3
+
 _WORDS_PER_TAG = 3
 
 
-def tag_questions(questions: DataFrame, topics: int = TOPICS) -> DataFrame:
+def tag_questions(questions: DataFrame, max_topics: int = MAX_TOPICS) -> DataFrame:
     """Each question's ``topic``, named by its most telling words; ``untagged`` if it has no such word."""
     untagged = questions.select("question_id", F.lit(UNTAGGED).alias("topic"))
     uses = questions.select("question_id", "test_id", F.explode(words(F.col("question_text"))).alias("word"))
@@ -43,8 +49,8 @@ def tag_questions(questions: DataFrame, topics: int = TOPICS) -> DataFrame:
     if all_alike(tests):
         return untagged
 
-    clusters = KMeans(k=topics, seed=0, distanceMeasure="cosine").fit(tests)
-    tags = F.lit([_tag(centre, list(weights)) for centre in clusters.clusterCenters()])
+    clusters = KMeans(k=max_topics, seed=0, maxIter=10, distanceMeasure="cosine").fit(tests)
+    tags = F.lit([_tag(centre, list(weights)) for centre in _topic_centres(np.array(clusters.clusterCenters()))])
     placed = clusters.transform(_vectors(uses, "question_id", weights))
     tagged = placed.select("question_id", F.get(tags, "prediction").alias("topic"))
     return questions.select("question_id").join(tagged, "question_id", "left").fillna(UNTAGGED, "topic")
@@ -83,5 +89,19 @@ def _vectors(uses: DataFrame, owner: str, weights: Mapping[str, float]) -> DataF
     return ElementwiseProduct(scalingVec=scaling, inputCol="present", outputCol="features").transform(counted)
 
 
+def _topic_centres(centres: np.ndarray) -> np.ndarray:
+    """For each cluster, the centre of its topic. The two closest topics are joined until none are alike."""
+    topic = np.arange(len(centres))
+    while True:
+        same_topic = topic[:, None] == topic
+        joined = same_topic @ centres
+        joined /= np.linalg.norm(joined, axis=1, keepdims=True)
+        likeness = np.where(same_topic, 0.0, joined @ joined.T)
+        first, second = np.unravel_index(likeness.argmax(), likeness.shape)
+        if likeness[first, second] < _SAME_TOPIC:
+            return joined
+        topic[same_topic[second]] = topic[first]
+
+
 def _tag(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
     return " ".join(vocabulary[index] for index in np.argsort(-centre, kind="stable")[:_WORDS_PER_TAG])

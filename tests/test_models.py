@@ -170,13 +170,21 @@ def test_questions_on_one_subject_share_a_topic(spark):
         for number in range(72)
     ]
     wordless = [(100, 0, 1, None, None, "A"), (101, None, 1, "Explain the 42.", None, "A")]
-    topics = dict(rows_of(tag_questions(frame(spark, QUESTIONS, questions + wordless), topics=3)))
+    topics = dict(rows_of(tag_questions(frame(spark, QUESTIONS, questions + wordless))))
 
     assert topics.pop(100) == topics.pop(101) == UNTAGGED
     assert len(set(topics.values())) == 3
     assert all(set(topic.split()) <= set(subjects[number % 3]) for number, topic in topics.items())
 
 
+def test_topics_recover_the_subjects_that_the_titles_of_tests_name(spark, large_sample_dir):
+    titles = "SELECT question_id, lower(split_part(title, ' ', 1)) AS subject FROM questions JOIN tests USING (test_id)"
+    tags = models.question_topic_tags(spark, large_sample_dir).toPandas()
+    counts = tags.merge(run_sql(large_sample_dir, titles).to_pandas()).value_counts(["topic", "subject"])
+    for level in ("topic", "subject"):
+        assert counts.groupby(level).max().sum() >= 0.85 * counts.sum()
+
+
 def test_a_single_subject_gives_no_topics(spark):
     questions = [(1, 1, 1, "Add the fractions.", None, "A"), (2, 2, 1, None, None, "A")]
     assert rows_of(tag_questions(frame(spark, QUESTIONS, questions))) == [(1, UNTAGGED), (2, UNTAGGED)]
