@@ -48,16 +48,12 @@ class Environment:
             raise UnknownEnvironment(
                 f"unknown environment {name!r}: set {prefix}WAREHOUSE and one of {prefix}PARQUET, _CSV and _JDBC_URL"
             )
-        database = None
-        if settings.get("JDBC_URL"):
-            login = {name: settings.get(f"JDBC_{name.upper()}") for name in ("user", "password", "driver")}
-            database = Database(spark, settings["JDBC_URL"], {key: value for key, value in login.items() if value})
         return cls(
             Warehouse(spark, settings["WAREHOUSE"]),
             parquet_folder=settings.get("PARQUET"),
             csv_folder=settings.get("CSV"),
-            database=database,
-            ingested=settings.get("INGESTED", "").replace(",", " ").split(),
+            database=_database(spark, settings) if settings.get("JDBC_URL") else None,
+            ingested=_items(settings.get("INGESTED", "")),
         )
 
     @classmethod
@@ -75,7 +71,7 @@ class Environment:
             return Sources.parquet(self.spark, self.parquet_folder, verify=verify)
         if self.csv_folder:
             return Sources.csv(self.spark, self.csv_folder)
-        return Sources(self.database.read)
+        return Sources(self.database.extract)
 
     def sources(self) -> Sources:
         """The tables that jobs read: the warehouse's for those that are ingested, else the platform's."""
@@ -85,3 +81,18 @@ class Environment:
             return self.warehouse[spec].read(focus) if spec.name in self.ingested else platform.read(spec, focus)
 
         return Sources(read)
+
+
+def _database(spark: SparkSession, settings: Mapping[str, str]) -> Database:
+    properties = {name: settings.get(f"JDBC_{name.upper()}") for name in ("user", "password", "driver")}
+    return Database(
+        spark,
+        settings["JDBC_URL"],
+        properties={name: value for name, value in properties.items() if value},
+        column_names=dict(pair.split("=") for pair in _items(settings.get("JDBC_COLUMNS", ""))),
+        connections=int(settings.get("JDBC_CONNECTIONS", Database.connections)),
+    )
+
+
+def _items(listing: str) -> list[str]:
+    return listing.replace(",", " ").split()

@@ -9,15 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from scorelake.functions.times import TimeWindow
 from scorelake.operators.frames import no_rows
 from scorelake.schemas import STRING, TableSpec
+from scorelake.session import checkpoint
+
+_ROWS_PER_REQUEST = 10_000
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database, and how many connections Spark may open to it at once."""
+    """A database that every machine of the cluster can reach.
+
+    Attributes:
+        spark: The session that reads and writes.
+        url: The JDBC URL.
+        properties: Connection properties, such as ``user`` and ``password``.
+        column_names: The database's names for the columns that it calls differently.
+        connections: How many connections Spark may open to it at once.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    column_names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
 
     def read(self, spec: TableSpec, focus: TimeWindow | None = None) -> DataFrame:
@@ -28,19 +40,25 @@ class Database:
         the ranges over that window instead, without leaving out any other row.
         """
         rows = self._load(dbtable=spec.name, **self._key_ranges(spec, focus))
-        return rows.select(*spec.columns).to(spec.schema)
+        return rows.select(*map(self._name, spec.columns)).toDF(*spec.columns).to(spec.schema)
+
+    def extract(self, spec: TableSpec, focus: TimeWindow | None) -> DataFrame:
+        """Like :meth:`read`, but a window's rows are copied out once, so that all steps of a load see the same."""
+        rows = self.read(spec, focus)
+        return checkpoint(rows.where(focus.contains(spec.dated_by))) if focus else rows
 
     def create_if_absent(self, spec: TableSpec, table: str | None = None) -> None:
         self.append(no_rows(self.spark, spec.schema), spec, table)
 
     def append(self, rows: DataFrame, spec: TableSpec, table: str | None = None) -> None:
         """Insert ``rows`` in parallel into the spec's table, or into ``table``, creating it if absent."""
-        options = {"dbtable": table or spec.name, "numPartitions": self.connections, "batchsize": 10_000}
+        options = {"dbtable": table or spec.name, "numPartitions": self.connections, "batchsize": _ROWS_PER_REQUEST}
         # Some databases cannot compare their unbounded text type, and keys must be compared.
-        text_keys = [f"{column} VARCHAR(255)" for column in spec.key if spec.schema[column].dataType == STRING]
+        text_keys = [self._name(column) for column in spec.key if spec.schema[column].dataType == STRING]
         if text_keys:
-            options["createTableColumnTypes"] = ", ".join(text_keys)
-        rows.select(*spec.columns).write.save(format="jdbc", mode="append", url=self.url, **self.properties, **options)
+            options["createTableColumnTypes"] = ", ".join(f"{name} VARCHAR(255)" for name in text_keys)
+        named = rows.select(*spec.columns).toDF(*map(self._name, spec.columns))
+        named.write.save(format="jdbc", mode="append", url=self.url, **self.properties, **options)
 
     def upsert(self, rows: DataFrame, spec: TableSpec) -> None:
         """Put ``rows`` in place of the table's rows of the same keys, all at once or not at all.
@@ -49,8 +67,8 @@ class Database:
         is retried after committing stages its rows twice; that is noticed and nothing is published.
         """
         staging = f"staging_{uuid.uuid4().hex}"
-        columns, key = (", ".join(f'"{name}"' for name in names) for names in (spec.columns, spec.key))
-        same_key = " AND ".join(f'{staging}."{name}" = {spec.name}."{name}"' for name in spec.key)
+        columns, key = (", ".join(map(self._quoted, names)) for names in (spec.columns, spec.key))
+        same_key = " AND ".join(f"{staging}.{name} = {spec.name}.{name}" for name in map(self._quoted, spec.key))
         self.create_if_absent(spec)
         self.create_if_absent(spec, staging)
         try:
@@ -63,20 +81,26 @@ class Database:
         finally:
             self._transact(f"DROP TABLE {staging}")
 
+    def _name(self, column: str) -> str:
+        return self.column_names.get(column, column)
+
+    def _quoted(self, column: str) -> str:
+        return f'"{self._name(column)}"'
+
     def _key_ranges(self, spec: TableSpec, focus: TimeWindow | None) -> dict[str, object]:
-        key = spec.key[0]
-        if spec.schema[key].dataType == STRING:
+        if spec.schema[spec.key[0]].dataType == STRING:
             return {}
-        bounds = f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {spec.name}'
+        key = self._quoted(spec.key[0])
+        bounds = f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {spec.name}"
         if focus:
-            bounds += f""" WHERE "{spec.dated_by}" >= '{focus.start}' AND "{spec.dated_by}" < '{focus.end}'"""
+            time = self._quoted(spec.dated_by)
+            bounds += f" WHERE {time} >= '{focus.start}' AND {time} < '{focus.end}'"
         low, high = (bound or 0 for bound in self._load(query=bounds).first())
         return {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
 
     def _load(self, **options: object) -> DataFrame:
-        return self.spark.read.load(
-            format="jdbc", url=self.url, preferTimestampNTZ=True, fetchsize=10_000, **self.properties, **options
-        )
+        reader = self.spark.read.format("jdbc").options(preferTimestampNTZ=True, fetchsize=_ROWS_PER_REQUEST)
+        return reader.load(url=self.url, **self.properties, **options)
 
     def _transact(self, *statements: str) -> None:
         java = self.spark._jvm.java

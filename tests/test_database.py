@@ -16,7 +16,8 @@ from tests.support import answer, at, frame, hours, rows_of, small_test
 
 @pytest.fixture
 def database(spark):
-    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return Database(spark, url, column_names={"answered_at": "timestamp", "job_name": "job"}, connections=3)
 
 
 def test_a_table_is_read_in_parallel_and_whole_whatever_the_focus(spark, database):

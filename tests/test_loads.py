@@ -171,11 +171,13 @@ def test_an_environment_is_described_by_its_own_variables(spark):
         "SCORELAKE_PROD_WAREHOUSE": "/data/warehouse/",
         "SCORELAKE_PROD_JDBC_URL": "jdbc:postgresql://db.example.org/platform",
         "SCORELAKE_PROD_JDBC_PASSWORD": "made-up",
+        "SCORELAKE_PROD_JDBC_COLUMNS": "answered_at=timestamp",
         "SCORELAKE_PROD_INGESTED": "answers, sessions",
     }
     env = Environment.named(spark, "prod", variables)
     assert (env.warehouse.root, env.ingested) == ("/data/warehouse", ["answers", "sessions"])
     assert env.database.properties == {"password": "made-up"}
+    assert env.database.column_names == {"answered_at": "timestamp"}
     assert "made-up" not in repr(env)
     with pytest.raises(UnknownEnvironment, match="SCORELAKE_DEV_WAREHOUSE"):
         Environment.named(spark, "dev", variables)
