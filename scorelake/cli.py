@@ -16,7 +16,7 @@ from scorelake.jobs.environment import Environment, UnknownEnvironment
 from scorelake.jobs.loads import FACT_LOADS, backfill, run_loads
 from scorelake.jobs.run_log import refresh_metadata, utc_now
 from scorelake.jobs.setup import set_up_warehouse
-from scorelake.operators.arrivals import late_answers
+from scorelake.operators.arrivals import missed_their_hour
 from scorelake.plans.catalog import named_queries
 from scorelake.session import build_session
 from scorelake.sources.tables import Sources, read_answer_files
@@ -85,7 +85,7 @@ def _backfill(env: Environment, args: argparse.Namespace) -> None:
 def _merge_late(env: Environment, _args: argparse.Namespace) -> None:
     """Merge answers that arrived after their hour into the question fact."""
     sources = env.sources()
-    facts.rebuild_interactions(env.warehouse, sources, late_answers(sources.answers))
+    facts.rebuild_interactions(env.warehouse, sources, missed_their_hour(sources.answers))
 
 
 def _rebuild(env: Environment, args: argparse.Namespace) -> None:

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.predicates import all_present
 from scorelake.functions.times import HOUR, hour_of, hours_between
+from scorelake.operators.frames import stack
 from scorelake.operators.interactions import graded
+from scorelake.operators.joins import lookup
 from scorelake.operators.sequences import with_preceding
+from scorelake.session import checkpoint, write_scratch_table
 
 
 def answers_per_hour(answers: DataFrame) -> DataFrame:
@@ -21,17 +24,34 @@ def hourly_input_volume(answers: DataFrame, tests: DataFrame) -> DataFrame:
 
 def late_answers(answers: DataFrame) -> DataFrame:
     """The answers that arrived after one that was given more than an hour later."""
-    overtaken = _with_front(answers).where(F.col("front") - F.col("answered_at") > F.lit(HOUR))
+    fronts = _with_front(answers.where(all_present("answered_at")).select("answer_id", "answered_at"))
+    overtaken = fronts.where(F.col("front") - F.col("answered_at") > F.lit(HOUR))
     return answers.join(overtaken, "answer_id", "left_semi")
 
 
+def missed_their_hour(answers: DataFrame) -> DataFrame:
+    """The answers that arrived after one of a later clock hour, and so may have missed the load of their own.
+
+    They include all :func:`late_answers`, and are far cheaper to find, since nothing is sorted.
+    """
+    return _overtaken(answers, _first_arrivals(answers))
+
+
 def lateness(answers: DataFrame) -> DataFrame:
     """How many answers arrived how many clock hours late, and the share that a look-back would cover.
 
-    The unpartitioned window holds one row per number of hours.
+    Only the first arrival of an hour can move the front to that hour, so the late answers are put in
+    order with those alone. The unpartitioned window holds one row per number of hours.
     """
-    hours_late = hours_between(hour_of("answered_at"), hour_of("front"))
-    counts = _with_front(answers).groupBy(hours_late.alias("hours_late")).agg(F.count("*").alias("answer_rows"))
+    hours = _first_arrivals(answers)
+    late = _overtaken(answers, hours).select("answer_id", "answered_at", F.lit(True).alias("is_late"))
+    timeline = checkpoint(stack([hours, late]))
+
+    hours_late = hours_between(hour_of("answered_at"), hour_of("front")).alias("hours_late")
+    delayed = _with_front(timeline).where("is_late").groupBy(hours_late).agg(F.count("*").alias("answer_rows"))
+    punctual = timeline.agg(F.lit(0).alias("hours_late"), (F.sum("answers") - F.count("is_late")).alias("answer_rows"))
+    counts = stack([delayed, punctual.where("answer_rows > 0")])
+
     by_lateness = Window.orderBy("hours_late")
     everything = by_lateness.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.sum("answer_rows").over(by_lateness) / F.sum("answer_rows").over(everything)
@@ -61,8 +81,23 @@ def _rows_per_hour(rows: DataFrame, time: str, name: str) -> DataFrame:
     return rows.where(all_present(time)).groupBy(hour_of(time).alias("window_start")).agg(F.count("*").alias(name))
 
 
-def _with_front(answers: DataFrame) -> DataFrame:
-    """Each answer's id and time with the ``front``: the latest time seen once it had arrived."""
-    timed = answers.where(all_present("answered_at")).select("answer_id", "answered_at")
-    arrived = with_preceding(timed, [], ["answer_id"], maxima={"front": F.col("answered_at")})
-    return arrived.withColumn("front", F.greatest("front", "answered_at"))
+def _first_arrivals(answers: DataFrame) -> DataFrame:
+    """Per clock hour, named by ``answered_at``: its lowest ``answer_id`` and its number of ``answers``.
+
+    The result is written out, so that Spark knows it to be small before it shuffles answers to meet it.
+    """
+    hours = answers.where(all_present("answered_at")).groupBy(hour_of("answered_at").alias("answered_at"))
+    return write_scratch_table(hours.agg(F.min("answer_id").alias("answer_id"), F.count("*").alias("answers")))
+
+
+def _overtaken(answers: DataFrame, first_arrivals: DataFrame) -> DataFrame:
+    """The unpartitioned window holds one row per clock hour."""
+    later_hours = Window.orderBy(F.desc("answered_at")).rowsBetween(Window.unboundedPreceding, -1)
+    closed = first_arrivals.select("answered_at", F.min("answer_id").over(later_hours)).toDF("hour", "closed_by")
+    judged = lookup(answers.withColumn("hour", hour_of("answered_at")), closed, "hour")
+    return judged.where("answer_id > closed_by").select(*answers.columns)
+
+
+def _with_front(arrivals: DataFrame) -> DataFrame:
+    """Add the ``front``: the latest time among the rows with a lower ``answer_id``."""
+    return with_preceding(arrivals, [], ["answer_id"], maxima={"front": F.col("answered_at")})

@@ -5,7 +5,7 @@ import pytest
 from scorelake import schemas
 from scorelake.cli import main
 from scorelake.operators.answer_lines import HEADER
-from tests.support import answer, at, rows_of
+from tests.support import answer, at, frame, rows_of
 
 MORNING = ("--start", "2024:05:06 09", "--end", "2024:05:06 12")
 
@@ -45,6 +45,28 @@ def test_a_backfill_updates_the_jobs_last_run(platform, run):
     assert platform.stored(schemas.ETL_METADATA) == [("test_funnel_fact", at("12:00"), "success")]
 
 
+def test_an_answer_that_only_just_missed_its_load_is_merged(platform, run):
+    platform.add(answers=[answer(1, "11:58"), answer(2, "12:00", student=2)])
+    run("backfill", "question_interaction_fact", *MORNING)
+    platform.add(answers=[answer(3, "11:59", "B")])
+    run("merge-late")
+    assert platform.stored(schemas.INTERACTION_FACT, "student_id", "answer_count", "is_correct") == [(1, 2, False)]
+
+
+def test_a_stream_works_off_what_has_landed(spark, platform, run, tmp_path):
+    frame(spark, schemas.ANSWERS, [answer(1, "10:00")]).write.parquet(str(tmp_path / "landing" / "answers"))
+    run("stream", "activity_spells", "--landing", tmp_path / "landing")
+    assert platform.stored(schemas.ACTIVITY_SPELLS) == [(1, at("10:00"), at("10:00"), 1)]
+
+
+def test_every_answer_is_either_valid_or_rejected(platform, run):
+    valid, too_late = answer(1, "11:30", None), answer(2, "11:30:00.000001")
+    platform.add(students=[(1, None, None)], answers=[valid, too_late])
+    run("rebuild", "valid_answers")
+    assert platform.stored(schemas.VALID_ANSWERS) == [valid]
+    assert platform.stored(schemas.REJECTED_ANSWERS) == [(*too_late, "outside_session")]
+
+
 def test_rebuilding_twice_doubles_nothing_and_leaves_a_superseded_folder(platform, run, capsys):
     platform.add(submissions=[(1, 1, 1, at("10:00"), "completed")])
     for _ in range(2):
