@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake import schemas
+from scorelake.functions.times import TimeWindow
 from scorelake.jobs import facts, ingest
 from scorelake.jobs.alerts import ALERTS, alert_handlers
 from scorelake.jobs.dashboard import refresh_tabs
@@ -45,6 +46,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.command in ("load", "backfill"):
+        try:
+            TimeWindow.if_given(args.start, args.end)
+        except ValueError as error:
+            parser.error(str(error))
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("scorelake").setLevel(logging.INFO)
     for handler in alert_handlers():

@@ -4,10 +4,10 @@ Spark cannot overwrite partitions atomically: a job that stops while committing
 them deleted. So every write goes to a new, numbered folder, and counts only once Spark has put its
 ``_SUCCESS`` marker there. It adds rows, and names the partitions whose earlier rows it replaces::
 
-    <table>/00000001.<batch>/day=2024-05-01/
-    <table>/00000002.<batch>/day=2024-05-01/
-    <table>/00000002.<batch>/day=2024-05-02/
-    <table>/00000002.<batch>/_replaces-2024-05-01/
+    <table>/00000001-<random>/day=2024-05-01/
+    <table>/00000002-<random>.<batch>/day=2024-05-01/
+    <table>/00000002-<random>.<batch>/day=2024-05-02/
+    <table>/00000002-<random>.<batch>/_replaces-2024-05-01/
 
 Nothing is ever deleted here, so a running reader is never disturbed.
 """
@@ -28,6 +28,8 @@ _REPLACES = "_replaces-"
 
 
 class _Write(NamedTuple):
+    folder: str
+    batch: str
     partitions: dict[str, str]
     replaces: set[str]
 
@@ -61,14 +63,23 @@ class TableFolder:
         return folders
 
     def superseded(self) -> list[str]:
-        """The folders that new readers no longer need."""
-        written = {folder for write in self._writes() for folder in write.partitions.values()}
-        return sorted(written.difference(*self.current().values()))
+        """The folders that new readers no longer need. They may be removed in any order.
+
+        Writes from before the table was last replaced go as a whole, except for the last named
+        batch, which a stream may still repeat.
+        """
+        live = set().union(*self.current().values())
+        last_batch = next((write for write in self._writes() if write.batch), None)
+        folders, all_replaced = [], False
+        for write in self._writes():
+            folders += [write.folder] if all_replaced and write != last_batch else set(write.partitions.values()) - live
+            all_replaced |= EVERYTHING in write.replaces
+        return sorted(folders)
 
     def write(self, rows: DataFrame, replaces: Iterable[str], batch: str | None = None) -> None:
         """Add ``rows`` by their ``day`` column, in place of all earlier rows of the partitions in ``replaces``."""
-        number = 1 + max((int(name.partition(".")[0]) for name in self._write_names()), default=0)
-        folder = f"{self._path}/{number:08d}.{batch or uuid.uuid4().hex}"
+        number = 1 + max((int(name.partition("-")[0]) for name in self._write_names()), default=0)
+        folder = f"{self._path}/{number:08d}-{uuid.uuid4().hex[:8]}" + (f".{batch}" if batch else "")
         for day in replaces:
             self._files.mkdirs(self._hadoop_path(f"{folder}/{_REPLACES}{day}"))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -80,7 +91,8 @@ class TableFolder:
             folder = f"{self._path}/{name}"
             if name not in self._finished and "_SUCCESS" in (children := self._names_in(folder)):
                 partitions = {day: f"{folder}/{_PARTITION}{day}" for day in _after_prefix(children, _PARTITION)}
-                self._finished[name] = _Write(partitions, _after_prefix(children, _REPLACES))
+                batch = name.partition(".")[2]
+                self._finished[name] = _Write(folder, batch, partitions, _after_prefix(children, _REPLACES))
             if name in self._finished:
                 yield self._finished[name]
 

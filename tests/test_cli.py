@@ -74,7 +74,7 @@ def test_rebuilding_twice_doubles_nothing_and_leaves_a_superseded_folder(platfor
     assert platform.stored(schemas.SUBMISSION_FUNNEL_FACT, "total_submissions") == [(1,)]
     run("superseded")
     (folder,) = capsys.readouterr().out.split()
-    assert "/submission_funnel_fact/00000001." in folder
+    assert "/submission_funnel_fact/00000001-" in folder
 
 
 def test_a_failed_load_sets_the_exit_status(platform, run):
@@ -88,6 +88,13 @@ def test_an_unknown_environment_is_refused(spark, capsys):
     assert "unknown environment 'nowhere'" in capsys.readouterr().err
 
 
+def test_a_malformed_bound_is_refused_before_anything_is_written(warehouse, run, capsys):
+    with pytest.raises(SystemExit):
+        run("backfill", "test_funnel_fact", "--start", "2024-05-06", "--end", "2024:05:06 12")
+    assert "does not match format" in capsys.readouterr().err
+    assert not warehouse.tables()
+
+
 def test_a_named_query_runs_on_a_folder(platform, capsys):
     assert main(["query", "rank_tests_by_attempts", "--data", str(platform.folder)]) == 0
     assert "Fractions" in capsys.readouterr().out

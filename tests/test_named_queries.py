@@ -1,6 +1,8 @@
 """Every named query against the SQL that states its result, on sample, odd and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -145,6 +147,11 @@ def test_no_query_is_left_untested():
     assert {*STATEMENTS, *WITHOUT_SQL} == set(named_queries().values())
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^- `(\w+)`", listing, re.MULTILINE)) == set(named_queries())
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_agrees_with_its_sql(request, results, query, tables):

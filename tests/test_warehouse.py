@@ -1,5 +1,6 @@
 """Stored tables: changes are all or nothing, count once, and rewrite no more than they must."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -92,6 +93,21 @@ def test_a_named_batch_counts_once_even_after_a_restart_and_compaction(spark, wa
     assert rows_of(table.read()) == [*STORED, appended, merged]
 
 
+def test_removing_superseded_folders_loses_neither_rows_nor_the_last_batch(spark, warehouse, table, answers):
+    appended, changed = answer(8, "10:00"), answer(3, "10:00", "B", day=2)
+    table.append(answers(appended), "batch-1")
+    table.compact()
+    upsert(table, answers(changed))
+
+    for folder in reversed(table.folder.superseded()):
+        shutil.rmtree(folder)
+        reopened = Warehouse(spark, warehouse.root)[ANSWERS]
+        reopened.append(answers(appended), "batch-1")
+        assert rows_of(reopened.read()) == [*STORED[:2], changed, UNDATED, appended]
+    assert reopened.folder.superseded() == []
+    assert len(list(Path(warehouse.root, ANSWERS.name).iterdir())) == 3
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was_and_can_be_repeated(table, answers):
     new = answer(9, "10:00")
     doomed = answers(new).withColumn("test_id", F.raise_error("lost").cast("bigint"))
