@@ -85,6 +85,11 @@ class TimeWindow:
         """The shortest window that holds both moments."""
         return cls(whole_hour(first), whole_hour(last) + HOUR)
 
+    @classmethod
+    def since(cls, start: datetime) -> Self:
+        """The window from ``start`` on, without an end."""
+        return cls(start, whole_hour(datetime.max))
+
     @property
     def first_day(self) -> date:
         return self.start.date()

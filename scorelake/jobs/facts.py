@@ -37,7 +37,7 @@ def store_interactions(warehouse: Warehouse, sources: Sources, window: TimeWindo
     """
     fact = warehouse[schemas.INTERACTION_FACT]
     answers = sources.within(schemas.ANSWERS, window)
-    if not fact.read().where(_reaches_across(window)).isEmpty():
+    if not fact.read(TimeWindow.since(window.start)).where(_reaches_across(window)).isEmpty():
         rebuild_interactions(warehouse, sources, answers)
         return
 

@@ -177,7 +177,7 @@ INTERACTION_FACT = TableSpec(
         time_spent=DOUBLE,
     ),
     key=INTERACTION_KEY,
-    dated_by="first_answer_time",
+    dated_by="last_answer_time",
     partition_days=1,
     bookkeeping=_schema(last_answer_id=BIGINT),
 )
