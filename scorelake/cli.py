@@ -9,9 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake import schemas
-from scorelake.functions.times import TimeWindow
+from scorelake.functions.times import TimeWindow, whole_hour
 from scorelake.jobs import facts, ingest
 from scorelake.jobs.alerts import ALERTS, alert_handlers
+from scorelake.jobs.audit import unbalanced_tests
 from scorelake.jobs.dashboard import refresh_tabs
 from scorelake.jobs.environment import Environment, UnknownEnvironment
 from scorelake.jobs.loads import FACT_LOADS, backfill, run_loads
@@ -19,7 +20,7 @@ from scorelake.jobs.run_log import refresh_metadata, utc_now
 from scorelake.jobs.setup import set_up_warehouse
 from scorelake.operators.arrivals import missed_their_hour
 from scorelake.plans.catalog import named_queries
-from scorelake.session import build_session
+from scorelake.session import build_session, checkpoint
 from scorelake.sources.tables import Sources, read_answer_files
 from scorelake.streaming import facts as fact_streams
 from scorelake.streaming import monitors
@@ -95,6 +96,13 @@ def _merge_late(env: Environment, _args: argparse.Namespace) -> None:
     facts.rebuild_interactions(env.warehouse, sources, missed_their_hour(sources.answers))
 
 
+def _reconcile(env: Environment, args: argparse.Namespace) -> int:
+    """List the tests whose answers the stored facts don't add up to, and fail if there are any."""
+    findings = checkpoint(unbalanced_tests(env.warehouse, env.sources(), args.until or whole_hour(utc_now())))
+    _deliver(findings, args.output)
+    return int(not findings.isEmpty())
+
+
 def _rebuild(env: Environment, args: argparse.Namespace) -> None:
     """Build a table anew from the sources."""
     _REBUILDS[args.table](env.warehouse, env.sources())
@@ -169,6 +177,8 @@ def _parser() -> argparse.ArgumentParser:
         for bound in ("--start", "--end"):
             command.add_argument(bound, required=command is fill, metavar="'YYYY:MM:DD HH'")
     job("merge-late", _merge_late)
+    reconcile = job("reconcile", _reconcile)
+    reconcile.add_argument("--until", type=datetime.fromisoformat, help="default: the last whole hour, in UTC")
     job("rebuild", _rebuild).add_argument("table", choices=_REBUILDS)
     job("ingest", _ingest).add_argument("path", help="a file, folder or glob")
     job("update-sessions", _update_sessions)
@@ -189,6 +199,6 @@ def _parser() -> argparse.ArgumentParser:
     )
     query.add_argument("name", choices=queries, metavar="NAME")
     query.add_argument("--data", required=True, help="the folder of source tables")
-    for command in (sql, query):
+    for command in (reconcile, sql, query):
         command.add_argument("--output", help="a new folder for the whole result; default: print its first rows")
     return parser

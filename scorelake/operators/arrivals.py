@@ -91,7 +91,7 @@ def _first_arrivals(answers: DataFrame) -> DataFrame:
 
 
 def _overtaken(answers: DataFrame, first_arrivals: DataFrame) -> DataFrame:
-    """The unpartitioned window holds one row per clock hour."""
+    """The answers whose hour the first arrival of a later one had closed. The window holds one row per hour."""
     later_hours = Window.orderBy(F.desc("answered_at")).rowsBetween(Window.unboundedPreceding, -1)
     closed = first_arrivals.select("answered_at", F.min("answer_id").over(later_hours)).toDF("hour", "closed_by")
     judged = lookup(answers.withColumn("hour", hour_of("answered_at")), closed, "hour")

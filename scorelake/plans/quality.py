@@ -7,8 +7,9 @@ from scorelake import schemas
 from scorelake.jobs.environment import Environment
 from scorelake.jobs.ingest import validate_answers
 from scorelake.operators import quality, submissions
+from scorelake.operators.attempts import attempt_progress, summarise_progress
 from scorelake.operators.frames import stack
-from scorelake.plans.inputs import attempts_of, interactions_of
+from scorelake.plans.inputs import interactions_of
 from scorelake.sources.tables import Sources
 
 
@@ -76,9 +77,8 @@ def quarantine_inconsistent_answers(spark: SparkSession, data_dir: str) -> DataF
 def reconcile_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per test, account for every raw answer: counted by the facts, or dropped and why."""
     sources = Sources.parquet(spark, data_dir)
-    return quality.reconcile(
-        sources.answers, sources.questions, sources.sessions, interactions_of(sources), attempts_of(sources)
-    )
+    raw = (sources.answers, sources.questions, sources.sessions)
+    return quality.reconcile(*raw, interactions_of(sources), summarise_progress(attempt_progress(*raw)))
 
 
 def _labelled(findings: DataFrame, **labels: str) -> DataFrame:

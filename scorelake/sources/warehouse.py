@@ -98,8 +98,8 @@ class Table:
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
         """Combine ``changes`` with the stored rows of their keys, and leave other rows alone.
 
-        ``combine`` gets both in one frame and returns the rows to store. It must leave a stored row
-        as it is if nothing else has its key.
+        ``combine`` gets both in one frame and returns the rows to store. It must work key by key,
+        since it may also get stored rows whose key has no change.
         """
         if batch and self.folder.holds(batch):
             return

@@ -30,6 +30,7 @@ def test_ingested_answers_and_sessions_reach_the_facts_and_the_dashboard(spark,
         ("update-sessions",),
         ("load", *MORNING),
         ("compact", "test_summary_fact"),
+        ("reconcile",),
         ("refresh", "--as-of", "2024-05-06T12:00"),
         ("sql", statement, "--output", tmp_path / "scores"),
     ]
@@ -53,6 +54,11 @@ def test_an_answer_that_only_just_missed_its_load_is_merged(platform, run):
     assert platform.stored(schemas.INTERACTION_FACT, "student_id", "answer_count", "is_correct") == [(1, 2, False)]
 
 
+def test_reconciling_fails_while_answers_are_not_loaded(platform, run):
+    platform.add(answers=[answer(1, "10:00")])
+    assert [run("reconcile", "--until", at(clock)) for clock in ("10:00", "11:00")] == [0, 1]
+
+
 def test_a_stream_works_off_what_has_landed(spark, platform, run, tmp_path):
     frame(spark, schemas.ANSWERS, [answer(1, "10:00")]).write.parquet(str(tmp_path / "landing" / "answers"))
     run("stream", "activity_spells", "--landing", tmp_path / "landing")
