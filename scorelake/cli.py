@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from scorelake import schemas
 from scorelake.functions.times import TimeWindow, whole_hour
 from scorelake.jobs import facts, ingest
-from scorelake.jobs.alerts import ALERTS, alert_handlers
+from scorelake.jobs.alerts import ALERTS, alert_failure, alert_handlers
 from scorelake.jobs.audit import unbalanced_tests
 from scorelake.jobs.dashboard import refresh_tabs
 from scorelake.jobs.environment import Environment, UnknownEnvironment
-from scorelake.jobs.loads import FACT_LOADS, backfill, run_loads
+from scorelake.jobs.loads import FACT_LOADS, LoadFailed, backfill, run_loads
 from scorelake.jobs.run_log import refresh_metadata, utc_now
 from scorelake.jobs.setup import set_up_warehouse
 from scorelake.operators.arrivals import missed_their_hour
@@ -65,7 +65,18 @@ def main(argv: Sequence[str] | None = None) -> int:
         env = Environment.named(spark, args.env)
     except UnknownEnvironment as error:
         parser.error(str(error))
-    return args.run(env, args) or 0
+    return _run_job(env, args)
+
+
+def _run_job(env: Environment, args: argparse.Namespace) -> int:
+    """Run a job, and alert any failure that it has not alerted itself."""
+    try:
+        return args.run(env, args) or 0
+    except LoadFailed:
+        raise
+    except Exception as error:
+        alert_failure(f"The job {args.command} in {args.env}", error)
+        raise
 
 
 def _setup(env: Environment, _args: argparse.Namespace) -> None:

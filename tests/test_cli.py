@@ -1,6 +1,7 @@
 """The command line, from setting up a warehouse to querying it."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from scorelake import schemas
 from scorelake.cli import main
@@ -88,6 +89,12 @@ def test_a_failed_load_sets_the_exit_status(platform, run):
     assert run("load", "--job", "question_interaction_fact", *MORNING) == 1
 
 
+def test_any_other_failing_job_raises_an_alert(run, tmp_path, caplog):
+    with pytest.raises(AnalysisException):
+        run("ingest", tmp_path / "absent.csv")
+    assert "The job ingest in try failed: AnalysisException" in caplog.text
+
+
 def test_an_unknown_environment_is_refused(spark, capsys):
     with pytest.raises(SystemExit):
         main(["load", "--env", "nowhere"])
