@@ -1,3 +1,4 @@
+-- The graded summary per student and test, in which only final answers count.
 WITH per_question AS (
     SELECT student_id, test_id, question_id, count(*) AS answer_count,
            last(is_correct ORDER BY answered_at, answer_id) AS is_correct

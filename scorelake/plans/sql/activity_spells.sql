@@ -1,3 +1,4 @@
+-- Each session's spells of activity, which pauses of over ten minutes separate.
 WITH gaps AS (
     SELECT session_id, answered_at,
            answered_at > lag(answered_at) OVER (PARTITION BY session_id ORDER BY answered_at) + INTERVAL 10 MINUTE AS pause

@@ -1,3 +1,4 @@
+-- Per question, how revisits changed answers, to find the confusing ones.
 WITH steps AS (
     SELECT question_id, is_correct, lag(is_correct) OVER w AS was_correct,
            submitted_option IS DISTINCT FROM lag(submitted_option) OVER w AS changed

@@ -1,3 +1,4 @@
+-- By how many hours answers arrive late, to decide how far back a load must reach.
 WITH delays AS (
     SELECT date_diff('hour', date_trunc('hour', answered_at),
                      date_trunc('hour', max(answered_at) OVER (ORDER BY answer_id))) AS hours_late

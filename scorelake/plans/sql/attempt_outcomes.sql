@@ -1,3 +1,4 @@
+-- Per test, how its started attempts ended.
 WITH started AS (
     SELECT student_id, test_id, bool_or(expiry_time IS NULL OR expiry_time >= '{as_of}') AS running
     FROM sessions WHERE student_id IS NOT NULL AND test_id IS NOT NULL GROUP BY ALL

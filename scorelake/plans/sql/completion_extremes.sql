@@ -1,3 +1,4 @@
+-- The tests with the highest and the lowest completion rate.
 WITH extremes AS (
     SELECT 'highest' AS extreme, max(completion_rate) AS completion_rate FROM completion
     UNION ALL SELECT 'lowest', min(completion_rate) FROM completion

@@ -1,3 +1,4 @@
+-- The hours of answers that were never loaded or loaded twice, as a list for backfills.
 WITH hours AS (
     SELECT unnest(['question_interaction_fact', 'test_summary_fact']) AS job_name, *
     FROM (SELECT date_trunc('hour', answered_at) AS hour_start, count(*) AS answer_rows

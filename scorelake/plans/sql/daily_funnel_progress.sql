@@ -1,3 +1,4 @@
+-- How each test's funnel fills up day by day.
 WITH events AS (
     SELECT student_id, test_id, 'started' AS stage, start_time::DATE AS day FROM sessions
     UNION ALL

@@ -1,3 +1,4 @@
+-- How well each question separates strong from weak takers.
 WITH scored AS (
     SELECT question_id, is_correct::INT AS correct, p.points - is_correct::INT AS rest
     FROM interactions JOIN points p USING (student_id, test_id)

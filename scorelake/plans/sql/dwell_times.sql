@@ -1,3 +1,4 @@
+-- Per question, the mean and median time that students take before answering it.
 WITH dwells AS (
     SELECT question_id,
            date_diff('microsecond', coalesce(lag(answered_at) OVER w, start_time), answered_at) / 1e6 AS dwell

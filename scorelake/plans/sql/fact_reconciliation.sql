@@ -1,3 +1,4 @@
+-- Per test, account for every raw answer: counted by the facts, or dropped and why.
 WITH fates AS (
     SELECT a.test_id,
            CASE WHEN a.student_id IS NULL OR a.test_id IS NULL OR answered_at IS NULL THEN 'missing_values'

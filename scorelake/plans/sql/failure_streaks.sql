@@ -1,3 +1,4 @@
+-- Every stretch of two or more failed runs of a job, and when it recovered.
 WITH failures AS (
     SELECT *, recency - row_number() OVER (PARTITION BY job_name ORDER BY recency) AS streak
     FROM numbered_runs WHERE failed

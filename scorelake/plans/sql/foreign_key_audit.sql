@@ -1,3 +1,4 @@
+-- Values of every foreign key that point to no row.
 WITH foreign_keys(child_table, child_column) AS (
     VALUES ('tests', 'teacher_id'), ('questions', 'test_id'), ('sessions', 'student_id'), ('sessions', 'test_id'),
            ('answers', 'student_id'), ('answers', 'test_id'), ('answers', 'question_id'), ('answers', 'session_id'),

@@ -1 +1,2 @@
+-- The engagement funnel of every test.
 SELECT * EXCLUDE start_time FROM funnels

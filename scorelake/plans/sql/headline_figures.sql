@@ -1,3 +1,4 @@
+-- The one row at the top of the dashboard.
 SELECT (SELECT count(*) FROM sessions) AS tests_started,
        (SELECT count(*) FILTER (completion_status = 'completed') FROM submissions) AS tests_completed,
        (SELECT test_id FROM sessions JOIN tests USING (test_id)

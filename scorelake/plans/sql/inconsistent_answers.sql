@@ -1,3 +1,4 @@
+-- The answers that don't fit their student, test, question or session, and why.
 SELECT answer_id,
        CASE WHEN a.student_id IS NULL OR a.test_id IS NULL OR a.question_id IS NULL OR a.session_id IS NULL
                  OR answered_at IS NULL THEN 'missing_value'

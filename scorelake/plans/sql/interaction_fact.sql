@@ -1 +1,2 @@
+-- The fact per student, test and question.
 SELECT * FROM interactions

@@ -1,3 +1,4 @@
+-- The interactions that have a late answer, over all their answers.
 WITH late AS (
     SELECT * FROM answers
     QUALIFY max(answered_at) OVER (ORDER BY answer_id) > answered_at + INTERVAL 1 HOUR

@@ -1,3 +1,4 @@
+-- Session and submission statuses outside their documented sets.
 SELECT 'sessions' AS table_name, status AS bad_value, count(*) AS row_count, min(session_id) AS first_id
 FROM sessions WHERE status NOT IN ('active', 'expired') GROUP BY status
 UNION ALL

@@ -1,3 +1,4 @@
+-- Nulls and duplicates in every key that should be unique.
 WITH key_values(key_name, a, b) AS (
     SELECT 'students.student_id', student_id, 0 FROM students
     UNION ALL SELECT 'teachers.teacher_id', teacher_id, 0 FROM teachers

@@ -1,3 +1,4 @@
+-- The input rows and fact rows of each of the three loads.
 WITH inputs AS (
     SELECT (SELECT count(*) FROM answers WHERE answered_at >= '{since}' AND answered_at < '{until}') AS answer_rows,
            (SELECT count(*) FROM tests WHERE start_time >= '{since}' AND start_time < '{until}') AS test_rows

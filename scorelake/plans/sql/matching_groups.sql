@@ -1,3 +1,4 @@
+-- Groups of students linked, across tests and through others, by identical wrong answers.
 WITH RECURSIVE links AS (
     SELECT test_id, a.student_id, b.student_id AS partner
     FROM sheets a JOIN sheets b USING (test_id, sheet) WHERE a.student_id <> b.student_id

@@ -1,3 +1,4 @@
+-- Each job's next window, and whether its last two runs failed.
 WITH jobs AS (
     SELECT job_name, date_trunc('hour', max(window_end) FILTER (NOT failed)) AS reached,
            count(*) FILTER (failed AND recency <= 2) = 2 AS critical, date_trunc('hour', TIMESTAMP '{now}') AS due

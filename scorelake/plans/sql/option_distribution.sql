@@ -1,3 +1,4 @@
+-- How often each option was the final choice, to spot misleading and unused ones.
 WITH objects AS (
     SELECT question_id, correct_option, try_cast(options AS JSON) AS parsed FROM questions
 ),

@@ -1,3 +1,4 @@
+-- Tests started, completed and not completed, with the completion rate.
 SELECT (SELECT count(*) FROM sessions) AS tests_started,
        count(*) AS total_submissions,
        count(*) FILTER (completion_status = 'completed') AS tests_completed,

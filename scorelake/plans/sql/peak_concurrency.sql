@@ -1,3 +1,4 @@
+-- The most sessions open at once, per test and overall.
 WITH valid AS (FROM sessions WHERE test_id IS NOT NULL AND start_time < expiry_time),
 steps AS (
     SELECT test_id, start_time AS moment, 1 AS step FROM valid UNION ALL SELECT test_id, expiry_time, -1 FROM valid

@@ -1,3 +1,4 @@
+-- Where in each test students stop answering.
 WITH placed AS (
     SELECT question_id, test_id, sequence_no FROM questions WHERE test_id IS NOT NULL AND sequence_no IS NOT NULL
 ),

@@ -1,3 +1,4 @@
+-- Questions, attempts, revisits and mean accuracy for every combination of test title and difficulty.
 WITH levelled AS (
     SELECT f.*, title, if(accuracy_percent >= 70, 'easy', if(accuracy_percent >= 40, 'medium', 'hard')) AS difficulty
     FROM question_figures f JOIN questions USING (question_id) LEFT JOIN tests USING (test_id)

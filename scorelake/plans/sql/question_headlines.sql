@@ -1,3 +1,4 @@
+-- The most revisited, most missed and slowest question, with the mean accuracy of all.
 SELECT first(question_id ORDER BY revisit_count DESC, question_id) AS most_revisited_question_id,
        first(question_id ORDER BY incorrect_percent DESC, question_id) AS most_incorrect_question_id,
        first(question_id ORDER BY avg_time_spent DESC, question_id) AS slowest_question_id,

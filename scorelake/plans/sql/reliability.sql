@@ -1,3 +1,4 @@
+-- How consistently each test's questions score its takers.
 WITH takers AS (
     SELECT test_id, count(*) AS n, avg(p.points) AS mean_points, var_pop(p.points) AS v FROM points p GROUP BY test_id
 ),

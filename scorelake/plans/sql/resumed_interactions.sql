@@ -1,3 +1,4 @@
+-- The interactions that change when the load catches up from its last success.
 WITH progress AS (
     SELECT coalesce(date_trunc('hour', max(window_end)), TIMESTAMP '{until}' - INTERVAL 1 HOUR) AS mark
     FROM etl_runs WHERE job_name = 'question_interaction_fact' AND status = 'success'

@@ -1,3 +1,4 @@
+-- Daily attempts, students and mean score under each saved setting of the filters.
 WITH may AS (FROM filterable_attempts WHERE attempt_date BETWEEN '2024-05-01' AND '2024-05-31'),
 viewed AS (
     SELECT 'all' AS view_name, * FROM filterable_attempts

@@ -1,3 +1,4 @@
+-- Whether each student is improving, declining or flat.
 WITH fitted AS (
     SELECT student_id, count(*) AS tests_taken, if(count(*) > 1, regr_slope(score, attempt_no), NULL) AS raw
     FROM score_changes GROUP BY student_id

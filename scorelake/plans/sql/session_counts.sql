@@ -1,3 +1,4 @@
+-- Active, expired and abandoned sessions, per test and overall.
 WITH marked AS (
     SELECT s.test_id, s.expiry_time < '{as_of}' AS expired,
            EXISTS (FROM submissions u WHERE u.student_id = s.student_id AND u.test_id = s.test_id) AS submitted

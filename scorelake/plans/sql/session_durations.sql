@@ -1,3 +1,4 @@
+-- Mean time from a session's start to its last answer, per test and overall.
 WITH timed AS (
     SELECT s.test_id, date_diff('microsecond', s.start_time, max(a.answered_at)) AS micros
     FROM sessions s JOIN answers a USING (session_id) GROUP BY session_id, s.test_id, s.start_time

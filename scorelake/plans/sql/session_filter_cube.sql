@@ -1,3 +1,4 @@
+-- Sessions, abandoned ones and mean duration for every combination of day, test title and status.
 WITH described AS (
     SELECT s.start_time::DATE AS session_date, t.title,
            if(s.expiry_time < '{as_of}', 'expired', 'active') AS status,

@@ -1,3 +1,4 @@
+-- Student or teacher accounts that share an email address.
 WITH people AS (
     SELECT 'students' AS table_name, student_id AS id, email FROM students
     UNION ALL SELECT 'teachers', teacher_id, email FROM teachers

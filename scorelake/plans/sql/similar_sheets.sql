@@ -1,3 +1,4 @@
+-- Pairs of takers of a test whose wrong answers are nearly the same.
 SELECT a.test_id, a.student_id AS student_a, b.student_id AS student_b,
        len(list_intersect(a.sheet, b.sheet)) AS shared_mistakes,
        shared_mistakes / (len(a.sheet) + len(b.sheet) - shared_mistakes) AS similarity

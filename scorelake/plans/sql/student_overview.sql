@@ -1,3 +1,4 @@
+-- Each student's tests started and completed, completion rate, mean score and mean time to complete.
 WITH started AS (SELECT student_id, count(*) AS n FROM sessions GROUP BY ALL),
 handed_in AS (
     SELECT student_id, count(*) AS total, count(*) FILTER (completion_status = 'completed') AS done,

@@ -1,3 +1,4 @@
+-- Each test's submissions, completion rate and mean time to submit.
 WITH first_starts AS (SELECT student_id, test_id, min(start_time) AS start_time FROM sessions GROUP BY ALL),
 times AS (
     SELECT test_id, avg(date_diff('microsecond', start_time, submit_time)) / 1e6 AS avg_submit_time

@@ -1,3 +1,4 @@
+-- Each submission's session, and whether it came after that expired or after the deadline.
 SELECT submission_id, session_id, date_diff('microsecond', s.start_time, submit_time) / 1e6 AS seconds_into_session,
        submit_time > expiry_time AS after_expiry, submit_time > deadline AS after_deadline
 FROM submissions u

@@ -1 +1,2 @@
+-- The fact per student and test.
 SELECT * FROM summaries

@@ -1,3 +1,4 @@
+-- The sessions that expired without a submission made during them.
 SELECT * EXCLUDE status FROM sessions s
 WHERE student_id IS NOT NULL AND test_id IS NOT NULL AND start_time IS NOT NULL AND expiry_time < '{as_of}'
   AND NOT EXISTS (

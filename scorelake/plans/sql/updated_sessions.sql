@@ -1,3 +1,4 @@
+-- Each session after all extracts are applied, and what became of it.
 WITH versions AS (SELECT * FROM session_updates UNION ALL BY NAME SELECT * FROM sessions),
 newest AS (
     SELECT * FROM versions

@@ -1,3 +1,4 @@
+-- The tables of a newly set up warehouse, with their numbers of columns and rows.
 SELECT table_name, column_count::BIGINT AS column_count, row_count
 FROM (VALUES
     ('students', 3, (SELECT count(*) FROM students)),

@@ -1,3 +1,4 @@
+-- Of the students first active in a week, how many answer in each later week.
 WITH weeks AS (
     SELECT DISTINCT student_id, date_trunc('week', answered_at)::DATE AS week
     FROM answers WHERE student_id IS NOT NULL AND answered_at IS NOT NULL
