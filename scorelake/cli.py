@@ -18,7 +18,6 @@ from scorelake.jobs.environment import Environment, UnknownEnvironment
 from scorelake.jobs.loads import FACT_LOADS, LoadFailed, backfill, run_loads
 from scorelake.jobs.run_log import refresh_metadata, utc_now
 from scorelake.jobs.setup import set_up_warehouse
-from scorelake.operators.arrivals import missed_their_hour
 from scorelake.plans.catalog import named_queries
 from scorelake.session import build_session, checkpoint
 from scorelake.sources.tables import Sources, read_answer_files
@@ -102,9 +101,8 @@ def _backfill(env: Environment, args: argparse.Namespace) -> None:
 
 
 def _merge_late(env: Environment, _args: argparse.Namespace) -> None:
-    """Merge answers that arrived after their hour into the question fact."""
-    sources = env.sources()
-    facts.rebuild_interactions(env.warehouse, sources, missed_their_hour(sources.answers))
+    """Merge answers that arrived after their hour into the facts that the loads keep."""
+    facts.merge_missed_answers(env.warehouse, env.sources())
 
 
 def _reconcile(env: Environment, args: argparse.Namespace) -> int:

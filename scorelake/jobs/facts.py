@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scorelake import schemas
 from scorelake.functions.times import TimeWindow, hour_of, timestamp_literal
+from scorelake.operators.arrivals import missed_their_hour
 from scorelake.operators.attempts import accuracy_fact, attempt_progress, summary_fact
 from scorelake.operators.frames import stack
 from scorelake.operators.funnels import engagement_funnel, funnel_events, participation
@@ -78,6 +79,21 @@ def store_summaries(warehouse: Warehouse, sources: Sources, window: TimeWindow)
     refresh_summaries(warehouse, sources, stack([hourly, sources.within(schemas.SUBMISSIONS, window)]))
 
 
+def rebuild_summaries(warehouse: Warehouse, sources: Sources, answers: DataFrame) -> None:
+    """Make the summary fact count ``answers``, a part of the source's, whether or not it already counts some.
+
+    Only the progress of their attempts in their clock hours is rebuilt.
+    """
+    hour = hour_of("answered_at").alias("hour")
+    keys = Keys.of(attributable(answers).select("*", hour), [*ATTEMPT_KEY, "hour"])
+    if keys.count:
+        span = TimeWindow.covering(*keys.rows.agg(F.min("hour"), F.max("hour")).first())
+        history = keys.matching(sources.within(schemas.ANSWERS, span).select("*", hour))
+        progress = attempt_progress(history, sources.questions, sources.sessions, F.col("hour"))
+        warehouse[schemas.ATTEMPT_PROGRESS].upsert(progress, keys)
+        refresh_summaries(warehouse, sources, keys.rows)
+
+
 def refresh_summaries(warehouse: Warehouse, sources: Sources, attempts: DataFrame) -> None:
     """Summarise the given attempts anew, from their stored progress and their latest submission."""
     keys = Keys.of(attempts, ATTEMPT_KEY)
@@ -85,6 +101,13 @@ def refresh_summaries(warehouse: Warehouse, sources: Sources, attempts: DataFram
     warehouse[schemas.SUMMARY_FACT].upsert(summary_fact(progress, keys.matching(sources.submissions)), keys)
 
 
+def merge_missed_answers(warehouse: Warehouse, sources: Sources) -> None:
+    """Make both facts of answers count those that arrived after their hour may have been loaded."""
+    missed = checkpoint(missed_their_hour(sources.answers))
+    rebuild_interactions(warehouse, sources, missed)
+    rebuild_summaries(warehouse, sources, missed)
+
+
 def store_funnels(warehouse: Warehouse, sources: Sources, window: TimeWindow) -> None:
     """Store the engagement funnel, over all activity so far, of the tests that open in the window."""
     events = participation(funnel_events(sources.sessions, sources.submissions, sources.answers))

@@ -294,6 +294,7 @@ ATTEMPT_PROGRESS = TableSpec(
     ),
     key=ATTEMPT_KEY,
     dated_by="first_answer_time",
+    bookkeeping=_schema(hour=TIMESTAMP),
 )
 PARTICIPATION = TableSpec(
     "participation",

@@ -49,10 +49,11 @@ def test_a_backfill_updates_the_jobs_last_run(platform, run):
 
 def test_an_answer_that_only_just_missed_its_load_is_merged(platform, run):
     platform.add(answers=[answer(1, "11:58"), answer(2, "12:00", student=2)])
-    run("backfill", "question_interaction_fact", *MORNING)
+    run("load", *MORNING)
     platform.add(answers=[answer(3, "11:59", "B")])
     run("merge-late")
     assert platform.stored(schemas.INTERACTION_FACT, "student_id", "answer_count", "is_correct") == [(1, 2, False)]
+    assert run("reconcile", "--until", at("12:00")) == 0
 
 
 def test_reconciling_fails_while_answers_are_not_loaded(platform, run):

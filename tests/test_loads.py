@@ -16,9 +16,12 @@ from scorelake.jobs.loads import (
     run_load,
     run_loads,
 )
-from scorelake.operators.arrivals import late_answers
+from scorelake.operators.arrivals import late_answers, missed_their_hour
+from scorelake.plans.sql import statement
 from scorelake.schemas import ETL_METADATA, ETL_RUNS, FUNNEL_FACT, INTERACTION_FACT, SUMMARY_FACT
-from tests.support import answer, at, hours
+from scorelake.sources.tables import Sources
+from tests.odd_tables import odd_tables
+from tests.support import answer, assert_same_table, at, hours, rows_of, run_sql, write_tables
 
 # The two loads of answers, each with its column that counts them.
 answer_loads = pytest.mark.parametrize(
@@ -121,6 +124,19 @@ def test_a_late_answer_is_merged_once_and_does_not_become_final(platform, wareho
         ]
 
 
+def test_merging_missed_answers_gives_the_facts_of_all_answers(spark, warehouse, odd_dir, tmp_path):
+    tables, everything = odd_tables(), Sources.parquet(spark, odd_dir)
+    missed = {answer_id for (answer_id,) in rows_of(missed_their_hour(everything.answers), "answer_id")}
+    assert len(missed) > 100
+    punctual = tables | {"answers": [row for row in tables["answers"] if row[0] not in missed]}
+    run_loads(Environment(warehouse, write_tables(tmp_path, punctual)), "2024:03:01 00", "2024:07:01 00")
+
+    for _ in range(2):
+        facts.merge_missed_answers(warehouse, everything)
+        for fact, name in ((INTERACTION_FACT, "interaction_fact"), (SUMMARY_FACT, "summary_fact")):
+            assert_same_table(warehouse[fact].read().toArrow(), run_sql(odd_dir, statement(name)))
+
+
 def test_failures_are_alerted_and_recorded_and_their_hours_stay_due(platform, caplog):
     platform.add(answers=[answer(1, "10:30"), answer(2, "11:30")])
     run_load(platform.env, INTERACTION_LOAD, now=at("10:00"))
