@@ -22,9 +22,10 @@ def words(text: Column) -> Column:
 def json_entries(text: str) -> Column:
     """The ``(key, value)`` entries of a JSON object, in order; null for anything else.
 
-    Spark's parser ignores whatever follows the first value. Parsing the text as the first of two
-    array elements makes it read on, so that trailing junk counts as invalid.
+    Spark's parser ignores whatever follows the first value. So the text is parsed as the first of two
+    array elements, and is valid only if the second one, which is made of its hash, comes out too.
     """
-    wrapped = F.concat(F.lit("["), F.col(text), F.lit(",{}]"))
+    end_mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), F.col(text), F.lit(',{"'), end_mark, F.lit('":""}]'))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
-    return F.when(F.size(parsed) == 2, F.map_entries(F.get(parsed, 0)))
+    return F.when(F.map_contains_key(F.get(parsed, 1), end_mark), F.map_entries(F.get(parsed, 0)))

@@ -46,7 +46,8 @@ def test_windows_are_cut_on_whole_hours():
     [
         (' {"B": "\\u00e9", "A": "\\"x\\""}\n', [("B", "é"), ("A", '"x"')]),
         ("{}", []),
-        *((text, None) for text in ("", "null", '"A"', '[{"A": "x"}]', '{"A": "x"} junk', '{"A": "x"},{}', "{'A': 1}")),
+        *((text, None) for text in ("", "null", '"A"', '[{"A": "x"}]', "{'A': 1}")),
+        *(('{"A": "x"}' + junk, None) for junk in (" junk", ",{}", "]", ",{}]")),
     ],
 )
 def test_only_a_json_object_has_entries(spark, text, expected):
