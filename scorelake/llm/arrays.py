@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -124,3 +125,14 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed:
 def hash_lists(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each span of 64-bit values."""
     return hash_spans(np.append(values, np.zeros(1, values.dtype)).view(np.uint8), starts * 8, lengths * 8, seed)
+
+
+def count_in_lists(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each list's distinct values in order, how often it holds each, and how many distinct ones it has."""
+    ordered = values.copy()
+    for start, end in pairwise(offsets.tolist()):
+        ordered[start:end].sort()
+    is_first = np.append(changes(ordered), True)
+    is_first[offsets] = True
+    firsts = np.flatnonzero(is_first)
+    return ordered[firsts[:-1]], np.diff(firsts), np.diff(np.searchsorted(firsts, offsets))

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from scorelake.llm.cuts import removed_length
 from scorelake.llm.decontamination import find_contamination, flag_contaminated
+from scorelake.llm.jaccard import near_duplicate_groups
+from scorelake.llm.lines import remove_repeated_lines
 from scorelake.llm.packing import pack_documents
 from scorelake.llm.passages import remove_repeated_passages
 from scorelake.llm.privacy import ENTITY_KINDS, TERM_KIND, find_personal_data
+from scorelake.llm.search import SearchIndex
 from scorelake.llm.sharding import assign_shards
+from scorelake.llm.suffixes import remove_repeated_strings
+from scorelake.llm.toxicity import score_toxicity, train_toxicity_model
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +38,38 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. A third of the labels is held out, to measure the model by."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its group of near duplicates, at a Jaccard similarity of 0.9 over three-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all but the first of each group of similar lines; one row per document, with what was cut."""
+    return _cuts_report(remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 200 bytes that occurs twice; one row per document, with what was cut."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return _cuts_report(remove_repeated_strings(docs, length=200), size="n_bytes")
+
+
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all documents with the text of every fiftieth, and list the ten best hits by BM25."""
+    docs = read_table(spark, data_dir, "documents")
+    queries = docs.where(F.col("doc_id") % 50 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return SearchIndex.build(docs).search(queries, k=10)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's personal data, and the terms that would give it away."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
