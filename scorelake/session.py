@@ -73,7 +73,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a while. Threads that overlap in this never leave it changed."""
     before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield
