@@ -29,6 +29,9 @@ _PATTERNS = {
 ENTITY_KINDS = tuple(_PATTERNS)
 TERM_KIND = "term"
 
+# Every valid entity holds one of these. The texts that do are set aside, and only they are shuffled.
+_TRACE = r"@[A-Za-z0-9-]|[0-9][ ().-]*+[0-9][ ().-]*+[0-9][ ().-]*+[0-9]"
+
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _STEM_LENGTH = 3
 _PAGE = 1024
@@ -58,19 +61,19 @@ def find_personal_data(docs: DataFrame, *, max_disclosure: float = 0.95, min_sup
         to stay below the threshold, and is removed otherwise.
     """
     texts = ids_and_texts(docs)
-    entities = write_scratch_table(_entities(texts))
-    terms = _terms(texts)
+    suspects = write_scratch_table(texts.where(F.col("text").rlike(_TRACE)))
+    entities = write_scratch_table(_entities(suspects))
     term_counts = write_scratch_table(
-        terms.groupBy("term").agg(F.count("*").alias("term_docs")).where(F.col("term_docs") >= min_support)
+        _terms(texts).groupBy("term").agg(F.count("*").alias("term_docs")).where(F.col("term_docs") >= min_support)
     )
     total = F.lit(max(texts.count(), 1))
 
     holders = _protected_holders(entities, total, max_disclosure, min_support)
-    disclosing = _disclosing_terms(texts, holders, term_counts, total, min_support)
+    disclosing = _disclosing_terms(suspects, holders, term_counts, total, min_support)
     replacements = write_scratch_table(_with_replacements(disclosing, term_counts, total))
 
     masked = entities.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
-    found = masked.drop("value", "rows").unionByName(_term_spans(texts, replacements))
+    found = masked.drop("value", "rows").unionByName(_term_spans(suspects, replacements))
     marked = with_findings(docs, write_scratch_table(_span_lists(found)))
     return marked.withColumn("spans", F.coalesce("spans", F.array()))
 
@@ -93,7 +96,7 @@ def _located(rows: DataFrame) -> DataFrame:
 
 def _entities(texts: DataFrame) -> DataFrame:
     kinds = (_named(kind=F.lit(kind), matches=_matches(F.col("text"), pattern)) for kind, pattern in _PATTERNS.items())
-    candidates = _located(texts.where(F.col("text").rlike("[0-9@]")).select("doc_id", F.inline(F.array(*kinds))))
+    candidates = _located(texts.select("doc_id", F.inline(F.array(*kinds))))
 
     kind, digits = F.col("kind"), F.regexp_replace("value", "[^0-9]", "")
     return candidates.where(
@@ -116,6 +119,11 @@ def _terms(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.explode(F.array_distinct(F.transform(spellings, F.lower))).alias("term"))
 
 
+def _texts_of(texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """A hash join spares sorting the texts."""
+    return texts.join(documents.hint("shuffle_hash"), "doc_id", "left_semi")
+
+
 def _protected_holders(entities: DataFrame, total: Column, max_disclosure: float, min_support: int) -> DataFrame:
     """The documents of each entity that is frequent enough, and the ``limit`` that a disclosure must not reach.
 
@@ -139,7 +147,7 @@ def _disclosing_terms(
     """Each document's terms that disclose one of its entities, with the strictest ``limit`` that they reach."""
     # A term discloses no more than its own information, so common ones are dropped before they are paired.
     strictest = holders.groupBy("doc_id").agg(F.min("limit").alias("strictest"))
-    terms = _terms(texts.join(strictest, "doc_id", "left_semi")).withColumn("hash", F.xxhash64("term"))
+    terms = _terms(_texts_of(texts, strictest)).withColumn("hash", F.xxhash64("term"))
     counted = lookup(terms, term_counts.withColumn("hash", F.xxhash64("term")), ["hash", "term"])
     information = F.log(total / F.col("term_docs"))
     rare = counted.join(strictest, "doc_id").where(information >= F.col("strictest"))
@@ -161,7 +169,7 @@ def _with_replacements(disclosing: DataFrame, term_counts: DataFrame, total: Col
 
 
 def _term_spans(texts: DataFrame, replacements: DataFrame) -> DataFrame:
-    affected = texts.join(replacements.select("doc_id").distinct(), "doc_id", "left_semi")
+    affected = _texts_of(texts, replacements.select("doc_id").distinct())
     words = affected.select("doc_id", F.lit(TERM_KIND).alias("kind"), _matches(F.col("text"), _TERM).alias("matches"))
     located = _located(words).withColumn("term", F.lower("value"))
     return located.join(replacements, ["doc_id", "term"]).select("doc_id", "kind", "start", "end", "replacement")
