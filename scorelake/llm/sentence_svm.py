@@ -20,9 +20,14 @@ from scorelake.llm.arrays import bounded_slices, changes, offsets_of, owners_of,
 from scorelake.llm.string_kernel import Landmarks
 from scorelake.llm.texts import SPACE, WHITE_SPACE, Texts, Words, binary_column
 
-_ROUNDS = 3
-_COST = 1.0
-_TOXIC_SENTENCES, _CLEAN_SENTENCES = 3000, 6000
+# Each fit takes at most so many toxic sentences, and adds so many of the hardest clean ones.
+_FITS = 3
+_TOXIC_SENTENCES, _CLEAN_SENTENCES = 2000, 1200
+
+# Between fits, only the words that are most like the landmarks are valued.
+_NEARBY_WORDS = 30_000
+
+_MACHINE_COST, _SIGMOID_COST = 2.0, 10.0
 _NEWTON_STEPS = 25
 
 
@@ -37,7 +42,7 @@ class Sentences:
 
     @classmethod
     def of(cls, column: pa.Array) -> Self:
-        """Split texts. What is broken up by signs, like ``id.iot``, or spelled out, like ``i d i o t``, is one word too."""
+        """Split texts. A word that is broken up, like ``id.iot`` or ``i d i o t``, also counts as a whole."""
         texts = Texts.of(column)
         words = Words.normalised(texts)
         lengths = words.ends - words.starts
@@ -51,8 +56,8 @@ class Sentences:
         wholes = np.flatnonzero(~follows)
         joined = np.flatnonzero(np.diff(wholes) > 1)
 
-        spellings = [binary_column(letters, letter_offsets), binary_column(letters, letter_offsets[wholes]).take(joined)]
-        encoded = pa.concat_arrays(spellings).dictionary_encode()
+        mended = binary_column(letters, letter_offsets[wholes]).take(joined)
+        encoded = pa.concat_arrays([binary_column(letters, letter_offsets), mended]).dictionary_encode()
         starts = np.concatenate([words.starts, words.starts[wholes[joined]]])
         order, bounds = np.argsort(starts, kind="stable"), texts.sentence_offsets()
         return cls(
@@ -78,12 +83,12 @@ class Sentences:
 
 @dataclass(frozen=True)
 class SentenceSvm:
-    """The machine, and Platt's sigmoid that turns a text's highest margin into a probability."""
+    """The machine, and a sigmoid in Platt's manner that turns a text's margins into a probability."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
     bias: float
-    slope: float
+    slopes: np.ndarray
     intercept: float
 
     @classmethod
@@ -91,38 +96,62 @@ class SentenceSvm:
         """Learn from labelled texts. Unless some word speaks for toxicity, every text gets the same score, 0."""
         sentences = Sentences.of(texts)
         suspicion = _suspicion(sentences, toxic)
-        if not (suspicion > 0).any():
-            return cls(Landmarks.of([]), np.zeros(0, np.float32), 0.0, 0.0, -np.inf)
-
-        basis = _choose_landmarks(sentences, suspicion, landmarks)
-        whitening = _inverse_root(basis.kernel(basis.words))
-        random, owners = np.random.default_rng(0), sentences.owners()
-        word_values, bias, hard = suspicion**4, -np.inf, owners[:0]
-        clean = np.flatnonzero(~toxic[owners])
-        usual = random.permutation(clean)[:_CLEAN_SENTENCES]
-        for _ in range(_ROUNDS):
-            sums = sentences.sums(word_values)
-            witnesses = toxic[owners] & ((sums == sentences.highest(sums)[owners]) | (sums + bias > 0))
-            witnesses = random.permutation(np.flatnonzero(witnesses))[:_TOXIC_SENTENCES]
-            hard = np.union1d(hard, clean[np.argsort(-sums[clean], kind="stable")[: _CLEAN_SENTENCES // _ROUNDS]])
-
-            examples = _examples(sentences, witnesses, np.union1d(usual, hard), word_values, random)
-            weights, bias = _fit_linear(*examples.coordinates(basis, whitening), _squared_hinge, _COST)
-            coefficients = (whitening @ weights).astype(np.float32)
-            word_values = basis.project(sentences.vocabulary, coefficients)
-
-        margins = sentences.highest(sentences.sums(word_values)) + bias
-        slope, intercept = _fit_linear(np.minimum(margins, 1)[:, None], toxic, _logistic, 10.0)
-        return cls(basis, coefficients, bias, slope.item(), intercept)
+        if not suspicion.any():
+            return cls(Landmarks.of([]), np.zeros(0), 0.0, np.zeros(2), -np.inf)
+
+        basis, nearby = _choose_landmarks(sentences, suspicion, landmarks)
+        coefficients, bias, word_values = _fit_machine(sentences, toxic, basis, nearby, suspicion)
+        slopes, intercept = _fit_linear(_evidence(sentences, word_values, bias), toxic, _logistic, _SIGMOID_COST)
+        return cls(basis, coefficients, bias, slopes, intercept)
 
     def word_values(self, words: list[bytes]) -> list[float]:
         """What each word adds to a sentence's margin."""
-        return self.landmarks.project(words, self.coefficients.astype(np.float64)).tolist()
+        return self.landmarks.project(words, self.coefficients).tolist()
 
     def scores(self, sentences: Sentences, word_values: np.ndarray) -> np.ndarray:
         """The probability that each text is toxic, given the values of the sentences' vocabulary."""
-        margins = sentences.highest(sentences.sums(word_values)) + self.bias
-        return _sigmoid(self.slope * margins + self.intercept)
+        return _sigmoid(_evidence(sentences, word_values, self.bias) @ self.slopes + self.intercept)
+
+
+def _evidence(sentences: Sentences, word_values: np.ndarray, bias: float) -> np.ndarray:
+    """Each text's highest margin, and how far all its sentences reach above a clearly harmless margin.
+
+    The latter is scaled by the root of the text's length, as chance resemblances grow with that.
+    """
+    margins = sentences.sums(word_values) + bias
+    excess = np.add.reduceat(np.maximum(margins + 0.5, 0), sentences.text_offsets[:-1])
+    pages = 1 + np.diff(sentences.word_offsets[sentences.text_offsets]) / 200
+    return np.stack([np.minimum(sentences.highest(margins), 2), np.log1p(excess / np.sqrt(pages))], axis=1)
+
+
+def _fit_machine(
+    sentences: Sentences, toxic: np.ndarray, basis: Landmarks, nearby: np.ndarray, suspicion: np.ndarray
+) -> tuple[np.ndarray, float, np.ndarray]:
+    """The landmarks' coefficients, the bias, and the values of the ``nearby`` words."""
+    whitening = _inverse_root(basis.kernel(basis.words))
+    random = np.random.default_rng(0)
+    clean = np.flatnonzero(~toxic[sentences.owners()])
+    word_values, harmless = suspicion, random.permutation(clean)[:_CLEAN_SENTENCES]
+    for _ in range(_FITS):
+        sums = sentences.sums(word_values)
+        witnesses = random.permutation(_witnesses(sentences, toxic, sums))[:_TOXIC_SENTENCES]
+        harmless = np.union1d(harmless, clean[np.argsort(-sums[clean], kind="stable")[:_CLEAN_SENTENCES]])
+
+        examples = _examples(sentences, witnesses, harmless, word_values, random)
+        weights, bias = _fit_linear(examples.kernel(basis) @ whitening, examples.toxic, _squared_hinge, _MACHINE_COST)
+        coefficients, word_values = whitening @ weights, np.zeros(len(suspicion))
+        word_values[nearby] = basis.project(sentences.vocabulary[nearby], coefficients)
+    return coefficients, bias, word_values
+
+
+def _witnesses(sentences: Sentences, toxic: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The sentences to label toxic: a toxic text's worst, and those not far below the worst of most toxic texts.
+
+    Each must stand out from nearly all clean sentences, so a text that was labelled by mistake gives none.
+    """
+    owners, highest = sentences.owners(), sentences.highest(sums)
+    suspicious = sums >= np.minimum(highest, 0.4 * np.quantile(highest[toxic], 0.25))[owners]
+    return np.flatnonzero(toxic[owners] & suspicious & (sums >= np.quantile(sums[~toxic[owners]], 0.995)))
 
 
 @dataclass(frozen=True)
@@ -134,14 +163,15 @@ class _Examples:
     lengths: np.ndarray
     toxic: np.ndarray
 
-    def coordinates(self, basis: Landmarks, whitening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def kernel(self, basis: Landmarks) -> np.ndarray:
+        """The kernel between each sentence and each landmark."""
         offsets, sums = offsets_of(self.lengths), np.zeros((len(self.lengths), len(basis.words)), np.float32)
         for part in bounded_slices(self.lengths + 1, 16_384):
             used, which = np.unique(self.words[offsets[part.start] : offsets[part.stop]], return_inverse=True)
             filled = part.start + np.flatnonzero(self.lengths[part])
             kernel = basis.kernel([self.vocabulary[word] for word in used])
             sums[filled] = np.add.reduceat(kernel[which], offsets[filled] - offsets[part.start])
-        return sums @ whitening, self.toxic
+        return sums
 
 
 def _examples(
@@ -163,7 +193,7 @@ def _examples(
 
 
 def _suspicion(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
-    """For each word, by how much more of the toxic than of the clean texts hold it, as a smoothed logarithm."""
+    """A first value for each word: the smoothed log odds of toxic against clean texts that hold it, sharpened."""
     size = len(sentences.vocabulary)
     held = np.sort(np.repeat(sentences.owners(), np.diff(sentences.word_offsets)) * size + sentences.words)
     texts, words = np.divmod(held[changes(held)], max(size, 1))
@@ -171,16 +201,16 @@ def _suspicion(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     if toxic.all() or not in_toxic.any():
         return np.zeros(size)
     share = in_toxic.sum() / (in_all.sum() + 1)
-    return np.maximum(np.log((in_toxic / share + 2) / ((in_all - in_toxic) / (1 - share) + 2)), 0)
+    return np.maximum(np.log((in_toxic / share + 2) / ((in_all - in_toxic) / (1 - share) + 2)), 0) ** 4
 
 
-def _choose_landmarks(sentences: Sentences, suspicion: np.ndarray, count: int) -> Landmarks:
-    """The most suspicious words, and the harmless ones that would most often be mistaken for them."""
+def _choose_landmarks(sentences: Sentences, suspicion: np.ndarray, count: int) -> tuple[Landmarks, np.ndarray]:
+    """The most suspicious words and the harmless ones most easily taken for them, and the words near all these."""
     suspects = np.argsort(-suspicion, kind="stable")[: count - count // 3]
-    likeness = Landmarks.of(sentences.vocabulary[suspects]).project(sentences.vocabulary, suspicion[suspects] ** 4)
-    confusion = likeness * np.log1p(np.bincount(sentences.words)) * (suspicion == 0)
-    chosen = np.union1d(suspects, np.argsort(-confusion, kind="stable")[: count // 3])
-    return Landmarks.of(sentences.vocabulary[chosen].tolist())
+    likeness = Landmarks.of(sentences.vocabulary[suspects]).project(sentences.vocabulary, suspicion[suspects])
+    nearby = np.argsort(-likeness * np.log1p(np.bincount(sentences.words)), kind="stable")[:_NEARBY_WORDS]
+    chosen = np.union1d(suspects, nearby[suspicion[nearby] == 0][: count // 3])
+    return Landmarks.of(sentences.vocabulary[chosen].tolist()), np.union1d(chosen, nearby)
 
 
 def _inverse_root(kernel: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 Two words are alike if they share subsequences of three characters. Each occurrence counts less by
 :data:`DECAY` for every character that it skips, so ``idiot`` still resembles ``idxiot`` and ``idiiot``.
-The kernel is normalised, and raised to :data:`POWER` so that unrelated words come to nearly nothing.
+The kernel is normalised, and raised to the fourth power so that unrelated words come to nearly nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +16,6 @@ from scorelake.llm.arrays import GOLDEN, bounded_slices, find, owners_of, ranges
 
 DECAY = 0.7
 MAX_SKIPPED = 2
-POWER = 3
 
 # The distances of a subsequence's second and third character from its first.
 _SHAPES = list(combinations(range(1, 3 + MAX_SKIPPED), 2))
@@ -46,7 +45,7 @@ class Landmarks:
 
     def kernel(self, words: Sequence[bytes]) -> np.ndarray:
         """The kernel between each word and each landmark."""
-        return self.project(words, np.identity(len(self.words), np.float32))
+        return np.concatenate([np.zeros((0, len(self.words))), *self._kernel_rows(words)], dtype=np.float32)
 
     def project(self, words: Sequence[bytes], directions: np.ndarray) -> np.ndarray:
         """``kernel(words) @ directions``, for any number of words."""
@@ -60,9 +59,8 @@ class Landmarks:
             entries = ranges(self.offsets[places], counts)
             shape = (part.stop - part.start, len(self.words))
             cells = np.repeat(owners[shared] * shape[1], counts) + self.holders[entries]
-            products = np.bincount(cells, np.repeat(weights[shared], counts) * self.weights[entries], shape[0] * shape[1])
-            products = products.reshape(shape).astype(np.float32)
-            yield products * products ** (POWER - 1)
+            terms = np.repeat(weights[shared], counts) * self.weights[entries]
+            yield np.square(np.square(np.bincount(cells, terms, shape[0] * shape[1]).reshape(shape)))
 
 
 def _features(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,10 +75,11 @@ def _features(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         spelled = characters[firsts] << 42 | characters[firsts + second] << 21 | characters[firsts + third]
         hashed = spelled * GOLDEN >> 64 - _HASH_BITS
         found.append((owners[firsts] << _HASH_BITS | hashed) << _SKIP_BITS | third - 2)
-    occurrences = np.sort(np.concatenate(found))
+    occurrences = np.sort(np.concatenate(found)).view(np.int64)
 
-    entries, skipped = np.divmod(occurrences.view(np.int64), 1 << _SKIP_BITS)
+    entries, skipped = occurrences >> _SKIP_BITS, occurrences & (1 << _SKIP_BITS) - 1
     firsts = run_offsets(entries)[:-1]
     weights = np.add.reduceat((DECAY ** np.arange(MAX_SKIPPED + 1))[skipped], firsts)
     holders = entries[firsts] >> _HASH_BITS
-    return holders, entries[firsts] & (1 << _HASH_BITS) - 1, weights / np.sqrt(np.bincount(holders, weights**2))[holders]
+    norms = np.sqrt(np.bincount(holders, weights**2))
+    return holders, entries[firsts] & (1 << _HASH_BITS) - 1, weights / norms[holders]

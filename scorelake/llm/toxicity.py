@@ -25,8 +25,8 @@ def train_toxicity_model(
     labels: DataFrame,
     *,
     sample_documents: int = 2000,
-    sample_bytes: int = 6 << 20,
-    landmarks: int = 384,
+    sample_bytes: int = 4 << 20,
+    landmarks: int = 256,
 ) -> SentenceSvm:
     """Fit a model on a sample of the labelled documents. Only their texts and labels enter it.
 
@@ -42,7 +42,7 @@ def train_toxicity_model(
     """
     labelled = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
     draw = [F.xxhash64("doc_id"), "doc_id"]
-    clean, toxic = (labelled.where(F.col("toxic") == kind).orderBy(*draw).limit(sample_documents) for kind in (False, True))
+    clean, toxic = (labelled.where(kind).orderBy(*draw).limit(sample_documents) for kind in ("NOT toxic", "toxic"))
     drawn = ids_and_texts(docs).join(F.broadcast(clean.union(toxic)), "doc_id").fillna({"text": ""})
 
     size = F.octet_length("text")
@@ -55,7 +55,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: SentenceSvm) -> DataFrame:
-    """Add ``score``, from 0 to 1: how likely the document's worst sentence makes it that the document is toxic.
+    """Add ``score``, from 0 to 1: how likely it is, by its sentences, that the document is toxic.
 
     Every row is scored by its whole ``text`` alone. A null or empty text scores like a harmless one.
     """
