@@ -5,32 +5,34 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelake.functions.times import HOUR, TimeWindow, timestamp_literal
+from scorelake.functions.times import HOUR, hours_between, timestamp_literal
 from scorelake.operators.arrivals import answers_per_hour
 from scorelake.session import checkpoint
 
 HORIZON = timedelta(weeks=1)
-LOOK_BACK = timedelta(weeks=12)
 
 
 def hourly_forecast(answers: DataFrame, cutoff: datetime) -> DataFrame:
     """Each hour of the week from ``cutoff`` with its actual and predicted number of answers.
 
-    The prediction is the median of earlier hours at the same time of day, on weekdays or weekends
-    alike. A median, unlike a mean, is not pulled up by the odd exam morning. The grid of hours has
-    a fixed length, and starts to count at the first hour that has an answer.
+    The prediction is the median of all earlier hours at the same time of day, on weekdays or weekends
+    alike. A median, unlike a mean, is not pulled up by the odd exam morning. Hours count from the
+    first answer on. A whole week without answers is a holiday, and says nothing about a week of term.
     """
-    span = TimeWindow(cutoff - LOOK_BACK, cutoff + HORIZON)
-    counts = checkpoint(answers_per_hour(answers.where(span.contains("answered_at"))))
-    hour = F.col("window_start")
-    grid = answers.sparkSession.range((span.end - span.start) // HOUR, numPartitions=1).select(
-        (timestamp_literal(span.start) + F.col("id") * F.lit(HOUR)).alias("window_start")
+    hour, start, week_hours = F.col("window_start"), timestamp_literal(cutoff), HORIZON // HOUR
+    counts = checkpoint(answers_per_hour(answers.where(F.col("answered_at") < timestamp_literal(cutoff + HORIZON))))
+    weeks = counts.select(F.floor(hours_between(start, hour) / week_hours).alias("week"))
+    first = F.col("week") * week_hours
+    grid = (
+        weeks.union(answers.sparkSession.range(1, numPartitions=1))
+        .distinct()
+        .select(F.explode(F.sequence(first, first + week_hours - 1)).alias("number"))
+        .select((start + F.col("number") * F.lit(HOUR)).alias("window_start"))
     )
     hours = grid.join(counts, "window_start", "left").select(
         hour, F.zeroifnull("answer_rows").alias("actual_rows"), counts.agg(F.min(hour)).scalar().alias("first_hour")
     )
 
-    is_past = hour < timestamp_literal(cutoff)
     alike = Window.partitionBy(F.weekday(hour.cast("date")) < 5, F.hour(hour))
-    typical = F.median(F.when(is_past & (hour >= F.col("first_hour")), F.col("actual_rows"))).over(alike)
-    return hours.select(hour, "actual_rows", F.zeroifnull(typical).alias("predicted_rows")).where(~is_past)
+    typical = F.median(F.when((hour < start) & (hour >= F.col("first_hour")), F.col("actual_rows"))).over(alike)
+    return hours.select(hour, "actual_rows", F.zeroifnull(typical).alias("predicted_rows")).where(hour >= start)

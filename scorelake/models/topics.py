@@ -8,26 +8,24 @@ Asked for the right number of clusters, k-means tends to split one subject and m
 therefore asked for too many, and clusters with similar words are joined afterwards.
 """
 
-from collections.abc import Mapping, Sequence
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions.measures import percent
 from scorelake.functions.text import words
 from scorelake.operators.frames import all_alike
+from scorelake.operators.joins import lookup
 from scorelake.operators.question_stats import question_figures
-from scorelake.session import checkpoint
+from scorelake.session import write_scratch_table
 
 MAX_TOPICS = 32
 UNTAGGED = "untagged"
 
-# The size of the model, whatever the size of the question bank.
-VOCABULARY_SIZE = 8_192
+# Every word is hashed to one of these, so the model has one size however many words there are.
+DIMENSIONS = 1 << 15
 
 # A word that a larger share of the tests use says nothing about their subject.
 _COMMON_SHARE = 0.5
@@ -35,24 +33,26 @@ _COMMON_SHARE = 0.5
 # Clusters are one topic if the cosine of their centres is at least this.
 _SAME_TOPIC = 0.3
 
+# Weights are whole numbers, in these parts of a natural logarithm.
+_WEIGHT_STEPS = 4
+
 _WORDS_PER_TAG = 3
 
 
 def tag_questions(questions: DataFrame, max_topics: int = MAX_TOPICS) -> DataFrame:
     """Each question's ``topic``, named by its most telling words; ``untagged`` if it has no such word."""
-    untagged = questions.select("question_id", F.lit(UNTAGGED).alias("topic"))
     uses = questions.select("question_id", "test_id", F.explode(words(F.col("question_text"))).alias("word"))
     weights = _word_weights(uses, questions.select("test_id").distinct().count())
-    if not weights:
-        return untagged
-    tests = checkpoint(_vectors(uses, "test_id", weights).select("features"))
-    if all_alike(tests):
-        return untagged
+    telling = write_scratch_table(lookup(uses, weights, "word"))
+    tests = write_scratch_table(_vectors(telling, "test_id"))
+    if all_alike(tests.select("features")):
+        return questions.select("question_id", F.lit(UNTAGGED).alias("topic"))
 
     clusters = KMeans(k=max_topics, seed=0, maxIter=10, distanceMeasure="cosine").fit(tests)
-    tags = F.lit([_tag(centre, list(weights)) for centre in _topic_centres(np.array(clusters.clusterCenters()))])
-    placed = clusters.transform(_vectors(uses, "question_id", weights))
-    tagged = placed.select("question_id", F.get(tags, "prediction").alias("topic"))
+    number = F.get(F.lit(_join_clusters(np.array(clusters.clusterCenters())).tolist()), "prediction").alias("number")
+    tags = _tags(clusters.transform(tests).select(number, "words"))
+    placed = clusters.transform(_vectors(telling, "question_id")).select("question_id", number)
+    tagged = placed.join(F.broadcast(tags), "number").drop("number")
     return questions.select("question_id").join(tagged, "question_id", "left").fillna(UNTAGGED, "topic")
 
 
@@ -71,37 +71,38 @@ def accuracy_by_topic(tags: DataFrame, interactions: DataFrame) -> DataFrame:
     )
 
 
-def _word_weights(uses: DataFrame, tests: int) -> dict[str, float]:
-    """The vocabulary: the most widely used words short of the common ones, with their inverse frequency among tests."""
+def _word_weights(uses: DataFrame, tests: int) -> DataFrame:
+    """Every word but the common ones, with its inverse frequency among tests as ``weight``."""
     spread = uses.select("word", "test_id").distinct().groupBy("word").count()
-    telling = spread.where(F.col("count") <= tests * _COMMON_SHARE).orderBy(F.desc("count"), "word")
-    return dict(sorted(telling.select("word", F.log(tests / F.col("count"))).take(VOCABULARY_SIZE)))
+    weight = F.round(_WEIGHT_STEPS * F.log(tests / F.col("count"))).cast("int").alias("weight")
+    return spread.where(F.col("count") <= tests * _COMMON_SHARE).select("word", weight)
 
 
-def _vectors(uses: DataFrame, owner: str, weights: Mapping[str, float]) -> DataFrame:
-    """For each test or question, the weights of the vocabulary's words that it uses as ``features``."""
-    vocabulary = uses.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.split(F.lit(" ".join(weights)), " ")).alias("word")
-    )
-    known = uses.join(F.broadcast(vocabulary), "word").groupBy(owner).agg(F.collect_set("word").alias("words"))
-    counted = CountVectorizerModel.from_vocabulary(list(weights), "words", "present").transform(known)
-    scaling = Vectors.dense(list(weights.values()))
-    return ElementwiseProduct(scalingVec=scaling, inputCol="present", outputCol="features").transform(counted)
+def _vectors(uses: DataFrame, owner: str) -> DataFrame:
+    """For each test or question, its ``words`` with their weights, and the same as a vector of ``features``."""
+    listed = uses.groupBy(owner).agg(F.collect_set(F.struct("word", "weight")).alias("words"))
+    repeated = F.flatten(F.transform("words", lambda use: F.array_repeat(use["word"], use["weight"])))
+    counter = HashingTF(numFeatures=DIMENSIONS, inputCol="repeated", outputCol="features")
+    return counter.transform(listed.withColumn("repeated", repeated)).drop("repeated")
 
 
-def _topic_centres(centres: np.ndarray) -> np.ndarray:
-    """For each cluster, the centre of its topic. The two closest topics are joined until none are alike."""
-    topic = np.arange(len(centres))
+def _join_clusters(centres: np.ndarray) -> np.ndarray:
+    """For each cluster, the number of its topic. The two closest topics are joined until none are alike."""
+    topic, products = np.arange(len(centres)), centres @ centres.T
     while True:
         same_topic = topic[:, None] == topic
-        joined = same_topic @ centres
-        joined /= np.linalg.norm(joined, axis=1, keepdims=True)
-        likeness = np.where(same_topic, 0.0, joined @ joined.T)
+        joined = same_topic @ products @ same_topic
+        likeness = np.where(same_topic, 0.0, joined / np.sqrt(np.outer(joined.diagonal(), joined.diagonal())))
         first, second = np.unravel_index(likeness.argmax(), likeness.shape)
         if likeness[first, second] < _SAME_TOPIC:
-            return joined
+            return topic
         topic[same_topic[second]] = topic[first]
 
 
-def _tag(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
-    return " ".join(vocabulary[index] for index in np.argsort(-centre, kind="stable")[:_WORDS_PER_TAG])
+def _tags(tests: DataFrame) -> DataFrame:
+    """One row per topic ``number``, named by the words that weigh most in its tests."""
+    totals = tests.select("number", F.inline("words")).groupBy("number", "word").agg(F.sum("weight").alias("weight"))
+    place = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("weight"), "word"))
+    best = totals.withColumn("place", place).where(F.col("place") <= _WORDS_PER_TAG)
+    in_order = F.array_sort(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("number").agg(F.array_join(in_order, " ").alias("topic"))

@@ -44,15 +44,15 @@ def student_behaviour_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.behaviour_segments(interactions_of(Sources.parquet(spark, data_dir)))
 
 
-def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_topics(spark: SparkSession, data_dir: str, max_topics: int = topics.MAX_TOPICS) -> DataFrame:
     """Topics found in the question texts, with the accuracy on each."""
     sources = Sources.parquet(spark, data_dir)
-    return topics.accuracy_by_topic(topics.tag_questions(sources.questions), interactions_of(sources))
+    return topics.accuracy_by_topic(topics.tag_questions(sources.questions, max_topics), interactions_of(sources))
 
 
-def question_topic_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_topic_tags(spark: SparkSession, data_dir: str, max_topics: int = topics.MAX_TOPICS) -> DataFrame:
     """Each question's topic, for the dashboard's topic filter."""
-    return topics.tag_questions(Sources.parquet(spark, data_dir).questions)
+    return topics.tag_questions(Sources.parquet(spark, data_dir).questions, max_topics)
 
 
 def forecast_hourly_volume(spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF) -> DataFrame:

@@ -1,6 +1,8 @@
 """Models: accuracy on held-out rows, blindness to the future, and agreement with a dense solver."""
 
 import random
+from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -113,6 +115,12 @@ def test_the_forecast_beats_the_mean_hourly_volume(spark, large_sample_dir):
     assert (rows.actual_rows - rows.predicted_rows).abs().mean() <= 0.8 * (rows.actual_rows - mean).abs().mean()
 
 
+def test_the_forecast_after_a_long_break_learns_from_the_term_before(spark, platform):
+    platform.add(answers=[answer(2 * day + number, "10:15", day=day) for day in range(6, 11) for number in range(2)])
+    forecast = models.forecast_hourly_volume(spark, str(platform.folder), datetime(2024, 9, 2))
+    assert rows_of(forecast.where("predicted_rows > 0")) == [(datetime(2024, 9, day, 10), 0, 2) for day in range(2, 7)]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "one_answer_dir"])
 def test_abilities_and_difficulties_agree_with_newtons_method(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
@@ -177,6 +185,17 @@ def test_questions_on_one_subject_share_a_topic(spark):
     assert all(set(topic.split()) <= set(subjects[number % 3]) for number, topic in topics.items())
 
 
+def test_a_subject_of_rare_words_is_tagged_in_a_bank_of_ten_thousand(spark):
+    dice = random.Random(5)
+    vocabulary = ["".join(letters) for letters in product("abcdefghij", repeat=4)]
+    subjects = [vocabulary[:4200], vocabulary[4200:8400], vocabulary[8400:]]
+    texts = [" ".join(dice.sample(subjects[number % 3], (800, 800, 90)[number % 3])) for number in range(180)]
+    questions = [(number, number % 18, 1, text, None, "A") for number, text in enumerate(texts)]
+    tags = rows_of(tag_questions(frame(spark, QUESTIONS, questions)))
+    assert len({topic for _, topic in tags}) == 3
+    assert all(set(topic.split()) <= set(subjects[number % 3]) for number, topic in tags)
+
+
 def test_topics_recover_the_subjects_that_the_titles_of_tests_name(spark, large_sample_dir):
     titles = "SELECT question_id, lower(split_part(title, ' ', 1)) AS subject FROM questions JOIN tests USING (test_id)"
     tags = models.question_topic_tags(spark, large_sample_dir).toPandas()
