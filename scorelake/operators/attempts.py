@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.id_sets import count_ids, id_bit, id_block
 from scorelake.functions.measures import percent
-from scorelake.operators.interactions import attributable, graded, time_spent
+from scorelake.operators.interactions import (
+    attributable,
+    correct_count,
+    graded_tallies,
+    question_interactions,
+    time_spent,
+)
 from scorelake.operators.joins import lookup
 from scorelake.operators.submissions import latest_submissions
 from scorelake.schemas import ATTEMPT_KEY
@@ -56,12 +62,12 @@ def summary_fact(progress: DataFrame, submissions: DataFrame) -> DataFrame:
 
 def accuracy_fact(answers: DataFrame, questions: DataFrame, sessions: DataFrame, submissions: DataFrame) -> DataFrame:
     """The graded summary. It counts questions, and only the final answer to each is graded."""
-    in_session = lookup(graded(attributable(answers), questions), _session_starts(sessions), "session_id")
-    parts = _per_session_and("question_id", in_session).agg(
+    visits = question_interactions(answers, questions, F.col("session_id"))
+    parts = _per_session_and("question_id", lookup(visits, _session_starts(sessions), "session_id")).agg(
         F.min("session_start").alias("session_start"),
-        F.min("answered_at").alias("first_answer_time"),
-        F.max(F.struct("answered_at", "answer_id", "is_correct")).alias("last"),
-        F.count("*").alias("answer_count"),
+        F.min("first_answer_time").alias("first_answer_time"),
+        F.max(F.struct("last_answer_time", "last_answer_id", "is_correct")).alias("last"),
+        F.sum("answer_count").alias("answer_count"),
     )
     is_question = F.col("question_id").isNotNull()
     attempts = parts.groupBy(*ATTEMPT_KEY).agg(
@@ -71,7 +77,7 @@ def accuracy_fact(answers: DataFrame, questions: DataFrame, sessions: DataFrame,
         F.count("session_id").alias("total_sessions"),
         F.min("session_start").alias("test_start_time"),
         F.min("first_answer_time").alias("first_answer_time"),
-        F.max("last.answered_at").alias("last_answer_time"),
+        F.max("last.last_answer_time").alias("last_answer_time"),
     )
     seconds = time_spent().cast("double")
     return lookup(with_submission(attempts, submissions), questions_per_test(questions), "test_id", "left").withColumns(
@@ -99,16 +105,14 @@ def _session_starts(sessions: DataFrame) -> DataFrame:
 
 def _sittings(answers: DataFrame, questions: DataFrame, sessions: DataFrame, *split_by: Column) -> DataFrame:
     """Totals per attempt and session. Sessions are joined to these rather than to each answer."""
-    totals = (
-        graded(attributable(answers), questions)
-        .groupBy(*ATTEMPT_KEY, "session_id", *split_by)
-        .agg(
-            F.min("answered_at").alias("first_answer_time"),
-            F.max("answered_at").alias("last_answer_time"),
-            F.count("*").alias("answer_count"),
-            F.count_if("is_correct").alias("correct_count"),
-            F.bit_or(id_bit("question_id")).alias("question_bits"),
-        )
+    sitting = [*ATTEMPT_KEY, "session_id", *split_by]
+    tallies = graded_tallies(attributable(answers), questions, *sitting)
+    totals = tallies.groupBy(*tallies.columns[: len(sitting)]).agg(
+        F.min("first_answer_time").alias("first_answer_time"),
+        F.max("last_answer_time").alias("last_answer_time"),
+        F.sum("answer_count").alias("answer_count"),
+        correct_count(),
+        F.bit_or(id_bit("question_id")).alias("question_bits"),
     )
     return lookup(totals, _session_starts(sessions), "session_id")
 

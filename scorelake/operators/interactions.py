@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.predicates import all_present, matches_key
-from scorelake.functions.times import seconds_between
-from scorelake.operators.joins import lookup
+from scorelake.functions.times import hour_of, seconds_between
+from scorelake.operators.joins import is_broadcast, lookup
 from scorelake.operators.submissions import latest_submissions
-from scorelake.schemas import ATTEMPT_KEY, INTERACTION_KEY
+from scorelake.schemas import ATTEMPT_KEY, INTERACTION_HOUR, INTERACTION_KEY
 
 
 def attributable(answers: DataFrame) -> DataFrame:
@@ -24,6 +24,33 @@ def graded(rows: DataFrame, questions: DataFrame, option: str = "submitted_optio
     return keyed.withColumn("is_correct", matches_key(option))
 
 
+def with_corrected_keys(questions: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The questions, with the ``correct_option`` of their correction where they have one, even a null."""
+    corrected = corrections.select("question_id", F.struct("correct_option").alias("correction"))
+    key = F.coalesce("correction", F.struct("correct_option"))["correct_option"]
+    return questions.join(corrected, "question_id", "left").withColumn("correct_option", key).drop("correction")
+
+
+def graded_tallies(answers: DataFrame, questions: DataFrame, *by: str | Column, how: str = "inner") -> DataFrame:
+    """Graded groups of like answers that agree in ``by``, each with its first and last time and ``answer_count``.
+
+    Where grading takes a shuffle, answers are tallied before it, so that a stuck device costs one
+    row per task. Where the keys are broadcast, each answer is left a group of its own.
+    """
+    alike = [*by, "question_id", "submitted_option"]
+    if is_broadcast(questions.select("question_id", "correct_option")):
+        tallies = answers.select(*alike, "answered_at", "answered_at", F.lit(1).cast("bigint"))
+    else:
+        tallies = answers.groupBy(*alike).agg(F.min("answered_at"), F.max("answered_at"), F.count("*"))
+    tallies = tallies.toDF(*tallies.columns[: len(alike)], "first_answer_time", "last_answer_time", "answer_count")
+    return graded(tallies, questions, how=how)
+
+
+def correct_count() -> Column:
+    """Aggregate over graded tallies: the right answers."""
+    return F.sum(F.col("answer_count") * F.col("is_correct").cast("int")).alias("correct_count")
+
+
 def question_interactions(answers: DataFrame, questions: DataFrame, *split_by: Column) -> DataFrame:
     """Sum up each student's answers to each question of a test, and grade the final one.
 
@@ -59,6 +86,23 @@ def merge_interactions(parts: DataFrame, *further_totals: Column) -> DataFrame:
     return _with_derived_columns(merged)
 
 
+def hourly_interactions(answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """The interactions in parts, one for each clock hour in which they have answers."""
+    return question_interactions(answers, questions, hour_of("answered_at").alias("hour")).drop("hour")
+
+
+def put_together(parts: DataFrame) -> DataFrame:
+    """Fact rows from hourly parts. The few that have several keep them in ``hours``, to be taken apart again."""
+    hours = F.when(F.count("*") > 1, F.collect_list(F.struct(*INTERACTION_HOUR.names)))
+    return merge_interactions(parts, hours.alias("hours"))
+
+
+def taken_apart(rows: DataFrame) -> DataFrame:
+    """The hourly parts of stored fact rows, so that some hours can be replaced without reading the others' answers."""
+    parts = F.coalesce("hours", F.array(F.struct(*INTERACTION_HOUR.names)))
+    return rows.select(*rows.drop("hours", *INTERACTION_HOUR.names).columns, F.inline(parts))
+
+
 def compact_interactions(appended: DataFrame) -> DataFrame:
     """One row per key from a fact to which every hourly run, reruns included, appended its rows.
 

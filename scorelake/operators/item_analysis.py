@@ -51,7 +51,8 @@ def common_mistakes(answers: DataFrame, questions: DataFrame, share: float = COM
     so the counts are exact.
     """
     choices = answers.groupBy("question_id", "submitted_option").agg(F.count("*").alias("estimated_count"))
-    mistakes = graded(choices, questions).where("submitted_option != correct_option").select(*choices.columns)
+    wrong = graded(choices, questions).where("submitted_option != correct_option")
+    mistakes = checkpoint(wrong.select(*choices.columns))
     counted = mistakes.withColumn("total_mistakes", mistakes.agg(F.sum("estimated_count")).scalar())
     return counted.where(F.col("estimated_count") / F.col("total_mistakes") >= share)
 

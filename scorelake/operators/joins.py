@@ -65,3 +65,9 @@ def join_in_tiles(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     tasks = shuffle_partitions(left.sparkSession)
     visiting, dealt = (side.drop("_tiles").repartition(tasks, *tile) for side in (visiting, dealt))
     return visiting.join(dealt, tile).drop("_tile")
+
+
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows a table to be small enough to join it without a shuffle."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

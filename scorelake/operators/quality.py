@@ -1,5 +1,6 @@
 """Checks of the constraints that a relational database would enforce and Parquet does not."""
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -105,11 +106,12 @@ def reconcile(
     The fact totals come from the facts alone, so a load that lost or doubled answers shows up as
     a row that doesn't add up.
     """
-    checked = lookup(answers, questions.select("question_id", F.lit(True).alias("has_question")), "question_id", "left")
-    unusable = F.when(~all_present("student_id", "test_id", "answered_at"), "missing_values").when(
-        F.col("has_question").isNull(), "no_question"
-    )
-    per_session = checked.groupBy("test_id", "session_id", unusable.alias("unusable")).count()
+    incomplete = (~all_present("student_id", "test_id", "answered_at")).alias("incomplete")
+    tallies = answers.groupBy("test_id", "session_id", "question_id", incomplete).count()
+    checked = lookup(tallies, questions.select("question_id", F.lit(True).alias("has_question")), "question_id", "left")
+    unusable = F.when(F.col("incomplete"), "missing_values").when(F.col("has_question").isNull(), "no_question")
+    per_session = checked.groupBy("test_id", "session_id", unusable.alias("unusable"))
+    per_session = per_session.agg(F.sum("count").alias("count"))
     per_session = lookup(per_session, sessions.select("session_id", F.lit(True).alias("found")), "session_id", "left")
     dropped_for = F.coalesce("unusable", F.when(F.col("found").isNull(), "no_session"))
 
@@ -131,6 +133,12 @@ def reconcile(
     )
 
 
+def capitalised_keys(questions: DataFrame) -> DataFrame:
+    """Corrections for answer keys that were typed in lower case, which no option on offer can match."""
+    raised = F.translate("correct_option", string.ascii_lowercase, string.ascii_uppercase)
+    return questions.where(raised != F.col("correct_option")).select("question_id", raised.alias("correct_option"))
+
+
 def _rows_where(condition: Column) -> Column:
     """Aggregate over groups with a ``count``: the rows in those that meet the condition."""
     return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))

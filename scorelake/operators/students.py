@@ -8,7 +8,7 @@ from scorelake.functions.predicates import all_present, is_completed
 from scorelake.functions.times import day_of, mean_seconds, seconds_between
 from scorelake.operators.attempts import attempt_points
 from scorelake.operators.frames import stack, with_overall_scope
-from scorelake.operators.interactions import graded, time_spent
+from scorelake.operators.interactions import correct_count, graded_tallies, time_spent
 from scorelake.operators.joins import lookup
 from scorelake.operators.sequences import with_position, with_preceding
 from scorelake.schemas import ATTEMPT_KEY
@@ -79,18 +79,20 @@ def standings(interactions: DataFrame) -> DataFrame:
     return lookup(points.select("test_id", "student_id", "points"), places, ["test_id", "points"])
 
 
+def daily_answers(answers: DataFrame, questions: DataFrame, *by: str) -> DataFrame:
+    """All and right answers per day and per value of the columns ``by``. Every answer counts."""
+    dated = answers.where(all_present("answered_at"))
+    tallies = graded_tallies(dated, questions, *by, day_of("answered_at").alias("answer_date"))
+    return tallies.groupBy(*by, "answer_date").agg(F.sum("answer_count").alias("answer_count"), correct_count())
+
+
 def accuracy_over_time(answers: DataFrame, questions: DataFrame) -> DataFrame:
-    """The share of right answers per day, overall and per student. Every answer counts."""
-    daily = (
-        graded(answers.where(all_present("answered_at")), questions)
-        .groupBy("student_id", day_of("answered_at").alias("answer_date"))
-        .agg(F.count("*").alias("answers"), F.count_if("is_correct").alias("correct"))
-    )
+    """The share of right answers per day, overall and per student."""
     return (
-        with_overall_scope(daily, "student")
+        with_overall_scope(daily_answers(answers, questions, "student_id"), "student")
         .where("scope = 'all' OR student_id IS NOT NULL")
         .groupBy("scope", "student_id", "answer_date")
-        .agg(F.sum("answers").alias("answer_count"), F.sum("correct").alias("correct_count"))
+        .agg(F.sum("answer_count").alias("answer_count"), F.sum("correct_count").alias("correct_count"))
         .withColumn("accuracy_percent", percent(F.col("correct_count"), F.col("answer_count")))
     )
 

@@ -19,6 +19,9 @@ INTERACTION_KEY = ("student_id", "test_id", "question_id")
 # The column by which folders of Parquet files are partitioned.
 DAY = "day"
 
+# Within a file, the rows of a table that has this column in its key are in its order.
+CLUSTER = "test_id"
+
 COMPLETED = "completed"
 COMPLETION_STATUSES = (COMPLETED, "timeout", "skipped", "incomplete")
 SESSION_STATUSES = ("active", "expired")
@@ -139,6 +142,14 @@ ANSWER_LINES = TableSpec(
     key=("file_name", "line_no"),
 )
 
+# When each row reached the platform's database. A row may have been delivered several times, or never logged.
+
+ANSWER_ARRIVALS = TableSpec("answer_arrivals", _schema(answer_id=BIGINT, arrived_at=TIMESTAMP), dated_by="arrived_at")
+SUBMISSION_ARRIVALS = TableSpec(
+    "submission_arrivals", _schema(submission_id=BIGINT, arrived_at=TIMESTAMP), dated_by="arrived_at"
+)
+ARRIVAL_LOGS = (ANSWER_ARRIVALS, SUBMISSION_ARRIVALS)
+
 # The history of the loads, and the last run of each.
 
 ETL_RUNS = TableSpec(
@@ -159,9 +170,23 @@ ETL_METADATA = TableSpec(
     key=("job_name",),
     bookkeeping=_schema(run_id=BIGINT, recorded_at=TIMESTAMP),
 )
+# How far the merge of late answers has looked: the highest id, and the latest time up to there.
+LATE_MERGE_MARK = TableSpec("late_merge_mark", _schema(answer_id=BIGINT, answered_at=TIMESTAMP))
+
+# Answer keys that hold in place of the platform's.
+KEY_CORRECTIONS = TableSpec("key_corrections", _schema(question_id=BIGINT, correct_option=STRING), key=("question_id",))
 
 # Facts.
 
+# What an interaction's answers of one clock hour add to it.
+INTERACTION_HOUR = _schema(
+    first_answer_time=TIMESTAMP,
+    last_answer_time=TIMESTAMP,
+    last_answer_id=BIGINT,
+    final_answer_option=STRING,
+    is_correct=BOOLEAN,
+    answer_count=BIGINT,
+)
 INTERACTION_FACT = TableSpec(
     "question_interaction_fact",
     _schema(
@@ -179,7 +204,7 @@ INTERACTION_FACT = TableSpec(
     key=INTERACTION_KEY,
     dated_by="last_answer_time",
     partition_days=1,
-    bookkeeping=_schema(last_answer_id=BIGINT),
+    bookkeeping=_schema(last_answer_id=BIGINT, hours=T.ArrayType(INTERACTION_HOUR)),
 )
 # The same fact as left by a loader that appends each window's rows instead of merging them.
 APPENDED_INTERACTIONS = TableSpec(
@@ -355,17 +380,40 @@ DASHBOARD_HEADLINES = TableSpec(
         active_sessions=BIGINT,
         expired_sessions=BIGINT,
         avg_score=DOUBLE,
+        completion_rate=DOUBLE,
+        tests_not_completed=BIGINT,
+        avg_completion_seconds=DOUBLE,
+        best_test_id=BIGINT,
+        worst_test_id=BIGINT,
+        most_revisited_question_id=BIGINT,
+        most_incorrect_question_id=BIGINT,
+        slowest_question_id=BIGINT,
+        avg_question_accuracy=DOUBLE,
+        abandoned_sessions=BIGINT,
+        avg_duration_seconds=DOUBLE,
     ),
 )
 DASHBOARD_ACCURACY = TableSpec(
     "dashboard_accuracy",
     _schema(
-        scope=STRING,
         student_id=BIGINT,
+        test_id=BIGINT,
+        title=STRING,
         answer_date=DATE,
         answer_count=BIGINT,
         correct_count=BIGINT,
-        accuracy_percent=DOUBLE,
+    ),
+)
+DASHBOARD_ATTEMPTS = TableSpec(
+    "dashboard_attempts",
+    _schema(
+        student_id=BIGINT,
+        test_id=BIGINT,
+        title=STRING,
+        attempt_date=DATE,
+        completion=STRING,
+        score=DOUBLE,
+        total_time_spent=DOUBLE,
     ),
 )
 DASHBOARD_TESTS = TableSpec(
@@ -378,8 +426,12 @@ DASHBOARD_TESTS = TableSpec(
         total_attempts=BIGINT,
         avg_score=DOUBLE,
         avg_time_spent=DOUBLE,
+        completion_rate=DOUBLE,
+        has_highest_rate=BOOLEAN,
+        has_lowest_rate=BOOLEAN,
     ),
 )
+QUESTION_TAGS = TableSpec("question_topic_tags", _schema(question_id=BIGINT, topic=STRING), key=("question_id",))
 DASHBOARD_QUESTIONS = TableSpec(
     "dashboard_questions",
     _schema(
@@ -391,6 +443,7 @@ DASHBOARD_QUESTIONS = TableSpec(
         revisit_count=BIGINT,
         avg_time_spent=DOUBLE,
         difficulty=STRING,
+        topic=STRING,
     ),
 )
 DASHBOARD_SESSIONS = TableSpec(
