@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
 
+# A window that ends here has no end.
+END_OF_TIME = datetime(9999, 12, 31, 23)
+
 # How the bounds of a load window are written, for example "2024:06:01 10".
 BOUND_FORMAT = "%Y:%m:%d %H"
 
@@ -83,12 +86,12 @@ class TimeWindow:
     @classmethod
     def covering(cls, first: datetime, last: datetime) -> Self:
         """The shortest window that holds both moments."""
-        return cls(whole_hour(first), whole_hour(last) + HOUR)
+        return cls(min(whole_hour(first), END_OF_TIME - HOUR), min(whole_hour(last), END_OF_TIME - HOUR) + HOUR)
 
     @classmethod
     def since(cls, start: datetime) -> Self:
         """The window from ``start`` on, without an end."""
-        return cls(start, whole_hour(datetime.max))
+        return cls(start, END_OF_TIME)
 
     @property
     def first_day(self) -> date:
@@ -99,4 +102,7 @@ class TimeWindow:
         return (self.end - HOUR).date()
 
     def contains(self, time: str) -> Column:
-        return (F.col(time) >= timestamp_literal(self.start)) & (F.col(time) < timestamp_literal(self.end))
+        started = F.col(time) >= timestamp_literal(self.start)
+        if self.start < self.end == END_OF_TIME:
+            return started
+        return started & (F.col(time) < timestamp_literal(self.end))

@@ -3,11 +3,18 @@
 import os
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-
-from scorelake.functions.times import TimeWindow
+from pyspark.sql import functions as F
+
+from scorelake import schemas
+from scorelake.functions.times import TimeWindow, timestamp_literal
+from scorelake.operators.arrivals import with_arrival
+from scorelake.operators.frames import no_rows
+from scorelake.operators.interactions import with_corrected_keys
+from scorelake.operators.keys import referenced_by
 from scorelake.schemas import TableSpec
 from scorelake.session import scratch_folder
 from scorelake.sources.database import Database
@@ -31,6 +38,7 @@ class Environment:
             publish their facts to it.
         ingested: The source tables that are read from the warehouse instead, because answer files
             or session extracts keep them current there.
+        arrival_logs: Whether the platform logs when rows reach it. If not, a row arrives at its own time.
     """
 
     warehouse: Warehouse
@@ -38,6 +46,7 @@ class Environment:
     csv_folder: str | None = None
     database: Database | None = None
     ingested: Collection[str] = ()
+    arrival_logs: bool = False
 
     @classmethod
     def named(cls, spark: SparkSession, name: str, variables: Mapping[str, str] = os.environ) -> Self:
@@ -54,12 +63,13 @@ class Environment:
             csv_folder=settings.get("CSV"),
             database=_database(spark, settings) if settings.get("JDBC_URL") else None,
             ingested=_items(settings.get("INGESTED", "")),
+            arrival_logs=settings.get("ARRIVAL_LOGS") == "true",
         )
 
     @classmethod
-    def trial(cls, spark: SparkSession, parquet_folder: str) -> Self:
+    def trial(cls, spark: SparkSession, parquet_folder: str, *, arrival_logs: bool = False) -> Self:
         """An environment with a new, empty warehouse in the session's shared folder."""
-        return cls(Warehouse(spark, scratch_folder(spark, "warehouse")), parquet_folder)
+        return cls(Warehouse(spark, scratch_folder(spark, "warehouse")), parquet_folder, arrival_logs=arrival_logs)
 
     @property
     def spark(self) -> SparkSession:
@@ -73,12 +83,25 @@ class Environment:
             return Sources.csv(self.spark, self.csv_folder)
         return Sources(self.database.extract)
 
-    def sources(self) -> Sources:
-        """The tables that jobs read: the warehouse's for those that are ingested, else the platform's."""
+    def sources(self, known_at: datetime | None = None) -> Sources:
+        """The tables that jobs read: the warehouse's for those that are ingested, else the platform's.
+
+        Questions have their corrected keys. Answers that the log shows to have first arrived at or
+        after ``known_at`` are left out, so that a run for a past moment sees what it would have seen then.
+        """
         platform = self.platform()
 
         def read(spec: TableSpec, focus: TimeWindow | None) -> DataFrame:
-            return self.warehouse[spec].read(focus) if spec.name in self.ingested else platform.read(spec, focus)
+            if spec in schemas.ARRIVAL_LOGS and not self.arrival_logs:
+                return no_rows(self.spark, spec.schema)
+            rows = self.warehouse[spec].read(focus) if spec.name in self.ingested else platform.read(spec, focus)
+            if spec is schemas.QUESTIONS and self.warehouse[schemas.KEY_CORRECTIONS].exists():
+                return with_corrected_keys(rows, self.warehouse[schemas.KEY_CORRECTIONS].read())
+            if spec is schemas.ANSWERS and known_at and self.arrival_logs:
+                rows = rows.where(focus.contains(spec.dated_by)) if focus else rows
+                timed = with_arrival(rows, *referenced_by(rows, platform.answer_arrivals), spec.dated_by)
+                return timed.where(F.col("arrived_at") < timestamp_literal(known_at)).drop("arrived_at")
+            return rows
 
         return Sources(read)
 

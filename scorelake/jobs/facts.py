@@ -4,79 +4,98 @@ Loading the same window again, or one that overlaps it, never counts an answer t
 answers that have arrived in the meantime.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake import schemas
+from scorelake.functions.predicates import all_present
 from scorelake.functions.times import TimeWindow, hour_of, timestamp_literal
-from scorelake.operators.arrivals import missed_their_hour
-from scorelake.operators.attempts import accuracy_fact, attempt_progress, summary_fact
+from scorelake.operators.attempts import accuracy_fact, attempt_progress, summary_fact, with_submission
 from scorelake.operators.frames import stack
 from scorelake.operators.funnels import engagement_funnel, funnel_events, participation
-from scorelake.operators.interactions import (
-    attributable,
-    compact_interactions,
-    merge_interactions,
-    question_interactions,
-)
-from scorelake.operators.keys import Keys, referenced_by
+from scorelake.operators.interactions import compact_interactions, hourly_interactions, put_together, taken_apart
+from scorelake.operators.keys import Keys
 from scorelake.operators.submissions import submission_funnel
-from scorelake.schemas import ATTEMPT_KEY, INTERACTION_KEY
-from scorelake.session import checkpoint
+from scorelake.schemas import ATTEMPT_KEY, BIGINT, INTERACTION_KEY
+from scorelake.session import checkpoint, write_scratch_table
 from scorelake.sources.tables import Sources
 from scorelake.sources.warehouse import Warehouse
 
 _FIRST, _LAST = "first_answer_time", "last_answer_time"
 
 
-def store_interactions(warehouse: Warehouse, sources: Sources, window: TimeWindow) -> None:
+class Extract:
+    """A window's input rows, copied out of their source once. ``ids`` knows their number and ranges."""
+
+    def __init__(self, rows: DataFrame, window: TimeWindow) -> None:
+        self.rows, self.window = write_scratch_table(rows), window
+        self.ids = Keys(self.rows, [field.name for field in rows.schema if field.dataType == BIGINT])
+
+    def referenced(self, table: DataFrame) -> DataFrame:
+        """A table, cut down to the range of its first column that the rows refer to."""
+        return table.where(self.ids.in_range(table.columns[0]))
+
+
+def build_interactions(warehouse: Warehouse, sources: Sources) -> None:
+    """Replace the question interaction fact with that of all answers."""
+    warehouse[schemas.INTERACTION_FACT].replace(put_together(hourly_interactions(sources.answers, sources.questions)))
+
+
+def store_interactions(warehouse: Warehouse, sources: Sources, answers: Extract) -> None:
     """Work a window's answers into the question interaction fact.
 
-    The window's rows are added to stored rows that lie outside it, and replace those that an
-    earlier run made of it. No other answers are read, unless a stored row reaches across a bound
-    of the window: such a row cannot be taken apart, so the keys are then rebuilt.
+    The window's hours are replaced in the stored rows, and no other answer is read. Rows that an
+    earlier run made of the window count as touched, since a correction may have moved their answers.
     """
-    fact = warehouse[schemas.INTERACTION_FACT]
-    answers = sources.within(schemas.ANSWERS, window)
-    if not fact.read(TimeWindow.since(window.start)).where(_reaches_across(window)).isEmpty():
-        rebuild_interactions(warehouse, sources, answers)
-        return
+    fact, window = warehouse[schemas.INTERACTION_FACT], answers.window
+    fresh = hourly_interactions(answers.rows, answers.referenced(sources.questions))
+    earlier = fact.read(TimeWindow.since(window.start)).where(_overlaps(window)).select(*INTERACTION_KEY)
 
     def combine(rows: DataFrame) -> DataFrame:
-        return merge_interactions(rows.where(F.col("fresh") | ~window.contains(_FIRST)))
+        return put_together(taken_apart(rows).where(F.coalesce("fresh", ~window.contains(_FIRST))))
 
-    fresh = question_interactions(answers, *referenced_by(answers, sources.questions))
-    fact.merge(fresh.withColumn("fresh", F.lit(True)), combine)
+    fact.merge(stack([fresh.withColumn("fresh", F.lit(True)), earlier.withColumn("fresh", F.lit(False))]), combine)
 
 
 def rebuild_interactions(warehouse: Warehouse, sources: Sources, answers: DataFrame) -> None:
     """Make the fact count ``answers``, a part of the source's, whether or not it already counts some.
 
-    This is how late answers are merged. Only their keys are rebuilt, from the stretch of time that
-    these answers and the keys' stored rows span.
+    This is how late answers are merged. Only their keys' parts in their clock hours are rebuilt.
     """
-    fact = warehouse[schemas.INTERACTION_FACT]
-    times = (F.min("answered_at").alias(_FIRST), F.max("answered_at").alias(_LAST))
-    touched = checkpoint(attributable(answers).groupBy(*INTERACTION_KEY).agg(*times))
-    keys = Keys(touched, INTERACTION_KEY)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        same_hour = Window.partitionBy(*INTERACTION_KEY).orderBy(hour_of(_FIRST)).rangeBetween(0, 0)
+        parts = taken_apart(rows).withColumn("rebuilt", F.bool_or("fresh").over(same_hour))
+        return put_together(parts.where("fresh OR rebuilt IS NULL"))
+
+    keys = _hours_of(answers, INTERACTION_KEY)
     if keys.count:
-        since, until = stack([touched, fact.matching(keys)]).agg(F.min(_FIRST), F.max(_LAST)).first()
-        history = keys.matching(sources.within(schemas.ANSWERS, TimeWindow.covering(since, until)))
-        fact.upsert(question_interactions(history, sources.questions.where(keys.in_range("question_id"))), keys)
+        fresh = hourly_interactions(_answers_in(sources, keys), sources.questions.where(keys.in_range("question_id")))
+        warehouse[schemas.INTERACTION_FACT].merge(fresh.withColumn("fresh", F.lit(True)), combine)
+
+
+def build_summaries(warehouse: Warehouse, sources: Sources) -> None:
+    """Replace the test summary fact, and the progress behind it, with that of all answers."""
+    progress = warehouse[schemas.ATTEMPT_PROGRESS]
+    progress.replace(hourly_progress(sources.answers, sources.questions, sources.sessions))
+    warehouse[schemas.SUMMARY_FACT].replace(summary_fact(progress.read(), sources.submissions))
 
 
-def store_summaries(warehouse: Warehouse, sources: Sources, window: TimeWindow) -> None:
-    """Work a window's answers and submissions into the test summary fact.
+def store_summaries(warehouse: Warehouse, sources: Sources, answers: Extract) -> None:
+    """Work a window's answers into the test summary fact.
 
     The window's hours are replaced in the much smaller progress table, and the attempts that they
-    touch are summarised anew from there. No answer outside the window is read. Attempts that were
-    only handed in count as touched, as the last answer may have come in the hour before.
+    touch or touched before are summarised anew. No answer outside the window is read. Progress is
+    written last, so that a run which stops halfway still finds the attempts that lost answers.
     """
-    answers = sources.within(schemas.ANSWERS, window)
-    questions, sessions = referenced_by(answers, sources.questions, sources.sessions)
-    hourly = checkpoint(attempt_progress(answers, questions, sessions, hour_of("answered_at").alias("hour")))
-    warehouse[schemas.ATTEMPT_PROGRESS].replace_window(hourly, window)
-    refresh_summaries(warehouse, sources, stack([hourly, sources.within(schemas.SUBMISSIONS, window)]))
+    progress, window = warehouse[schemas.ATTEMPT_PROGRESS], answers.window
+    fresh = checkpoint(hourly_progress(answers.rows, *map(answers.referenced, (sources.questions, sources.sessions))))
+    keys = Keys.of(stack([fresh, progress.read(window).where(window.contains(_FIRST))]), ATTEMPT_KEY)
+    pooled = stack([fresh, progress.matching(keys).where(~window.contains(_FIRST))])
+    warehouse[schemas.SUMMARY_FACT].upsert(summary_fact(pooled, keys.matching(sources.submissions)), keys)
+    progress.replace_window(fresh, window)
 
 
 def rebuild_summaries(warehouse: Warehouse, sources: Sources, answers: DataFrame) -> None:
@@ -84,12 +103,9 @@ def rebuild_summaries(warehouse: Warehouse, sources: Sources, answers: DataFrame
 
     Only the progress of their attempts in their clock hours is rebuilt.
     """
-    hour = hour_of("answered_at").alias("hour")
-    keys = Keys.of(attributable(answers).select("*", hour), [*ATTEMPT_KEY, "hour"])
+    keys = _hours_of(answers, ATTEMPT_KEY)
     if keys.count:
-        span = TimeWindow.covering(*keys.rows.agg(F.min("hour"), F.max("hour")).first())
-        history = keys.matching(sources.within(schemas.ANSWERS, span).select("*", hour))
-        progress = attempt_progress(history, sources.questions, sources.sessions, F.col("hour"))
+        progress = hourly_progress(_answers_in(sources, keys), sources.questions, sources.sessions)
         warehouse[schemas.ATTEMPT_PROGRESS].upsert(progress, keys)
         refresh_summaries(warehouse, sources, keys.rows)
 
@@ -101,25 +117,31 @@ def refresh_summaries(warehouse: Warehouse, sources: Sources, attempts: DataFram
     warehouse[schemas.SUMMARY_FACT].upsert(summary_fact(progress, keys.matching(sources.submissions)), keys)
 
 
-def merge_missed_answers(warehouse: Warehouse, sources: Sources) -> None:
-    """Make both facts of answers count those that arrived after their hour may have been loaded."""
-    missed = checkpoint(missed_their_hour(sources.answers))
-    rebuild_interactions(warehouse, sources, missed)
-    rebuild_summaries(warehouse, sources, missed)
+def store_submissions(warehouse: Warehouse, sources: Sources, submissions: Extract) -> None:
+    """Give the stored summaries of the attempts that were handed in their latest submission, and add none."""
+    fact = warehouse[schemas.SUMMARY_FACT]
+    if fact.exists():
+        keys = Keys(submissions.rows, ATTEMPT_KEY)
+        stored = fact.matching(keys).drop("test_submit_time", "completion_status")
+        fact.upsert(with_submission(stored, keys.matching(sources.submissions)), keys)
+
+
+def hourly_progress(answers: DataFrame, questions: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Rows for the progress table, which is kept by clock hour so that any hour can be replaced."""
+    return attempt_progress(answers, questions, sessions, hour_of("answered_at").alias("hour"))
 
 
-def store_funnels(warehouse: Warehouse, sources: Sources, window: TimeWindow) -> None:
+def store_funnels(warehouse: Warehouse, sources: Sources, tests: Extract) -> None:
     """Store the engagement funnel, over all activity so far, of the tests that open in the window."""
-    events = participation(funnel_events(sources.sessions, sources.submissions, sources.answers))
-    refresh_funnels(warehouse, sources.within(schemas.TESTS, window), sources.questions, events)
+    events = funnel_events(sources.sessions, sources.submissions, sources.answers)
+    refresh_funnels(warehouse, tests.rows, sources.questions, events)
 
 
 def refresh_funnels(warehouse: Warehouse, tests: DataFrame, questions: DataFrame, events: DataFrame) -> None:
-    """Count the funnels of the given tests anew, from the funnel events of all tests."""
-    tests = checkpoint(tests.select("test_id", "start_time"))
+    """Count the funnels of some checkpointed tests anew, from the funnel events of all tests."""
     keys = Keys(tests, schemas.FUNNEL_FACT.key)
     if keys.count:
-        funnels = engagement_funnel(tests, keys.matching(questions), keys.matching(events))
+        funnels = engagement_funnel(tests, keys.matching(questions), keys.matching(participation(events)))
         warehouse[schemas.FUNNEL_FACT].upsert(funnels, keys)
 
 
@@ -140,8 +162,17 @@ def compact_appended_interactions(warehouse: Warehouse) -> None:
     appended.replace(compact_interactions(appended.stored()))
 
 
-def _reaches_across(window: TimeWindow) -> Column:
-    """Whether an interaction has answers on both sides of one of the window's bounds."""
-    first, last = F.col(_FIRST), F.col(_LAST)
-    start, end = timestamp_literal(window.start), timestamp_literal(window.end)
-    return ((first < start) & (last >= start)) | ((first < end) & (last >= end))
+def _overlaps(window: TimeWindow) -> Column:
+    """Whether an interaction may have answers within the window."""
+    return (F.col(_FIRST) < timestamp_literal(window.end)) & (F.col(_LAST) >= timestamp_literal(window.start))
+
+
+def _hours_of(answers: DataFrame, key: Sequence[str]) -> Keys:
+    placed = answers.where(all_present(*key, "answered_at"))
+    return Keys.of(placed.withColumn("hour", hour_of("answered_at")), [*key, "hour"])
+
+
+def _answers_in(sources: Sources, hours: Keys) -> DataFrame:
+    """The source's answers with one of the keys in its clock hour."""
+    span = TimeWindow.covering(*hours.rows.agg(F.min("hour"), F.max("hour")).first())
+    return hours.matching(sources.within(schemas.ANSWERS, span).withColumn("hour", hour_of("answered_at"))).drop("hour")

@@ -22,6 +22,13 @@ def hourly_input_volume(answers: DataFrame, tests: DataFrame) -> DataFrame:
     return answers_per_hour(answers).join(opened, "window_start", "full").fillna(0)
 
 
+def with_arrival(rows: DataFrame, log: DataFrame, own_time: str) -> DataFrame:
+    """Add ``arrived_at``: a row's first delivery in the ``log`` of ids and times, or else its ``own_time``."""
+    key = log.columns[0]
+    logged = rows.join(log.groupBy(key).agg(F.min("arrived_at").alias("arrived_at")), key, "left")
+    return logged.withColumn("arrived_at", F.coalesce("arrived_at", own_time))
+
+
 def late_answers(answers: DataFrame) -> DataFrame:
     """The answers that arrived after one that was given more than an hour later."""
     fronts = _with_front(answers.where(all_present("answered_at")).select("answer_id", "answered_at"))

@@ -1,25 +1,31 @@
 """Finding, in a table that holds all history, the rows that one load or batch touches."""
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.operators.joins import lookup
-from scorelake.schemas import BIGINT
+from scorelake.schemas import BIGINT, CLUSTER
 from scorelake.session import checkpoint
 
 # Keys of a few ids each: under a hundred megabytes as a hash table.
 BROADCAST_KEYS = 1_000_000
 
+# The most ranges of tests in a filter.
+TEST_RANGES = 32
+
 
 class Keys:
     """The values that ``columns`` take in checkpointed ``rows``.
 
     They are measured once. If they are few, they are broadcast, and the searched table is not
     shuffled. The range of each id also becomes a filter, with which Parquet and JDBC scans skip
-    what cannot match.
+    what cannot match. Tests get several tight ranges, since stored rows are in their order: a search
+    then skips the history of all tests that the keys don't touch.
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
@@ -36,7 +42,9 @@ class Keys:
         return cls(checkpoint(rows.select(*columns).distinct()), columns)
 
     def in_range(self, id_column: str) -> Column:
-        """Whether an id lies between the least and the greatest that the keys have."""
+        """Whether an id lies in a range that the keys span."""
+        if id_column == CLUSTER and self.few and self._ranges[id_column][0] is not None:
+            return F.expr(" OR ".join(f"{CLUSTER} >= {low} AND {CLUSTER} <= {high}" for low, high in self._tests))
         return F.col(id_column).between(*self._ranges[id_column])
 
     def matching(self, table: DataFrame) -> DataFrame:
@@ -49,6 +57,13 @@ class Keys:
         """The rows of ``table`` that have none of the keys."""
         return lookup(table, self._join_side, self.rows.columns, "left_anti")
 
+    @cached_property
+    def _tests(self) -> list[tuple[int, int]]:
+        """The keys' tests as ranges, cut at the widest gaps between them."""
+        tests = np.sort([test for (test,) in self.rows.select(CLUSTER).dropna().distinct().collect()])
+        cuts = np.sort(np.argsort(-np.diff(tests.astype(float)), kind="stable")[: TEST_RANGES - 1]) + 1
+        return [(stretch[0], stretch[-1]) for stretch in np.split(tests, cuts)]
+
 
 def referenced_by(rows: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     """Each table, cut down to the range of its first column that ``rows`` refer to."""

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions.predicates import all_present
-from scorelake.functions.times import HOUR, TimeWindow, hour_of, hours_between, timestamp_literal, whole_hour
+from scorelake.functions.times import HOUR, TimeWindow, day_of, hour_of, hours_between, timestamp_literal, whole_hour
 from scorelake.operators.arrivals import answers_per_hour
 from scorelake.operators.frames import stack
+from scorelake.operators.joins import lookup
 from scorelake.operators.sequences import with_preceding
 from scorelake.schemas import SUCCESS
 
@@ -18,6 +19,8 @@ RUN_ORDER = ("recorded_at", "run_id")
 # This many failed runs in a row make a job's state critical.
 CRITICAL_FAILURES = 2
 
+_BOUNDS = ("window_start", "window_end")
+
 
 def last_runs(runs: DataFrame, count: int = CRITICAL_FAILURES) -> DataFrame:
     """Each job's last ``count`` runs; ``recency`` is 1 for the very last."""
@@ -38,6 +41,11 @@ def next_windows(runs: DataFrame, now: datetime, override: TimeWindow | None = N
     Unless it is overridden, the window runs from the furthest point that a successful run reached
     to the last whole hour. Neither failures nor backfills of old hours move its start.
     """
+    return job_states(runs, now, override).drop("reached", "first_tried")
+
+
+def job_states(runs: DataFrame, now: datetime, override: TimeWindow | None = None) -> DataFrame:
+    """:func:`next_windows`, with the end that successes have ``reached`` and the earliest start ``first_tried``."""
     fallback = first_window(now)
     end = timestamp_literal(fallback.end)
     start = F.least(F.coalesce(hour_of("reached"), timestamp_literal(fallback.start)), end)
@@ -45,19 +53,25 @@ def next_windows(runs: DataFrame, now: datetime, override: TimeWindow | None = N
         start, end = timestamp_literal(override.start), timestamp_literal(override.end)
 
     evidence = [
-        runs.select("job_name", F.when(_succeeded(), F.col("window_end")).alias("reached")),
+        runs.select("job_name", F.when(_succeeded(), F.col("window_end")).alias("reached"), "window_start"),
         last_runs(runs).select("job_name", (~_succeeded()).alias("failed_lately")),
     ]
     return (
         stack(evidence)
         .groupBy("job_name")
-        .agg(F.max("reached").alias("reached"), F.count_if("failed_lately").alias("failures"))
+        .agg(
+            F.max("reached").alias("reached"),
+            F.min("window_start").alias("first_tried"),
+            F.count_if("failed_lately").alias("failures"),
+        )
         .select(
             "job_name",
             start.alias("window_start"),
             end.alias("window_end"),
             hours_between(start, end).alias("hours_due"),
             (F.col("failures") == CRITICAL_FAILURES).alias("critical"),
+            "reached",
+            "first_tried",
         )
     )
 
@@ -115,6 +129,29 @@ def coverage_gaps(runs: DataFrame, answers: DataFrame, job_names: Sequence[str])
     )
 
 
+def stretches(runs: DataFrame) -> DataFrame:
+    """Each job's time from its first success to its last, cut into stretches that are ``covered`` or are gaps.
+
+    Stretches don't overlap, however often a time was loaded, and each gap is as long as it can be.
+    """
+    successes = runs.where(_succeeded() & (F.col("window_start") < F.col("window_end")))
+    ordered = with_preceding(successes, ["job_name"], ["window_start"], maxima={"reached": F.col("window_end")})
+
+    def stretch(start: Column, end: str, covered: bool) -> Column:
+        return F.struct(start.alias("window_start"), F.col(end).alias("window_end"), F.lit(covered).alias("covered"))
+
+    gap = stretch(F.col("reached"), "window_start", covered=False)
+    gain = stretch(F.greatest("reached", "window_start"), "window_end", covered=True)
+    return ordered.select("job_name", F.inline(F.array(gap, gain))).where("window_start < window_end")
+
+
+def answers_during(answers: DataFrame, windows: DataFrame) -> DataFrame:
+    """The answers within windows that don't overlap, each with its ``window_start``. They meet day by day."""
+    days = windows.select("window_start", "window_end", F.explode(F.sequence(*map(day_of, _BOUNDS))).alias("date"))
+    met = lookup(answers.withColumn("date", day_of("answered_at")), days, "date")
+    return met.where("window_start <= answered_at AND answered_at < window_end").drop("date", "window_end")
+
+
 def _succeeded() -> Column:
     """Anything but exactly ``success``, null included, is a failure."""
     return F.col("status").eqNullSafe(SUCCESS)

@@ -14,6 +14,10 @@ NOW = datetime(2024, 6, 1, 11, 30)
 TERM = ("2024:04:01 00", "2024:06:01 11")
 BACKFILL = ("2024:04:15 10", "2024:05:27 11")
 
+# The moments at which a load with a look-back is replayed, and the hours that it looks back.
+LOOK_BACK_RUNS = (datetime(2024, 5, 8, 19), datetime(2024, 5, 17, 15), datetime(2024, 5, 17, 16), AS_OF)
+LOOK_BACK_HOURS = 3
+
 # Models learn from before these moments and are measured on what follows.
 PREDICTION_CUTOFF = datetime(2024, 5, 18)
 FORECAST_CUTOFF = datetime(2024, 5, 25)
@@ -30,3 +34,10 @@ VIEWS = {
     "incomplete": DashboardFilter(**_INCOMPLETE),
     "combined": DashboardFilter(**_MAY, **_PLACEMENT, **_INCOMPLETE),
 }
+
+# The saved views of the accuracy chart and the test overview.
+TAB_VIEWS = {
+    "all": DashboardFilter(),
+    "may_incomplete": DashboardFilter(**_MAY, **_INCOMPLETE),
+    "placement_completed": DashboardFilter(**_PLACEMENT, completion="completed"),
+}

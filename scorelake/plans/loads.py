@@ -1,21 +1,25 @@
 """Loading and repairing the facts."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake import schemas
-from scorelake.functions.times import HOUR, TimeWindow, timestamp_literal, whole_hour
-from scorelake.jobs import facts
+from scorelake.functions.times import HOUR, TimeWindow, hour_of, timestamp_literal
+from scorelake.jobs import facts, loads, repairs
 from scorelake.jobs.environment import Environment
 from scorelake.jobs.loads import FUNNEL_LOAD, INTERACTION_LOAD, SUMMARY_LOAD, FactLoad, backfill, run_load, run_loads
 from scorelake.jobs.run_log import due_run
-from scorelake.operators.arrivals import late_answers
+from scorelake.operators.arrivals import late_answers, with_arrival
+from scorelake.operators.attempts import attempt_points, summary_fact
 from scorelake.operators.frames import stack, with_action
-from scorelake.operators.interactions import question_interactions
-from scorelake.plans.defaults import AS_OF, BACKFILL, TERM
-from scorelake.schemas import INTERACTION_KEY
+from scorelake.operators.joins import lookup
+from scorelake.operators.quality import capitalised_keys
+from scorelake.operators.run_history import answers_during, stretches
+from scorelake.plans.defaults import AS_OF, BACKFILL, LOOK_BACK_HOURS, LOOK_BACK_RUNS, TERM
+from scorelake.schemas import ATTEMPT_KEY, INTERACTION_KEY
 from scorelake.session import write_scratch_table
 
 # The number of runs in which a load works through the whole history.
@@ -82,7 +86,7 @@ def resume_after_failed_runs(spark: SparkSession, data_dir: str, now: datetime =
     env.warehouse[schemas.ETL_RUNS].replace(sources.etl_runs)
     loaded_until = due_run(env.warehouse, INTERACTION_LOAD.name, now).window.start
     loaded = sources.answers.where(F.col("answered_at") < timestamp_literal(loaded_until))
-    fact.replace(question_interactions(loaded, sources.questions))
+    facts.build_interactions(env.warehouse, sources.replacing(answers=loaded))
 
     before = fact.read()
     run_load(env, INTERACTION_LOAD, now=now)
@@ -95,13 +99,83 @@ def merge_late_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     env = Environment.trial(spark, data_dir)
     sources, fact = env.sources(), env.warehouse[schemas.INTERACTION_FACT]
     late = write_scratch_table(late_answers(sources.answers))
-    fact.replace(question_interactions(sources.answers.join(late, "answer_id", "left_anti"), sources.questions))
+    punctual = sources.answers.join(late, "answer_id", "left_anti")
+    facts.build_interactions(env.warehouse, sources.replacing(answers=punctual))
 
     facts.rebuild_interactions(env.warehouse, sources, late)
     late_counts = late.groupBy(*INTERACTION_KEY).agg(F.count("*").alias("late_answers"))
     return fact.read().join(late_counts, list(INTERACTION_KEY))
 
 
+def load_with_look_back(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = LOOK_BACK_RUNS, hours: int = LOOK_BACK_HOURS
+) -> DataFrame:
+    """Replay loads that look some hours back, and return the question fact with each attempt's summary beside it."""
+    env = Environment.trial(spark, data_dir, arrival_logs=True)
+    for now in run_times:
+        for run in loads.load_with_look_back(env, now, hours):
+            if run.status != schemas.SUCCESS:
+                raise loads.LoadFailed(run)
+    interactions = env.warehouse[schemas.INTERACTION_FACT].read().drop("revisited", "time_spent")
+    figures = ("questions_answered", "total_questions", "total_sessions", "score")
+    summaries = env.warehouse[schemas.SUMMARY_FACT].read().select(*ATTEMPT_KEY, *figures)
+    return lookup(interactions, summaries, ATTEMPT_KEY, "left")
+
+
+def refresh_summaries_on_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the submissions that came after an attempt's last load to its summary, and return all summaries.
+
+    The warehouse is first put into the state that hourly loads of answers alone would leave.
+    """
+    env = Environment.trial(spark, data_dir, arrival_logs=True)
+    sources, fact = env.sources(), env.warehouse[schemas.SUMMARY_FACT]
+    progress = write_scratch_table(facts.hourly_progress(sources.answers, sources.questions, sources.sessions))
+    arrived = write_scratch_table(with_arrival(sources.submissions, sources.submission_arrivals, "submit_time"))
+    last_hours = progress.groupBy(*ATTEMPT_KEY).agg(F.max("hour").alias("last_hour"))
+    in_time = F.coalesce(hour_of("arrived_at") <= F.col("last_hour"), F.lit(True))
+    fact.replace(summary_fact(progress, lookup(arrived, last_hours, ATTEMPT_KEY).where(in_time)))
+
+    shown = (*ATTEMPT_KEY, "test_submit_time", "completion_status", "questions_answered", "score")
+    before = fact.read().select(*shown)
+    after = _load_in_runs(env, loads.SUBMISSION_REFRESH, arrived.select("arrived_at")).select(*shown)
+    return with_action(after, before, ATTEMPT_KEY)
+
+
+def repair_missed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the gaps that failed runs left in both facts of answers, and report what each gap held.
+
+    The warehouse is first put into the state that the run history describes.
+    """
+    env = Environment.trial(spark, data_dir)
+    sources = env.sources()
+    env.warehouse[schemas.ETL_RUNS].replace(sources.etl_runs)
+    covered = write_scratch_table(stretches(sources.etl_runs).where("covered"))
+    for load, build in ((INTERACTION_LOAD, facts.build_interactions), (SUMMARY_LOAD, facts.build_summaries)):
+        loaded = answers_during(sources.answers, covered.where(F.col("job_name") == load.name))
+        build(env.warehouse, sources.replacing(answers=loaded))
+    return repairs.repair_gaps(env)
+
+
+def regrade_corrected_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the answer keys that are in lower case, and list the affected attempts' grades before and after."""
+    env = Environment.trial(spark, data_dir)
+    sources, key = env.sources(), list(ATTEMPT_KEY)
+    facts.build_interactions(env.warehouse, sources)
+    facts.build_summaries(env.warehouse, sources)
+    corrections, interactions = capitalised_keys(sources.questions), env.warehouse[schemas.INTERACTION_FACT]
+
+    def grades(when: str) -> DataFrame:
+        scores = env.warehouse[schemas.SUMMARY_FACT].read().select(*key, "score")
+        graded = attempt_points(interactions.read()).join(scores, key, "left")
+        return graded.toDF(*key, f"points_{when}", f"score_{when}")
+
+    before = grades("before")
+    repairs.regrade(env, corrections)
+    regraded = lookup(interactions.read(), corrections, "question_id").groupBy(key)
+    report = regraded.agg(F.count("*").alias("regraded_questions")).join(before, key).join(grades("after"), key)
+    return report.select(*key, "regraded_questions", "points_before", "points_after", "score_before", "score_after")
+
+
 def build_submission_funnel_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-test fact of submissions, completion rate and time to submit."""
     env = Environment.trial(spark, data_dir)
@@ -116,15 +190,15 @@ def build_test_accuracy_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return env.warehouse[schemas.ACCURACY_FACT].read()
 
 
-def _load_in_runs(env: Environment, load: FactLoad) -> DataFrame:
-    """Start a load at the first hour of its input; the later runs find their start in the run history."""
-    time = load.source.dated_by
-    first, last = env.sources().read(load.source).agg(F.min(time), F.max(time)).first()
-    start, last = whole_hour(first or AS_OF), last or AS_OF
-    stride = ((last - start) // HOUR // _CATCH_UP_RUNS + 1) * HOUR
-    run_load(env, load, TimeWindow(start, start + stride))
-    for run in range(2, _CATCH_UP_RUNS + 1):
-        run_load(env, load, now=start + run * stride)
+def _load_in_runs(env: Environment, load: FactLoad, times: DataFrame | None = None) -> DataFrame:
+    """Start a load at the first of its input's ``times``; the later runs find their start in the run history."""
+    times = (env.sources().read(load.source).select(load.source.dated_by) if times is None else times).toDF("time")
+    span = TimeWindow.covering(*(bound or AS_OF for bound in times.agg(F.min("time"), F.max("time")).first()))
+    hours = (span.end - span.start) // HOUR
+    first_end, *later_ends = (span.start + hours * run // _CATCH_UP_RUNS * HOUR for run in range(1, _CATCH_UP_RUNS + 1))
+    run_load(env, load, TimeWindow(span.start, first_end), now=first_end)
+    for now in later_ends:
+        run_load(env, load, now=now)
     return env.warehouse[load.fact].read()
 
 

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake import schemas
+from scorelake.jobs import facts
 from scorelake.jobs.environment import Environment
 from scorelake.jobs.ingest import validate_answers
 from scorelake.operators import quality, submissions
-from scorelake.operators.attempts import attempt_progress, summarise_progress
 from scorelake.operators.frames import stack
-from scorelake.plans.inputs import interactions_of
 from scorelake.sources.tables import Sources
 
 
@@ -75,10 +74,13 @@ def quarantine_inconsistent_answers(spark: SparkSession, data_dir: str) -> DataF
 
 
 def reconcile_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per test, account for every raw answer: counted by the facts, or dropped and why."""
-    sources = Sources.parquet(spark, data_dir)
-    raw = (sources.answers, sources.questions, sources.sessions)
-    return quality.reconcile(*raw, interactions_of(sources), summarise_progress(attempt_progress(*raw)))
+    """Per test, account for every raw answer: counted by the stored facts, or dropped and why."""
+    env = Environment.trial(spark, data_dir)
+    sources = env.sources()
+    facts.build_interactions(env.warehouse, sources)
+    facts.build_summaries(env.warehouse, sources)
+    stored = (env.warehouse[spec].read() for spec in (schemas.INTERACTION_FACT, schemas.SUMMARY_FACT))
+    return quality.reconcile(sources.answers, sources.questions, sources.sessions, *stored)
 
 
 def _labelled(findings: DataFrame, **labels: str) -> DataFrame:

@@ -26,6 +26,9 @@ EVERYTHING = "everything"
 _PARTITION = f"{DAY}="
 _REPLACES = "_replaces-"
 
+# Readers skip whole pages by their least and greatest ids, so short pages let them skip more.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "parquet.page.row.count.limit": 1000}
+
 
 class _Write(NamedTuple):
     folder: str
@@ -50,6 +53,10 @@ class TableFolder:
         """Whether a write of that name has finished."""
         return any(self._writes(suffix=f".{batch}"))
 
+    def last_batch(self) -> str | None:
+        """The name of the last finished write that has one."""
+        return next((write.batch for write in self._writes() if write.batch), None)
+
     def current(self) -> dict[str, list[str]]:
         """For each partition, named by its first day, the folders that hold its rows now."""
         folders: dict[str, list[str]] = {}
@@ -82,8 +89,7 @@ class TableFolder:
         folder = f"{self._path}/{number:08d}-{uuid.uuid4().hex[:8]}" + (f".{batch}" if batch else "")
         for day in replaces:
             self._files.mkdirs(self._hadoop_path(f"{folder}/{_REPLACES}{day}"))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, mode="append", partitionBy=DAY)
+        rows.write.options(**_WRITE_OPTIONS).parquet(folder, mode="append", partitionBy=DAY)
 
     def _writes(self, suffix: str = "") -> Iterator[_Write]:
         """The finished writes, newest first. One that has finished never changes, so it is listed only once."""

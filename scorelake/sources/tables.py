@@ -51,6 +51,8 @@ class Sources:
     submissions = _table(schemas.SUBMISSIONS)
     session_updates = _table(schemas.SESSION_UPDATES)
     answer_lines = _table(schemas.ANSWER_LINES)
+    answer_arrivals = _table(schemas.ANSWER_ARRIVALS)
+    submission_arrivals = _table(schemas.SUBMISSION_ARRIVALS)
     etl_runs = _table(schemas.ETL_RUNS)
 
     def __init__(self, read: Reader) -> None:
@@ -66,6 +68,10 @@ class Sources:
         """The rows of a table that are dated within a window."""
         return self.read(spec, window).where(window.contains(spec.dated_by))
 
+    def replacing(self, **tables: DataFrame) -> "Sources":
+        """The same sources, with other rows for the named tables."""
+        return Sources(lambda spec, focus: tables[spec.name] if spec.name in tables else self.read(spec, focus))
+
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str, *, verify: bool = False) -> Self:
         """Tables at ``<folder>/<name>.parquet``.

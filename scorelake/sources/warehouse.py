@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from scorelake.functions.times import TimeWindow, day_of
 from scorelake.operators.frames import no_rows, stack
 from scorelake.operators.keys import Keys
-from scorelake.schemas import DAY, TABLES, TableSpec
+from scorelake.schemas import CLUSTER, DAY, TABLES, TableSpec
 from scorelake.session import checkpoint
 from scorelake.sources.folders import EVERYTHING, TableFolder
 from scorelake.sources.tables import check_schema
@@ -152,6 +152,8 @@ class Table:
         if self.spec.dated_by:
             # A quiet partition gets one file, and a busy one is split over many tasks.
             rows = rows.hint("rebalance", DAY)
+        if CLUSTER in self.spec.key:
+            rows = rows.sortWithinPartitions(DAY, CLUSTER)
         self.folder.write(rows, replaces, batch)
 
 

@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorelake import schemas
 from scorelake.jobs.environment import Environment
-from scorelake.jobs.facts import refresh_funnels, refresh_summaries
+from scorelake.jobs.facts import hourly_progress, refresh_funnels, refresh_summaries
 from scorelake.jobs.ingest import ingest_answer_lines
-from scorelake.operators.attempts import attempt_progress
 from scorelake.operators.funnels import funnel_events, participation
-from scorelake.operators.interactions import merge_interactions, question_interactions
+from scorelake.operators.interactions import hourly_interactions, put_together, taken_apart
 from scorelake.operators.keys import referenced_by
 from scorelake.session import checkpoint
 from scorelake.sources.tables import Sources
@@ -34,22 +33,23 @@ def keep_interaction_fact(env: Environment, arrivals: Sources, every: str | None
     fact = env.warehouse[schemas.INTERACTION_FACT]
 
     def apply(answers: DataFrame, batch: str) -> None:
-        fresh = question_interactions(answers, *referenced_by(answers, env.sources().questions))
-        fact.merge(fresh, merge_interactions, batch)
+        fresh = hourly_interactions(answers, *referenced_by(answers, env.sources().questions))
+        fact.merge(fresh, lambda rows: put_together(taken_apart(rows)), batch)
 
-    return start_stream(env.warehouse, fact.spec.name, arrivals.answers, apply, every)
+    return start_stream(env.warehouse, fact.spec.name, arrivals.answers, apply, every, ledger=fact)
 
 
 def keep_summary_fact(env: Environment, arrivals: Sources, every: str | None = None) -> StreamingQuery:
     """Add each batch of answers to the attempts' progress, and summarise the attempts it touches."""
+    progress = env.warehouse[schemas.ATTEMPT_PROGRESS]
 
     def apply(answers: DataFrame, batch: str) -> None:
         sources = env.sources()
-        progress = checkpoint(attempt_progress(answers, *referenced_by(answers, sources.questions, sources.sessions)))
-        env.warehouse[schemas.ATTEMPT_PROGRESS].append(progress, batch)
-        refresh_summaries(env.warehouse, sources, progress)
+        fresh = checkpoint(hourly_progress(answers, *referenced_by(answers, sources.questions, sources.sessions)))
+        progress.append(fresh, batch)
+        refresh_summaries(env.warehouse, sources, fresh)
 
-    return start_stream(env.warehouse, schemas.SUMMARY_FACT.name, arrivals.answers, apply, every)
+    return start_stream(env.warehouse, schemas.SUMMARY_FACT.name, arrivals.answers, apply, every, ledger=progress)
 
 
 def keep_funnel_fact(env: Environment, arrivals: Sources, every: str | None = None) -> StreamingQuery:
@@ -60,7 +60,7 @@ def keep_funnel_fact(env: Environment, arrivals: Sources, every: str | None = No
     fact, seen = env.warehouse[schemas.FUNNEL_FACT], env.warehouse[schemas.PARTICIPATION]
 
     def recount(tests: DataFrame) -> None:
-        refresh_funnels(env.warehouse, tests, env.sources().questions, seen.read())
+        refresh_funnels(env.warehouse, checkpoint(tests), env.sources().questions, seen.read())
 
     def apply(events: DataFrame, batch: str) -> None:
         seen.append(participation(events), batch)
@@ -68,4 +68,4 @@ def keep_funnel_fact(env: Environment, arrivals: Sources, every: str | None = No
 
     recount(env.sources().tests.join(fact.read(), "test_id", "left_anti"))
     events = funnel_events(arrivals.sessions, arrivals.submissions, arrivals.answers)
-    return start_stream(env.warehouse, fact.spec.name, events, apply, every)
+    return start_stream(env.warehouse, fact.spec.name, events, apply, every, ledger=seen)

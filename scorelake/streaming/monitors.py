@@ -28,7 +28,7 @@ def keep_hourly_activity(env: Environment, arrivals: Sources, every: str | None
         touched = Keys.of(distinct, hourly.spec.key)
         hourly.upsert(hourly_activity(seen.matching(touched), env.sources().questions), touched)
 
-    return start_stream(env.warehouse, hourly.spec.name, arrivals.answers, apply, every)
+    return start_stream(env.warehouse, hourly.spec.name, arrivals.answers, apply, every, ledger=seen)
 
 
 def keep_activity_spells(env: Environment, arrivals: Sources, every: str | None = None) -> StreamingQuery:
@@ -38,7 +38,7 @@ def keep_activity_spells(env: Environment, arrivals: Sources, every: str | None
     def apply(answers: DataFrame, batch: str) -> None:
         spells.merge(activity_fragments(answers), merge_spells, batch)
 
-    return start_stream(env.warehouse, spells.spec.name, arrivals.answers, apply, every)
+    return start_stream(env.warehouse, spells.spec.name, arrivals.answers, apply, every, ledger=spells)
 
 
 def keep_unsubmitted_sessions(env: Environment, arrivals: Sources, every: str | None = None) -> StreamingQuery:
@@ -59,7 +59,8 @@ def keep_unsubmitted_sessions(env: Environment, arrivals: Sources, every: str |
 
     sessions = arrivals.sessions.where(all_present(*waiting.spec.columns)).select(*waiting.spec.columns)
     submissions = arrivals.submissions.where(all_present(*submit_times.spec.columns)).select(*submit_times.spec.columns)
-    return start_stream(env.warehouse, waiting.spec.name, stack([sessions, submissions]), apply, every)
+    events = stack([sessions, submissions])
+    return start_stream(env.warehouse, waiting.spec.name, events, apply, every, ledger=submit_times)
 
 
 def expired_unsubmitted(warehouse: Warehouse, as_of: datetime) -> DataFrame:

@@ -9,22 +9,40 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from scorelake.sources.warehouse import Warehouse
+from scorelake.sources.warehouse import Table, Warehouse
+
+
+class CheckpointMismatch(RuntimeError):
+    """A table holds batches that the stream's checkpoint doesn't know of."""
 
 
 def start_stream(
-    warehouse: Warehouse, name: str, rows: DataFrame, apply: Callable[[DataFrame, str], None], every: str | None
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    apply: Callable[[DataFrame, str], None],
+    every: str | None,
+    ledger: Table | None = None,
 ) -> StreamingQuery:
     """Call ``apply(batch, batch_name)`` for each batch of ``rows``, going on from the last stop.
 
-    Spark repeats a batch that was interrupted. It then has the same name, by which the tables that
-    it had already changed recognise it. The stream looks for input ``every`` so often, such as
-    ``"5 minutes"``; without that it works off what has arrived and stops.
+    Spark repeats a batch that was interrupted. It then has the same name, by which the ``ledger``, the
+    table to which ``apply`` writes under that name, recognises it. Names hold the checkpoint's id. With
+    a new checkpoint the stream cannot tell which rows the ledger has counted, and so it fails.
+
+    The stream looks for input ``every`` so often, such as ``"5 minutes"``; without that it works off
+    what has arrived and stops.
     """
+    folder = f"{warehouse.root}/streams/{name}"
+
+    def apply_named(batch: DataFrame, number: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        last = ledger and ledger.folder.last_batch()
+        if last and not last.startswith(stream):
+            raise CheckpointMismatch(
+                f"{ledger.spec.name} was filled from another checkpoint; restore {folder} or start with new tables"
+            )
+        apply(batch, f"{stream}-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(lambda batch, number: apply(batch, f"{name}-{number}"))
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    return rows.writeStream.foreachBatch(apply_named).option("checkpointLocation", folder).trigger(**trigger).start()

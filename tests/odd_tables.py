@@ -45,7 +45,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     questions = _questions(dice)
     sessions = _sessions(dice)
     answers = _answers(dice, questions, sessions)
-    return {
+    tables = {
         "students": [dice.row(student, "Made Up", dice.choice(_EMAILS)) for student in STUDENTS],
         "teachers": [
             (teacher, "Made Up", dice.choice(_EMAILS[:2]), department)
@@ -60,6 +60,10 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "answer_lines": _answer_lines(dice, answers),
         "etl_runs": _runs(dice),
     }
+    return tables | {
+        "answer_arrivals": _arrivals(dice, [(row[0], row[6]) for row in answers]),
+        "submission_arrivals": _arrivals(dice, [(row[0], row[3]) for row in tables["submissions"]]),
+    }
 
 
 class _Dice(random.Random):
@@ -172,6 +176,11 @@ def _answer_lines(dice: _Dice, answers: list[tuple]) -> list[tuple]:
     return lines + lines[:60]
 
 
+def _arrivals(dice: _Dice, rows: list[tuple]) -> list[tuple]:
+    delivered = dice.choices([*rows, (UNKNOWN_ID, None)], k=2 * len(rows))
+    return [(key, dice.near(time) + dice.choice([0, 0, 0, 2, 30, 400]) * HOUR) for key, time in delivered] * 2
+
+
 def _runs(dice: _Dice) -> list[tuple]:
     jobs = ["question_interaction_fact", "test_summary_fact", "Test_Summary_Fact"]
     statuses = ["success", "success", "success", "failed", "failed", "SUCCESS"]

@@ -1,6 +1,6 @@
 """Building small tables, and comparing results."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, time
 from pathlib import Path
@@ -18,7 +18,8 @@ from scorelake.jobs.environment import Environment
 from scorelake.schemas import TableSpec
 from scorelake.sources.warehouse import Warehouse
 
-SOURCE_TABLES = (*schemas.PLATFORM_TABLES, schemas.SESSION_UPDATES, schemas.ANSWER_LINES, schemas.ETL_RUNS)
+FEEDS = (schemas.SESSION_UPDATES, schemas.ANSWER_LINES, *schemas.ARRIVAL_LOGS)
+SOURCE_TABLES = (*schemas.PLATFORM_TABLES, *FEEDS, schemas.ETL_RUNS)
 
 Tables = Mapping[str, Sequence[tuple]]
 
@@ -121,6 +122,16 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the tasks of an action read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}

@@ -7,7 +7,7 @@ from scorelake import schemas
 from scorelake.functions.times import hour_of
 from scorelake.jobs.facts import compact_appended_interactions
 from scorelake.operators.attempts import accuracy_fact, attempt_progress, summary_fact
-from scorelake.operators.funnels import engagement_funnel, funnel_events
+from scorelake.operators.funnels import engagement_funnel, funnel_events, participation
 from scorelake.operators.interactions import merge_interactions, question_interactions
 from scorelake.operators.quality import reconcile
 from scorelake.operators.submissions import submission_funnel
@@ -75,7 +75,7 @@ def test_the_engagement_funnel_counts_students_and_has_zeros_without_activity(pl
     )
     sources = platform.env.sources()
     events = funnel_events(sources.sessions, sources.submissions, sources.answers)
-    funnels = engagement_funnel(sources.tests, sources.questions, events)
+    funnels = engagement_funnel(sources.tests, sources.questions, participation(events))
     assert rows_of(funnels, *schemas.FUNNEL_FACT.columns) == [(1, 2, 3, 2, 1, 2, 1), (2, 0, 0, 0, 0, 0, 0)]
 
 

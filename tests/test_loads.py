@@ -1,15 +1,18 @@
 """The hourly loads: their windows, reruns, late rows and failures."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
-from scorelake.jobs import facts, loads
+from scorelake.jobs import facts, loads, repairs
 from scorelake.jobs.environment import Environment, UnknownEnvironment
 from scorelake.jobs.loads import (
     FACT_LOADS,
     FUNNEL_LOAD,
+    HOURLY_JOBS,
     INTERACTION_LOAD,
+    SUBMISSION_REFRESH,
     SUMMARY_LOAD,
     LoadFailed,
     backfill,
@@ -17,6 +20,7 @@ from scorelake.jobs.loads import (
     run_loads,
 )
 from scorelake.operators.arrivals import late_answers, missed_their_hour
+from scorelake.plans.loads import load_question_interaction_fact
 from scorelake.plans.sql import statement
 from scorelake.schemas import ETL_METADATA, ETL_RUNS, FUNNEL_FACT, INTERACTION_FACT, SUMMARY_FACT
 from scorelake.sources.tables import Sources
@@ -88,7 +92,7 @@ def test_looking_back_picks_up_an_answer_that_missed_its_hour(platform, load, co
 
 @pytest.mark.parametrize("load", FACT_LOADS, ids=lambda load: load.name)
 def test_an_empty_window_writes_nothing_and_succeeds(platform, warehouse, load):
-    platform.add(answers=[answer(1, "10:00")])
+    platform.add(answers=[answer(1, "10:00")], submissions=[(1, 1, 1, at("03:30"), "completed")])
     assert backfill(platform.env, load, "2024:05:06 03", "2024:05:06 04").input_rows == 0
     assert [table.spec for table in warehouse.tables()] == [ETL_RUNS]
     assert platform.stored(ETL_RUNS, "status") == [("success",)]
@@ -98,10 +102,61 @@ def test_a_submission_in_a_later_hour_reaches_the_summary(platform):
     platform.add(answers=[answer(1, "10:59")])
     run_load(platform.env, SUMMARY_LOAD, now=at("11:00"))
     platform.add(submissions=[(1, 1, 1, at("11:01"), "completed"), (2, 2, 1, at("11:02"), "skipped")])
-    run_load(platform.env, SUMMARY_LOAD, now=at("12:00"))
+    run_loads(platform.env, loads=HOURLY_JOBS, now=at("12:00"))
     assert platform.stored(SUMMARY_FACT, "student_id", "completion_status", "score") == [(1, "completed", 1.0)]
 
 
+def test_a_submission_counts_in_the_window_of_its_first_arrival(platform):
+    platform.add(answers=[answer(1, "10:00")])
+    run_load(platform.env, SUMMARY_LOAD, hours(10, 11))
+    deliveries = [(1, at("14:30")), (1, at("15:30"))]
+    platform.add(submissions=[(1, 1, 1, at("10:05"), "timeout")], submission_arrivals=deliveries)
+
+    env = replace(platform.env, arrival_logs=True)
+    assert [run_load(env, SUBMISSION_REFRESH, hours(hour, hour + 1)).input_rows for hour in (10, 15, 14)] == [0, 0, 1]
+    assert platform.stored(SUMMARY_FACT, "completion_status") == [("timeout",)]
+
+
+@answer_loads
+def test_reloading_an_hour_moves_a_corrected_answer_to_its_new_key(platform, load, counter):
+    platform.add(answers=[answer(1, "09:10"), answer(2, "10:10"), answer(3, "10:20", student=2)])
+    run_load(platform.env, load, hours(9, 11))
+    del platform.tables["answers"][1:]
+    platform.add(answers=[answer(2, "10:10", student=3), answer(3, "10:20", student=3)])
+    run_load(platform.env, load, hours(10, 11))
+    assert platform.stored(load.fact, "student_id", counter) == [(1, 1), (3, 2)]
+
+
+@answer_loads
+def test_reloading_an_hour_takes_in_nothing_of_other_hours(platform, load, counter):
+    platform.add(answers=[answer(1, "09:10"), answer(2, "10:10")])
+    run_load(platform.env, load, hours(9, 11))
+    platform.add(answers=[answer(3, "09:20"), answer(4, "10:20")])
+    run_load(platform.env, load, hours(10, 11))
+    assert platform.stored(load.fact, counter) == [(3,)]
+
+
+def test_a_window_that_is_not_over_is_refused(platform, warehouse):
+    with pytest.raises(ValueError, match="not over yet"):
+        run_load(platform.env, INTERACTION_LOAD, hours(9, 11), now=at("10:59"))
+    assert not warehouse.tables()
+
+
+def test_the_hour_of_a_failed_first_run_is_alerted_when_the_job_goes_on_without_it(platform, caplog):
+    platform.add(answers=[answer(1, "09:30")])
+    with pytest.raises(LoadFailed):
+        run_load(platform.env, replace(INTERACTION_LOAD, store=fail), now=at("10:00"))
+    caplog.clear()
+    run_load(platform.env, INTERACTION_LOAD, now=at("11:00"))
+    assert alerts(caplog) == ["ERROR"]
+    assert f"goes on without {hours(9, 10)}" in caplog.text
+
+
+def test_an_answer_at_the_end_of_time_is_loaded(spark, platform):
+    platform.add(answers=[answer(1, "10:00"), (2, 1, 1, 2, 1, "B", datetime(9999, 12, 31, 23, 59, 59))])
+    assert rows_of(load_question_interaction_fact(spark, str(platform.folder)), "question_id") == [(1,), (2,)]
+
+
 def test_reloading_a_funnel_counts_later_activity_and_leaves_other_tests_alone(platform):
     platform.add(tests=[(2, 1, "Decimals", at("10:00"), None)])
     run_load(platform.env, FUNNEL_LOAD, hours(9, 11))
@@ -132,7 +187,7 @@ def test_merging_missed_answers_gives_the_facts_of_all_answers(spark, warehouse,
     run_loads(Environment(warehouse, write_tables(tmp_path, punctual)), "2024:03:01 00", "2024:07:01 00")
 
     for _ in range(2):
-        facts.merge_missed_answers(warehouse, everything)
+        repairs.merge_missed_answers(warehouse, everything)
         for fact, name in ((INTERACTION_FACT, "interaction_fact"), (SUMMARY_FACT, "summary_fact")):
             assert_same_table(warehouse[fact].read().toArrow(), run_sql(odd_dir, statement(name)))
 

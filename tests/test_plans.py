@@ -1,11 +1,18 @@
-"""The physical plans of the main reports stay in the JVM and read no more than they need."""
+"""The physical plans of the main reports and loads stay in the JVM and read no more than they need."""
 
 import re
 
 import pytest
 
+from scorelake import schemas
+from scorelake.jobs import facts
+from scorelake.jobs.loads import ANSWER_LOADS, run_loads
+from scorelake.operators.attempts import accuracy_fact, attempt_scores
+from scorelake.operators.students import accuracy_over_time
 from scorelake.plans import dashboard, kpis, questions, sessions, students
-from tests.support import final_plan, settings
+from scorelake.sources.tables import Sources
+from scorelake.streaming.facts import keep_interaction_fact
+from tests.support import answer, final_plan, frame, rows_read_by, settings
 
 
 @pytest.mark.parametrize(
@@ -33,3 +40,48 @@ def test_a_ranking_reads_few_columns_and_sorts_nothing(spark, odd_dir):
     assert "TakeOrderedAndProject" in plan
     assert "PushedFilters: [IsNotNull(student_id)" in plan
     assert not re.findall("Sort|session_id|submitted_option|question_text", plan)
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda tables: attempt_scores(tables.answers, tables.questions, tables.sessions),
+        lambda tables: accuracy_fact(tables.answers, tables.questions, tables.sessions, tables.submissions),
+        lambda tables: accuracy_over_time(tables.answers, tables.questions),
+    ],
+)
+def test_answers_are_aggregated_before_their_first_shuffle(spark, odd_dir, build):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(build(Sources.parquet(spark, odd_dir)))
+    above_scan = re.split(r"FileScan parquet \[[^]]*submitted_option", plan)[0]
+    assert "Aggregate" in above_scan.rpartition("Exchange")[2]
+
+
+def history(spark, count):
+    """Answers of the weeks before, to tests whose ids lie between 1 and 1000."""
+    ids = ("id + 10 AS answer_id", "id AS student_id", "id % 900 + 50 AS test_id", "1L AS question_id", "1L AS session_id")
+    time = "TIMESTAMP_NTZ '2024-04-10 10:00:00' + make_dt_interval(id % 2) AS answered_at"
+    return spark.range(count).selectExpr(*ids, "'A' AS submitted_option", time)
+
+
+@pytest.mark.parametrize("job", ["load", "stream"])
+def test_an_hour_skips_the_stored_history_of_other_tests(spark, platform, warehouse, tmp_path, job):
+    earlier = platform.env.sources().replacing(answers=history(spark, 60_000))
+    facts.build_interactions(warehouse, earlier)
+    facts.build_summaries(warehouse, earlier)
+    new = [answer(1, "10:00"), answer(2, "10:01", test=1000)]
+    platform.add(answers=new)
+    frame(spark, schemas.ANSWERS, new).write.parquet(str(tmp_path / "answers"))
+
+    jobs = {
+        "load": lambda: run_loads(platform.env, "2024:05:06 10", "2024:05:06 11", loads=ANSWER_LOADS),
+        "stream": lambda: keep_interaction_fact(platform.env, Sources.landing(spark, str(tmp_path))).awaitTermination(),
+    }
+    assert rows_read_by(spark, jobs[job]) < 200
+    assert warehouse[schemas.INTERACTION_FACT].read().count() == 60_002
+
+
+def test_the_loads_scan_the_source_of_answers_once(spark, platform):
+    platform.add(answers=[answer(0, "10:00"), *(answer(number, "08:00") for number in range(1, 5000))])
+    read = rows_read_by(spark, lambda: run_loads(platform.env, "2024:05:06 10", "2024:05:06 11", loads=ANSWER_LOADS))
+    assert 5000 <= read < 5200

@@ -1,6 +1,8 @@
 """Streams: restarts in the middle of a batch, and rows that arrive in an awkward order."""
 
+import shutil
 import uuid
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from scorelake import schemas
 from scorelake.sources.folders import TableFolder
 from scorelake.sources.tables import Sources
+from scorelake.sources.warehouse import Warehouse
 from scorelake.streaming import facts, monitors
 from tests.support import SOURCE_TABLES, answer, as_arrow, at, rows_of, small_test
 
@@ -57,6 +60,15 @@ def test_a_batch_that_stops_after_a_write_counts_once(
     assert platform.stored(table, counter) == [(3,)]
 
 
+def test_a_stream_with_a_new_checkpoint_fails_instead_of_skipping_its_first_batch(platform, deliver, tmp_path):
+    deliver(facts.keep_interaction_fact, answers=[answer(1, "10:00")])
+    warehouse, restored = platform.env.warehouse, tmp_path / "restored"
+    shutil.copytree(warehouse.root, restored, ignore=shutil.ignore_patterns("streams"))
+    platform.env = replace(platform.env, warehouse=Warehouse(warehouse.spark, str(restored)))
+    with pytest.raises(StreamingQueryException, match="filled from another checkpoint"):
+        deliver(facts.keep_interaction_fact, answers=[answer(2, "10:01")])
+
+
 def test_a_funnel_starts_at_zero_and_fills_from_separate_batches(platform, deliver):
     deliver(facts.keep_funnel_fact)
     assert platform.stored(schemas.FUNNEL_FACT) == [(1, 2, 0, 0, 0, 0, 0)]
