@@ -4,28 +4,30 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake import schemas
 from scorelake.functions.times import TimeWindow, whole_hour
-from scorelake.jobs import facts, ingest
+from scorelake.jobs import dashboard, facts, ingest, repairs
 from scorelake.jobs.alerts import ALERTS, alert_failure, alert_handlers
 from scorelake.jobs.audit import unbalanced_tests
-from scorelake.jobs.dashboard import refresh_tabs
 from scorelake.jobs.environment import Environment, UnknownEnvironment
-from scorelake.jobs.loads import FACT_LOADS, LoadFailed, backfill, run_loads
+from scorelake.jobs.kpis import KPIS, answer_kpis
+from scorelake.jobs.loads import HOURLY_JOBS, LoadFailed, backfill, refuse_unfinished, run_loads
 from scorelake.jobs.run_log import refresh_metadata, utc_now
 from scorelake.jobs.setup import set_up_warehouse
+from scorelake.operators.filters import DashboardFilter
 from scorelake.plans.catalog import named_queries
 from scorelake.session import build_session, checkpoint
 from scorelake.sources.tables import Sources, read_answer_files
 from scorelake.streaming import facts as fact_streams
 from scorelake.streaming import monitors
 
-_LOADS = {load.name: load for load in FACT_LOADS}
+_LOADS = {load.name: load for load in HOURLY_JOBS}
 _REBUILDS = {
+    schemas.QUESTION_TAGS.name: dashboard.rebuild_topic_tags,
     schemas.SUBMISSION_FUNNEL_FACT.name: facts.rebuild_submission_funnel,
     schemas.ACCURACY_FACT.name: facts.rebuild_accuracy_fact,
     schemas.ENRICHED_ANSWERS.name: ingest.stage_enriched_answers,
@@ -40,6 +42,14 @@ _STREAMS = {
     schemas.ACTIVITY_SPELLS.name: monitors.keep_activity_spells,
     schemas.UNSUBMITTED_SESSIONS.name: monitors.keep_unsubmitted_sessions,
 }
+# The dashboard's filters, and how each is read from the command line.
+_FILTERS = {
+    "first_day": date.fromisoformat,
+    "last_day": date.fromisoformat,
+    "student_id": int,
+    "question_id": int,
+    **dict.fromkeys(("title", "completion", "session_status", "difficulty", "topic"), str),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -48,7 +58,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command in ("load", "backfill"):
         try:
-            TimeWindow.if_given(args.start, args.end)
+            if window := TimeWindow.if_given(args.start, args.end):
+                refuse_unfinished(window, utc_now())
         except ValueError as error:
             parser.error(str(error))
 
@@ -102,7 +113,18 @@ def _backfill(env: Environment, args: argparse.Namespace) -> None:
 
 def _merge_late(env: Environment, _args: argparse.Namespace) -> None:
     """Merge answers that arrived after their hour into the facts that the loads keep."""
-    facts.merge_missed_answers(env.warehouse, env.sources())
+    repairs.merge_missed_answers(env.warehouse, env.sources())
+
+
+def _repair(env: Environment, args: argparse.Namespace) -> None:
+    """Load the windows that failed runs left out, and list them."""
+    _deliver(repairs.repair_gaps(env), args.output)
+
+
+def _regrade(env: Environment, args: argparse.Namespace) -> None:
+    """Grade the stored facts, and all later loads, by corrected answer keys."""
+    schema = schemas.KEY_CORRECTIONS.schema
+    repairs.regrade(env, env.spark.read.csv(args.path, schema, header=True, enforceSchema=False, mode="FAILFAST"))
 
 
 def _reconcile(env: Environment, args: argparse.Namespace) -> int:
@@ -129,7 +151,19 @@ def _update_sessions(env: Environment, _args: argparse.Namespace) -> None:
 
 def _refresh(env: Environment, args: argparse.Namespace) -> None:
     """Replace the data behind the dashboard."""
-    refresh_tabs(env.warehouse, env.sources(), args.as_of or utc_now()).show()
+    as_of = args.as_of or utc_now()
+    dashboard.refresh_tabs(env.warehouse, env.sources(), as_of, from_facts=args.from_facts).show(vertical=True)
+
+
+def _tab(env: Environment, args: argparse.Namespace) -> None:
+    """Read one of the dashboard's stored tabs under a setting of its filters."""
+    view = DashboardFilter(**{name: getattr(args, name) for name in _FILTERS})
+    _deliver(dashboard.TABS[args.tab](env.warehouse, {"chosen": view}).drop("view_name"), args.output)
+
+
+def _kpis(env: Environment, args: argparse.Namespace) -> None:
+    """Answer key figures from the stored facts."""
+    _deliver(answer_kpis(env, args.kpi or KPIS), args.output)
 
 
 def _stream(env: Environment, args: argparse.Namespace) -> None:
@@ -186,12 +220,22 @@ def _parser() -> argparse.ArgumentParser:
         for bound in ("--start", "--end"):
             command.add_argument(bound, required=command is fill, metavar="'YYYY:MM:DD HH'")
     job("merge-late", _merge_late)
+    repair = job("repair", _repair)
+    job("regrade", _regrade).add_argument("path", help="a CSV file with the header question_id,correct_option")
     reconcile = job("reconcile", _reconcile)
     reconcile.add_argument("--until", type=datetime.fromisoformat, help="default: the last whole hour, in UTC")
     job("rebuild", _rebuild).add_argument("table", choices=_REBUILDS)
     job("ingest", _ingest).add_argument("path", help="a file, folder or glob")
     job("update-sessions", _update_sessions)
-    job("refresh", _refresh).add_argument("--as-of", type=datetime.fromisoformat, help="default: now, in UTC")
+    refresh = job("refresh", _refresh)
+    refresh.add_argument("--as-of", type=datetime.fromisoformat, help="default: now, in UTC")
+    refresh.add_argument("--from-facts", action="store_true", help="read the stored facts, which must be complete")
+    tab = job("tab", _tab)
+    tab.add_argument("tab", choices=dashboard.TABS)
+    for name, parse in _FILTERS.items():
+        tab.add_argument(f"--{name.replace('_', '-')}", type=parse)
+    kpis = job("kpis", _kpis)
+    kpis.add_argument("--kpi", action="append", choices=KPIS, help="answer only this figure; may be repeated")
     stream = job("stream", _stream)
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="holds a folder of Parquet files per input table")
@@ -208,6 +252,6 @@ def _parser() -> argparse.ArgumentParser:
     )
     query.add_argument("name", choices=queries, metavar="NAME")
     query.add_argument("--data", required=True, help="the folder of source tables")
-    for command in (reconcile, sql, query):
+    for command in (reconcile, repair, tab, kpis, sql, query):
         command.add_argument("--output", help="a new folder for the whole result; default: print its first rows")
     return parser

@@ -1,40 +1,128 @@
-"""The scheduled refresh of the data behind the dashboard."""
+"""The scheduled refresh of the data behind the dashboard, and how its tabs are read under filters."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorelake import schemas
-from scorelake.operators.attempts import attempt_scores
-from scorelake.operators.filters import filterable_questions
+from scorelake.functions.times import timestamp_literal, whole_hour
+from scorelake.models.topics import UNTAGGED, tag_questions
+from scorelake.operators import filters, sessions
+from scorelake.operators.attempts import attempt_scores, with_submission
+from scorelake.operators.filters import DashboardFilter, in_views
+from scorelake.operators.frames import side_by_side
 from scorelake.operators.interactions import question_interactions
-from scorelake.operators.overview import headline_figures, overview_by_test
-from scorelake.operators.question_stats import question_insights
-from scorelake.operators.sessions import session_statuses
-from scorelake.operators.students import accuracy_over_time
+from scorelake.operators.overview import headline_figures, rated_overview
+from scorelake.operators.question_stats import question_figures, question_headlines
+from scorelake.operators.run_history import coverage_gaps
 from scorelake.session import checkpoint
 from scorelake.sources.tables import Sources
 from scorelake.sources.warehouse import Warehouse
 
+Views = Mapping[str, DashboardFilter]
 
-def refresh_tabs(warehouse: Warehouse, sources: Sources, as_of: datetime) -> DataFrame:
-    """Replace the tables behind the four tabs, and return the headline row.
 
-    Where the hourly loads have filled the facts, those are read. Otherwise the figures are derived
-    from the raw answers.
+class IncompleteFacts(RuntimeError):
+    """The loads have not covered all hours that have answers."""
+
+
+class Refresh:
+    """One refresh of the tables behind the tabs. Each step replaces what the last refresh stored.
+
+    Figures are derived from the raw answers. With ``from_facts`` they are read from the stored facts
+    instead, which is cheaper, but is refused unless successful loads cover every answer up to the last
+    whole hour before ``as_of``.
     """
-    interactions = warehouse[schemas.INTERACTION_FACT].read()
-    if interactions.isEmpty():
-        interactions = question_interactions(sources.answers, sources.questions)
-    attempts = warehouse[schemas.SUMMARY_FACT].read()
-    if attempts.isEmpty():
-        attempts = checkpoint(attempt_scores(sources.answers, sources.questions, sources.sessions))
-
-    insights = question_insights(interactions)
-    activity = (sources.tests, sources.sessions, sources.submissions, attempts)
-    warehouse[schemas.DASHBOARD_ACCURACY].replace(accuracy_over_time(sources.answers, sources.questions))
-    warehouse[schemas.DASHBOARD_TESTS].replace(overview_by_test(*activity))
-    warehouse[schemas.DASHBOARD_QUESTIONS].replace(filterable_questions(insights, sources.questions, sources.tests))
-    warehouse[schemas.DASHBOARD_SESSIONS].replace(session_statuses(sources.sessions, sources.tests, as_of))
-    warehouse[schemas.DASHBOARD_HEADLINES].replace(headline_figures(*activity, as_of))
-    return warehouse[schemas.DASHBOARD_HEADLINES].read()
+
+    def __init__(self, warehouse: Warehouse, sources: Sources, as_of: datetime, *, from_facts: bool = False) -> None:
+        self._warehouse, self._sources, self._as_of = warehouse, sources, as_of
+        if from_facts:
+            self._require_coverage()
+            self._interactions = warehouse[schemas.INTERACTION_FACT].read()
+            self._attempts = warehouse[schemas.SUMMARY_FACT].stored()
+        else:
+            self._interactions = question_interactions(sources.answers, sources.questions)
+            attempts = attempt_scores(sources.answers, sources.questions, sources.sessions)
+            self._attempts = checkpoint(with_submission(attempts, sources.submissions))
+
+    def store_all(self) -> DataFrame:
+        """Store everything that the four tabs show, and return the row of key figures."""
+        self.store_results()
+        self.store_lists()
+        return self.store_key_figures()
+
+    def store_key_figures(self) -> DataFrame:
+        """Store the figures of each test and the one row with all others, and return that row."""
+        sources, headlines = self._sources, self._warehouse[schemas.DASHBOARD_HEADLINES]
+        activity = (sources.tests, sources.sessions, sources.submissions, self._attempts)
+        counts = sessions.session_counts(sources.sessions, sources.submissions, self._as_of)
+        durations = sessions.session_durations(sources.sessions, sources.answers)
+        overall = (figures.where("scope = 'all'") for figures in (counts, durations))
+        self._warehouse[schemas.DASHBOARD_TESTS].replace(rated_overview(*activity))
+        headlines.replace(side_by_side(headline_figures(*activity), question_headlines(self._interactions), *overall))
+        return headlines.read()
+
+    def store_results(self) -> None:
+        """Store answers and attempts finely enough for :func:`accuracy_tab` and :func:`results_tab` to filter them."""
+        sources = self._sources
+        answers = filters.filterable_answers(sources.answers, sources.questions, sources.tests)
+        attempts = filters.filterable_attempts(self._attempts, sources.submissions, sources.tests)
+        self._warehouse[schemas.DASHBOARD_ACCURACY].replace(answers)
+        self._warehouse[schemas.DASHBOARD_ATTEMPTS].replace(attempts)
+
+    def store_lists(self) -> None:
+        """Store the lists of questions and sessions. Topics are found by the first refresh, and then kept."""
+        sources, tags = self._sources, self._warehouse[schemas.QUESTION_TAGS]
+        if not tags.exists():
+            rebuild_topic_tags(self._warehouse, sources)
+        questions = filters.filterable_questions(question_figures(self._interactions), sources.questions, sources.tests)
+        tagged = questions.join(tags.read(), "question_id", "left").fillna(UNTAGGED, "topic")
+        statuses = sessions.session_statuses(sources.sessions, sources.tests, self._as_of)
+        self._warehouse[schemas.DASHBOARD_QUESTIONS].replace(tagged)
+        self._warehouse[schemas.DASHBOARD_SESSIONS].replace(statuses)
+
+    def _require_coverage(self) -> None:
+        due = self._sources.answers.where(F.col("answered_at") < timestamp_literal(whole_hour(self._as_of)))
+        jobs = [schemas.INTERACTION_FACT.name, schemas.SUMMARY_FACT.name]
+        missed = coverage_gaps(self._warehouse[schemas.ETL_RUNS].read(), due, jobs).where("covering_runs = 0")
+        if first := missed.orderBy("hour_start", "job_name").first():
+            raise IncompleteFacts(f"{first.job_name} was never loaded for the hour from {first.hour_start}")
+
+
+def refresh_tabs(warehouse: Warehouse, sources: Sources, as_of: datetime, *, from_facts: bool = False) -> DataFrame:
+    """Replace the tables behind the four tabs, and return the row of key figures. See :class:`Refresh`."""
+    return Refresh(warehouse, sources, as_of, from_facts=from_facts).store_all()
+
+
+def rebuild_topic_tags(warehouse: Warehouse, sources: Sources) -> None:
+    """Find the topics anew, and tag all questions, also those written since the last time."""
+    warehouse[schemas.QUESTION_TAGS].replace(tag_questions(sources.questions))
+
+
+def accuracy_tab(warehouse: Warehouse, views: Views) -> DataFrame:
+    """Per view and day: the answers and the share that was right. Filters: days, student and title."""
+    answers = F.sum("answer_count")
+    days = in_views(warehouse[schemas.DASHBOARD_ACCURACY].read(), views).groupBy("view_name", "answer_date")
+    return days.agg(answers.alias("row_count"), (F.sum("correct_count") / answers).alias("score"))
+
+
+def results_tab(warehouse: Warehouse, views: Views) -> DataFrame:
+    """Per view and test: the attempts and their mean score and time. Filters: days, student, title and completion."""
+    tests = in_views(warehouse[schemas.DASHBOARD_ATTEMPTS].read(), views).groupBy("view_name", "test_id")
+    means = F.avg("score").alias("score"), F.avg("total_time_spent").alias("avg_time_spent")
+    return tests.agg(F.count("*").alias("row_count"), *means)
+
+
+def questions_tab(warehouse: Warehouse, views: Views) -> DataFrame:
+    """Per view, the answered questions. Filters: title, question, difficulty and topic."""
+    return in_views(warehouse[schemas.DASHBOARD_QUESTIONS].read(), views)
+
+
+def sessions_tab(warehouse: Warehouse, views: Views) -> DataFrame:
+    """Per view, the sessions. Filters: days, title and session status."""
+    return in_views(warehouse[schemas.DASHBOARD_SESSIONS].read(), views)
+
+
+TABS = {"accuracy": accuracy_tab, "tests": results_tab, "questions": questions_tab, "sessions": sessions_tab}

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.times import day_of, mean_seconds
 from scorelake.operators.joins import lookup
+from scorelake.operators.question_stats import headline_aggregates
+from scorelake.operators.students import daily_answers
 from scorelake.operators.submissions import completed_attempts
 from scorelake.schemas import ATTEMPT_KEY, COMPLETED
 
@@ -71,23 +73,33 @@ def filterable_attempts(attempts: DataFrame, submissions: DataFrame, tests: Data
     described = attempts.join(completed_attempts(submissions), list(ATTEMPT_KEY), "left").select(
         *ATTEMPT_KEY,
         "score",
+        "total_time_spent",
         day_of("first_answer_time").alias("attempt_date"),
         F.when(F.col("completed"), COMPLETED).otherwise("incomplete").alias("completion"),
     )
     return lookup(described, tests.select("test_id", "title"), "test_id", "left")
 
 
-def filterable_questions(insights: DataFrame, questions: DataFrame, tests: DataFrame) -> DataFrame:
-    """Question insights with the id and title of the question's test, so that the title filter applies."""
-    in_test = insights.join(questions.select("question_id", "test_id"), "question_id")
+def filterable_answers(answers: DataFrame, questions: DataFrame, tests: DataFrame) -> DataFrame:
+    """Counts of all and right answers by the columns that the filters look at: day, student and title."""
+    return lookup(daily_answers(answers, questions, *ATTEMPT_KEY), tests.select("test_id", "title"), "test_id", "left")
+
+
+def filterable_questions(figures: DataFrame, questions: DataFrame, tests: DataFrame) -> DataFrame:
+    """Question figures with the id and title of the question's test, so that the title filter applies."""
+    in_test = figures.join(questions.select("question_id", "test_id"), "question_id")
     return lookup(in_test, tests.select("test_id", "title"), "test_id", "left")
 
 
+def in_views(rows: DataFrame, views: Mapping[str, DashboardFilter]) -> DataFrame:
+    """Each row once under the ``view_name`` of every filter setting that it passes, from one pass over the rows."""
+    passed = F.array(*(F.when(view.condition(rows.columns), name) for name, view in views.items()))
+    return rows.select(F.explode(passed).alias("view_name"), "*").where("view_name IS NOT NULL")
+
+
 def daily_figures_by_view(attempts: DataFrame, views: Mapping[str, DashboardFilter]) -> DataFrame:
-    """The daily figures of several named filter settings, from one pass over filterable attempts."""
-    passed = F.array(*(F.when(view.condition(attempts.columns), name) for name, view in views.items()))
-    in_views = attempts.withColumn("view_name", F.explode(passed)).where("view_name IS NOT NULL")
-    return in_views.groupBy("view_name", "attempt_date").agg(*_attempt_figures())
+    """The daily figures of filterable attempts under several named filter settings."""
+    return in_views(attempts, views).groupBy("view_name", "attempt_date").agg(*_attempt_figures())
 
 
 def attempt_cube(attempts: DataFrame) -> DataFrame:
@@ -101,7 +113,7 @@ def question_cube(questions: DataFrame) -> DataFrame:
         F.count("*").alias("questions"),
         F.sum("total_attempts").alias("total_attempts"),
         F.sum("revisit_count").alias("revisit_count"),
-        F.avg("accuracy_percent").alias("avg_accuracy_percent"),
+        *headline_aggregates(),
     ]
     return _cube(questions, ["title", "difficulty"], figures)
 
@@ -110,6 +122,8 @@ def session_cube(sessions: DataFrame) -> DataFrame:
     """The figures of filterable sessions for every combination of day, title and status."""
     figures = [
         F.count("*").alias("sessions"),
+        F.count_if(~F.col("expired")).alias("active_sessions"),
+        F.count_if("expired").alias("expired_sessions"),
         F.count_if("abandoned").alias("abandoned_sessions"),
         mean_seconds(F.sum("seconds"), F.count("seconds")).alias("avg_duration_seconds"),
     ]

@@ -4,18 +4,16 @@
 summary fact.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.measures import percent
-from scorelake.functions.predicates import all_present, is_completed, is_expired
+from scorelake.functions.predicates import all_present, is_completed
 from scorelake.functions.times import mean_seconds, seconds_between
 from scorelake.operators.frames import side_by_side, with_overall_scope
 from scorelake.operators.joins import lookup
 from scorelake.operators.sequences import with_position
-from scorelake.operators.submissions import completed_attempts, submissions_by_hour
+from scorelake.operators.submissions import completed_attempts, completion_by_test, submissions_by_hour
 
 # Percentiles are off by at most one part in this many of the ranks.
 PERCENTILE_ACCURACY = 2_000
@@ -37,24 +35,35 @@ def overall_totals(sessions: DataFrame, submissions: DataFrame) -> DataFrame:
     )
 
 
-def headline_figures(
-    tests: DataFrame, sessions: DataFrame, submissions: DataFrame, attempts: DataFrame, as_of: datetime
-) -> DataFrame:
-    """The one row at the top of the dashboard."""
+def headline_figures(tests: DataFrame, sessions: DataFrame, submissions: DataFrame, attempts: DataFrame) -> DataFrame:
+    """One row with the dashboard's figures on tests. ``attempts`` have their latest submission."""
     attempted = sessions.groupBy("test_id").count().join(tests, "test_id", "left_semi")
+    rate, seconds = F.col("completion_rate"), seconds_between("test_start_time", "test_submit_time")
     return side_by_side(
-        sessions.agg(
-            F.count("*").alias("tests_started"),
-            F.count_if(~is_expired(as_of)).alias("active_sessions"),
-            F.count_if(is_expired(as_of)).alias("expired_sessions"),
-        ),
-        submissions.agg(F.count_if(is_completed()).alias("tests_completed")),
+        overall_totals(sessions, submissions),
         attempted.agg(F.min_by("test_id", F.struct(-F.col("count"), "test_id")).alias("most_attempted_test_id")),
+        completion_by_test(submissions).agg(
+            F.min_by("test_id", F.struct(-rate, "test_id")).alias("best_test_id"),
+            F.min_by("test_id", F.struct(rate, "test_id")).alias("worst_test_id"),
+        ),
         submissions_by_hour(submissions).where("is_peak").select(F.col("hour_of_day").alias("peak_submission_hour")),
-        attempts.agg(F.avg("score").alias("avg_score")),
+        attempts.agg(
+            F.avg("score").alias("avg_score"),
+            mean_seconds(F.sum(seconds), F.count(seconds)).alias("avg_completion_seconds"),
+        ),
     )
 
 
+def rated_overview(tests: DataFrame, sessions: DataFrame, submissions: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The overview of every test that is known or was handed in, with its completion rate and the extremes marked."""
+    rates = completion_by_test(submissions).select("test_id", "completion_rate")
+    listed = tests.join(rates.select("test_id"), "test_id", "full")
+    bounds = rates.agg(F.struct(F.max("completion_rate").alias("highest"), F.min("completion_rate").alias("lowest")))
+    rated = overview_by_test(listed, sessions, submissions, attempts).join(rates, "test_id", "left")
+    marks = {f"has_{end}_rate": F.col("completion_rate") == F.col("bounds")[end] for end in ("highest", "lowest")}
+    return rated.withColumn("bounds", bounds.scalar()).withColumns(marks).fillna(False).drop("bounds")
+
+
 def overview_by_test(tests: DataFrame, sessions: DataFrame, submissions: DataFrame, attempts: DataFrame) -> DataFrame:
     """Every test with its starters, completions and attempts, and their mean score and time."""
     started = sessions.groupBy("test_id").agg(F.count_distinct("student_id").alias("students_started"))

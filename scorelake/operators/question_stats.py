@@ -29,6 +29,7 @@ def question_figures(interactions: DataFrame) -> DataFrame:
         percent(revisited, attempts).alias("revisit_rate_percent"),
         (F.sum("answer_count") - attempts).alias("revisit_count"),
         mean_seconds(F.sum(time_spent()), attempts).alias("avg_time_spent"),
+        _difficulty(percent(correct, attempts)).alias("difficulty"),
     )
 
 
@@ -40,24 +41,30 @@ def top_questions(interactions: DataFrame, by: str, *also: str, length: int = RA
 
 def question_insights(interactions: DataFrame) -> DataFrame:
     """The dashboard's question table, with a difficulty level derived from accuracy."""
-    accuracy = F.col("accuracy_percent")
-    difficulty = (
-        F.when(accuracy < HARD_BELOW_PERCENT, "hard").when(accuracy < MEDIUM_BELOW_PERCENT, "medium").otherwise("easy")
-    )
     return question_figures(interactions).select(
-        "question_id", "total_attempts", accuracy, "revisit_count", "avg_time_spent", difficulty.alias("difficulty")
+        "question_id", "total_attempts", "accuracy_percent", "revisit_count", "avg_time_spent", "difficulty"
     )
 
 
 def question_headlines(interactions: DataFrame) -> DataFrame:
     """One row: the questions that stand out, and the mean accuracy with each question weighing the same."""
+    return question_figures(interactions).agg(*headline_aggregates())
+
+
+def headline_aggregates() -> list[Column]:
+    """The question tab's headlines, as aggregates over any set of question figures."""
 
     def leader(figure: str) -> Column:
         return F.min_by("question_id", F.struct(-F.col(figure), "question_id"))
 
-    return question_figures(interactions).agg(
+    return [
         leader("revisit_count").alias("most_revisited_question_id"),
         leader("incorrect_percent").alias("most_incorrect_question_id"),
         leader("avg_time_spent").alias("slowest_question_id"),
         F.avg(100 * F.col("correct_attempts") / F.col("total_attempts")).alias("avg_question_accuracy"),
-    )
+    ]
+
+
+def _difficulty(accuracy: Column) -> Column:
+    levels = F.when(accuracy < HARD_BELOW_PERCENT, "hard").when(accuracy < MEDIUM_BELOW_PERCENT, "medium")
+    return levels.otherwise("easy")

@@ -34,14 +34,18 @@ def session_statuses(sessions: DataFrame, tests: DataFrame, as_of: datetime) ->
 def filterable_sessions(
     sessions: DataFrame, tests: DataFrame, submissions: DataFrame, answers: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """Sessions of known tests with their day, title and status, their length, and whether they were abandoned."""
+    """Every session with its day, title, status and length, and whether it was abandoned.
+
+    As in :func:`session_counts`, a session of an unknown test counts, and one without an expiry time has no status.
+    """
     timed = sessions.join(_last_answers(answers), "session_id", "left")
     judged = lookup(timed, _submitted_attempts(submissions), ATTEMPT_KEY, "left")
-    return lookup(judged, tests.select("test_id", "title"), "test_id").select(
+    return lookup(judged, tests.select("test_id", "title"), "test_id", "left").select(
         "student_id",
         day_of("start_time").alias("session_date"),
         "title",
-        _status(as_of).alias("status"),
+        F.when(all_present("expiry_time"), _status(as_of)).alias("status"),
+        is_expired(as_of).alias("expired"),
         (is_expired(as_of) & F.col("submitted").isNull()).alias("abandoned"),
         seconds_between("start_time", "last_answer_time").alias("seconds"),
     )

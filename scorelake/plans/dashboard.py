@@ -4,19 +4,48 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorelake.jobs.dashboard import refresh_tabs
+from scorelake.jobs.dashboard import TABS, Refresh, refresh_tabs
 from scorelake.jobs.environment import Environment
 from scorelake.operators import filters, funnels, overview, question_stats, sessions, submissions
-from scorelake.plans.defaults import AS_OF, VIEWS
+from scorelake.operators.frames import stack
+from scorelake.plans.defaults import AS_OF, TAB_VIEWS, VIEWS
 from scorelake.plans.inputs import attempts_of, interactions_of, submitted_attempts_of
 from scorelake.sources.tables import Sources
 
+# The key figures above the tabs. The others belong to one tab each.
+_HEADLINES = (
+    "tests_started",
+    "tests_completed",
+    "most_attempted_test_id",
+    "peak_submission_hour",
+    "active_sessions",
+    "expired_sessions",
+    "avg_score",
+)
+
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Write the data behind the four tabs and return the headline row."""
     env = Environment.trial(spark, data_dir)
-    return refresh_tabs(env.warehouse, env.sources(), as_of)
+    return refresh_tabs(env.warehouse, env.sources(), as_of).select(*_HEADLINES)
+
+
+def publish_tab_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Store every key figure of the four tabs, and return those that the headline row lacks."""
+    env = Environment.trial(spark, data_dir)
+    return Refresh(env.warehouse, env.sources(), as_of).store_key_figures().drop(*_HEADLINES)
+
+
+def serve_filtered_tabs(
+    spark: SparkSession, data_dir: str, views: Mapping[str, filters.DashboardFilter] = TAB_VIEWS
+) -> DataFrame:
+    """Store the accuracy chart and the test overview once, and answer each saved view from what is stored."""
+    env = Environment.trial(spark, data_dir)
+    Refresh(env.warehouse, env.sources(), AS_OF).store_results()
+    tabs = stack(TABS[tab](env.warehouse, views).withColumn("tab", F.lit(tab)) for tab in ("accuracy", "tests"))
+    return tabs.select("view_name", "tab", "answer_date", "test_id", "row_count", "score", "avg_time_spent")
 
 
 def filtered_dashboard_views(
@@ -32,14 +61,14 @@ def dashboard_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Questions, attempts, revisits and mean accuracy for every combination of test title and difficulty."""
+    """The question tab's totals and headlines for every combination of test title and difficulty."""
     sources = Sources.parquet(spark, data_dir)
-    insights = question_stats.question_insights(interactions_of(sources))
-    return filters.question_cube(filters.filterable_questions(insights, sources.questions, sources.tests))
+    figures = question_stats.question_figures(interactions_of(sources))
+    return filters.question_cube(filters.filterable_questions(figures, sources.questions, sources.tests))
 
 
 def session_filter_cube(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Sessions, abandoned ones and mean duration for every combination of day, test title and status."""
+    """The session tab's counts and mean duration for every combination of day, test title and status."""
     sources = Sources.parquet(spark, data_dir)
     tables = (sources.sessions, sources.tests, sources.submissions, sources.answers)
     return filters.session_cube(sessions.filterable_sessions(*tables, as_of))

@@ -1,10 +1,14 @@
 """The platform's key figures."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.jobs import facts
+from scorelake.jobs.environment import Environment
+from scorelake.jobs.kpis import KPIS, answer_kpis
 from scorelake.operators import overview, sessions, students, submissions
 from scorelake.operators.question_stats import question_figures, top_questions
 from scorelake.plans.defaults import AS_OF
@@ -71,3 +75,11 @@ def kpi_most_revisited_questions(spark: SparkSession, data_dir: str) -> DataFram
 def kpi_top_revisit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten questions that drew the most repeat answers."""
     return top_questions(interactions_of(Sources.parquet(spark, data_dir)), "revisit_count", "total_attempts")
+
+
+def serve_kpis_from_facts(spark: SparkSession, data_dir: str, names: Iterable[str] = KPIS) -> DataFrame:
+    """Store the question fact and the submission funnel, and answer the named key figures from those alone."""
+    env = Environment.trial(spark, data_dir)
+    facts.build_interactions(env.warehouse, env.sources())
+    facts.rebuild_submission_funnel(env.warehouse, env.sources())
+    return answer_kpis(env, names)

@@ -32,12 +32,16 @@ def test_ingested_answers_and_sessions_reach_the_facts_and_the_dashboard(spark,
         ("load", *MORNING),
         ("compact", "test_summary_fact"),
         ("reconcile",),
-        ("refresh", "--as-of", "2024-05-06T12:00"),
+        ("refresh", "--from-facts", "--as-of", "2024-05-06T12:00"),
+        ("tab", "tests", "--student-id", 5, "--first-day", "2024-05-06", "--output", tmp_path / "tab"),
+        ("kpis", "--kpi", "most_correct", "--output", tmp_path / "kpis"),
         ("sql", statement, "--output", tmp_path / "scores"),
     ]
     assert [run(*command) for command in commands] == [0] * len(commands)
 
     assert rows_of(spark.read.parquet(str(tmp_path / "scores"))) == [(1, 0.0), (5, 1.0)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "tab"))) == [(1, 1, 1.0, 0.0)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "kpis"))) == [("most_correct", None, None, 1, 50.0)]
     assert platform.stored(schemas.REJECTED_LINES, "line_no", "line") == [(3, "junk")]
     assert platform.stored(schemas.DASHBOARD_HEADLINES, "tests_started", "avg_score") == [(4, 0.5)]
 

@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from scorelake import schemas
-from scorelake.jobs.dashboard import refresh_tabs
+from scorelake.jobs.dashboard import TABS, IncompleteFacts, refresh_tabs
 from scorelake.jobs.loads import run_loads
 from scorelake.operators.filters import DashboardFilter
-from tests.support import answer, at, rows_of
+from scorelake.plans import dashboard, questions, sessions
+from tests.support import answer, at, frame, rows_of
 
 
 def test_a_refresh_replaces_every_tab_and_shows_what_the_loads_have_stored(platform, warehouse):
@@ -17,16 +18,64 @@ def test_a_refresh_replaces_every_tab_and_shows_what_the_loads_have_stored(platf
 
     platform.add(answers=[answer(2, "10:01")], submissions=[(1, 1, 1, at("10:02"), "completed")])
     run_loads(platform.env, now=at("11:00"))
-    refresh_tabs(warehouse, platform.env.sources(), at("11:45"))
+    refresh_tabs(warehouse, platform.env.sources(), at("11:45"), from_facts=True)
 
-    assert platform.stored(schemas.DASHBOARD_HEADLINES) == [(3, 1, 1, 10, 2, 1, 0.5)]
-    assert platform.stored(schemas.DASHBOARD_ACCURACY, "student_id", "accuracy_percent") == [(None, 50.0), (1, 50.0)]
-    assert platform.stored(schemas.DASHBOARD_TESTS) == [(1, "Fractions", 2, 1, 1, 0.5, 60.0)]
-    assert platform.stored(schemas.DASHBOARD_QUESTIONS) == [(1, 1, "Fractions", 1, 100.0, 1, 60.0, "easy")]
+    (figures,) = platform.stored(schemas.DASHBOARD_HEADLINES)
+    assert figures == (3, 1, 1, 10, 2, 1, 0.5, 100.0, 0, 1920.0, 1, 1, 1, 1, 1, 100.0, 0, 1860.0)
+    assert platform.stored(schemas.DASHBOARD_ACCURACY) == [(1, 1, "Fractions", date(2024, 5, 6), 2, 1)]
+    assert platform.stored(schemas.DASHBOARD_TESTS) == [(1, "Fractions", 2, 1, 1, 0.5, 60.0, 100.0, True, True)]
+    assert platform.stored(schemas.DASHBOARD_QUESTIONS) == [(1, 1, "Fractions", 1, 100.0, 1, 60.0, "easy", "untagged")]
     statuses = platform.stored(schemas.DASHBOARD_SESSIONS, "session_id", "status")
     assert statuses == [(1, "expired"), (2, "active"), (3, "active")]
 
 
+def test_facts_of_one_hour_are_refused_and_never_taken_for_all(platform, warehouse):
+    platform.add(answers=[answer(1, "09:00", "C"), answer(2, "10:01")])
+    run_loads(platform.env, now=at("11:00"))
+    with pytest.raises(IncompleteFacts, match="2024-05-06 09:00"):
+        refresh_tabs(warehouse, platform.env.sources(), at("11:30"), from_facts=True)
+    assert refresh_tabs(warehouse, platform.env.sources(), at("11:30")).first().avg_score == 0.5
+
+
+def test_each_filter_of_a_stored_tab_removes_rows(spark, platform, warehouse):
+    platform.add(
+        tests=[(2, 1, "Verbs", None, None)],
+        questions=[(3, 2, 1, None, None, "B")],
+        sessions=[(4, 2, 2, at("09:00", day=7), at("10:00", day=7), None)],
+        answers=[answer(1, "10:00"), answer(2, "09:30", student=2, test=2, question=3, session=4, day=7)],
+        submissions=[(1, 1, 1, None, "completed")],
+    )
+    warehouse[schemas.QUESTION_TAGS].replace(frame(spark, schemas.QUESTION_TAGS, [(3, "grammar")]))
+    refresh_tabs(warehouse, platform.env.sources(), at("09:45", day=7))
+
+    dated = {"first_day": date(2024, 5, 7), "title": "Verbs"}
+    filters = {
+        "accuracy": dated | {"student_id": 2},
+        "tests": dated | {"student_id": 2, "completion": "incomplete"},
+        "questions": {"title": "Verbs", "question_id": 3, "difficulty": "hard", "topic": "grammar"},
+        "sessions": dated | {"session_status": "active"},
+    }
+    for tab, settings in filters.items():
+        views = {name: DashboardFilter(**{name: value}) for name, value in settings.items()}
+        counts = dict(TABS[tab](warehouse, views | {"all": DashboardFilter()}).groupBy("view_name").count().collect())
+        assert counts.pop("all") > 1
+        assert counts == dict.fromkeys(views, 1)
+
+
+def test_the_cubes_without_a_filter_show_the_figures_of_their_tabs(spark, odd_dir):
+    def only_row(rows):
+        (row,) = rows.collect()
+        return row.asDict()
+
+    shown = only_row(questions.question_headlines(spark, odd_dir))
+    for query in (sessions.session_counts, sessions.average_session_duration):
+        shown |= only_row(query(spark, odd_dir).where("scope = 'all'").drop("scope", "test_id", "timed_sessions"))
+    totals = only_row(dashboard.question_filter_cube(spark, odd_dir).where("rolled_up = 3"))
+    totals |= only_row(dashboard.session_filter_cube(spark, odd_dir).where("rolled_up = 7"))
+    assert totals["sessions"] == shown.pop("total_sessions")
+    assert {name: totals[name] for name in shown} == pytest.approx(shown, rel=1e-12)
+
+
 @pytest.mark.parametrize(
     ("setting", "passing"),
     [

@@ -37,6 +37,10 @@ STATEMENTS = {
     loads.run_all_fact_loads: statement("load_report", TERM),
     loads.resume_after_failed_runs: statement("resumed_interactions", until=AS_OF),
     loads.merge_late_answers: statement("interactions_with_late_answers"),
+    loads.load_with_look_back: statement("facts_after_look_back"),
+    loads.refresh_summaries_on_submission: statement("summaries_after_submissions"),
+    loads.repair_missed_windows: statement("repaired_gaps"),
+    loads.regrade_corrected_keys: statement("regraded_attempts"),
     loads.build_submission_funnel_fact: statement("submission_funnel"),
     loads.build_test_accuracy_fact: statement("accuracy_fact"),
     operations.upsert_run_metadata: statement("run_metadata"),
@@ -57,7 +61,10 @@ STATEMENTS = {
     kpis.kpi_most_incorrect_questions: statement("most_incorrect_questions"),
     kpis.kpi_most_revisited_questions: statement("most_revisited_questions"),
     kpis.kpi_top_revisit_counts: statement("most_repeated_questions"),
+    kpis.serve_kpis_from_facts: statement("named_figures"),
     dashboard.refresh_dashboard: statement("headline_figures"),
+    dashboard.publish_tab_kpis: statement("tab_figures"),
+    dashboard.serve_filtered_tabs: statement("filtered_tabs"),
     dashboard.filtered_dashboard_views: statement("saved_views"),
     dashboard.dashboard_filter_cube: statement("filter_cube"),
     dashboard.question_filter_cube: statement("question_filter_cube"),
