@@ -4,6 +4,9 @@ The search goes by seed and extend. An item's *seeds* are its word n-grams that
 about by chance, given how common their words are in the corpus. This rarity does not suffer when an
 item has leaked into very many documents. Seeds are joined to the documents' n-grams, and the passages
 around the hits are aligned with the item, word by word, by Smith and Waterman's method.
+
+The corpus is read twice, to count words and to find seeds. Both times a Bloom filter of the benchmark
+thins it out where it is read, so only the few documents with a seed are ever shuffled.
 """
 
 import numpy as np
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.llm.arrays import merge_spans
+from scorelake.llm.bloom import BloomFilter
 from scorelake.llm.tasks import Batches, batch_of, ids_and_texts, list_column, with_findings
 from scorelake.llm.texts import Texts, Words, ngram_hashes, small_batches
 from scorelake.operators.joins import lookup
@@ -19,12 +23,8 @@ from scorelake.session import write_scratch_table
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# The hashes of this many benchmark words take about 100 MB as a hash table. Beyond it, joins shuffle.
-BROADCAST_WORDS = 2_000_000
-
 # An item of common words still gets its rarest n-grams as seeds.
 _LEAST_SEEDS = 4
-_COUNTED_SLICES = 32
 
 _ALIGNMENTS = "doc_id long, item_id long, item_words long, points long, start long, end long"
 
@@ -59,20 +59,22 @@ def find_contamination(
     """
     texts = ids_and_texts(docs)
     items = ids_and_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
-    items = _with_ngrams(items, words=1, grams=seed_words).where(F.size("grams") > 0)
-    items = write_scratch_table(items.withColumnRenamed("doc_id", "item_id").withColumn("item", F.xxhash64("*")))
-    few = (items.agg(F.sum(F.size("words"))).first()[0] or 0) <= BROADCAST_WORDS
-    seeds = write_scratch_table(_rare_seeds(items, _word_shares(texts, items, few), seed_words, max_chance))
-
-    grams = _with_ngrams(texts, grams=seed_words).select("doc_id", F.posexplode("grams").alias("place", "gram"))
-    hits = lookup(_among(grams, seeds.select("gram"), few), seeds, "gram")
-    seeded = hits.groupBy("doc_id", "item", "seeds").agg(
-        F.collect_set(F.col("place") - F.col("item_place")).alias("diagonals"),
-        (F.min("item_place") < F.max("item_place")).alias("two_seeds"),
+    items = write_scratch_table(_hashed_items(items, seed_words).withColumn("item", F.xxhash64("item_id", "words")))
+    seeds = write_scratch_table(_rare_seeds(items, _word_shares(texts, items), seed_words, max_chance))
+    suspects = write_scratch_table(_suspects(texts, seeds, seed_words))
+
+    grams = suspects.select("doc_id", F.inline(F.arrays_zip("places", "grams")).alias("place", "gram"))
+    seeded = (
+        lookup(grams, seeds, "gram")
+        .groupBy("doc_id", "item", "seeds")
+        .agg(
+            F.collect_set(F.col("place") - F.col("item_place")).alias("diagonals"),
+            (F.min("item_place") < F.max("item_place")).alias("two_seeds"),
+        )
     )
-    candidates = lookup(seeded.where("two_seeds OR seeds = 1"), items, "item")
-    candidates = candidates.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "words", "diagonals")).alias("items"))
-    aligned = texts.join(write_scratch_table(candidates), "doc_id").mapInArrow(_align_batches, _ALIGNMENTS)
+    candidates = lookup(seeded.where("two_seeds OR seeds = 1"), items, "item").groupBy("doc_id")
+    candidates = candidates.agg(F.collect_list(F.struct("item_id", "words", "diagonals")).alias("items"))
+    aligned = suspects.select("doc_id", "text").join(candidates, "doc_id").mapInArrow(_align_batches, _ALIGNMENTS)
 
     length = F.col("item_words")
     needed = F.least(F.greatest(min_score * length, F.least(length, F.lit(min_words))), F.lit(sure_words))
@@ -112,58 +114,57 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return int(best[end] >> 32), int(best[end] & 0xFFFFFFFF), end
 
 
-def _with_ngrams(texts: DataFrame, **widths: int) -> DataFrame:
-    """``doc_id``, and under each given name the hashes of the text's n-grams of that width."""
+def _hashed_items(items: DataFrame, seed_words: int) -> DataFrame:
+    """The hashes of the ``words`` and ``grams`` of each item that is long enough."""
 
-    def hash_batches(batches: Batches) -> Batches:
+    def hash_items(batches: Batches) -> Batches:
         for batch in small_batches(batches):
             words = Words.normalised(Texts.of(batch["text"]))
             hashes = words.hashes()
-            grams = {name: list_column(*ngram_hashes(hashes, words.offsets, width)) for name, width in widths.items()}
-            yield batch_of(doc_id=batch["doc_id"], **grams)
+            grams = list_column(*ngram_hashes(hashes, words.offsets, seed_words))
+            yield batch_of(item_id=batch["doc_id"], words=list_column(hashes, words.offsets), grams=grams)
 
-    return texts.mapInArrow(hash_batches, ", ".join(["doc_id long", *(f"{name} array<long>" for name in widths)]))
+    return items.mapInArrow(hash_items, "item_id long, words array<long>, grams array<long>").where("size(grams) > 0")
 
 
-def _among(rows: DataFrame, hashes: DataFrame, few: bool) -> DataFrame:
-    """The rows that have one of the benchmark's ``hashes``, which are broadcast if they are ``few``."""
-    return lookup(rows, F.broadcast(hashes.distinct()) if few else hashes.distinct(), hashes.columns, "left_semi")
-
-
-def _word_shares(texts: DataFrame, items: DataFrame, few: bool) -> DataFrame:
+def _word_shares(texts: DataFrame, items: DataFrame) -> DataFrame:
     """The ``share`` of the corpus that each ``word`` of the benchmark makes up, if it occurs at all."""
-    # The hash 0 stands for all words together.
-    wanted = items.select(F.explode(F.array_append("words", F.lit(0).cast("long"))).alias("word"))
-    counts = _among(texts.mapInArrow(_count_words, "word long, count long"), wanted, few)
-    counts = write_scratch_table(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    total = counts.agg(F.max("count")).first()[0] or 1
-    return counts.select("word", (F.col("count") / total).alias("share"))
+    wanted = BloomFilter.of(items.select(F.explode("words")))
 
+    def count_words(batches: Batches) -> Batches:
+        for batch in small_batches(batches):
+            words, counts = np.unique(Words.normalised(Texts.of(batch["text"])).hashes(), return_counts=True)
+            passing = wanted.passing(words.view(np.int64))
+            yield batch_of(word=words[passing], count=counts[passing])
+            yield batch_of(word=pa.nulls(1, pa.int64()), count=counts.sum(keepdims=True))
 
-def _count_words(batches: Batches) -> Batches:
-    held: list[np.ndarray] = []
-    for batch in small_batches(batches):
-        held.append(_hashed_words(Words.normalised(Texts.of(batch["text"]))))
-        if len(held) == _COUNTED_SLICES:
-            yield _counted(held)
-            held = []
-    if held:
-        yield _counted(held)
+    counts = texts.mapInArrow(count_words, "word long, count long")
+    counts = write_scratch_table(counts.groupBy("word").agg(F.sum("count").alias("count")))
+    all_words = counts.where("word IS NULL").agg(F.sum("count")).first()[0] or 1
+    return counts.select("word", (F.col("count") / all_words).alias("share"))
 
 
-def _counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
-    words, counts = np.unique(np.concatenate(hashes), return_counts=True)
-    return batch_of(word=np.append(words, 0), count=np.append(counts, counts.sum()))
+def _suspects(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+    """The documents that may hold a seed, with those of their ``grams`` and the ``places`` of these."""
+    wanted = BloomFilter.of(seeds.select("gram"))
 
+    def sift(batches: Batches) -> Batches:
+        for batch in small_batches(batches):
+            words = Words.normalised(Texts.of(batch["text"]))
+            grams, offsets = ngram_hashes(words.hashes(), words.offsets, seed_words)
+            hits = wanted.passing(grams.view(np.int64))
+            hit_offsets = np.searchsorted(hits, offsets)
+            counts = np.diff(hit_offsets)
+            found = batch.append_column("places", list_column(hits - np.repeat(offsets[:-1], counts), hit_offsets))
+            yield found.append_column("grams", list_column(grams[hits], hit_offsets)).filter(counts > 0)
 
-def _hashed_words(words: Words) -> np.ndarray:
-    return ngram_hashes(words.hashes(), words.offsets, 1)[0].view(np.int64)
+    return texts.mapInArrow(sift, "doc_id long, text string, places array<long>, grams array<long>")
 
 
 def _rare_seeds(items: DataFrame, shares: DataFrame, seed_words: int, max_chance: float) -> DataFrame:
     """Each item's seeds: ``gram``, its ``item_place``, and how many ``seeds`` the item has."""
     placed = items.select("item", F.posexplode(F.arrays_zip("words", "grams")).alias("item_place", "hashes"))
-    words = placed.select("item", "item_place", F.col("hashes.words").alias("word"), F.col("hashes.grams").alias("gram"))
+    words = placed.select("item", "item_place", "hashes.*").withColumnsRenamed({"words": "word", "grams": "gram"})
 
     item = Window.partitionBy("item")
     chance = F.product(F.zeroifnull("share")).over(item.orderBy("item_place").rowsBetween(0, seed_words - 1))
@@ -177,7 +178,7 @@ def _align_batches(batches: Batches) -> Batches:
     for batch in small_batches(batches):
         texts = Texts.of(batch["text"])
         words = Words.normalised(texts)
-        hashes, found = _hashed_words(words), []
+        hashes, found = words.hashes().view(np.int64), []
         for row, items in enumerate(batch["items"]):
             first, last = words.offsets[row : row + 2]
             for item in items.as_py():
