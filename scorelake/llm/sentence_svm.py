@@ -27,7 +27,7 @@ _TOXIC_SENTENCES, _CLEAN_SENTENCES = 2000, 1200
 # Between fits, only the words that are most like the landmarks are valued.
 _NEARBY_WORDS = 30_000
 
-_MACHINE_COST, _SIGMOID_COST = 2.0, 10.0
+_MACHINE_COST, _SIGMOID_COST = 4.0, 10.0
 _NEWTON_STEPS = 25
 
 
@@ -147,11 +147,13 @@ def _fit_machine(
 def _witnesses(sentences: Sentences, toxic: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """The sentences to label toxic: a toxic text's worst, and those not far below the worst of most toxic texts.
 
-    Each must stand out from nearly all clean sentences, so a text that was labelled by mistake gives none.
+    Each must stand out from nearly all clean sentences, and come near to those of the other toxic
+    texts. A text that was labelled by mistake then gives none.
     """
     owners, highest = sentences.owners(), sentences.highest(sums)
-    suspicious = sums >= np.minimum(highest, 0.4 * np.quantile(highest[toxic], 0.25))[owners]
-    return np.flatnonzero(toxic[owners] & suspicious & (sums >= np.quantile(sums[~toxic[owners]], 0.995)))
+    usual = np.quantile(highest[toxic], 0.25)
+    bars = np.maximum(np.clip(highest, 0.2 * usual, 0.4 * usual), np.quantile(sums[~toxic[owners]], 0.995))
+    return np.flatnonzero(toxic[owners] & (sums >= bars[owners]))
 
 
 @dataclass(frozen=True)
@@ -177,19 +179,21 @@ class _Examples:
 def _examples(
     sentences: Sentences, toxic: np.ndarray, clean: np.ndarray, word_values: np.ndarray, random: np.random.Generator
 ) -> _Examples:
-    """The given sentences, and each toxic one again with a letter slipped into its worst word."""
-    chosen = np.concatenate([toxic, toxic, clean])
+    """The given sentences, and for each toxic one its worst word alone, with a letter slipped into it."""
+    chosen = np.concatenate([clean, toxic])
     lengths = np.diff(sentences.word_offsets)[chosen]
     words, offsets = sentences.words[ranges(sentences.word_offsets[chosen], lengths)], offsets_of(lengths)
-    vocabulary = sentences.vocabulary.tolist()
-    for example in np.flatnonzero(lengths[: len(toxic)]):
-        own = words[offsets[example] : offsets[example + 1]]
-        worst = np.argmax(word_values[own])
-        letters = list(vocabulary[own[worst]].decode(errors="replace"))
+    disguised = []
+    for own in filter(len, np.split(words, offsets[len(clean) : -1])[1:]):
+        letters = list(sentences.vocabulary[own[np.argmax(word_values[own])]].decode(errors="replace"))
         letters.insert(random.integers(1, len(letters) + 1), chr(random.integers(ord("a"), ord("z") + 1)))
-        own[worst] = len(vocabulary)
-        vocabulary.append("".join(letters).encode())
-    return _Examples(vocabulary, words, lengths, np.arange(len(chosen)) < 2 * len(toxic))
+        disguised.append("".join(letters).encode())
+    return _Examples(
+        [*sentences.vocabulary, *disguised],
+        np.append(words, len(sentences.vocabulary) + np.arange(len(disguised))),
+        np.append(lengths, np.ones(len(disguised), int)),
+        np.arange(len(chosen) + len(disguised)) >= len(clean),
+    )
 
 
 def _suspicion(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:

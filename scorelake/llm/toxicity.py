@@ -68,6 +68,6 @@ def score_toxicity(docs: DataFrame, model: SentenceSvm) -> DataFrame:
             for part in text_slices(column, _SCORED_BYTES):
                 sentences = Sentences.of(column[part])
                 scores.append(model.scores(sentences, np.array(known.get(sentences.vocabulary, model.word_values))))
-            yield pa.array(np.concatenate(scores).round(12))
+            yield pa.array(np.concatenate(scores).round(9))
 
     return docs.withColumn("score", toxicity("text"))
