@@ -162,7 +162,8 @@ def _with_texts(lines: DataFrame, texts: DataFrame) -> DataFrame:
     def fetch(batches: Batches) -> Batches:
         for batch in small_batches(batches):
             found, wanted = _Lines.of(batch), pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
-            owners, starts = batch["wanted"].value_parent_indices().to_numpy(), wanted["first"].field("start").to_numpy()
+            owners = batch["wanted"].value_parent_indices().to_numpy()
+            starts = wanted["first"].field("start").to_numpy()
             places = np.searchsorted(found.owners << 32 | found.original_starts, owners << 32 | starts)
             fetched = [found.text(place) if place < len(found.starts) else "" for place in places]
             yield wanted.append_column("line", pa.array(fetched, pa.string()))

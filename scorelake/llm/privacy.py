@@ -9,8 +9,6 @@ without the entity. Terms that disclose too large a share are generalised or rem
 Everything here is a built-in function of Spark; no Python runs on the executors.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -31,6 +31,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from. A third is held out, to measure them by."""
+    return read_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens; one row per piece, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
@@ -39,12 +44,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity. A third of the labels is held out, to measure the model by."""
+    """Score every document for toxicity, and tell whether its label was held out from the model."""
     docs = read_table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    model = train_toxicity_model(docs, training_labels(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    return score_toxicity(docs, model).select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +112,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cuts_report(remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text")))
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def _cuts_report(cut: DataFrame, size: str = "n_chars") -> DataFrame:
     kept = F.coalesce("text", F.lit("").cast(cut.schema["text"].dataType))
     return cut.select(
@@ -116,7 +124,7 @@ def _cuts_report(cut: DataFrame, size: str = "n_chars") -> DataFrame:
         removed_length().alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2(kept, 256).alias("kept_sha256"),
-        F.concat_ws(",", F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))).alias("spans"),
+        _as_text(F.col("removed"), "start", "end").alias("spans"),
     )
 
 
@@ -125,5 +133,8 @@ def _spans_of(kind: str) -> Column:
 
 
 def _spans_as_text(*kinds: str) -> Column:
-    spans = F.concat(*map(_spans_of, kinds))
-    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+    return _as_text(F.concat(*map(_spans_of, kinds)), "kind", "start", "end")
+
+
+def _as_text(spans: Column, *fields: str) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields))))

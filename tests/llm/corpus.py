@@ -32,7 +32,8 @@ class Prose:
     def __init__(self, seed: int, vocabulary: int = 3000) -> None:
         self.random = random.Random(seed)
         syllables = [first + second for first in "bdfgklmnprstvz" for second in ("a", "e", "o", "u", "é", "ei")]
-        self.vocabulary = ["".join(self.random.choices(syllables, k=self.random.randint(1, 4))) for _ in range(vocabulary)]
+        spellings = (self.random.choices(syllables, k=self.random.randint(1, 4)) for _ in range(vocabulary))
+        self.vocabulary = list(map("".join, spellings))
 
     def words(self, count: int) -> list[str]:
         """Words whose frequency falls with their place in the vocabulary."""

@@ -45,7 +45,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, width, percent):
 def test_a_pair_exactly_on_the_threshold_links(spark):
     words = [f"w{number}" for number in range(30)]
     texts = [" ".join(words[:12]), " ".join(words[:11]), " ".join(words[12:23]), " ".join(words[12:22])]
-    assert [row.component_id for row in by_id(near_duplicate_groups(documents(spark, texts), width=3, percent=90))] == [0, 0, 2, 3]
+    groups = near_duplicate_groups(documents(spark, texts), width=3, percent=90)
+    assert [row.component_id for row in by_id(groups)] == [0, 0, 2, 3]
 
 
 def test_a_family_that_fills_many_tiles_loses_no_link(spark, monkeypatch):

@@ -60,7 +60,7 @@ def test_the_kept_lines_are_those_of_comparing_all_pairs(spark, monkeypatch, cro
 
 def test_case_and_signs_are_ignored_and_offsets_count_code_points(spark):
     rows = by_id(remove_repeated_lines(documents(spark, ["Süß, oder?\n---", "😀 new\nSÜß  “oder”\n---"])))
-    assert [(row.text, list(map(tuple, row.removed))) for row in rows] == [("Süß, oder?\n---", []), ("😀 new\n---", [(6, 18)])]
+    assert [(row.text, row.removed) for row in rows] == [("Süß, oder?\n---", []), ("😀 new\n---", [(6, 18)])]
 
 
 def test_fingerprints_that_differ_in_eight_bits_are_always_candidates():

@@ -1,4 +1,4 @@
-"""What every operator and stage does with empty tables, nulls, repeated rows and columns of clashing names."""
+"""What every operator does with empty tables, nulls, repeated rows and columns of clashing names."""
 
 from collections import Counter
 
@@ -24,7 +24,8 @@ def toxicity(docs):
 
 
 def contamination(docs):
-    return flag_contaminated(docs, find_contamination(docs, docs.where("doc_id < 5").withColumnRenamed("doc_id", "item_id")))
+    benchmark = docs.where("doc_id < 5 OR doc_id IS NULL").withColumnRenamed("doc_id", "item_id")
+    return flag_contaminated(docs, find_contamination(docs, benchmark))
 
 
 def search(docs):

@@ -9,22 +9,32 @@ from scorelake.llm.suffixes import multikey_quicksort, remove_repeated_strings
 from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents
 
 
-def assert_equals_counting_every_window(spark, texts, length):
+def repeated_bytes(texts, length):
+    """Each text's bytes, and which of them lie in a window that is counted twice."""
     encoded = [(text or "").encode() for text in texts]
     counts = Counter(data[start : start + length] for data in encoded for start in range(len(data) - length + 1))
-    for data, row in zip(encoded, by_id(remove_repeated_strings(documents(spark, texts), length=length)), strict=True):
+    for data in encoded:
         covered = np.zeros(len(data), bool)
         for start in range(len(data) - length + 1):
-            covered[start : start + length] |= counts[data[start : start + length]] > 1
-        assert bytes(row.text or b"") == np.frombuffer(data, np.uint8)[~covered].tobytes()
+            if counts[data[start : start + length]] > 1:
+                covered[start : start + length] = True
+        yield np.frombuffer(data, np.uint8), covered
+
+
+def assert_equals_counting_every_window(spark, texts, length):
+    rows = by_id(remove_repeated_strings(documents(spark, texts), length=length))
+    for row, (data, covered) in zip(rows, repeated_bytes(texts, length), strict=True):
+        assert bytes(row.text or b"") == data[~covered].tobytes()
         assert [end - start for start, end in row.removed] == [len(list(run)) for cut, run in groupby(covered) if cut]
 
 
 def test_repeats_of_any_length_and_place_are_cut_exactly(spark):
     prose = Prose(3)
     passage, original = "".join(prose.random.choices("abcdefgh", k=700)), prose.text(12)
-    pasted = [f"{prose.line(2)}{mark}{passage[start:end]}{mark}" for start, end in ((0, 199), (200, 400), (450, 651)) for mark in "<>"]
-    periodic = ["a" * 199, "b" * 200, "c" * 201, "d" * 70_000, "xy" * 100 + "x", prose.sentence(9) * 30, prose.line(3) * 3]
+    parts = (passage[:199], passage[200:400], passage[450:651])
+    pasted = [f"{prose.line(2)}{mark}{part}{mark}" for part in parts for mark in "<>"]
+    periodic = ["a" * 199, "b" * 200, "c" * 201, "d" * 70_000, "xy" * 100 + "x"]
+    periodic += [prose.sentence(9) * 30, prose.line(3) * 3]
     halves = [passage[:150][::-1], passage[150:300][::-1], passage[:150][::-1] + "\n" + passage[150:300][::-1]]
     copies = [original, original, prose.edited(original, 5), prose.text(500)]
     assert_equals_counting_every_window(spark, [*ODD_TEXTS, *pasted, *periodic, *halves, *copies], 200)

@@ -43,7 +43,8 @@ def test_insults_are_learned_from_whole_documents_and_found_in_disguise(spark):
 
     disguises = ["NITWIT!", "n.i.t.w.i.t", "h a l f w i t", "numb*skull", "blockxhead", "numbskulll", "blockhed"]
     toxic = [*map(text_with, disguises), f"{prose.text(2000)} nitwit blockhead numbskull"]
-    scores = [row.score for row in by_id(score_toxicity(documents(spark, [*toxic, *ODD_TEXTS, prose.text(2000)]), model))]
+    scored = score_toxicity(documents(spark, [*toxic, *ODD_TEXTS, prose.text(2000)]), model)
+    scores = [row.score for row in by_id(scored)]
     assert min(scores[: len(toxic)]) >= 0.7 > 0.1 > max(scores[len(toxic) :]) >= min(scores) >= 0
 
 
