@@ -59,9 +59,9 @@ def test_answers_are_aggregated_before_their_first_shuffle(spark, odd_dir, build
 
 def history(spark, count):
     """Answers of the weeks before, to tests whose ids lie between 1 and 1000."""
-    ids = ("id + 10 AS answer_id", "id AS student_id", "id % 900 + 50 AS test_id", "1L AS question_id", "1L AS session_id")
-    time = "TIMESTAMP_NTZ '2024-04-10 10:00:00' + make_dt_interval(id % 2) AS answered_at"
-    return spark.range(count).selectExpr(*ids, "'A' AS submitted_option", time)
+    time = "TIMESTAMP_NTZ '2024-04-10 10:00:00' + make_dt_interval(id % 2)"
+    values = spark.range(count).selectExpr("id + 10", "id", "id % 900 + 50", "1L", "1L", "'A'", time)
+    return values.toDF(*schemas.ANSWERS.columns)
 
 
 @pytest.mark.parametrize("job", ["load", "stream"])
