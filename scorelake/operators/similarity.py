@@ -4,6 +4,7 @@ A sheet is the set of wrong final answers that one student gave in one test. Rig
 nothing about copying, and neither do a few shared mistakes, so short sheets are ignored.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,8 @@ MIN_SIMILARITY = Fraction(4, 5)
 # Together these identify the content of a sheet within its test, by 128 bits of hash.
 _CONTENT = ("test_id", "hash_1", "hash_2")
 
+_BUCKET = ("test_id", "signature")
+
 # What is known of a sheet without reading it. Each mistake flips one of the 64 bits of ``parity``.
 _OUTLINE = ("length", "parity")
 
@@ -31,6 +34,12 @@ _OUTLINE = ("length", "parity")
 # Longer signatures match fewer strangers, but a long sheet would have too many of them.
 _LONGER_SIGNATURE_BELOW = (80, 40, 25)
 
+# The sheets under a signature that more than this many share are told apart by MinHash bands instead.
+CROWD = 256
+
+# The chance that the bands miss a pair which is only just similar enough.
+_MISSED = 0.01
+
 
 def matching_groups(interactions: DataFrame) -> DataFrame:
     """Group the students who are linked, directly or through others, by identical sheets.
@@ -52,7 +61,8 @@ def similar_sheets(interactions: DataFrame) -> DataFrame:
     """All pairs of takers of a test whose sheets have a Jaccard similarity of at least 0.8.
 
     Identical sheets are searched as one, and only sheets that share a signature are compared. The
-    search is exact: no pair is missed.
+    search is exact until a test has so many takers that signatures get crowded. Of the pairs that then
+    meet only in a crowd, 99% or more are found, and the work stays far below that of all pairs.
     """
     mistakes = checkpoint(_mistakes(interactions))
     sheets = checkpoint(_sheets(mistakes))
@@ -135,23 +145,50 @@ def _candidates(mistakes: DataFrame) -> DataFrame:
     Two sheets differ in at least as many mistakes as their lengths or their parity bits do. That
     rules out nearly all strangers within the join, before any pair is shuffled.
     """
-    signatures = checkpoint(_signatures(mistakes))
-    bucket = ["test_id", "signature"]
-    crowded = signatures.groupBy(bucket).count().where("count > 1")
-    contested = checkpoint(lookup(signatures, crowded, bucket, "left_semi").select(*bucket, "student_id", *_OUTLINE))
-    sides = (contested.toDF(*bucket, f"original_{side}", f"length_{side}", f"parity_{side}") for side in "ab")
+    contested = checkpoint(_buckets(mistakes).select(*_BUCKET, "student_id", *_OUTLINE))
+    sides = (contested.toDF(*_BUCKET, f"original_{side}", f"length_{side}", f"parity_{side}") for side in "ab")
 
     length_a, length_b = F.col("length_a"), F.col("length_b")
     differences = F.greatest(F.abs(length_a - length_b), F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))))
     may_be_similar = _similar_enough(length_a + length_b - differences, length_a + length_b + differences)
     return (
-        join_in_tiles(*sides, bucket)
+        join_in_tiles(*sides, _BUCKET)
         .where((F.col("original_a") < F.col("original_b")) & may_be_similar)
         .select("test_id", "original_a", "original_b", length_a, length_b)
         .distinct()
     )
 
 
+def _buckets(mistakes: DataFrame) -> DataFrame:
+    """Each sheet under the signatures that it shares: exact ones that few share, and bands in place of the others."""
+
+    def shared(signatures: DataFrame) -> DataFrame:
+        signatures = checkpoint(signatures)
+        return lookup(signatures, signatures.groupBy(*_BUCKET).count().where("count > 1"), _BUCKET)
+
+    exact = checkpoint(shared(_signatures(mistakes)))
+    crowded = exact.where(F.col("count") > CROWD).select(*ATTEMPT_KEY)
+    if crowded.isEmpty():
+        return exact
+    bands = _bands(lookup(mistakes, crowded.distinct(), ATTEMPT_KEY, "left_semi"))
+    return exact.where(F.col("count") <= CROWD).unionByName(shared(bands))
+
+
+def _bands(mistakes: DataFrame) -> DataFrame:
+    """MinHash signatures. A band gets one more row for each tripling of a test's sheets, and more bands make up."""
+    sheets = checkpoint(mistakes.groupBy(*ATTEMPT_KEY, *_OUTLINE).agg(F.collect_list("mistake").alias("mistakes")))
+    rows = F.ceil(F.log(3.0, F.count("*") + 1))
+    bands = F.ceil(math.log(_MISSED) / F.log1p(-F.pow(float(MIN_SIMILARITY), rows)))
+    shapes = sheets.groupBy("test_id").agg(rows.alias("rows"), bands.alias("bands"))
+
+    def least_hash(row: Column) -> Column:
+        return F.array_min(F.transform("mistakes", lambda mistake: F.xxhash64("band", row, mistake)))
+
+    banded = lookup(sheets, shapes, "test_id").withColumn("band", F.explode(F.sequence(F.lit(1), "bands")))
+    signature = F.xxhash64(F.transform(F.sequence(F.lit(1), "rows"), least_hash))
+    return banded.select(*ATTEMPT_KEY, *_OUTLINE, signature.alias("signature"))
+
+
 def _signatures(mistakes: DataFrame) -> DataFrame:
     """Hashes of a few rare mistakes each, such that any two similar sheets have one in common.
 

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from scorelake.operators import joins, sequences
+from scorelake.operators import joins, sequences, similarity
 from scorelake.operators.components import connected_components
 from scorelake.operators.similarity import matching_groups, similar_sheets
 from tests.support import in_order, rows_of
@@ -51,6 +51,28 @@ def test_every_similar_pair_is_found_whatever_the_length_of_the_sheets(spark, mo
     assert rows_of(similar_sheets(wrong_answers(spark, sheets))) == in_order(expected)
 
 
+def test_in_a_crowded_test_candidates_grow_far_slower_than_pairs_and_copies_are_still_found(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWD", 2)
+    buckets, compared = similarity._buckets, []
+
+    def counting(mistakes):
+        found = buckets(mistakes)
+        compared.append(found.selectExpr("sum(count - 1)").first()[0])
+        return found
+
+    monkeypatch.setattr(similarity, "_buckets", counting)
+    dice = random.Random(6)
+    for takers in (400, 3200):
+        sheets = [{question: dice.choice("BC") for question in dice.sample(range(20), 10)} for _ in range(takers)]
+        copies = [dict(list(sheet.items())[2:]) for sheet in sheets[:100]]
+        numbered = {(1, student): sheet for student, sheet in enumerate(sheets + copies)}
+        pairs = set(rows_of(similar_sheets(wrong_answers(spark, numbered)), "student_a", "student_b"))
+        assert len(pairs & {(student, takers + student) for student in range(100)}) >= 95
+
+    pair_growth = (3300 / 500) ** 2
+    assert compared[1] / compared[0] < pair_growth / 3
+
+
 def test_identical_sheets_link_students_across_tests(spark):
     sheet, other, short = (dict.fromkeys(range(length), option) for length, option in ((5, "B"), (5, "C"), (4, "B")))
     sheets = {(1, 7): sheet, (1, 8): sheet, (2, 8): other, (2, 3): other, (3, 1): sheet, (1, 4): short, (1, 5): short}
