@@ -18,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from scorelake.llm.arrays import count_in_lists, hash_lists, offsets_of, owners_of, pairs_in_runs, run_offsets, unite
@@ -140,12 +140,16 @@ def _matrix_rows(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Each chunk of documents sends its column sums out, gets the corpus's back, and orders its rows by them."""
     size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
     parts = tasks_for(texts.sparkSession, size, CHUNK_BYTES)
-    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(parts))).groupBy("chunk")
+
+    def task_per(key: str, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(parts, key).groupBy(key)
+
+    chunks = task_per("chunk", texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")))
     sums = chunks.applyInArrow(
-        lambda chunk: _sum_chunk(chunk, width, parts), "chunk long, range long, columns binary, sums binary"
+        lambda chunk: _sum_chunk(chunk, width, parts), "chunk int, range int, columns binary, sums binary"
     )
-    levels = sums.groupBy("range").applyInArrow(_sum_range, "chunk long, range long, levels binary")
-    return chunks.cogroup(levels.groupBy("chunk")).applyInArrow(
+    levels = task_per("range", sums).applyInArrow(_sum_range, "chunk int, range int, levels binary")
+    return chunks.cogroup(task_per("chunk", levels)).applyInArrow(
         lambda chunk, answers: _order_rows(chunk, answers, width, percent), _ROWS
     )
 
@@ -160,8 +164,8 @@ def _sum_chunk(chunk: pa.Table, width: int, parts: int) -> pa.Table:
     column_ranges = ((columns >> 32) * np.uint64(parts)) >> 32
     offsets = run_offsets(column_ranges)
     batch = batch_of(
-        chunk=np.full(len(offsets) - 1, chunk["chunk"][0].as_py()),
-        range=column_ranges[offsets[:-1]],
+        chunk=np.full(len(offsets) - 1, chunk["chunk"][0].as_py(), np.int32),
+        range=column_ranges[offsets[:-1]].astype(np.int32),
         columns=binary_column(columns.astype(np.uint32), offsets),
         sums=binary_column(np.minimum(sums, 255).astype(np.uint8), offsets),
     )
