@@ -6,6 +6,7 @@ edit distance. Verified pairs connect lines into groups, and each group keeps it
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -13,10 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.llm.arrays import hash_spans, offsets_of
+from scorelake.llm.arrays import hash_spans, offsets_of, run_offsets
 from scorelake.llm.cuts import cut_spans
 from scorelake.llm.edits import is_similar
-from scorelake.llm.simhash import BLOCK_PAIRS, BLOCKS, HALVES, block_value, candidate_pairs, fingerprints
+from scorelake.llm.simhash import (
+    BLOCK_PAIRS,
+    BLOCKS,
+    HALVES,
+    block_value,
+    candidates_among,
+    fingerprints,
+    may_have_candidate,
+)
 from scorelake.llm.tasks import Batches, batch_of, ids_and_texts, map_groups, numbers
 from scorelake.llm.texts import SPACE, Texts, Words, small_batches
 from scorelake.llm.tiles import connect_members
@@ -147,8 +156,7 @@ def _with_candidates(batch: pa.RecordBatch) -> pa.RecordBatch:
     """The lines that belong to a crowd or have a candidate in their bucket."""
     buckets, searched = numbers(batch, "bucket", "searched")
     wanted = batch["crowd"].is_valid().to_numpy(zero_copy_only=False)
-    for left, right in candidate_pairs(buckets, _fingerprints_in(batch), searched):
-        wanted[left] = wanted[right] = True
+    wanted |= may_have_candidate(buckets, _fingerprints_in(batch), searched)
     return batch_of(bucket=batch["crowd"].fill_null(batch["bucket"]), id=batch["id"]).filter(wanted)
 
 
@@ -183,14 +191,22 @@ def _connect(members: DataFrame, suspects: DataFrame, percent: int) -> DataFrame
 
 
 def _verify(batch: pa.RecordBatch, percent: int) -> pa.RecordBatch:
-    """Links that connect the similar candidates of each tile. Lines that are connected already aren't compared."""
+    """Links that connect the similar candidates of each tile.
+
+    Each group is grown from one line, and only lines that it has not reached yet are compared with
+    its members. A family of variants thus costs about one verification per line.
+    """
     tiles, ids = numbers(batch, "tile", "id")
-    lines, roots = batch["line"].to_pylist(), np.arange(len(batch))
-    firsts, ends = np.searchsorted(tiles, tiles), np.searchsorted(tiles, tiles, "right")
-    for left, right in candidate_pairs(tiles, _fingerprints_in(batch)):
-        apart = roots[left] != roots[right]
-        for one, other in zip(left[apart].tolist(), right[apart].tolist(), strict=True):
-            if roots[one] != roots[other] and is_similar(lines[one], lines[other], percent):
-                tile = roots[firsts[one] : ends[one]]
-                tile[tile == roots[other]] = roots[one]
+    lines, prints, roots = batch["line"].to_pylist(), _fingerprints_in(batch), np.arange(len(batch))
+    for first, end in pairwise(run_offsets(tiles)):
+        unreached, growing = np.arange(first, end), []
+        while len(unreached):
+            if not growing:
+                growing, unreached = [unreached[0]], unreached[1:]
+            line = growing.pop()
+            candidates = unreached[candidates_among(prints[:, unreached], prints[:, line])]
+            similar = [other for other in candidates if is_similar(lines[line], lines[other], percent)]
+            roots[similar] = roots[line]
+            growing += similar
+            unreached = unreached[roots[unreached] == unreached]
     return batch_of(line_a=ids, line_b=ids[roots]).filter(roots != np.arange(len(batch)))

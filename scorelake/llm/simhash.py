@@ -5,14 +5,13 @@ blocks and differ in at most :data:`MAX_DISTANCE` bits. Up to eight differing bi
 blocks whole; beyond that, most pairs still do.
 """
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scorelake.llm.arrays import GOLDEN, changes, eights, mix, offsets_of, pairs_in_runs, ranges
+from scorelake.llm.arrays import GOLDEN, changes, eights, mix, offsets_of, pairs_in_runs, ranges, run_offsets
 
 FEATURE_BYTES = 6
 MAX_DISTANCE = 22
@@ -23,6 +22,10 @@ HALVES = ("simhash_low", "simhash_high")
 BLOCKS = [(half, ((1 << 13) - 1 << shift) % 2**64) for half in range(2) for shift in range(0, 64, 13)]
 BLOCK_PAIRS = list(combinations(range(len(BLOCKS)), 2))
 
+_BLOCK_HALVES = [half for half, _ in BLOCKS]
+_BLOCK_BITS = np.array([[bits] for _, bits in BLOCKS], np.uint64)
+
+_COMPARED_ROWS = 1024
 _FEATURE_BITS = 40
 _EVERY_BYTE = np.uint64(0x0101010101010101)
 
@@ -47,26 +50,43 @@ def block_value(number: int) -> Column:
     return F.col(HALVES[half]).bitwiseAND(int(np.uint64(bits).view(np.int64)))
 
 
-def candidate_pairs(
-    groups: np.ndarray, prints: np.ndarray, searched: np.ndarray | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The candidate pairs of rows within each group, each under the first two blocks in which it agrees.
+def candidates_among(prints: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """The places of the fingerprints that are candidates for ``one``."""
+    differing = prints ^ one[:, None]
+    close = np.flatnonzero(_is_close(differing))
+    return close[_whole_blocks(differing[:, close]).sum(axis=0) >= 2]
+
+
+def may_have_candidate(groups: np.ndarray, prints: np.ndarray, searched: np.ndarray) -> np.ndarray:
+    """Whether each row meets a candidate of its group, under the first two blocks in which they agree.
 
     Bit ``n`` of a row's ``searched`` says whether to look for it under the ``n``-th of :data:`BLOCK_PAIRS`.
+    Where very many rows agree in two blocks, all of them count without being compared.
     """
-    blocks = np.stack([prints[half] & np.uint64(bits) for half, bits in BLOCKS])
+    blocks, found = prints[_BLOCK_HALVES] & _BLOCK_BITS, np.zeros(len(groups), bool)
     for number, (first, second) in enumerate(BLOCK_PAIRS):
-        rows = np.arange(len(groups)) if searched is None else np.flatnonzero(searched & (1 << number))
+        rows = np.flatnonzero(searched & (1 << number))
         keys = mix(mix(groups[rows].view(np.uint64) + blocks[first, rows]) + blocks[second, rows])
         order = np.argsort(keys)
-        rows = rows[order]
-        for left, right in pairs_in_runs(keys[order]):
-            left, right = rows[left], rows[right]
-            close = np.bitwise_count(prints[:, left] ^ prints[:, right]).sum(axis=0) <= MAX_DISTANCE
-            if close.any():
-                left, right = left[close], right[close]
-                new = (blocks[:second, left] == blocks[:second, right]).sum(axis=0) == 1
-                yield left[new], right[new]
+        sizes = np.diff(run_offsets(keys[order]))
+        in_crowd = np.repeat(sizes > _COMPARED_ROWS, sizes)
+        found[rows[order[in_crowd]]] = True
+
+        rows, keys = rows[order[~in_crowd]], keys[order[~in_crowd]]
+        for left, right in pairs_in_runs(keys):
+            differing = prints[:, rows[left]] ^ prints[:, rows[right]]
+            if len(close := np.flatnonzero(_is_close(differing))):
+                new = close[_whole_blocks(differing[:, close])[:second].sum(axis=0) == 1]
+                found[rows[left[new]]] = found[rows[right[new]]] = True
+    return found
+
+
+def _is_close(differing: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(differing).sum(axis=0) <= MAX_DISTANCE
+
+
+def _whole_blocks(differing: np.ndarray) -> np.ndarray:
+    return differing[_BLOCK_HALVES] & _BLOCK_BITS == 0
 
 
 def _majority(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from scorelake.llm import lines
 from scorelake.llm.arrays import offsets_of
 from scorelake.llm.edits import edit_distance, is_similar
 from scorelake.llm.lines import remove_repeated_lines
-from scorelake.llm.simhash import BLOCKS, MAX_DISTANCE, candidate_pairs, fingerprints
+from scorelake.llm.simhash import BLOCKS, MAX_DISTANCE, candidates_among, fingerprints, may_have_candidate
 from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, lowest_connected, normal_words
 
 
@@ -67,8 +67,12 @@ def test_fingerprints_that_differ_in_eight_bits_are_always_candidates():
     random = np.random.default_rng(0)
     prints = random.integers(2**64, size=(2, 500), dtype=np.uint64)
     flips = np.packbits(random.random((500, 128)).argsort(axis=1) < 8, axis=1).view(np.uint64).T
-    pairs = candidate_pairs(np.zeros(1000, np.int64), np.hstack([prints, prints ^ flips]))
-    assert sorted(np.concatenate([np.minimum(*pair) for pair in pairs])) == list(range(500))
+    assert all(candidates_among(prints ^ flips, prints[:, row]).tolist() == [row] for row in range(500))
+
+    # The last hundred have no partner, and the first has a crowd of them.
+    rows = np.hstack([prints, (prints ^ flips)[:, :400], np.tile(prints[:, :1], 50_000)])
+    found = may_have_candidate(np.zeros(rows.shape[1], np.int64), rows, searched=np.full(rows.shape[1], -1))
+    assert np.flatnonzero(~found).tolist() == list(range(400, 500))
 
 
 def test_a_typo_rarely_hides_a_line_of_forty_words():
