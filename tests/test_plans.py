@@ -12,7 +12,7 @@ from scorelake.operators.students import accuracy_over_time
 from scorelake.plans import dashboard, kpis, questions, sessions, students
 from scorelake.sources.tables import Sources
 from scorelake.streaming.facts import keep_interaction_fact
-from tests.support import answer, final_plan, frame, rows_read_by, settings
+from tests.support import answer, events_of, final_plan, frame, rows_read, settings
 
 
 @pytest.mark.parametrize(
@@ -57,6 +57,10 @@ def test_answers_are_aggregated_before_their_first_shuffle(spark, odd_dir, build
     assert "Aggregate" in above_scan.rpartition("Exchange")[2]
 
 
+def load_an_hour(platform):
+    run_loads(platform.env, "2024:05:06 10", "2024:05:06 11", loads=ANSWER_LOADS)
+
+
 def history(spark, count):
     """Answers of the weeks before, to tests whose ids lie between 1 and 1000."""
     time = "TIMESTAMP_NTZ '2024-04-10 10:00:00' + make_dt_interval(id % 2)"
@@ -74,14 +78,13 @@ def test_an_hour_skips_the_stored_history_of_other_tests(spark, platform, wareho
     frame(spark, schemas.ANSWERS, new).write.parquet(str(tmp_path / "answers"))
 
     jobs = {
-        "load": lambda: run_loads(platform.env, "2024:05:06 10", "2024:05:06 11", loads=ANSWER_LOADS),
+        "load": lambda: load_an_hour(platform),
         "stream": lambda: keep_interaction_fact(platform.env, Sources.landing(spark, str(tmp_path))).awaitTermination(),
     }
-    assert rows_read_by(spark, jobs[job]) < 200
+    assert 0 < rows_read(events_of(spark, jobs[job], tmp_path / "log")) < 200
     assert warehouse[schemas.INTERACTION_FACT].read().count() == 60_002
 
 
-def test_the_loads_scan_the_source_of_answers_once(spark, platform):
+def test_the_loads_scan_the_source_of_answers_once(spark, platform, tmp_path):
     platform.add(answers=[answer(0, "10:00"), *(answer(number, "08:00") for number in range(1, 5000))])
-    read = rows_read_by(spark, lambda: run_loads(platform.env, "2024:05:06 10", "2024:05:06 11", loads=ANSWER_LOADS))
-    assert 5000 <= read < 5200
+    assert 5000 <= rows_read(events_of(spark, lambda: load_an_hour(platform), tmp_path / "log")) < 5200
