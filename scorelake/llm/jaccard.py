@@ -14,7 +14,9 @@ Shingles are compared by 64-bit hashes.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +86,7 @@ class _Join:
     percent: int
 
     @classmethod
-    def of(cls, docs: DataFrame, width: int, percent: int) -> "_Join":
+    def of(cls, docs: DataFrame, width: int, percent: int) -> Self:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive and percent from 1 to 100")
         rows = write_scratch_table(_matrix_rows(ids_and_texts(docs), width, percent))
@@ -94,10 +96,10 @@ class _Join:
 
     def multiply(self, tiles: DataFrame, *, all_links: bool) -> DataFrame:
         """The links within each tile: all with their similarity, or only enough to connect the same rows."""
-        percent = self.percent
         shingles = self.rows.where("unshared IS NOT NULL").select(F.col("doc_id").alias("id"), "shingles")
-        schema = "doc_a long, doc_b long" + ", similarity double" * all_links
-        return map_groups(tiles.join(shingles, "id"), "tile", lambda batch: _link(batch, percent, all_links), schema)
+        schema = "doc_a long, doc_b long" + (", similarity double" if all_links else "")
+        link = partial(_link, percent=self.percent, all_links=all_links)
+        return map_groups(tiles.join(shingles, "id"), "tile", link, schema, order=["id"])
 
 
 def shingle_sets(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ edit distance. Verified pairs connect lines into groups, and each group keeps it
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import Self
 
@@ -184,7 +185,7 @@ def _with_texts(lines: DataFrame, texts: DataFrame) -> DataFrame:
 def _connect(members: DataFrame, suspects: DataFrame, percent: int) -> DataFrame:
     def link(tiles: DataFrame) -> DataFrame:
         rows = tiles.join(suspects.drop("first"), "id")
-        return map_groups(rows, "tile", lambda batch: _verify(batch, percent), "line_a long, line_b long")
+        return map_groups(rows, "tile", partial(_verify, percent=percent), "line_a long, line_b long", order=["id"])
 
     weight = F.least(F.greatest("first.length", F.lit(TILE_BYTES // TILE_LINES)), F.lit(TILE_BYTES // 2))
     return connect_members(members.join(suspects.select("id", weight.alias("weight")), "id"), TILE_BYTES, link)

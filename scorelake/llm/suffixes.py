@@ -15,6 +15,7 @@ and about 70 neighbouring windows share one suffix. No repeat is lost by this.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -107,7 +108,7 @@ class _SortedStrings:
     common: np.ndarray
 
     @classmethod
-    def of(cls, strings: np.ndarray) -> "_SortedStrings":
+    def of(cls, strings: np.ndarray) -> Self:
         order = multikey_quicksort(strings)
         ordered = strings[order]
         differs = np.pad(ordered[1:] != ordered[:-1], ((1, 0), (0, 1)), constant_values=True)

@@ -49,13 +49,16 @@ def numbers(batch: pa.RecordBatch | pa.Table, *columns: str) -> list[np.ndarray]
     return [batch[column].to_numpy(zero_copy_only=False) for column in columns]
 
 
-def map_groups(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, order: Sequence[str] = ()
+) -> DataFrame:
     """Apply ``work`` to batches that hold whole groups of a numeric ``key``, one group after the other.
 
     Unlike ``applyInArrow``, this costs no call per group, which matters when most groups are tiny.
-    The caller must have bounded their size.
+    The caller must have bounded their size. If the result depends on the ``order`` within a group,
+    name one: a task that runs again after its executor was lost must give the very same rows.
     """
-    ordered = rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key)
+    ordered = rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key, *order)
     return ordered.mapInArrow(lambda batches: map(work, _whole_groups(batches, key)), schema)
 
 

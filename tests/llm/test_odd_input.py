@@ -73,3 +73,9 @@ def test_odd_rows_and_columns(spark, operator, rows_per_id, replaced):
 @pytest.mark.parametrize("operator", [operator for operator, _, _ in OPERATORS])
 def test_an_empty_table_gives_an_empty_result(spark, operator):
     assert operator(odd_documents(spark).where("doc_id > 9")).collect() == []
+
+
+@pytest.mark.parametrize(("operator", "rows_per_id"), [case[:2] for case in OPERATORS])
+def test_a_corpus_without_a_word_keeps_its_rows(spark, operator, rows_per_id):
+    rows = operator(odd_documents(spark).where("doc_id <= 3")).collect()
+    assert {row.doc_id for row in rows} == rows_per_id.keys() & {1, 2, 3}
