@@ -47,15 +47,21 @@ class Keys:
             return F.expr(" OR ".join(f"{CLUSTER} >= {low} AND {CLUSTER} <= {high}" for low, high in self._tests))
         return F.col(id_column).between(*self._ranges[id_column])
 
-    def matching(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` that have one of the keys."""
+    def matching(self, table: DataFrame, unique_on: Sequence[str] = ()) -> DataFrame:
+        """The rows of ``table`` that have one of the keys. Name the columns that it is ``unique_on``, if any."""
         for id_column in self._ranges:
             table = table.where(self.in_range(id_column))
-        return lookup(table, self._join_side, self.rows.columns, "left_semi")
+        return self._join(table, unique_on, "left_semi")
 
-    def others(self, table: DataFrame) -> DataFrame:
+    def others(self, table: DataFrame, unique_on: Sequence[str] = ()) -> DataFrame:
         """The rows of ``table`` that have none of the keys."""
-        return lookup(table, self._join_side, self.rows.columns, "left_anti")
+        return self._join(table, unique_on, "left_anti")
+
+    def _join(self, table: DataFrame, unique_on: Sequence[str], how: str) -> DataFrame:
+        """Where no key can be hot, a plain join lets Spark reuse a partitioning."""
+        if unique_on and set(unique_on) <= set(self.rows.columns):
+            return table.join(self._join_side, self.rows.columns, how).select(*table.columns)
+        return lookup(table, self._join_side, self.rows.columns, how)
 
     @cached_property
     def _tests(self) -> list[tuple[int, int]]:

@@ -41,6 +41,7 @@ class TableSpec:
         partition_days: The days in a partition. Tables with about a row per answer take one; the
             others are many times smaller and take a week. It cannot change once rows are stored.
         bookkeeping: Further columns that the warehouse stores so that later changes can be merged.
+        unique: Whether the stored table has one row per key, so that no key can be hot in it.
     """
 
     name: str
@@ -49,6 +50,7 @@ class TableSpec:
     dated_by: str | None = None
     partition_days: int = 7
     bookkeeping: T.StructType = field(default_factory=T.StructType)
+    unique: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -205,6 +207,7 @@ INTERACTION_FACT = TableSpec(
     dated_by="last_answer_time",
     partition_days=1,
     bookkeeping=_schema(last_answer_id=BIGINT, hours=T.ArrayType(INTERACTION_HOUR)),
+    unique=True,
 )
 # The same fact as left by a loader that appends each window's rows instead of merging them.
 APPENDED_INTERACTIONS = TableSpec(
@@ -229,6 +232,7 @@ SUMMARY_FACT = TableSpec(
     key=ATTEMPT_KEY,
     dated_by="first_answer_time",
     bookkeeping=_schema(first_answer_time=TIMESTAMP),
+    unique=True,
 )
 FUNNEL_FACT = TableSpec(
     "test_funnel_fact",
@@ -244,6 +248,7 @@ FUNNEL_FACT = TableSpec(
     key=("test_id",),
     dated_by="start_time",
     bookkeeping=_schema(start_time=TIMESTAMP),
+    unique=True,
 )
 SUBMISSION_FUNNEL_FACT = TableSpec(
     "submission_funnel_fact",

@@ -34,6 +34,7 @@ class Table:
         self.spec = spec
         self.folder = TableFolder(spark, path)
         self._spark = spark
+        self._unique_on = spec.key if spec.unique else ()
         self._last_opened: tuple[list[str], DataFrame] | None = None
 
     def exists(self) -> bool:
@@ -60,7 +61,7 @@ class Table:
     def matching(self, keys: Keys) -> DataFrame:
         """The stored rows that have one of the keys."""
         partitions = self._partitions_of(keys.rows) if self.spec.dated_by in keys.rows.columns else None
-        return keys.matching(self.stored(partitions))
+        return keys.matching(self.stored(partitions), self._unique_on)
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or with ``rows``, unless it exists."""
@@ -93,7 +94,7 @@ class Table:
             self.replace(rows)
             return
         touched = self._partitions_holding(keys)
-        self._write(stack([keys.others(self.stored(touched)), rows]), touched)
+        self._write(stack([keys.others(self.stored(touched), self._unique_on), rows]), touched)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
         """Combine ``changes`` with the stored rows of their keys, and leave other rows alone.
@@ -111,7 +112,8 @@ class Table:
         touched = self._partitions_holding(keys)
         stored = self.stored(touched)
         if keys.few:
-            merged = stack([keys.others(stored), combine(stack([keys.matching(stored), changes]))])
+            combined = combine(stack([keys.matching(stored, self._unique_on), changes]))
+            merged = stack([keys.others(stored, self._unique_on), combined])
         else:
             # Setting the other rows aside would take more shuffles than combining them too.
             merged = combine(stack([stored, changes]))
@@ -124,7 +126,7 @@ class Table:
 
     def _partitions_holding(self, keys: Keys) -> set[str]:
         """Where the keys' rows are stored. Unless the keys tell, this scans the key and date columns."""
-        dated = keys.rows if self.spec.dated_by in keys.rows.columns else keys.matching(self.stored())
+        dated = keys.rows if self.spec.dated_by in keys.rows.columns else self.matching(keys)
         return self._partitions_of(dated) & self.folder.current().keys()
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
