@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorelake.llm.arrays import count_in_lists, find, offsets_of, owners_of, run_offsets
+from scorelake.llm.arrays import count_in_lists, find, offsets_of, owners_of, ranges, run_offsets
 from scorelake.llm.tasks import Batches, batch_of, ids_and_texts, list_column
-from scorelake.llm.texts import Texts, Words, binary_column, binary_values, small_batches
+from scorelake.llm.texts import Texts, Words, binary_values, small_batches
 from scorelake.operators.frames import no_rows
 from scorelake.operators.joins import lookup
 from scorelake.session import write_scratch_table
@@ -32,11 +32,14 @@ SHARD_POSTINGS = 1_500_000
 SHARD_DOCUMENTS = 16_384
 QUERY_BLOCK_TERMS = 750_000
 
-# A list that holds over an eighth of a shard's documents has a maximum per eight documents.
+# A list that holds more than this share of a shard's documents has a maximum per block of documents.
 # In a shorter one, each posting is a block of its own.
-_BLOCK_DOCUMENTS = 8
+_LONG_LIST_SHARE = 1 / 10
+_BLOCK_DOCUMENTS = 4
 
-_FIRST_WAVE_SHARDS, _WAVE_GROWTH = 6, 10
+_QUERIES_AT_ONCE, _PIVOTS_AT_ONCE = 16, 512
+
+_FIRST_WAVE_FILES, _WAVE_GROWTH = 4, 10
 
 # Scores are rounded, so that ties don't depend on the order in which terms were added.
 _DECIMALS = 6
@@ -50,7 +53,7 @@ _HITS = "query_id long, doc_id long, score double"
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """An inverted index with one row per shard. Write ``shards`` as Parquet to keep it."""
+    """An inverted index, read from Parquet files with one row per shard. Write ``shards`` elsewhere to keep it."""
 
     shards: DataFrame
 
@@ -72,17 +75,17 @@ class SearchIndex:
         """
         if k < 1:
             raise ValueError("k must be positive")
-        shards, documents, words = self.shards.agg(F.count("*"), F.sum("documents"), F.sum("words")).first()
+        documents, words = self.shards.agg(F.sum("documents"), F.sum("words")).first()
         ranking = _Ranking(k, k1, b, mean_length=(words or 1) / (documents or 1))
         weighted = write_scratch_table(self._weigh(queries, documents or 0))
         blocks = math.ceil((weighted.agg(F.sum(F.size("terms") + k)).first()[0] or 1) / QUERY_BLOCK_TERMS)
 
-        best = no_rows(queries.sparkSession, StructType.fromDDL(f"{_HITS}, rank int"))
-        turn, done, wave = F.pmod(F.xxhash64("doc_ids"), F.lit(shards)), 0, _FIRST_WAVE_SHARDS
-        while done < shards:
-            searched = self.shards.where(turn.between(done, wave - 1))
-            # Both sides are files of a few large rows, which each task reads for itself.
-            tiles = searched.hint("shuffle_replicate_nl").join(write_scratch_table(_in_blocks(weighted, best, blocks, k)))
+        spark, files = queries.sparkSession, sorted(self.shards.inputFiles())
+        best, done, wave = no_rows(spark, StructType.fromDDL(f"{_HITS}, rank int")), 0, _FIRST_WAVE_FILES
+        while done < len(files):
+            shards = spark.read.schema(self.shards.schema).parquet(*files[done:wave])
+            # Every block of queries meets every shard. Both are files of a few large rows, which tasks read directly.
+            tiles = shards.hint("shuffle_replicate_nl").join(write_scratch_table(_in_blocks(weighted, best, blocks, k)))
             hits = best.drop("rank").union(tiles.mapInArrow(ranking.search_tiles, _HITS))
             rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
             best = write_scratch_table(hits.withColumn("rank", rank).where(F.col("rank") <= k))
@@ -132,18 +135,21 @@ def _index_batches(batches: Batches) -> Batches:
 def _invert(
     doc_ids: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray
 ) -> pa.RecordBatch:
-    """One shard: its terms in order, and for each the numbers of its documents and its counts there."""
-    order = np.argsort(terms, kind="stable")
+    """One shard: its terms in order, and for each the numbers of its documents and its counts there.
+
+    Documents are numbered by length. Neighbours then have similar impacts, which keeps block maxima tight.
+    """
+    order, by_length = np.argsort(terms), np.argsort(lengths, kind="stable")
     offsets = run_offsets(terms[order])
     whole = np.array([0, len(offsets) - 1])
     return batch_of(
         documents=np.array([len(doc_ids)]),
         words=lengths.sum(keepdims=True),
-        doc_ids=pa.array([doc_ids.tobytes()]),
-        lengths=pa.array([lengths.tobytes()]),
+        doc_ids=pa.array([doc_ids[by_length].tobytes()]),
+        lengths=pa.array([lengths[by_length].tobytes()]),
         terms=list_column(terms[order[offsets[:-1]]], whole),
         frequencies=list_column(np.diff(offsets), whole),
-        postings=pa.array([owners_of(sizes).astype(np.int32)[order].tobytes()]),
+        postings=pa.array([np.repeat(np.argsort(by_length).astype(np.int32), sizes)[order].tobytes()]),
         counts=pa.array([counts[order].tobytes()]),
     )
 
@@ -171,57 +177,74 @@ class _Shard:
     def __init__(self, row: pa.RecordBatch, ranking: _Ranking) -> None:
         self.k = ranking.k
         self.doc_ids, lengths = (binary_values(row[name], np.int64)[0] for name in ("doc_ids", "lengths"))
-        postings, counts = (binary_values(row[name], np.int32)[0] for name in ("postings", "counts"))
+        self.postings, counts = (binary_values(row[name], np.int32)[0] for name in ("postings", "counts"))
         self.terms, self.frequencies = (row[name].flatten().to_numpy() for name in ("terms", "frequencies"))
-        impacts, offsets = ranking.impacts(counts, lengths[postings]), offsets_of(self.frequencies)
-        self.postings, self.impacts = binary_column(postings, offsets), binary_column(impacts, offsets)
+        self.impacts, self.offsets = ranking.impacts(counts, lengths[self.postings]), offsets_of(self.frequencies)
 
         blocks = math.ceil(len(lengths) / _BLOCK_DOCUMENTS)
-        self.is_long = self.frequencies > blocks
+        self.is_long = self.frequencies > _LONG_LIST_SHARE * len(lengths)
         self.long_numbers = np.cumsum(self.is_long) - 1
         in_long = np.repeat(self.is_long, self.frequencies)
         by_block = np.zeros((blocks, _BLOCK_DOCUMENTS, self.is_long.sum()))
         self.long_impacts = by_block.reshape(blocks * _BLOCK_DOCUMENTS, -1)
-        self.long_impacts[postings[in_long], owners_of(self.frequencies[self.is_long])] = impacts[in_long]
-        self.block_maxima = by_block.max(axis=1).T.copy()
+        self.long_impacts[self.postings[in_long], owners_of(self.frequencies[self.is_long])] = self.impacts[in_long]
+        # Raised a little, so that their sums are still bounds in single precision.
+        self.block_maxima = (by_block.max(axis=1) * 1.001).astype(np.float32)
 
     def search(self, queries: pa.StructArray) -> pa.RecordBatch:
         query_ids, thresholds, terms = queries.flatten()
         asked, weights = (column.to_numpy() for column in terms.flatten().flatten())
         known, lists = find(self.terms, asked)
-        offsets = np.searchsorted(known, offsets_of(terms.value_lengths().to_numpy()))
-        hits = [
-            self._top(lists[start:end], weights[known[start:end]], threshold)
-            for start, end, threshold in zip(offsets[:-1], offsets[1:], thresholds.to_pylist(), strict=True)
-        ]
-        documents, scores = map(np.concatenate, zip(*hits, strict=True))
-        owners = owners_of(np.array([len(found) for found, _ in hits]))
-        return batch_of(query_id=query_ids.take(owners), doc_id=self.doc_ids[documents], score=scores)
-
-    def _top(self, lists: np.ndarray, weights: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """The best documents of one query among those that reach ``threshold``, and their scores."""
+        owners, weights, hits = terms.value_parent_indices().to_numpy()[known], weights[known], []
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            own = slice(*np.searchsorted(owners, [first, first + _QUERIES_AT_ONCE]))
+            reached = thresholds[first : first + _QUERIES_AT_ONCE].to_numpy().copy()
+            askers, documents, scores = self._top(owners[own] - first, lists[own], weights[own], reached)
+            hits.append(batch_of(query_id=query_ids.take(first + askers), doc_id=self.doc_ids[documents], score=scores))
+        return pa.concat_batches(hits)
+
+    def _top(
+        self, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray, thresholds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, document and score of some queries' best hits, among those that reach their ``thresholds``."""
         is_long = self.is_long[lists]
-        long, long_weights, short = self.long_numbers[lists[is_long]], weights[is_long], lists[~is_long]
-        gains = _gathered(self.impacts, short, np.float64) * np.repeat(weights[~is_long], self.frequencies[short])
-        certain = np.bincount(_gathered(self.postings, short, np.int32), gains, len(self.doc_ids))
-        bounds = certain + np.repeat(long_weights @ self.block_maxima[long], _BLOCK_DOCUMENTS)[: len(certain)]
+        long_weights = np.zeros((len(thresholds), self.long_impacts.shape[1]))
+        long_weights[owners[is_long], self.long_numbers[lists[is_long]]] = weights[is_long]
+        certain = self._sums(owners[~is_long], lists[~is_long], weights[~is_long], len(thresholds))
+        bounds = certain + np.repeat(long_weights.astype(np.float32) @ self.block_maxima.T, _BLOCK_DOCUMENTS, axis=1)
 
         tolerance = 10.0**-_DECIMALS
-        pivots = np.flatnonzero(bounds > max(threshold - tolerance, 0))
-        pivots = pivots[np.argsort(-bounds[pivots])]
-        best, scores, step = pivots[:0], bounds[:0], 4 * self.k
-        while len(pivots):
-            scored, pivots = pivots[:step], pivots[step:]
-            exact = certain[scored] + self.long_impacts[scored][:, long] @ long_weights
-            best, scores = np.append(best, scored[exact > 0]), np.append(scores, exact[exact > 0].round(_DECIMALS))
-            order = np.lexsort((self.doc_ids[best], -scores))[: self.k]
-            order = order[scores[order] >= threshold]
-            best, scores = best[order], scores[order]
-            threshold = scores[-1] if len(scores) == self.k else threshold
-            pivots, step = pivots[bounds[pivots] > threshold - tolerance], 4 * step
-        return best, scores
-
-
-def _gathered(lists: pa.Array, numbers: np.ndarray, dtype: type) -> np.ndarray:
-    """Some of the lists, end to end. Arrow copies each in one piece."""
-    return np.frombuffer(lists.take(numbers).buffers()[2] or b"", dtype)
+        pivots = np.flatnonzero(bounds > np.maximum(thresholds - tolerance, 0)[:, None])
+        askers, documents = np.divmod(pivots, bounds.shape[1])
+        bounds = bounds.ravel()[pivots]
+        turns = _ranks(askers, -bounds)
+
+        best, step = (askers[:0], documents[:0], bounds[:0]), 4 * self.k
+        while len(askers):
+            now = askers[turns < step], documents[turns < step]
+            exact = certain[now] + np.einsum("ij,ij->i", long_weights[now[0]], self.long_impacts[now[1]])
+            scored = (*now, exact.round(_DECIMALS))
+            passed = (exact > 0) & (scored[2] >= thresholds[now[0]])
+            best = [np.append(old, new[passed]) for old, new in zip(best, scored, strict=True)]
+            ranks = _ranks(best[0], -best[2], self.doc_ids[best[1]])
+            thresholds[best[0][ranks == self.k - 1]] = best[2][ranks == self.k - 1]
+            best = [values[ranks < self.k] for values in best]
+
+            waiting = (turns >= step) & (bounds > thresholds[askers] - tolerance)
+            askers, documents, bounds, turns = (values[waiting] for values in (askers, documents, bounds, turns))
+            step = min(2 * step, step + _PIVOTS_AT_ONCE)
+        return best
+
+    def _sums(self, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray, queries: int) -> np.ndarray:
+        """For each query and document, what the postings of the given lists add to the score."""
+        sizes, width = self.frequencies[lists], len(self.long_impacts)
+        entries = ranges(self.offsets[lists], sizes)
+        cells = np.repeat(owners * width, sizes) + self.postings[entries]
+        return np.bincount(cells, np.repeat(weights, sizes) * self.impacts[entries], queries * width).reshape(-1, width)
+
+
+def _ranks(groups: np.ndarray, *order: np.ndarray) -> np.ndarray:
+    """Each row's place from 0 within its group."""
+    ranks = np.empty(len(groups), np.int64)
+    ranks[np.lexsort((*order[::-1], groups))] = ranges(0, np.bincount(groups))
+    return ranks

@@ -26,7 +26,7 @@ def by_scoring_every_document(texts, queries, k):
 @pytest.mark.parametrize(("k", "shards"), [(10, 1), (3, 8)])
 def test_hits_equal_those_of_scoring_every_document(spark, monkeypatch, k, shards):
     monkeypatch.setattr(search, "QUERY_BLOCK_TERMS", 2000)
-    monkeypatch.setattr(search, "_FIRST_WAVE_SHARDS", 3)
+    monkeypatch.setattr(search, "_FIRST_WAVE_FILES", 3)
     prose = Prose(7)
     texts = [*ODD_TEXTS, *(prose.text(prose.random.randint(1, 9)) for _ in range(500)), *[prose.text()] * 60]
     prose.random.shuffle(texts)
