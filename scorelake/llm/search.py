@@ -12,6 +12,7 @@ documents at once, and those that pass are scored best bound first, while the th
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -21,8 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorelake.llm.arrays import count_in_lists, find, offsets_of, owners_of, ranges, run_offsets
-from scorelake.llm.tasks import Batches, batch_of, ids_and_texts, list_column
+from scorelake.llm.arrays import bounded_slices, count_in_lists, find, offsets_of, owners_of, ranges, run_offsets
+from scorelake.llm.tasks import Batches, batch_of, ids_and_texts, numbers
 from scorelake.llm.texts import Texts, Words, binary_values, small_batches
 from scorelake.operators.frames import no_rows
 from scorelake.operators.joins import lookup
@@ -44,10 +45,10 @@ _FIRST_WAVE_FILES, _WAVE_GROWTH = 4, 10
 # Scores are rounded, so that ties don't depend on the order in which terms were added.
 _DECIMALS = 6
 
-_SHARDS = (
-    "documents long, words long, doc_ids binary, lengths binary, "
-    "terms array<long>, frequencies array<long>, postings binary, counts binary"
-)
+# Shards and blocks of queries are single rows of packed arrays, which Spark passes on without decoding them.
+_SHARD_ARRAYS = {"doc_ids": "i8", "lengths": "i8", "terms": "i8", "frequencies": "i4", "postings": "i4", "counts": "i4"}
+_QUERY_ARRAYS = {"query_ids": "i8", "thresholds": "f8", "sizes": "i4", "asked": "i8", "numbers": "i4", "weights": "f8"}
+
 _HITS = "query_id long, doc_id long, score double"
 
 
@@ -60,7 +61,8 @@ class SearchIndex:
     @classmethod
     def build(cls, docs: DataFrame) -> Self:
         """Index every row's words, in lower case. A null or empty text counts as a document and matches nothing."""
-        return cls(write_scratch_table(ids_and_texts(docs).mapInArrow(_index_batches, _SHARDS)))
+        schema = f"documents long, words long, {_packed_schema(_SHARD_ARRAYS)}"
+        return cls(write_scratch_table(ids_and_texts(docs).mapInArrow(_index_batches, schema)))
 
     def search(self, queries: DataFrame, k: int = 10, *, k1: float = 1.2, b: float = 0.75) -> DataFrame:
         """The ``k`` best documents for each of the ``queries``, which have a ``query_id`` and a ``text``.
@@ -96,19 +98,44 @@ class SearchIndex:
         """Each query's ``terms`` that occur in the corpus, with their idf as ``weight``."""
         texts = ids_and_texts(queries.select(F.col("query_id").alias("doc_id"), "text")).distinct()
         terms = texts.mapInArrow(_query_terms, "query_id long, term long")
-        listed = self.shards.select(F.inline(F.arrays_zip("terms", "frequencies")).alias("term", "frequency"))
+        listed = self.shards.select("terms", "frequencies").mapInArrow(_listed_terms, "term long, frequency int")
         frequency = F.sum("frequency")
         weights = listed.groupBy("term").agg(F.log1p((documents - frequency + 0.5) / (frequency + 0.5)).alias("weight"))
         weighted = lookup(terms, weights, "term").groupBy("query_id")
         return weighted.agg(F.collect_list(F.struct("term", "weight")).alias("terms"))
 
 
+def _packed_schema(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} binary" for name in types)
+
+
+def _pack(types: Mapping[str, str], *arrays: np.ndarray) -> dict[str, pa.Array]:
+    return {name: pa.array([array.astype(types[name]).tobytes()]) for name, array in zip(types, arrays, strict=True)}
+
+
+def _unpack(types: Mapping[str, str], rows: pa.RecordBatch) -> list[np.ndarray]:
+    return [binary_values(rows[name], kind)[0] for name, kind in types.items() if name in rows.schema.names]
+
+
+def _listed_terms(batches: Batches) -> Batches:
+    for terms, frequencies in (_unpack(_SHARD_ARRAYS, batch) for batch in batches):
+        yield batch_of(term=terms, frequency=frequencies)
+
+
 def _in_blocks(queries: DataFrame, best: DataFrame, blocks: int, k: int) -> DataFrame:
-    """One row per block of ``queries``, each with the ``threshold`` that its hits so far have set."""
-    thresholds = best.where(F.col("rank") == k).select("query_id", "score")
-    query = F.struct("query_id", F.zeroifnull("score").alias("threshold"), "terms")
-    dealt = queries.join(thresholds, "query_id", "left").groupBy(F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-    return dealt.agg(F.collect_list(query).alias("queries")).select("queries")
+    """One row per block of ``queries``, each of which has the threshold that its hits so far have set."""
+    reached = queries.join(best.where(F.col("rank") == k).select("query_id", "score"), "query_id", "left").fillna(0.0)
+    dealt = reached.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
+    return dealt.repartitionById(blocks, "block").groupBy("block").applyInArrow(_block, _packed_schema(_QUERY_ARRAYS))
+
+
+def _block(queries: pa.Table) -> pa.Table:
+    """Each term is ``asked`` for and weighted once, and the queries list the ``numbers`` of theirs."""
+    lists = queries["terms"].combine_chunks()
+    terms, weights = (column.to_numpy() for column in lists.flatten().flatten())
+    asked, firsts, which = np.unique(terms, return_index=True, return_inverse=True)
+    per_query = *numbers(queries, "query_id", "score"), lists.value_lengths().to_numpy()
+    return pa.table(_pack(_QUERY_ARRAYS, *per_query, asked, which, weights[firsts]))
 
 
 def _query_terms(batches: Batches) -> Batches:
@@ -141,17 +168,10 @@ def _invert(
     """
     order, by_length = np.argsort(terms), np.argsort(lengths, kind="stable")
     offsets = run_offsets(terms[order])
-    whole = np.array([0, len(offsets) - 1])
-    return batch_of(
-        documents=np.array([len(doc_ids)]),
-        words=lengths.sum(keepdims=True),
-        doc_ids=pa.array([doc_ids[by_length].tobytes()]),
-        lengths=pa.array([lengths[by_length].tobytes()]),
-        terms=list_column(terms[order[offsets[:-1]]], whole),
-        frequencies=list_column(np.diff(offsets), whole),
-        postings=pa.array([np.repeat(np.argsort(by_length).astype(np.int32), sizes)[order].tobytes()]),
-        counts=pa.array([counts[order].tobytes()]),
-    )
+    postings = np.repeat(np.argsort(by_length).astype(np.int32), sizes)[order]
+    lists = terms[order[offsets[:-1]]], np.diff(offsets), postings, counts[order]
+    packed = _pack(_SHARD_ARRAYS, doc_ids[by_length], lengths[by_length], *lists)
+    return batch_of(documents=np.array([len(doc_ids)]), words=lengths.sum(keepdims=True), **packed)
 
 
 @dataclass(frozen=True)
@@ -168,7 +188,7 @@ class _Ranking:
 
     def search_tiles(self, batches: Batches) -> Batches:
         for tile in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            yield _Shard(tile, self).search(tile["queries"].flatten())
+            yield _Shard(tile, self).search(tile)
 
 
 class _Shard:
@@ -176,9 +196,7 @@ class _Shard:
 
     def __init__(self, row: pa.RecordBatch, ranking: _Ranking) -> None:
         self.k = ranking.k
-        self.doc_ids, lengths = (binary_values(row[name], np.int64)[0] for name in ("doc_ids", "lengths"))
-        self.postings, counts = (binary_values(row[name], np.int32)[0] for name in ("postings", "counts"))
-        self.terms, self.frequencies = (row[name].flatten().to_numpy() for name in ("terms", "frequencies"))
+        self.doc_ids, lengths, self.terms, self.frequencies, self.postings, counts = _unpack(_SHARD_ARRAYS, row)
         self.impacts, self.offsets = ranking.impacts(counts, lengths[self.postings]), offsets_of(self.frequencies)
 
         blocks = math.ceil(len(lengths) / _BLOCK_DOCUMENTS)
@@ -191,17 +209,17 @@ class _Shard:
         # Raised a little, so that their sums are still bounds in single precision.
         self.block_maxima = (by_block.max(axis=1) * 1.001).astype(np.float32)
 
-    def search(self, queries: pa.StructArray) -> pa.RecordBatch:
-        query_ids, thresholds, terms = queries.flatten()
-        asked, weights = (column.to_numpy() for column in terms.flatten().flatten())
-        known, lists = find(self.terms, asked)
-        owners, weights, hits = terms.value_parent_indices().to_numpy()[known], weights[known], []
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            own = slice(*np.searchsorted(owners, [first, first + _QUERIES_AT_ONCE]))
-            reached = thresholds[first : first + _QUERIES_AT_ONCE].to_numpy().copy()
-            askers, documents, scores = self._top(owners[own] - first, lists[own], weights[own], reached)
-            hits.append(batch_of(query_id=query_ids.take(first + askers), doc_id=self.doc_ids[documents], score=scores))
-        return pa.concat_batches(hits)
+    def search(self, block: pa.RecordBatch) -> pa.RecordBatch:
+        query_ids, thresholds, sizes, asked, which, weights = _unpack(_QUERY_ARRAYS, block)
+        known, places = find(self.terms, asked)
+        lists, offsets, hits = np.full(len(asked), -1), offsets_of(sizes), []
+        lists[known] = places
+        for some in bounded_slices(np.ones(len(sizes), int), _QUERIES_AT_ONCE):
+            terms = which[offsets[some.start] : offsets[some.stop]]
+            owners, terms = owners_of(sizes[some])[lists[terms] >= 0], terms[lists[terms] >= 0]
+            askers, documents, scores = self._top(owners, lists[terms], weights[terms], thresholds[some].copy())
+            hits.append((query_ids[some][askers], self.doc_ids[documents], scores))
+        return pa.record_batch(list(map(np.concatenate, zip(*hits, strict=True))), ["query_id", "doc_id", "score"])
 
     def _top(
         self, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray, thresholds: np.ndarray
