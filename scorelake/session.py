@@ -61,7 +61,7 @@ def write_scratch_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -72,7 +72,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting for a while. Threads that overlap in this never leave it changed."""
     before = spark.conf.get(name)
     if before == value:
