@@ -27,7 +27,7 @@ from scorelake.llm.tasks import Batches, batch_of, ids_and_texts, numbers
 from scorelake.llm.texts import Texts, Words, binary_values, small_batches
 from scorelake.operators.frames import no_rows
 from scorelake.operators.joins import lookup
-from scorelake.session import write_scratch_table
+from scorelake.session import setting, write_scratch_table
 
 SHARD_POSTINGS = 1_500_000
 SHARD_DOCUMENTS = 16_384
@@ -62,7 +62,7 @@ class SearchIndex:
     def build(cls, docs: DataFrame) -> Self:
         """Index every row's words, in lower case. A null or empty text counts as a document and matches nothing."""
         schema = f"documents long, words long, {_packed_schema(_SHARD_ARRAYS)}"
-        return cls(write_scratch_table(ids_and_texts(docs).mapInArrow(_index_batches, schema)))
+        return cls(_computed(ids_and_texts(docs).mapInArrow(_index_batches, schema)))
 
     def search(self, queries: DataFrame, k: int = 10, *, k1: float = 1.2, b: float = 0.75) -> DataFrame:
         """The ``k`` best documents for each of the ``queries``, which have a ``query_id`` and a ``text``.
@@ -79,7 +79,7 @@ class SearchIndex:
             raise ValueError("k must be positive")
         documents, words = self.shards.agg(F.sum("documents"), F.sum("words")).first()
         ranking = _Ranking(k, k1, b, mean_length=(words or 1) / (documents or 1))
-        weighted = write_scratch_table(self._weigh(queries, documents or 0))
+        weighted = _computed(self._weigh(queries, documents or 0))
         blocks = math.ceil((weighted.agg(F.sum(F.size("terms") + k)).first()[0] or 1) / QUERY_BLOCK_TERMS)
 
         spark, files = queries.sparkSession, sorted(self.shards.inputFiles())
@@ -90,7 +90,7 @@ class SearchIndex:
             tiles = shards.hint("shuffle_replicate_nl").join(write_scratch_table(_in_blocks(weighted, best, blocks, k)))
             hits = best.drop("rank").union(tiles.mapInArrow(ranking.search_tiles, _HITS))
             rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-            best = write_scratch_table(hits.withColumn("rank", rank).where(F.col("rank") <= k))
+            best = _computed(hits.withColumn("rank", rank).where(F.col("rank") <= k))
             done, wave = wave, wave * _WAVE_GROWTH
         return best.select("query_id", "rank", "doc_id", "score")
 
@@ -105,6 +105,12 @@ class SearchIndex:
         return weighted.agg(F.collect_list(F.struct("term", "weight")).alias("terms"))
 
 
+def _computed(rows: DataFrame) -> DataFrame:
+    """Write a step's result. Its tasks are handed about one shard at a time, which keeps their buffers small."""
+    with setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4194304b"):
+        return write_scratch_table(rows)
+
+
 def _packed_schema(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} binary" for name in types)
 
