@@ -6,6 +6,11 @@ rest follows Sánchez and Batet's information-theoretic sanitisation. Among ``N`
 discloses ``PMI(c, t) = log(N n(c, t) / (n(c) n(t)))`` of that, and all of it if it never occurs
 without the entity. Terms that disclose too large a share are generalised or removed.
 
+Every entity and term counts, even from a single document. Thin evidence is smoothed: the estimate
+``n(c, t) / n(t)`` is drawn towards ``n(c) / N``, as if the term were in a fraction of one more document.
+That fraction is one minus the allowed share, which is light enough for a term that never occurs
+without the entity to reach the threshold in a corpus of any size.
+
 Everything here is a built-in function of Spark; no Python runs on the executors.
 """
 
@@ -35,13 +40,13 @@ _STEM_LENGTH = 3
 _PAGE = 1024
 
 
-def sanitise(docs: DataFrame, *, max_disclosure: float = 0.95, min_support: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, *, max_disclosure: float = 0.95) -> DataFrame:
     """The documents with ``spans`` as by :func:`find_personal_data`, and those replaced in ``text``."""
-    marked = find_personal_data(docs, max_disclosure=max_disclosure, min_support=min_support)
+    marked = find_personal_data(docs, max_disclosure=max_disclosure)
     return marked.withColumn("text", F.when(F.size("spans") > 0, _replace_spans()).otherwise(F.col("text")))
 
 
-def find_personal_data(docs: DataFrame, *, max_disclosure: float = 0.95, min_support: int = 3) -> DataFrame:
+def find_personal_data(docs: DataFrame, *, max_disclosure: float = 0.95) -> DataFrame:
     """Add ``spans``: each document's entities, and its terms that disclose one of them.
 
     A document without entities, such as a null or empty one, has no spans. Repeated rows each count
@@ -50,7 +55,6 @@ def find_personal_data(docs: DataFrame, *, max_disclosure: float = 0.95, min_sup
     Args:
         docs: ``doc_id``, ``text`` and any other columns.
         max_disclosure: The share of an entity's information from which on a term must go.
-        min_support: In how many documents a term must meet an entity for that to count as evidence.
 
     Returns:
         The documents with ``spans`` in order of ``start``. Each has ``start`` and ``end`` in code
@@ -61,13 +65,11 @@ def find_personal_data(docs: DataFrame, *, max_disclosure: float = 0.95, min_sup
     texts = ids_and_texts(docs)
     suspects = write_scratch_table(texts.where(F.col("text").rlike(_TRACE)))
     entities = write_scratch_table(_entities(suspects))
-    term_counts = write_scratch_table(
-        _terms(texts).groupBy("term").agg(F.count("*").alias("term_docs")).where(F.col("term_docs") >= min_support)
-    )
+    term_counts = write_scratch_table(_terms(texts).groupBy("term").agg(F.count("*").alias("term_docs")))
     total = F.lit(max(texts.count(), 1))
 
-    holders = _protected_holders(entities, total, max_disclosure, min_support)
-    disclosing = _disclosing_terms(suspects, holders, term_counts, total, min_support)
+    holders = _protected_holders(entities, total, max_disclosure)
+    disclosing = _disclosing_terms(suspects, holders, term_counts, total, smoothing=max(1 - max_disclosure, 0))
     replacements = write_scratch_table(_with_replacements(disclosing, term_counts, total))
 
     masked = entities.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
@@ -122,8 +124,8 @@ def _texts_of(texts: DataFrame, documents: DataFrame) -> DataFrame:
     return texts.join(documents.hint("shuffle_hash"), "doc_id", "left_semi")
 
 
-def _protected_holders(entities: DataFrame, total: Column, max_disclosure: float, min_support: int) -> DataFrame:
-    """The documents of each entity that is frequent enough, and the ``limit`` that a disclosure must not reach.
+def _protected_holders(entities: DataFrame, total: Column, max_disclosure: float) -> DataFrame:
+    """The documents of each entity, and the ``limit`` that a disclosure must not reach.
 
     Entities that occur in exactly the same documents are disclosed by the same terms, and count as
     one. A list of thousands of addresses thus costs no more than a single address.
@@ -133,14 +135,14 @@ def _protected_holders(entities: DataFrame, total: Column, max_disclosure: float
         F.sum("rows").alias("entity_docs"), F.bit_xor(F.xxhash64("doc_id")).alias("entity")
     )
     name = F.xxhash64("kind", "value").alias("name")
-    frequent = described.where(F.col("entity_docs") >= min_support).select(name, "entity", "entity_docs")
-    holders = lookup(held.select("doc_id", name), frequent, "name").drop("name").distinct()
+    named = described.select(name, "entity", "entity_docs")
+    holders = lookup(held.select("doc_id", name), named, "name").drop("name").distinct()
     limited = holders.withColumn("limit", max_disclosure * F.log(total / F.col("entity_docs")))
     return write_scratch_table(limited.where(F.col("limit") > 0))
 
 
 def _disclosing_terms(
-    texts: DataFrame, holders: DataFrame, term_counts: DataFrame, total: Column, min_support: int
+    texts: DataFrame, holders: DataFrame, term_counts: DataFrame, total: Column, smoothing: float
 ) -> DataFrame:
     """Each document's terms that disclose one of its entities, with the strictest ``limit`` that they reach."""
     # A term discloses no more than its own information, so common ones are dropped before they are paired.
@@ -152,8 +154,9 @@ def _disclosing_terms(
     meetings = write_scratch_table(rare.join(holders, "doc_id").where(information >= F.col("limit")))
 
     pairs = meetings.groupBy("entity", "term", "entity_docs", "term_docs", "limit").agg(F.count("*").alias("together"))
-    disclosure = F.log(total / F.col("entity_docs") * (F.col("together") / F.col("term_docs")))
-    risky = pairs.where((F.col("together") >= min_support) & (disclosure >= F.col("limit"))).select("entity", "term")
+    chance = (F.col("together") + smoothing * F.col("entity_docs") / total) / (F.col("term_docs") + smoothing)
+    disclosure = F.log(total / F.col("entity_docs") * chance)
+    risky = pairs.where(disclosure >= F.col("limit")).select("entity", "term")
     return lookup(meetings, risky, ["entity", "term"]).groupBy("doc_id", "term").agg(F.min("limit").alias("limit"))
 
 

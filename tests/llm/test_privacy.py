@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from scorelake.llm.privacy import find_personal_data, sanitise
 from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents
 
@@ -53,7 +55,8 @@ def test_the_marked_terms_are_those_that_reach_the_disclosure_threshold(spark):
             for term in own - set(re.findall(r"\w+", text[start:end])):
                 together = sum(term in words for words in holders)
                 information = math.log(len(texts) / len(holders))
-                if together >= 3 and information + math.log(together / term_docs[term]) >= 0.95 * information:
+                chance = (together + 0.05 * len(holders) / len(texts)) / (term_docs[term] + 0.05)
+                if information + math.log(chance) >= 0.95 * information:
                     yield term
 
     rows = by_id(find_personal_data(documents(spark, texts)))
@@ -70,12 +73,20 @@ def test_entities_are_masked_and_terms_generalised_or_removed(spark):
     rows = by_id(sanitise(documents(spark, [*telling, overlapping, None, *others])))
     assert [row.text for row in rows[2:6]] == [
         f"{filler} mar* and  mail [EMAIL] 2",
-        "call [PHONE][CARD] or 😀 [IP].",
+        " [PHONE][CARD]  😀 [IP].",
         None,
         others[0],
     ]
 
 
+@pytest.mark.parametrize("holders", [1, 2])
+def test_an_entity_of_one_or_two_documents_loses_the_terms_that_occur_only_beside_it(spark, holders):
+    telling = ["Quokka of Marzipanweg has mail jo@example.org", "Quokka has mail jo@example.org"][:holders]
+    others = ["the market of the town has mail"] * 30
+    expected = [" of mar* has mail [EMAIL]", " has mail [EMAIL]"][:holders]
+    assert [row.text for row in by_id(sanitise(documents(spark, telling + others)))] == expected + others
+
+
 def test_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark):
     texts = ["7" * 300_000, "a" * 300_000 + " @", "1 " * 150_000, "a@b" + ".c" * 100_000]
     assert [len(row.spans) for row in by_id(find_personal_data(documents(spark, texts)))] == [0, 0, 0, 1]
