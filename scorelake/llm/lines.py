@@ -2,7 +2,8 @@
 
 Lines are normalised and reduced to their distinct texts. Those are joined on blocks of their SimHash,
 by fingerprint alone. Only lines that meet a candidate there have their text fetched and verified by
-edit distance. Verified pairs connect lines into groups, and each group keeps its first occurrence.
+edit distance. That connects the close copies cheaply; :mod:`scorelake.llm.variants` then searches all
+lines for those that were edited more. Each group of connected lines keeps its first occurrence.
 """
 
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ from scorelake.llm.simhash import (
 from scorelake.llm.tasks import Batches, batch_of, ids_and_texts, map_groups, numbers
 from scorelake.llm.texts import SPACE, Texts, Words, small_batches
 from scorelake.llm.tiles import connect_members
+from scorelake.llm.variants import link_variants
+from scorelake.operators.components import connected_components
 from scorelake.operators.joins import lookup
 from scorelake.session import write_scratch_table
 
@@ -46,8 +49,9 @@ def remove_repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     """Keep one occurrence of each group of similar lines, the first by ``doc_id`` and offset, and cut the others.
 
     A line is normalised to its words, in lower case, with one space between them. Equal lines are always
-    grouped. Different ones link if their fingerprints are candidates (see :mod:`scorelake.llm.simhash`)
-    and the edits between them leave at least ``percent`` of the longer one's length.
+    grouped. Different ones link if the edits between them leave at least ``percent`` of the longer one's
+    length. Such pairs are found by hashing (see :mod:`scorelake.llm.simhash` and :mod:`scorelake.llm.sketches`),
+    which can miss one that is only just similar enough and has its edits spread all over the line.
 
     Lines without a word stay, and so do null and empty texts. Repeated rows count as one document.
 
@@ -65,10 +69,12 @@ def remove_repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
 
     members = write_scratch_table(map_groups(_buckets(lines), "bucket", _with_candidates, "bucket long, id long"))
     suspects = write_scratch_table(_with_texts(lines.join(members, "id", "left_semi"), texts))
-    groups = _connect(members, suspects, percent)
+    close = write_scratch_table(_connect(members, suspects, percent))
+    known = lines.join(close.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    groups = connected_components(close.union(link_variants(known, partial(_with_texts, texts=texts), percent)))
 
     # The first occurrence of a group may be that of another of its lines.
-    grouped = suspects.select("id", "first").join(groups.withColumnRenamed("node", "id"), "id")
+    grouped = lines.select("id", "first").join(groups.withColumnRenamed("node", "id"), "id")
     leaders = lookup(grouped, grouped.groupBy("component").agg(F.min("first").alias("kept")), "component")
     repeated = lines.where("occurrences > 1").select("id", F.col("first").alias("kept"))
     kept = repeated.union(leaders.select("id", "kept")).groupBy("id").agg(F.min("kept").alias("kept"))
@@ -177,7 +183,7 @@ def _with_texts(lines: DataFrame, texts: DataFrame) -> DataFrame:
             fetched = [found.text(place) if place < len(found.starts) else "" for place in places]
             yield wanted.append_column("line", pa.array(fetched, pa.string()))
 
-    lines = lines.select("id", *HALVES, "first")
+    lines = lines.drop("occurrences")
     wanted = lines.groupBy("first.doc_id").agg(F.collect_list(F.struct(*lines.columns)).alias("wanted"))
     return texts.join(wanted, "doc_id").mapInArrow(fetch, lines.withColumn("line", F.lit("")).schema)
 

@@ -1,11 +1,12 @@
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scorelake.llm import lines
+from scorelake.llm import lines, variants
 from scorelake.llm.arrays import offsets_of
 from scorelake.llm.edits import edit_distance, is_similar
 from scorelake.llm.lines import remove_repeated_lines
@@ -28,11 +29,10 @@ def by_comparing_all_pairs(texts):
     split = [[line + "\n" for line in (text or "").split("\n")] for text in texts]
     flat = [(doc, line, " ".join(normal_words(line))) for doc, own in enumerate(split) for line in own]
     normal = [line for _, _, line in flat]
-    prints = prints_of([line or "-" for line in normal]).T.tolist()
     links = [
         (a, b)
         for a, b in combinations(range(len(flat)), 2)
-        if normal[a] and are_candidates(prints[a], prints[b])
+        if normal[a] and 5 * abs(len(normal[a]) - len(normal[b])) <= max(len(normal[a]), len(normal[b]))
         if 5 * edit_distance(normal[a], normal[b]) <= max(len(normal[a]), len(normal[b]))
     ]
     kept = [[] for _ in texts]
@@ -44,9 +44,9 @@ def by_comparing_all_pairs(texts):
 def corpus():
     prose = Prose(5)
     footer, originals = prose.line(3), [prose.text() for _ in range(12)]
-    variants = [prose.edited(text, 3) for text in originals * 3]
+    edited = [prose.edited(text, 3) for text in originals * 3]
     footed = [f"{prose.sentence()}\n\n{prose.edited(footer, number % 3)}" for number in range(120)]
-    return [*ODD_TEXTS, *variants, *originals, *footed, *ODD_TEXTS]
+    return [*ODD_TEXTS, *edited, *originals, *footed, *ODD_TEXTS]
 
 
 @pytest.mark.parametrize("crowded", [False, True])
@@ -54,10 +54,41 @@ def test_the_kept_lines_are_those_of_comparing_all_pairs(spark, monkeypatch, cro
     if crowded:
         for name, value in {"BLOCK_LINES": 5, "TILE_LINES": 16, "_SAMPLED": 1}.items():
             monkeypatch.setattr(lines, name, value)
+        for name, value in {"WAVE_BYTES": 2 << 20, "TILE_LINES": 48, "_SAMPLED": 1}.items():
+            monkeypatch.setattr(variants, name, value)
     texts = corpus()
     assert [row.text for row in by_id(remove_repeated_lines(documents(spark, texts)))] == by_comparing_all_pairs(texts)
 
 
+def corrupted(prose, line, edits, kind):
+    """The line with at most so many edits, which are made up for the test."""
+    noise, place = "".join(prose.random.choices("chjqwxy", k=edits)), prose.random.randrange(len(line) - edits)
+    if kind == "stretch":
+        return line[:place] + noise + line[place + edits :]
+    if kind == "shift":
+        return line[edits // 2 :] + noise[edits // 2 :]
+    characters = list(line)
+    for place, new in zip(prose.random.sample(range(len(line)), edits), noise, strict=True):
+        characters[place] = prose.random.choice([new, "", line[place] + new])
+    return "".join(characters)
+
+
+def test_short_and_long_lines_are_found_at_every_similarity_from_the_threshold_on(spark):
+    prose, texts, cases = Prose(7), [], []
+    for length, percent, kind in product((15, 60, 250, 1000), (80, 85, 90, 95), ("stretch", "shift", "scattered")):
+        for _ in range(40):
+            line = " ".join(prose.random.choices(prose.vocabulary, k=length))[: length - 1] + "s"
+            variant = " ".join(corrupted(prose, line, max(length * (100 - percent) // 100, 1), kind).split())
+            if 5 * edit_distance(line, variant) <= max(len(line), len(variant)):
+                texts += [line, variant]
+                cases.append((length, percent, kind))
+
+    rows = by_id(remove_repeated_lines(documents(spark, texts)))
+    missed = Counter(case for case, row in zip(cases, rows[1::2], strict=True) if row.text)
+    assert len(cases) > 1800 and missed.total() <= 0.01 * len(cases)
+    assert all(missed[case] <= 0.1 * pairs for case, pairs in Counter(cases).items())
+
+
 def test_case_and_signs_are_ignored_and_offsets_count_code_points(spark):
     rows = by_id(remove_repeated_lines(documents(spark, ["Süß, oder?\n---", "😀 new\nSÜß  “oder”\n---"])))
     assert [(row.text, row.removed) for row in rows] == [("Süß, oder?\n---", []), ("😀 new\n---", [(6, 18)])]
