@@ -8,10 +8,12 @@ from hypothesis import strategies as st
 
 from scorelake.llm import lines, variants
 from scorelake.llm.arrays import offsets_of
-from scorelake.llm.edits import edit_distance, is_similar
+from scorelake.llm.edits import are_similar, edit_distance, is_similar
 from scorelake.llm.lines import remove_repeated_lines
 from scorelake.llm.simhash import BLOCKS, MAX_DISTANCE, candidates_among, fingerprints, may_have_candidate
+from scorelake.llm.sketches import BANDS, Bitmaps, bitmaps_of
 from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, lowest_connected, normal_words
+from tests.support import events_of, rows_of, rows_shuffled
 
 
 def prints_of(texts):
@@ -124,3 +126,44 @@ def test_edit_distance_is_that_of_the_full_table(first, inserted, place, dropped
             row.append(min(above[column] + (one != other), above[column + 1] + 1, row[-1] + 1))
     assert edit_distance(first, second) == row[-1]
     assert is_similar(first, second, 80) == (5 * row[-1] <= max(len(first), len(second)))
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_many_pairs_are_judged_like_single_ones(percent):
+    prose, pairs = Prose(8), [("", ""), ("", "a")]
+    for length in [*range(2, 200), 63, 64, 65, 128, 129] * 4 + [900]:
+        line = "".join(prose.random.choices("abé😀 ", k=length))
+        pairs.append((line, corrupted(prose, line, min(length * (100 - percent) // 90, length - 1), "scattered")))
+    expected = [is_similar(*pair, percent) for pair in pairs]
+    assert are_similar(*np.array(pairs, object).T, percent).tolist() == expected
+    assert 20 < sum(expected) < len(pairs) - 20
+
+
+def test_shifted_bitmaps_give_every_candidate_of_a_bucket_once():
+    prose, random = Prose(9), np.random.default_rng(1)
+    originals = [" ".join(prose.words(count)) for count in range(8, 28)]
+    texts = [prose.edited(line, 4) for line in originals * 300]
+    bitmaps = Bitmaps(bitmaps_of(texts, 1), np.array(list(map(len, texts))), 1, 80)
+    buckets, groups = random.integers(-4, 4, len(texts)) << 23, random.integers(9, size=len(texts))
+
+    left, right = np.nonzero(np.triu((buckets[:, None] == buckets) & (groups[:, None] != groups)))
+    expected = (left << 32 | right)[bitmaps.lengths_fit(left, right) & bitmaps.overlap(left, right)]
+    found = [np.minimum(*pair) << 32 | np.maximum(*pair) for pair in bitmaps.candidates(buckets, groups)]
+    assert len(expected) > 1000 and np.array_equal(np.sort(np.concatenate(found)), expected)
+
+
+def test_bands_are_not_shuffled_line_by_line_and_split_buckets_lose_no_link(spark, monkeypatch, tmp_path):
+    prose = Prose(10)
+    texts = [" ".join(prose.random.choices(prose.vocabulary, k=20)) for _ in range(3000)]
+    texts += [corrupted(prose, line, len(line) // 6, "scattered") for line in texts[:100]]
+    rows = documents(spark, texts).selectExpr("xxhash64(doc_id) AS id", "doc_id AS group", "text AS line")
+    links = []
+
+    def link():
+        links.append(rows_of(variants.link_variants(rows, lambda with_texts: with_texts, 80)))
+
+    assert rows_shuffled(events_of(spark, link, tmp_path / "log")) < BANDS * len(texts) / 4
+    for name, value in {"SEARCHED_LINES": 1.5, "_SAMPLED": 1}.items():
+        monkeypatch.setattr(variants, name, value)
+    link()
+    assert links[0] == links[1] and len({group for group, _ in links[0]}) > 190

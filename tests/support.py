@@ -148,6 +148,12 @@ def rows_read(events: Iterable[dict]) -> int:
     return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
 
 
+def rows_shuffled(events: Iterable[dict]) -> int:
+    """The rows that tasks wrote to shuffles."""
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}
