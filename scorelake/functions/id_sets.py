@@ -21,3 +21,8 @@ def id_bit(id_column: str) -> Column:
 def count_ids(bits: Column) -> Column:
     """Aggregate: the size of a set, over rows that hold each of its blocks once."""
     return F.sum(F.bit_count(bits))
+
+
+def id_rank(bits: str, id_column: str) -> Column:
+    """An id's place, from 1, among those of its block that are in a set."""
+    return F.bit_count(F.call_function("shiftleft", F.col(bits), 63 - F.col(id_column).bitwiseAND(63).cast("int")))

@@ -4,11 +4,15 @@ A student gets a question right with probability ``logistic(ability - difficulty
 parameter for every student and question, too many for Spark ML, which keeps a model on one machine.
 So they stay in a table and are fitted by preconditioned conjugate gradients. Each step is one pass
 over the responses, and only a handful of sums leave the executors.
+
+A student's responses to a block of 64 question ids share one row, a *sheet*. Sheets are what a step
+shuffles to meet the parameters; single responses exist only between the last join and the sums.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorelake.functions.id_sets import id_bit, id_block, id_rank
 from scorelake.functions.measures import logistic
 from scorelake.operators.frames import stack
 from scorelake.operators.joins import lookup
@@ -19,8 +23,8 @@ MAX_STEPS = 500
 
 # A parameter's side is the sign with which it enters the log-odds.
 _STUDENT, _QUESTION = 1, -1
-_IDS = {_STUDENT: "student_id", _QUESTION: "question_id"}
 _PARAMETER = ("side", "entity_id")
+_SHEET = ("block", "student_id")
 
 
 def abilities_and_difficulties(interactions: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -29,17 +33,15 @@ def abilities_and_difficulties(interactions: DataFrame, tolerance: float = TOLER
     The prior makes each diagonal entry of the Hessian exceed the rest of its row by one. No
     parameter is then further from the optimum than the largest slope, which is the stopping rule.
     """
-    responses = write_scratch_table(
-        interactions.select("student_id", "question_id", F.col("is_correct").cast("int").alias("correct"))
-    )
-    totals = _per_parameter(responses).groupBy(*_PARAMETER)
+    sheets = write_scratch_table(_sheets(interactions))
+    totals = _per_parameter(_responses(sheets)).groupBy(*_PARAMETER)
     totals = totals.agg(F.count("*").alias("responses"), F.sum("correct").alias("correct_responses"))
     newton_step = F.col("side") * (F.col("correct_responses") - F.col("responses") / 2) / (F.col("responses") / 4 + 1)
     start = write_scratch_table(totals.withColumns({"estimate": F.lit(0.0), "direction": newton_step}))
 
     parameters = start.select(*_PARAMETER, "estimate", "direction")
     for _ in range(MAX_STEPS):
-        derivatives = write_scratch_table(_derivatives(responses, parameters))
+        derivatives = write_scratch_table(_derivatives(sheets, parameters))
         sums = derivatives.agg(*_step_sums()).first().asDict()
         if (sums["largest_slope"] or 0.0) <= tolerance:
             kind = F.when(F.col("side") == _STUDENT, "student").otherwise("question").alias("kind")
@@ -49,26 +51,44 @@ def abilities_and_difficulties(interactions: DataFrame, tolerance: float = TOLER
     raise RuntimeError(f"the estimates did not come within {tolerance} in {MAX_STEPS} steps")
 
 
+def _sheets(interactions: DataFrame) -> DataFrame:
+    """Each response is one of the ``marks``: its question's place in the block, plus 64 if it was right."""
+    mark = (F.col("question_id").bitwiseAND(63) + 64 * F.col("is_correct").cast("int")).cast("tinyint")
+    marked = interactions.select(id_block("question_id").alias("block"), "student_id", mark.alias("mark"))
+    # A sheet's responses lie in different tasks, so collecting them before the shuffle would only widen the rows.
+    return marked.repartition(*_SHEET).groupBy(*_SHEET).agg(F.collect_list("mark").alias("marks"))
+
+
+def _responses(sheets: DataFrame) -> DataFrame:
+    question_id = F.shiftleft("block", 6) + F.col("mark").bitwiseAND(63)
+    marked = sheets.withColumn("mark", F.explode("marks"))
+    return marked.withColumns({"question_id": question_id, "correct": (F.col("mark") >= 64).cast("int")})
+
+
 def _per_parameter(responses: DataFrame) -> DataFrame:
     """Each response twice: for its student and for its question."""
     entity = F.when(F.col("side") == _STUDENT, F.col("student_id")).otherwise(F.col("question_id"))
-    return responses.withColumn("side", F.explode(F.lit(list(_IDS)))).withColumn("entity_id", entity)
+    return responses.withColumn("side", F.explode(F.lit([_STUDENT, _QUESTION]))).withColumn("entity_id", entity)
 
 
-def _derivatives(responses: DataFrame, parameters: DataFrame) -> DataFrame:
+def _derivatives(sheets: DataFrame, parameters: DataFrame) -> DataFrame:
     """Each parameter with the log-posterior's ``slope`` and ``curvature`` at the current estimates.
 
     ``bend`` is how fast the slope falls along the search direction: the Hessian times that direction.
     """
-    for side, id_column in _IDS.items():
-        own = parameters.where(F.col("side") == side).select("entity_id", "estimate", "direction")
-        responses = lookup(responses, own.toDF(id_column, f"{id_column}_at", f"{id_column}_towards"), id_column)
+    students, questions = (parameters.where(F.col("side") == side) for side in (_STUDENT, _QUESTION))
+    students = students.select(F.col("entity_id").alias("student_id"), "estimate", "direction")
+    blocks = questions.groupBy(id_block("entity_id").alias("block")).agg(
+        F.bit_or(id_bit("entity_id")).alias("ids"),
+        F.sort_array(F.collect_list(F.struct("entity_id", "estimate", "direction"))).alias("questions"),
+    )
+    question = F.get("questions", id_rank("ids", "question_id") - 1)
     chance = F.col("chance")
     variance = chance * (1 - chance)
-    scored = responses.withColumns(
+    scored = _responses(lookup(lookup(sheets, students, "student_id"), blocks, "block")).withColumns(
         {
-            "chance": logistic(F.col("student_id_at") - F.col("question_id_at")),
-            "movement": F.col("student_id_towards") - F.col("question_id_towards"),
+            "chance": logistic(F.col("estimate") - question["estimate"]),
+            "movement": F.col("direction") - question["direction"],
         }
     )
     likelihood = _per_parameter(scored).select(

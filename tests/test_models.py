@@ -7,13 +7,14 @@ from itertools import product
 import numpy as np
 import pytest
 
+from scorelake.models.ability import abilities_and_difficulties
 from scorelake.models.topics import UNTAGGED, tag_questions
 from scorelake.plans import models
 from scorelake.plans.defaults import FORECAST_CUTOFF, PREDICTION_CUTOFF
 from scorelake.plans.sql import with_shared_definitions
 from scorelake.schemas import QUESTIONS
 from tests.odd_tables import odd_tables
-from tests.support import answer, assert_same_table, frame, rows_of, run_sql, small_test, write_tables
+from tests.support import answer, assert_same_table, events_of, frame, rows_of, rows_shuffled, run_sql, settings, small_test, write_tables
 
 # For each model: the column that it predicts into, and its rows with what really happened.
 PREDICTIONS = {
@@ -216,3 +217,11 @@ def test_topics_account_for_every_question_and_interaction(spark, odd_dir):
     assert topics[["questions", "total_attempts", "correct_attempts"]].sum().tolist() == expected
     tags = models.question_topic_tags(spark, odd_dir).toPandas()
     assert tags.topic.value_counts().to_dict() == dict(zip(topics.topic, topics.questions, strict=True))
+
+
+def test_the_steps_of_the_ability_fit_do_not_shuffle_single_responses(spark, tmp_path):
+    columns = "id DIV 128 AS student_id", "id % 128 - 64 AS question_id", "pmod(hash(id), 150) < id % 128 AS is_correct"
+    responses = spark.range(64_000).selectExpr(*columns)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        events = events_of(spark, lambda: abilities_and_difficulties(responses).collect(), tmp_path / "log")
+    assert rows_shuffled(events) < 2 * 64_000
