@@ -15,7 +15,13 @@ from scorelake.functions.times import TimeWindow, hour_of, timestamp_literal
 from scorelake.operators.attempts import accuracy_fact, attempt_progress, summary_fact, with_submission
 from scorelake.operators.frames import stack
 from scorelake.operators.funnels import engagement_funnel, funnel_events, participation
-from scorelake.operators.interactions import compact_interactions, hourly_interactions, put_together, taken_apart
+from scorelake.operators.interactions import (
+    compact_interactions,
+    hourly_interactions,
+    interactions_with_hours,
+    put_together,
+    taken_apart,
+)
 from scorelake.operators.keys import Keys
 from scorelake.operators.submissions import submission_funnel
 from scorelake.schemas import ATTEMPT_KEY, BIGINT, INTERACTION_KEY
@@ -40,7 +46,7 @@ class Extract:
 
 def build_interactions(warehouse: Warehouse, sources: Sources) -> None:
     """Replace the question interaction fact with that of all answers."""
-    warehouse[schemas.INTERACTION_FACT].replace(put_together(hourly_interactions(sources.answers, sources.questions)))
+    warehouse[schemas.INTERACTION_FACT].replace(interactions_with_hours(sources.answers, sources.questions))
 
 
 def store_interactions(warehouse: Warehouse, sources: Sources, answers: Extract) -> None:

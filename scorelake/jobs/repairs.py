@@ -12,6 +12,7 @@ from scorelake.jobs.environment import Environment
 from scorelake.jobs.facts import rebuild_interactions, rebuild_summaries
 from scorelake.jobs.run_log import record_successes
 from scorelake.operators.arrivals import missed_their_hour
+from scorelake.operators.directory import Directory
 from scorelake.operators.frames import stack
 from scorelake.operators.interactions import attributable, put_together, taken_apart
 from scorelake.operators.joins import lookup
@@ -53,14 +54,14 @@ def repair_gaps(env: Environment) -> DataFrame:
     """
     sources = env.sources()
     timeline = write_scratch_table(stretches(env.warehouse[schemas.ETL_RUNS].read()))
-    reports = []
+    questions, reports = Directory(sources.questions.select("question_id").distinct()), []
     for spec, rebuild, counter, required in (
-        (schemas.INTERACTION_FACT, rebuild_interactions, "answer_count", [sources.questions]),
-        (schemas.SUMMARY_FACT, rebuild_summaries, "questions_answered", [sources.questions, sources.sessions]),
+        (schemas.INTERACTION_FACT, rebuild_interactions, "answer_count", []),
+        (schemas.SUMMARY_FACT, rebuild_summaries, "questions_answered", [sources.sessions]),
     ):
         own = timeline.where(F.col("job_name") == spec.name)
         gaps = own.where("NOT covered")
-        missed = answers_during(attributable(sources.answers), gaps)
+        missed = questions.lookup(answers_during(attributable(sources.answers), gaps))
         for table in required:
             missed = lookup(missed, table.select(table.columns[0]), table.columns[0], "left_semi")
         missed, before = write_scratch_table(missed), env.warehouse[spec].read()

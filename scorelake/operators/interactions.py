@@ -7,6 +7,7 @@ from scorelake.functions.predicates import all_present, matches_key
 from scorelake.functions.times import hour_of, seconds_between
 from scorelake.operators.directory import Directory
 from scorelake.operators.joins import lookup
+from scorelake.operators.sequences import gathered_unless_hot
 from scorelake.operators.submissions import latest_submissions
 from scorelake.schemas import ATTEMPT_KEY, INTERACTION_HOUR, INTERACTION_KEY
 
@@ -94,7 +95,14 @@ def hourly_interactions(answers: DataFrame, questions: DataFrame) -> DataFrame:
 def put_together(parts: DataFrame) -> DataFrame:
     """Fact rows from hourly parts. The few that have several keep them in ``hours``, to be taken apart again."""
     hours = F.when(F.count("*") > 1, F.collect_list(F.struct(*INTERACTION_HOUR.names)))
-    return merge_interactions(parts, hours.alias("hours"))
+    # A key has few parts, so merging them before the shuffle would only make its rows wider.
+    return merge_interactions(parts.repartition(*INTERACTION_KEY), hours.alias("hours"))
+
+
+def interactions_with_hours(answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """The hourly parts of all interactions, put together. Unless a key is hot, both steps share one shuffle."""
+    answers = gathered_unless_hot(attributable(answers), INTERACTION_KEY)
+    return put_together(hourly_interactions(answers, questions))
 
 
 def taken_apart(rows: DataFrame) -> DataFrame:

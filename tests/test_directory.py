@@ -15,6 +15,7 @@ NO_TABLE_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "1"}
 GRADING_QUERIES = [
     "serve_filtered_tabs",
     "predict_student_score",
+    "repair_missed_windows",
 ]
 
 

@@ -12,7 +12,7 @@ from scorelake.operators.students import accuracy_over_time
 from scorelake.plans import dashboard, kpis, questions, sessions, students
 from scorelake.sources.tables import Sources
 from scorelake.streaming.facts import keep_interaction_fact
-from tests.support import answer, events_of, final_plan, frame, rows_read, settings
+from tests.support import answer, events_of, final_plan, frame, rows_read, rows_shuffled, settings
 
 
 @pytest.mark.parametrize(
@@ -88,3 +88,13 @@ def test_an_hour_skips_the_stored_history_of_other_tests(spark, platform, wareho
 def test_the_loads_scan_the_source_of_answers_once(spark, platform, tmp_path):
     platform.add(answers=[answer(0, "10:00"), *(answer(number, "08:00") for number in range(1, 5000))])
     assert 5000 <= rows_read(events_of(spark, lambda: load_an_hour(platform), tmp_path / "log")) < 5200
+
+
+@pytest.mark.parametrize("stuck", [0, 30_000])
+def test_building_the_question_fact_shuffles_once_to_group_and_once_to_write(spark, platform, tmp_path, stuck):
+    answers = history(spark, 5000).union(history(spark, 1).crossJoin(spark.range(stuck)).drop("id"))
+    sources, warehouse = platform.env.sources().replacing(answers=answers), platform.env.warehouse
+    events = events_of(spark, lambda: facts.build_interactions(warehouse, sources), tmp_path / "log")
+    # A stuck device's answers are tallied first, which takes a third shuffle.
+    assert rows_shuffled(events) < (3.5 if stuck else 2.5) * 5000
+    assert warehouse[schemas.INTERACTION_FACT].read().groupBy().sum("answer_count").first()[0] == 5000 + stuck
