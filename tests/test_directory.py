@@ -16,6 +16,7 @@ GRADING_QUERIES = [
     "serve_filtered_tabs",
     "predict_student_score",
     "repair_missed_windows",
+    "load_with_look_back",
 ]
 
 
