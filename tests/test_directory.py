@@ -17,6 +17,7 @@ GRADING_QUERIES = [
     "predict_student_score",
     "repair_missed_windows",
     "load_with_look_back",
+    "overview_by_test",
 ]
 
 
