@@ -18,6 +18,7 @@ GRADING_QUERIES = [
     "repair_missed_windows",
     "load_with_look_back",
     "overview_by_test",
+    "refresh_summaries_on_submission",
 ]
 
 
