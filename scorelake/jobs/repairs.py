@@ -88,7 +88,7 @@ def regrade(env: Environment, corrections: DataFrame) -> None:
     env.warehouse[schemas.KEY_CORRECTIONS].upsert(corrections, questions)
 
     fact, progress = env.warehouse[schemas.INTERACTION_FACT], env.warehouse[schemas.ATTEMPT_PROGRESS]
-    parts = lookup(taken_apart(fact.matching(questions)), corrections, "question_id")
+    parts = Directory(corrections).lookup(taken_apart(fact.matching(questions)))
     fact.upsert(put_together(parts.withColumn("is_correct", matches_key("final_answer_option"))), questions)
 
     # A score counts every answer, so the loaded hours of the affected attempts are graded again.

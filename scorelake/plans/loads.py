@@ -14,6 +14,7 @@ from scorelake.jobs.loads import FUNNEL_LOAD, INTERACTION_LOAD, SUMMARY_LOAD, Fa
 from scorelake.jobs.run_log import due_run
 from scorelake.operators.arrivals import late_answers, with_arrival
 from scorelake.operators.attempts import attempt_points, summary_fact
+from scorelake.operators.directory import Directory
 from scorelake.operators.frames import stack, with_action
 from scorelake.operators.joins import lookup
 from scorelake.operators.quality import capitalised_keys
@@ -171,7 +172,7 @@ def regrade_corrected_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     before = grades("before")
     repairs.regrade(env, corrections)
-    regraded = lookup(interactions.read(), corrections, "question_id").groupBy(key)
+    regraded = Directory(corrections).lookup(interactions.read()).groupBy(key)
     report = regraded.agg(F.count("*").alias("regraded_questions")).join(before, key).join(grades("after"), key)
     return report.select(*key, "regraded_questions", "points_before", "points_after", "score_before", "score_after")
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from scorelake.functions.times import TimeWindow, day_of
 from scorelake.operators.frames import no_rows, stack
+from scorelake.operators.joins import is_broadcast
 from scorelake.operators.keys import Keys
 from scorelake.schemas import CLUSTER, DAY, TABLES, TableSpec
 from scorelake.session import checkpoint
@@ -94,7 +95,7 @@ class Table:
             self.replace(rows)
             return
         touched = self._partitions_holding(keys)
-        self._write(stack([keys.others(self.stored(touched), self._unique_on), rows]), touched)
+        self._rewrite(touched, keys, rows)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
         """Combine ``changes`` with the stored rows of their keys, and leave other rows alone.
@@ -112,12 +113,21 @@ class Table:
         touched = self._partitions_holding(keys)
         stored = self.stored(touched)
         if keys.few:
-            combined = combine(stack([keys.matching(stored, self._unique_on), changes]))
-            merged = stack([keys.others(stored, self._unique_on), combined])
+            self._rewrite(touched, keys, combine(stack([keys.matching(stored, self._unique_on), changes])), batch)
         else:
             # Setting the other rows aside would take more shuffles than combining them too.
-            merged = combine(stack([stored, changes]))
-        self._write(merged, touched, batch)
+            self._write(combine(stack([stored, changes])), touched, batch)
+
+    def _rewrite(self, partitions: Collection[str], keys: Keys, rows: DataFrame, batch: str | None = None) -> None:
+        """Put ``rows`` in place of the partitions' rows that have one of the keys.
+
+        The others lie by day and test already. If they are many, they are copied without a shuffle.
+        """
+        kept = keys.others(self.stored(partitions), self._unique_on)
+        if partitions and keys.few and not is_broadcast(self.stored(partitions)):
+            self._write(rows, partitions, batch, kept)
+        else:
+            self._write(stack([kept, rows]), partitions, batch)
 
     def _partitions_in(self, window: TimeWindow) -> set[str]:
         """The stored partitions that overlap a window."""
@@ -149,11 +159,15 @@ class Table:
         check_schema(self.spec.name, rows.schema, declared)
         return rows
 
-    def _write(self, rows: DataFrame, replaces: Collection[str], batch: str | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, replaces: Collection[str], batch: str | None = None, kept: DataFrame | None = None
+    ) -> None:
         rows = self._declared_columns(rows).withColumn(DAY, self._partition())
         if self.spec.dated_by:
             # A quiet partition gets one file, and a busy one is split over many tasks.
             rows = rows.hint("rebalance", DAY)
+        if kept is not None:
+            rows = stack([self._declared_columns(kept).withColumn(DAY, self._partition()), rows])
         if CLUSTER in self.spec.key:
             rows = rows.sortWithinPartitions(DAY, CLUSTER)
         self.folder.write(rows, replaces, batch)

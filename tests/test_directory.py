@@ -19,6 +19,7 @@ GRADING_QUERIES = [
     "load_with_look_back",
     "overview_by_test",
     "refresh_summaries_on_submission",
+    "regrade_corrected_keys",
 ]
 
 

@@ -13,7 +13,7 @@ from scorelake.operators.keys import Keys
 from scorelake.schemas import ANSWERS, SUBMISSIONS
 from scorelake.sources.tables import SchemaMismatch
 from scorelake.sources.warehouse import Warehouse
-from tests.support import answer, at, frame, hours, in_order, rows_of
+from tests.support import answer, at, events_of, frame, hours, in_order, rows_of, rows_shuffled, settings
 
 UNDATED = (4, 1, 1, 1, 1, "A", None)
 STORED = [answer(1, "10:00", day=1), answer(2, "11:00", day=1), answer(3, "10:00", day=2), UNDATED]
@@ -144,3 +144,12 @@ def test_a_focused_read_opens_only_the_partitions_of_its_window(spark, warehouse
 def test_tables_can_be_queried_by_name(spark, warehouse, table):
     warehouse.register_views()
     assert in_order(spark.sql("SELECT * FROM answers").collect()) == STORED
+
+
+def test_the_untouched_rows_of_a_large_partition_are_not_shuffled(spark, warehouse, answers, tmp_path):
+    stored, moved = [answer(number, "10:00", day=1) for number in range(2000)], answer(0, "11:00", day=2)
+    table = warehouse[ANSWERS]
+    table.replace(answers(*stored))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert rows_shuffled(events_of(spark, lambda: upsert(table, answers(moved)), tmp_path / "log")) < 100
+    assert rows_of(table.read()) == in_order([moved, *stored[1:]])
