@@ -20,6 +20,7 @@ GRADING_QUERIES = [
     "overview_by_test",
     "refresh_summaries_on_submission",
     "regrade_corrected_keys",
+    "backfill_test_summary_fact",
 ]
 
 
