@@ -22,6 +22,7 @@ GRADING_QUERIES = [
     "regrade_corrected_keys",
     "backfill_test_summary_fact",
     "merge_late_answers",
+    "refresh_dashboard",
 ]
 
 
