@@ -23,6 +23,7 @@ GRADING_QUERIES = [
     "backfill_test_summary_fact",
     "merge_late_answers",
     "refresh_dashboard",
+    "run_all_fact_loads",
 ]
 
 
