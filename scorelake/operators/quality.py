@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.predicates import all_present
 from scorelake.functions.text import email_key
+from scorelake.operators.directory import Directory
 from scorelake.operators.frames import stack
 from scorelake.operators.joins import lookup
 
@@ -107,8 +108,10 @@ def reconcile(
     a row that doesn't add up.
     """
     incomplete = (~all_present("student_id", "test_id", "answered_at")).alias("incomplete")
-    tallies = answers.groupBy("test_id", "session_id", "question_id", incomplete).count()
-    checked = lookup(tallies, questions.select("question_id", F.lit(True).alias("has_question")), "question_id", "left")
+    known, alike = Directory(questions.select("question_id")), ["test_id", "session_id", "question_id", incomplete]
+    # Only where finding the questions takes a shuffle is it worth tallying the answers first.
+    tallies = answers.select(*alike, F.lit(1).alias("count")) if known.is_broadcast else answers.groupBy(*alike).count()
+    checked = known.lookup(tallies, "left", found="has_question")
     unusable = F.when(F.col("incomplete"), "missing_values").when(F.col("has_question").isNull(), "no_question")
     per_session = checked.groupBy("test_id", "session_id", unusable.alias("unusable"))
     per_session = per_session.agg(F.sum("count").alias("count"))
