@@ -78,22 +78,22 @@ def inconsistent_answers(
     parents = {
         "student": students.select("student_id"),
         "test": tests.select("test_id"),
-        "question": questions.select("question_id", "test_id"),
-        "session": sessions.drop("status"),
+        "question": questions.select("question_id", F.col("test_id").alias("question_test_id")),
     }
-    checked = answers
+    described = sessions.drop("status").select("session_id", F.struct("*").alias("session"))
+    checked = lookup(answers, described, "session_id", "left")
     for name, parent in parents.items():
-        checked = lookup(checked, parent.select(f"{name}_id", F.struct("*").alias(name)), f"{name}_id", "left")
+        checked = Directory(parent).lookup(checked, "left", found=f"has_{name}")
 
-    def contradicts(parent: str, column: str) -> Column:
-        return F.col(parent)[column] != F.col(column)
+    def contradicts_session(column: str) -> Column:
+        return F.col("session")[column] != F.col(column)
 
     in_session = F.col("answered_at").between(F.col("session.start_time"), F.col("session.expiry_time"))
     reason = (
-        F.when(~all_present(*(f"{name}_id" for name in parents), "answered_at"), "missing_value")
-        .when(~all_present(*(f"{name}.{name}_id" for name in parents)), "unknown_reference")
-        .when(contradicts("question", "test_id"), "wrong_test")
-        .when(contradicts("session", "student_id") | contradicts("session", "test_id"), "wrong_session")
+        F.when(~all_present(*(f"{name}_id" for name in parents), "session_id", "answered_at"), "missing_value")
+        .when(~all_present(*(f"has_{name}" for name in parents), "session.session_id"), "unknown_reference")
+        .when(F.col("question_test_id") != F.col("test_id"), "wrong_test")
+        .when(contradicts_session("student_id") | contradicts_session("test_id"), "wrong_session")
         .when(~in_session, "outside_session")
     )
     return checked.select(*answers.columns, reason.alias("reason")).where(all_present("reason"))
