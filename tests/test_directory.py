@@ -26,6 +26,7 @@ GRADING_QUERIES = [
     "run_all_fact_loads",
     "reconcile_facts",
     "quarantine_inconsistent_answers",
+    "stream_test_summary_fact",
 ]
 
 
