@@ -28,6 +28,7 @@ GRADING_QUERIES = [
     "quarantine_inconsistent_answers",
     "stream_test_summary_fact",
     "load_test_summary_fact",
+    "filtered_dashboard_views",
 ]
 
 
