@@ -30,6 +30,7 @@ GRADING_QUERIES = [
     "load_test_summary_fact",
     "filtered_dashboard_views",
     "publish_tab_kpis",
+    "backfill_question_interaction_fact",
 ]
 
 
