@@ -31,6 +31,7 @@ GRADING_QUERIES = [
     "filtered_dashboard_views",
     "publish_tab_kpis",
     "backfill_question_interaction_fact",
+    "extract_enriched_answers",
 ]
 
 
