@@ -15,6 +15,9 @@ from scorelake.session import checkpoint
 # Keys of a few ids each: under a hundred megabytes as a hash table.
 BROADCAST_KEYS = 1_000_000
 
+# More keys are hashed into as many 64-bit words. With over so many in each, most strangers would pass too.
+KEYS_PER_WORD = 32
+
 # The most ranges of tests in a filter.
 TEST_RANGES = 32
 
@@ -23,7 +26,8 @@ class Keys:
     """The values that ``columns`` take in checkpointed ``rows``.
 
     They are measured once. If they are few, they are broadcast, and the searched table is not
-    shuffled. The range of each id also becomes a filter, with which Parquet and JDBC scans skip
+    shuffled. If they are many, their Bloom filter is, and only the rows that pass it are shuffled.
+    The range of each id also becomes a filter, with which Parquet and JDBC scans skip
     what cannot match. Tests get several tight ranges, since stored rows are in their order: a search
     then skips the history of all tests that the keys don't touch.
     """
@@ -51,12 +55,37 @@ class Keys:
         """The rows of ``table`` that have one of the keys. Name the columns that it is ``unique_on``, if any."""
         for id_column in self._ranges:
             table = table.where(self.in_range(id_column))
-        return self._join(table, unique_on, "left_semi")
+        return self._join(table if self.few else self.split(table)[0], unique_on, "left_semi")
 
     def others(self, table: DataFrame, unique_on: Sequence[str] = ()) -> DataFrame:
         """The rows of ``table`` that have none of the keys."""
         return self._join(table, unique_on, "left_anti")
 
+    def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``table`` that may have one of the keys, and the rest. Neither takes a shuffle."""
+        if self.few:
+            return self.matching(table), self.others(table)
+        if self.count > KEYS_PER_WORD * BROADCAST_KEYS:
+            return table, table.limit(0)
+        word, bits = self._hashed()
+        probed = table.join(F.broadcast(self._filter), word == F.col("_word"), "left")
+        passed = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return probed.where(passed).select(*table.columns), probed.where(~passed).select(*table.columns)
+
+    def _hashed(self) -> tuple[Column, Column]:
+        """A key's word of the filter, and its three bits there."""
+        hashed = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in self.rows.schema))
+        first, second, third = (
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, at).bitwiseAND(63).cast("int"))
+            for at in (46, 52, 58)
+        )
+        return F.pmod(hashed, BROADCAST_KEYS), first.bitwiseOR(second).bitwiseOR(third)
+
+    @cached_property
+    def _filter(self) -> DataFrame:
+        word, bits = self._hashed()
+        return checkpoint(self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+
     def _join(self, table: DataFrame, unique_on: Sequence[str], how: str) -> DataFrame:
         """Where no key can be hot, a plain join lets Spark reuse a partitioning."""
         if unique_on and set(unique_on) <= set(self.rows.columns):

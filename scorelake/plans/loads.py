@@ -17,6 +17,7 @@ from scorelake.operators.attempts import attempt_points, summary_fact
 from scorelake.operators.directory import Directory
 from scorelake.operators.frames import stack, with_action
 from scorelake.operators.joins import lookup
+from scorelake.operators.keys import Keys
 from scorelake.operators.quality import capitalised_keys
 from scorelake.operators.run_history import answers_during, stretches
 from scorelake.plans.defaults import AS_OF, BACKFILL, LOOK_BACK_HOURS, LOOK_BACK_RUNS, TERM
@@ -100,12 +101,14 @@ def merge_late_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     env = Environment.trial(spark, data_dir)
     sources, fact = env.sources(), env.warehouse[schemas.INTERACTION_FACT]
     late = write_scratch_table(late_answers(sources.answers))
-    punctual = sources.answers.join(late, "answer_id", "left_anti")
+    late_ids = Keys(late, schemas.ANSWERS.key)
+    doubtful, others = late_ids.split(sources.answers)
+    punctual = stack([others, late_ids.others(doubtful, schemas.ANSWERS.key)])
     facts.build_interactions(env.warehouse, sources.replacing(answers=punctual))
 
     facts.rebuild_interactions(env.warehouse, sources, late)
     late_counts = late.groupBy(*INTERACTION_KEY).agg(F.count("*").alias("late_answers"))
-    return fact.read().join(late_counts, list(INTERACTION_KEY))
+    return Keys(late, INTERACTION_KEY).split(fact.read())[0].join(late_counts, list(INTERACTION_KEY))
 
 
 def load_with_look_back(

@@ -95,7 +95,8 @@ class Table:
             self.replace(rows)
             return
         touched = self._partitions_holding(keys)
-        self._rewrite(touched, keys, rows)
+        doubtful, kept = keys.split(self.stored(touched))
+        self._rewrite(touched, kept, rows if keys.few else stack([keys.others(doubtful, self._unique_on), rows]))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
         """Combine ``changes`` with the stored rows of their keys, and leave other rows alone.
@@ -109,22 +110,20 @@ class Table:
             self._write(combine(stack([self.stored(), changes])), [EVERYTHING], batch)
             return
         changes = checkpoint(changes)
-        keys = Keys(changes, self.spec.key)
+        self.revise(Keys(changes, self.spec.key), lambda stored: combine(stack([stored, changes])), batch)
+
+    def revise(self, keys: Keys, rework: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
+        """Replace the stored rows that have one of the keys, and perhaps others, by what ``rework`` makes of them."""
         touched = self._partitions_holding(keys)
-        stored = self.stored(touched)
-        if keys.few:
-            self._rewrite(touched, keys, combine(stack([keys.matching(stored, self._unique_on), changes])), batch)
-        else:
-            # Setting the other rows aside would take more shuffles than combining them too.
-            self._write(combine(stack([stored, changes])), touched, batch)
+        affected, kept = keys.split(self.stored(touched))
+        self._rewrite(touched, kept, rework(affected), batch)
 
-    def _rewrite(self, partitions: Collection[str], keys: Keys, rows: DataFrame, batch: str | None = None) -> None:
-        """Put ``rows`` in place of the partitions' rows that have one of the keys.
+    def _rewrite(self, partitions: Collection[str], kept: DataFrame, rows: DataFrame, batch: str | None = None) -> None:
+        """Put ``rows`` in place of the partitions' rows that are not ``kept``.
 
-        The others lie by day and test already. If they are many, they are copied without a shuffle.
+        The kept ones lie by day and test already. If they are many, they are copied without a shuffle.
         """
-        kept = keys.others(self.stored(partitions), self._unique_on)
-        if partitions and keys.few and not is_broadcast(self.stored(partitions)):
+        if partitions and not is_broadcast(self.stored(partitions)):
             self._write(rows, partitions, batch, kept)
         else:
             self._write(stack([kept, rows]), partitions, batch)
