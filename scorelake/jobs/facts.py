@@ -56,13 +56,14 @@ def store_interactions(warehouse: Warehouse, sources: Sources, answers: Extract)
     earlier run made of the window count as touched, since a correction may have moved their answers.
     """
     fact, window = warehouse[schemas.INTERACTION_FACT], answers.window
-    fresh = hourly_interactions(answers.rows, answers.referenced(sources.questions))
-    earlier = fact.read(TimeWindow.since(window.start)).where(_overlaps(window)).select(*INTERACTION_KEY)
+    questions = answers.referenced(sources.questions)
+    # Attempts are far fewer than interactions. Their untouched rows come out as they went in.
+    keys = Keys(answers.rows, INTERACTION_KEY) if answers.ids.few else Keys.of(answers.rows, ATTEMPT_KEY)
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return put_together(taken_apart(rows).where(F.coalesce("fresh", ~window.contains(_FIRST))))
+    def rework(stored: DataFrame) -> DataFrame:
+        return interactions_with_hours(answers.rows, questions, taken_apart(stored).where(~window.contains(_FIRST)))
 
-    fact.merge(stack([fresh.withColumn("fresh", F.lit(True)), earlier.withColumn("fresh", F.lit(False))]), combine)
+    fact.revise(keys, rework, stale=_overlaps(window), focus=TimeWindow.since(window.start))
 
 
 def rebuild_interactions(warehouse: Warehouse, sources: Sources, answers: DataFrame) -> None:

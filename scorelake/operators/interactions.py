@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorelake.functions.predicates import all_present, matches_key
 from scorelake.functions.times import hour_of, seconds_between
 from scorelake.operators.directory import Directory
+from scorelake.operators.frames import stack
 from scorelake.operators.joins import lookup
 from scorelake.operators.sequences import gathered_unless_hot
 from scorelake.operators.submissions import latest_submissions
@@ -94,15 +95,18 @@ def hourly_interactions(answers: DataFrame, questions: DataFrame) -> DataFrame:
 
 def put_together(parts: DataFrame) -> DataFrame:
     """Fact rows from hourly parts. The few that have several keep them in ``hours``, to be taken apart again."""
-    hours = F.when(F.count("*") > 1, F.collect_list(F.struct(*INTERACTION_HOUR.names)))
     # A key has few parts, so merging them before the shuffle would only make its rows wider.
-    return merge_interactions(parts.repartition(*INTERACTION_KEY), hours.alias("hours"))
+    return merge_interactions(parts.repartition(*INTERACTION_KEY), _hours())
 
 
-def interactions_with_hours(answers: DataFrame, questions: DataFrame) -> DataFrame:
-    """The hourly parts of all interactions, put together. Unless a key is hot, both steps share one shuffle."""
-    answers = gathered_unless_hot(attributable(answers), INTERACTION_KEY)
-    return put_together(hourly_interactions(answers, questions))
+def interactions_with_hours(answers: DataFrame, questions: DataFrame, *other_parts: DataFrame) -> DataFrame:
+    """The hourly parts of all interactions, put together with ``other_parts``, which stem from other answers.
+
+    Unless an attempt is hot, both steps share one shuffle. An attempt's rows then stay side by side,
+    and compress well in the next.
+    """
+    fresh = hourly_interactions(gathered_unless_hot(attributable(answers), ATTEMPT_KEY), questions)
+    return merge_interactions(stack([fresh, *(parts.repartition(*ATTEMPT_KEY) for parts in other_parts)]), _hours())
 
 
 def taken_apart(rows: DataFrame) -> DataFrame:
@@ -136,6 +140,10 @@ def enriched_answers(
     return lookup(with_session, latest_submissions(submissions), ATTEMPT_KEY, "left")
 
 
+def _hours() -> Column:
+    return F.when(F.count("*") > 1, F.collect_list(F.struct(*INTERACTION_HOUR.names))).alias("hours")
+
+
 def _answer_keys(questions: DataFrame) -> Directory:
     return Directory(questions.select("question_id", "correct_option"))
 

@@ -112,11 +112,24 @@ class Table:
         changes = checkpoint(changes)
         self.revise(Keys(changes, self.spec.key), lambda stored: combine(stack([stored, changes])), batch)
 
-    def revise(self, keys: Keys, rework: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
-        """Replace the stored rows that have one of the keys, and perhaps others, by what ``rework`` makes of them."""
-        touched = self._partitions_holding(keys)
-        affected, kept = keys.split(self.stored(touched))
-        self._rewrite(touched, kept, rework(affected), batch)
+    def revise(
+        self,
+        keys: Keys,
+        rework: Callable[[DataFrame], DataFrame],
+        batch: str | None = None,
+        *,
+        stale: Column | None = None,
+        focus: TimeWindow | None = None,
+    ) -> None:
+        """Replace the stored rows that have one of the keys, and perhaps others, by what ``rework`` makes of them.
+
+        It also gets the rows that are ``stale``, all of which are dated within ``focus``.
+        """
+        touched = set() if stale is None else self._partitions_of(self.read(focus).where(stale))
+        touched |= self._partitions_holding(keys, besides=touched)
+        stored, stale = self.stored(touched), F.lit(False) if stale is None else stale.eqNullSafe(True)
+        affected, kept = keys.split(stored.where(~stale))
+        self._rewrite(touched, kept, rework(stack([affected, stored.where(stale)])), batch)
 
     def _rewrite(self, partitions: Collection[str], kept: DataFrame, rows: DataFrame, batch: str | None = None) -> None:
         """Put ``rows`` in place of the partitions' rows that are not ``kept``.
@@ -133,10 +146,14 @@ class Table:
         too_early = window.first_day - timedelta(days=self.spec.partition_days)
         return {day for day in self.folder.current() if str(too_early) < day <= str(window.last_day)}
 
-    def _partitions_holding(self, keys: Keys) -> set[str]:
-        """Where the keys' rows are stored. Unless the keys tell, this scans the key and date columns."""
-        dated = keys.rows if self.spec.dated_by in keys.rows.columns else self.matching(keys)
-        return self._partitions_of(dated) & self.folder.current().keys()
+    def _partitions_holding(self, keys: Keys, besides: Collection[str] = ()) -> set[str]:
+        """Where else the keys' rows are stored. Unless the keys tell, this scans the key and date columns."""
+        searched = self.folder.current().keys() - besides
+        if not searched:
+            return set()
+        told = self.spec.dated_by in keys.rows.columns
+        dated = keys.rows if told else keys.matching(self.stored(searched), self._unique_on)
+        return self._partitions_of(dated) & searched
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         """At most one name per calendar day, however many rows there are."""

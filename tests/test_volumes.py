@@ -68,3 +68,7 @@ def test_a_split_by_keys_loses_no_row_and_no_match(spark, monkeypatch, limit):
 def test_merging_late_answers_shuffles_the_others_only_to_build_the_fact(run):
     # Twice as an id and a time to find the late ones, once to be grouped and once to be written.
     assert rows_shuffled(run("merge_late_answers")) < 5 * ANSWERS
+
+
+def test_each_backfill_of_the_question_fact_shuffles_once_to_group_and_once_to_write(run):
+    assert rows_shuffled(run("backfill_question_interaction_fact")) < 4 * ANSWERS
