@@ -7,11 +7,10 @@ from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scorelake import schemas
-from scorelake.functions.times import TimeWindow, timestamp_literal
-from scorelake.operators.arrivals import with_arrival
+from scorelake.functions.times import TimeWindow
+from scorelake.operators.arrivals import arrived_before
 from scorelake.operators.frames import no_rows
 from scorelake.operators.interactions import with_corrected_keys
 from scorelake.operators.keys import referenced_by
@@ -99,8 +98,7 @@ class Environment:
                 return with_corrected_keys(rows, self.warehouse[schemas.KEY_CORRECTIONS].read())
             if spec is schemas.ANSWERS and known_at and self.arrival_logs:
                 rows = rows.where(focus.contains(spec.dated_by)) if focus else rows
-                timed = with_arrival(rows, *referenced_by(rows, platform.answer_arrivals), spec.dated_by)
-                return timed.where(F.col("arrived_at") < timestamp_literal(known_at)).drop("arrived_at")
+                return arrived_before(rows, *referenced_by(rows, platform.answer_arrivals), spec.dated_by, known_at)
             return rows
 
         return Sources(read)

@@ -1,10 +1,12 @@
 """Jobs shuffle and write little, also when their tables and keys are too many to broadcast."""
 
 from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 
 from scorelake.operators import keys
+from scorelake.operators.arrivals import arrived_before, with_arrival
 from scorelake.operators.keys import Keys
 from scorelake.plans.catalog import named_queries
 from tests.support import assert_same_table, events_of, rows_of, rows_shuffled, run_sql, settings, write_tables
@@ -72,3 +74,21 @@ def test_merging_late_answers_shuffles_the_others_only_to_build_the_fact(run):
 
 def test_each_backfill_of_the_question_fact_shuffles_once_to_group_and_once_to_write(run):
     assert rows_shuffled(run("backfill_question_interaction_fact")) < 4 * ANSWERS
+
+
+@pytest.mark.parametrize("limit", [1000, 4, 0])
+def test_a_row_is_known_by_its_first_delivery_or_else_by_its_own_time(spark, monkeypatch, limit):
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", limit)
+    times = [None, *(datetime(2024, 5, 6, hour) for hour in (9, 10, 11))]
+    cases = list(enumerate(product(times, [(), *product(times, times)])))
+    owned = [*((id_, own) for id_, (own, _) in cases), *product([None, 20], times)]
+    rows = spark.createDataFrame(owned, "id bigint, own timestamp_ntz")
+    deliveries = [(id_, time) for id_, (_, delivered) in cases for time in delivered]
+    log = spark.createDataFrame(deliveries, "id bigint, arrived_at timestamp_ntz")
+    expected = with_arrival(rows, log, "own").where("hour(arrived_at) < 10")
+    assert rows_of(arrived_before(rows, log, "own", times[2])) == rows_of(expected, "id", "own")
+
+
+def test_a_look_back_shuffles_only_doubtful_answers_to_meet_their_deliveries(run):
+    # Once to be grouped, once to be written and once to meet the summaries.
+    assert rows_shuffled(run("load_with_look_back")) < 4.5 * ANSWERS
