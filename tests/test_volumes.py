@@ -92,3 +92,7 @@ def test_a_row_is_known_by_its_first_delivery_or_else_by_its_own_time(spark, mon
 def test_a_look_back_shuffles_only_doubtful_answers_to_meet_their_deliveries(run):
     # Once to be grouped, once to be written and once to meet the summaries.
     assert rows_shuffled(run("load_with_look_back")) < 4.5 * ANSWERS
+
+
+def test_loading_all_facts_shuffles_the_answers_twice(run):
+    assert rows_shuffled(run("run_all_fact_loads")) < 2.6 * ANSWERS
