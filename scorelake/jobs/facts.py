@@ -25,7 +25,7 @@ from scorelake.operators.interactions import (
 from scorelake.operators.keys import Keys
 from scorelake.operators.submissions import submission_funnel
 from scorelake.schemas import ATTEMPT_KEY, BIGINT, INTERACTION_KEY
-from scorelake.session import checkpoint, write_scratch_table
+from scorelake.session import COMPACT_PARQUET, checkpoint, write_scratch_table
 from scorelake.sources.tables import Sources
 from scorelake.sources.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ class Extract:
     """A window's input rows, copied out of their source once. ``ids`` knows their number and ranges."""
 
     def __init__(self, rows: DataFrame, window: TimeWindow) -> None:
-        self.rows, self.window = write_scratch_table(rows), window
+        self.rows, self.window = write_scratch_table(rows, **COMPACT_PARQUET), window
         self.ids = Keys(self.rows, [field.name for field in rows.schema if field.dataType == BIGINT])
 
     def referenced(self, table: DataFrame) -> DataFrame:

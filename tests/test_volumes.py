@@ -54,6 +54,10 @@ def run(spark, term_dir, tmp_path, monkeypatch):
     return checked
 
 
+def bytes_written(events):
+    return sum(event["Task Metrics"]["Output Metrics"]["Bytes Written"] for event in events if "Task Metrics" in event)
+
+
 @pytest.mark.parametrize("limit", [1000, 100, 20, 0])
 def test_a_split_by_keys_loses_no_row_and_no_match(spark, monkeypatch, limit):
     monkeypatch.setattr(keys, "BROADCAST_KEYS", limit)
@@ -96,3 +100,7 @@ def test_a_look_back_shuffles_only_doubtful_answers_to_meet_their_deliveries(run
 
 def test_loading_all_facts_shuffles_the_answers_twice(run):
     assert rows_shuffled(run("run_all_fact_loads")) < 2.6 * ANSWERS
+
+
+def test_backfills_of_the_summaries_write_compact_extracts(run):
+    assert bytes_written(run("backfill_test_summary_fact")) < 16 * ANSWERS
