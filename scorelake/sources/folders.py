@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.schemas import DAY
+from scorelake.session import COMPACT_PARQUET
 
 # Stands for all partitions among those that a write replaces.
 EVERYTHING = "everything"
@@ -89,7 +90,7 @@ class TableFolder:
         folder = f"{self._path}/{number:08d}-{uuid.uuid4().hex[:8]}" + (f".{batch}" if batch else "")
         for day in replaces:
             self._files.mkdirs(self._hadoop_path(f"{folder}/{_REPLACES}{day}"))
-        rows.write.options(**_WRITE_OPTIONS).parquet(folder, mode="append", partitionBy=DAY)
+        rows.write.options(**COMPACT_PARQUET, **_WRITE_OPTIONS).parquet(folder, mode="append", partitionBy=DAY)
 
     def _writes(self, suffix: str = "") -> Iterator[_Write]:
         """The finished writes, newest first. One that has finished never changes, so it is listed only once."""

@@ -185,7 +185,7 @@ class Table:
         if kept is not None:
             rows = stack([self._declared_columns(kept).withColumn(DAY, self._partition()), rows])
         if CLUSTER in self.spec.key:
-            rows = rows.sortWithinPartitions(DAY, CLUSTER)
+            rows = rows.sortWithinPartitions(DAY, CLUSTER, *(name for name in self.spec.key if name != CLUSTER))
         self.folder.write(rows, replaces, batch)
 
 

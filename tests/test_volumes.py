@@ -5,6 +5,8 @@ from itertools import product
 
 import pytest
 
+from scorelake import schemas
+from scorelake.jobs import facts
 from scorelake.operators import keys
 from scorelake.operators.arrivals import arrived_before, with_arrival
 from scorelake.operators.keys import Keys
@@ -104,3 +106,11 @@ def test_loading_all_facts_shuffles_the_answers_twice(run):
 
 def test_backfills_of_the_summaries_write_compact_extracts(run):
     assert bytes_written(run("backfill_test_summary_fact")) < 16 * ANSWERS
+
+
+def test_stored_summaries_are_smaller_than_plain_parquet(spark, warehouse, term_dir, tmp_path):
+    sources, fact = Sources.parquet(spark, term_dir), warehouse[schemas.SUMMARY_FACT]
+    each_by_another_student = sources.answers.withColumn("student_id", sources.answers["answer_id"])
+    facts.build_summaries(warehouse, sources.replacing(answers=each_by_another_student))
+    plain = events_of(spark, lambda: fact.stored().write.parquet(str(tmp_path / "rows")), tmp_path / "plain")
+    assert bytes_written(events_of(spark, fact.compact, tmp_path / "stored")) < bytes_written(plain) / 2
