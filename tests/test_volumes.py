@@ -114,3 +114,7 @@ def test_stored_summaries_are_smaller_than_plain_parquet(spark, warehouse, term_
     facts.build_summaries(warehouse, sources.replacing(answers=each_by_another_student))
     plain = events_of(spark, lambda: fact.stored().write.parquet(str(tmp_path / "rows")), tmp_path / "plain")
     assert bytes_written(events_of(spark, fact.compact, tmp_path / "stored")) < bytes_written(plain) / 2
+
+
+def test_loads_of_the_summaries_write_compact_extracts(run):
+    assert bytes_written(run("load_test_summary_fact")) < 10 * ANSWERS
