@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scorelake.jobs.environment import Environment
 from scorelake.operators.frames import in_batches
 from scorelake.schemas import TableSpec
-from scorelake.session import scratch_folder
+from scorelake.session import COMPACT_PARQUET, scratch_folder
 from scorelake.sources.tables import Sources
 
 
@@ -20,7 +20,7 @@ def replay(env: Environment, start: Callable[[Environment, Sources], StreamingQu
     batches = [in_batches(sources.read(spec), _arrival_order(spec)) for spec in tables]
     for delivery in zip(*batches, strict=True):
         for spec, rows in zip(tables, delivery, strict=True):
-            rows.write.parquet(f"{landing}/{spec.name}", mode="append")
+            rows.write.options(**COMPACT_PARQUET).parquet(f"{landing}/{spec.name}", mode="append")
         start(env, Sources.landing(env.spark, landing)).awaitTermination()
 
 

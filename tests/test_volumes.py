@@ -118,3 +118,7 @@ def test_stored_summaries_are_smaller_than_plain_parquet(spark, warehouse, term_
 
 def test_loads_of_the_summaries_write_compact_extracts(run):
     assert bytes_written(run("load_test_summary_fact")) < 10 * ANSWERS
+
+
+def test_replayed_answers_land_in_compact_files(run):
+    assert bytes_written(run("stream_test_summary_fact")) < 10 * ANSWERS
