@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,12 @@ from scorelake.operators import filters, sessions
 from scorelake.operators.attempts import attempt_scores, with_submission
 from scorelake.operators.filters import DashboardFilter, in_views
 from scorelake.operators.frames import side_by_side
-from scorelake.operators.interactions import question_interactions
+from scorelake.operators.interactions import attributable, question_interactions
 from scorelake.operators.overview import headline_figures, rated_overview
-from scorelake.operators.question_stats import question_figures, question_headlines
+from scorelake.operators.question_stats import headline_aggregates, question_figures
 from scorelake.operators.run_history import coverage_gaps
-from scorelake.session import checkpoint
+from scorelake.operators.sequences import gathered_unless_hot
+from scorelake.session import checkpoint, write_scratch_table
 from scorelake.sources.tables import Sources
 from scorelake.sources.warehouse import Warehouse
 
@@ -37,13 +39,12 @@ class Refresh:
     """
 
     def __init__(self, warehouse: Warehouse, sources: Sources, as_of: datetime, *, from_facts: bool = False) -> None:
-        self._warehouse, self._sources, self._as_of = warehouse, sources, as_of
+        self._warehouse, self._sources, self._as_of, self._from_facts = warehouse, sources, as_of, from_facts
         if from_facts:
             self._require_coverage()
-            self._interactions = warehouse[schemas.INTERACTION_FACT].read()
+            self._stored_interactions = warehouse[schemas.INTERACTION_FACT].read()
             self._attempts = warehouse[schemas.SUMMARY_FACT].stored()
         else:
-            self._interactions = question_interactions(sources.answers, sources.questions)
             attempts = attempt_scores(sources.answers, sources.questions, sources.sessions)
             self._attempts = checkpoint(with_submission(attempts, sources.submissions))
 
@@ -61,7 +62,8 @@ class Refresh:
         durations = sessions.session_durations(sources.sessions, sources.answers)
         overall = (figures.where("scope = 'all'") for figures in (counts, durations))
         self._warehouse[schemas.DASHBOARD_TESTS].replace(rated_overview(*activity))
-        headlines.replace(side_by_side(headline_figures(*activity), question_headlines(self._interactions), *overall))
+        questions = self._question_figures.agg(*headline_aggregates())
+        headlines.replace(side_by_side(headline_figures(*activity), questions, *overall))
         return headlines.read()
 
     def store_results(self) -> None:
@@ -77,12 +79,22 @@ class Refresh:
         sources, tags = self._sources, self._warehouse[schemas.QUESTION_TAGS]
         if not tags.exists():
             rebuild_topic_tags(self._warehouse, sources)
-        questions = filters.filterable_questions(question_figures(self._interactions), sources.questions, sources.tests)
+        questions = filters.filterable_questions(self._question_figures, sources.questions, sources.tests)
         tagged = questions.join(tags.read(), "question_id", "left").fillna(UNTAGGED, "topic")
         statuses = sessions.session_statuses(sources.sessions, sources.tests, self._as_of)
         self._warehouse[schemas.DASHBOARD_QUESTIONS].replace(tagged)
         self._warehouse[schemas.DASHBOARD_SESSIONS].replace(statuses)
 
+    @cached_property
+    def _question_figures(self) -> DataFrame:
+        """Computed once, for the headlines and the list. Answers are narrower to shuffle than their partial sums."""
+        if self._from_facts:
+            interactions = self._stored_interactions
+        else:
+            answers = gathered_unless_hot(attributable(self._sources.answers), schemas.ATTEMPT_KEY)
+            interactions = question_interactions(answers, self._sources.questions)
+        return write_scratch_table(question_figures(interactions))
+
     def _require_coverage(self) -> None:
         due = self._sources.answers.where(F.col("answered_at") < timestamp_literal(whole_hour(self._as_of)))
         jobs = [schemas.INTERACTION_FACT.name, schemas.SUMMARY_FACT.name]

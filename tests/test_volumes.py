@@ -7,10 +7,13 @@ import pytest
 
 from scorelake import schemas
 from scorelake.jobs import facts
+from scorelake.jobs.dashboard import refresh_tabs
 from scorelake.operators import keys
 from scorelake.operators.arrivals import arrived_before, with_arrival
 from scorelake.operators.keys import Keys
 from scorelake.plans.catalog import named_queries
+from scorelake.plans.defaults import AS_OF
+from scorelake.sources.tables import Sources
 from tests.support import assert_same_table, events_of, rows_of, rows_shuffled, run_sql, settings, write_tables
 from tests.test_named_queries import STATEMENTS
 
@@ -122,3 +125,12 @@ def test_loads_of_the_summaries_write_compact_extracts(run):
 
 def test_replayed_answers_land_in_compact_files(run):
     assert bytes_written(run("stream_test_summary_fact")) < 10 * ANSWERS
+
+
+def test_a_refresh_groups_the_answers_by_question_once(spark, warehouse, term_dir, tmp_path):
+    warehouse[schemas.QUESTION_TAGS].create_if_absent()
+    sources = Sources.parquet(spark, term_dir)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        events = events_of(spark, lambda: refresh_tabs(warehouse, sources, AS_OF), tmp_path / "log")
+    assert rows_shuffled(events) < 2 * ANSWERS
+    assert warehouse[schemas.DASHBOARD_QUESTIONS].read().groupBy().sum("total_attempts").first()[0] == ANSWERS
