@@ -134,3 +134,7 @@ def test_a_refresh_groups_the_answers_by_question_once(spark, warehouse, term_di
         events = events_of(spark, lambda: refresh_tabs(warehouse, sources, AS_OF), tmp_path / "log")
     assert rows_shuffled(events) < 2 * ANSWERS
     assert warehouse[schemas.DASHBOARD_QUESTIONS].read().groupBy().sum("total_attempts").first()[0] == ANSWERS
+
+
+def test_answers_meet_their_session_and_submission_in_one_shuffle(run):
+    assert rows_shuffled(run("extract_enriched_answers")) < 1.5 * ANSWERS
