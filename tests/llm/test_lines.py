@@ -2,16 +2,18 @@ from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scorelake.llm import lines, variants
 from scorelake.llm.arrays import offsets_of
-from scorelake.llm.edits import are_similar, edit_distance, is_similar
+from scorelake.llm.edits import Bigrams, are_similar, edit_distance, is_similar
 from scorelake.llm.lines import remove_repeated_lines
 from scorelake.llm.simhash import BLOCKS, MAX_DISTANCE, candidates_among, fingerprints, may_have_candidate
 from scorelake.llm.sketches import BANDS, Bitmaps, bitmaps_of
+from scorelake.llm.tasks import batch_of
 from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, lowest_connected, normal_words
 from tests.support import events_of, rows_of, rows_shuffled
 
@@ -167,3 +169,30 @@ def test_bands_are_not_shuffled_line_by_line_and_split_buckets_lose_no_link(spar
         monkeypatch.setattr(variants, name, value)
     link()
     assert links[0] == links[1] and len({group for group, _ in links[0]}) > 190
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("abé😀 ", max_size=12), min_size=1, max_size=8), st.integers(0, 100), st.sampled_from([1, 60]))
+def test_bigrams_rule_out_no_similar_pair(pieces, percent, repeats):
+    texts = np.array([head + piece * repeats for piece in pieces for head in ("", pieces[0])], object)
+    left, right = np.indices((len(texts), len(texts))).reshape(2, -1)
+    similar = [is_similar(*pair, percent) for pair in zip(texts[left], texts[right], strict=True)]
+    assert Bigrams(texts).may_be_similar(left, right, percent)[similar].all()
+
+
+def test_lines_that_repeat_a_few_words_are_not_aligned_with_strangers(monkeypatch):
+    prose, verified = Prose(11), []
+    stutters = ["".join(f"{word} " * 300 for word in prose.words(3))[:1500] for _ in range(60)]
+    texts = [*stutters, *(" ".join(prose.words(400))[:1500] for _ in range(400))]
+    texts.append(corrupted(prose, texts[-1], 150, "scattered"))
+    ids = np.arange(len(texts))
+    outlined = pa.concat_batches(list(variants._outline([batch_of(id=ids, group=ids, line=pa.array(texts))], 80)))
+
+    def counted(firsts, seconds, percent):
+        verified.extend(similar := are_similar(firsts, seconds, percent))
+        return similar
+
+    monkeypatch.setattr(variants, "are_similar", counted)
+    links = variants._verify(outlined.append_column("tile", pa.array([0] * len(outlined))), 80)
+    assert outlined["id"][-1] in links["line_a"]
+    assert verified.count(False) < 50
