@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.operators.joins import lookup
+from scorelake.operators.joins import broadcast_threshold, lookup
 from scorelake.schemas import BIGINT, CLUSTER
 from scorelake.session import checkpoint
 
@@ -62,10 +62,13 @@ class Keys:
         return self._join(table, unique_on, "left_anti")
 
     def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ``table`` that may have one of the keys, and the rest. Neither takes a shuffle."""
+        """The rows of ``table`` that may have one of the keys, and the rest. Neither takes a shuffle.
+
+        No filter is built of far too many keys, nor in a session that has broadcasts off. Any row may then have one.
+        """
         if self.few:
             return self.matching(table), self.others(table)
-        if self.count > KEYS_PER_WORD * BROADCAST_KEYS:
+        if self.count > KEYS_PER_WORD * BROADCAST_KEYS or broadcast_threshold(table.sparkSession) <= 0:
             return table, table.limit(0)
         word, bits = self._hashed()
         probed = table.join(F.broadcast(self._filter), word == F.col("_word"), "left")
