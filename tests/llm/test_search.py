@@ -1,10 +1,13 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from scorelake.llm import search
 from scorelake.llm.search import SearchIndex
+from scorelake.llm.tasks import batch_of
 from tests.llm.corpus import ODD_TEXTS, Prose, documents, normal_words
 
 
@@ -35,3 +38,25 @@ def test_hits_equal_those_of_scoring_every_document(spark, monkeypatch, k, shard
     index = SearchIndex.build(documents(spark, texts).repartition(shards))
     found = index.search(documents(spark, queries).withColumnRenamed("doc_id", "query_id"), k)
     assert sorted(map(tuple, found.collect())) == list(by_scoring_every_document(texts, queries, k))
+
+
+def test_a_query_without_a_threshold_does_not_sort_the_whole_shard(monkeypatch):
+    prose, ranked, ranks = Prose(8), [], search._ranks
+    texts = [prose.text(prose.random.randint(1, 9)) for _ in range(1001)]
+    docs = batch_of(doc_id=np.arange(len(texts)), text=pa.array(texts))
+    (shard,), (query,) = search._index_batches([docs]), search._query_terms([docs[:1]])
+    _, lengths, terms, frequencies, *_ = search._unpack(search._SHARD_ARRAYS, shard)
+    holders = frequencies[np.searchsorted(terms, query["term"].to_numpy())]
+    weights = np.log1p((len(texts) - holders + 0.5) / (holders + 0.5))
+    weighted = batch_of(term=query["term"], weight=weights).to_pylist()
+    (block,) = search._block(pa.table({"query_id": [0], "score": [0.0], "terms": [weighted]})).to_batches()
+
+    def counted(groups, *order):
+        ranked.append(len(groups))
+        return ranks(groups, *order)
+
+    monkeypatch.setattr(search, "_ranks", counted)
+    hits = search._Shard(shard, search._Ranking(3, 1.2, 0.75, lengths.mean())).search(block).to_pydict()
+    expected = {doc: score for _, _, doc, score in by_scoring_every_document(texts, texts[:1], 3)}
+    assert dict(zip(hits["doc_id"], hits["score"], strict=True)) == expected
+    assert max(ranked) < len(texts) / 2
