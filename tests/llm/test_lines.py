@@ -196,3 +196,24 @@ def test_lines_that_repeat_a_few_words_are_not_aligned_with_strangers(monkeypatc
     links = variants._verify(outlined.append_column("tile", pa.array([0] * len(outlined))), 80)
     assert outlined["id"][-1] in links["line_a"]
     assert verified.count(False) < 50
+
+
+def one_tile(texts, level):
+    ids = np.arange(len(texts))
+    outlined = pa.concat_batches(list(variants._outline([batch_of(id=ids, group=ids, line=pa.array(texts))], 80)))
+    outlined = outlined.filter(outlined["level"].to_numpy() == level)
+    return outlined.append_column("tile", pa.array([0] * len(outlined)))
+
+
+def test_a_family_of_variants_takes_about_one_alignment_per_line(monkeypatch):
+    prose, verified = Prose(12), []
+    original = " ".join(prose.words(100))[:400]
+    tile = one_tile([corrupted(prose, original, 20, "scattered") for _ in range(200)], level=3)
+
+    def counted(firsts, seconds, percent):
+        verified.extend(firsts)
+        return are_similar(firsts, seconds, percent)
+
+    monkeypatch.setattr(variants, "are_similar", counted)
+    assert variants._verify(tile, 80)["line_b"].to_pylist() == [tile["id"][0].as_py()] * 199
+    assert len(verified) < 2 * len(tile)
