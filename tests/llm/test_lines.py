@@ -217,3 +217,30 @@ def test_a_family_of_variants_takes_about_one_alignment_per_line(monkeypatch):
     monkeypatch.setattr(variants, "are_similar", counted)
     assert variants._verify(tile, 80)["line_b"].to_pylist() == [tile["id"][0].as_py()] * 199
     assert len(verified) < 2 * len(tile)
+
+
+def test_long_lines_that_share_a_passage_are_aligned_side_by_side(monkeypatch):
+    prose = Prose(13)
+    passage = " ".join(prose.words(150))[:500]
+    texts = [passage.join(" ".join(prose.words(prose.random.randint(1, 18))) for _ in range(2)) for _ in range(24)]
+    pairs = list(combinations(texts, 2))
+    expected = [5 * edit_distance(*pair) <= max(map(len, pair)) for pair in pairs]
+
+    monkeypatch.setattr("scorelake.llm.edits.is_similar", lambda *_: pytest.fail("a pair was aligned by itself"))
+    assert are_similar(*np.array(pairs, object).T, 80).tolist() == expected
+    assert 20 < sum(expected) < len(pairs) - 20
+
+
+@pytest.mark.parametrize("length", [5, 64, 65, 320, 700])
+def test_the_last_allowed_edit_counts_at_either_end_of_a_line(length):
+    line, limit = "".join(Prose(14).random.choices("abé😀 ", k=length)), length // 5
+    pairs = [
+        (line, changed)
+        for count in (limit, limit + 1)
+        for changed in (line[count:], line[:-count], "x" * count + line[count:], line[:-count] + "x" * count)
+    ]
+    shifts = (limit // 2, limit // 2 + 1)
+    pairs += [(line, moved) for by in shifts for moved in (line[by:] + "x" * by, ("x" * by + line)[:length])]
+    expected = [edit_distance(*pair) <= limit for pair in pairs]
+    assert expected[:8] == [True] * 4 + [False] * 4
+    assert are_similar(*np.array(pairs * 8, object).T, 80).tolist() == expected * 8
