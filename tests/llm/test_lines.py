@@ -7,9 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scorelake.llm import lines, variants
+from scorelake.llm import bands, lines, variants
 from scorelake.llm.arrays import offsets_of
-from scorelake.llm.edits import Bigrams, are_similar, edit_distance, is_similar
+from scorelake.llm.edits import Bigrams, are_similar, edit_distance, is_similar, letter_counts, letters_fit
 from scorelake.llm.lines import remove_repeated_lines
 from scorelake.llm.simhash import BLOCKS, MAX_DISTANCE, candidates_among, fingerprints, may_have_candidate
 from scorelake.llm.sketches import BANDS, Bitmaps, bitmaps_of
@@ -244,3 +244,36 @@ def test_the_last_allowed_edit_counts_at_either_end_of_a_line(length):
     expected = [edit_distance(*pair) <= limit for pair in pairs]
     assert expected[:8] == [True] * 4 + [False] * 4
     assert are_similar(*np.array(pairs * 8, object).T, 80).tolist() == expected * 8
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("abé😀 ", max_size=12), min_size=1, max_size=8), st.integers(0, 100), st.sampled_from([1, 64]))
+def test_letters_rule_out_no_similar_pair(pieces, percent, repeats):
+    texts = np.array([head + piece * repeats for piece in pieces for head in ("", pieces[0])], object)
+    left, right = np.indices((len(texts), len(texts))).reshape(2, -1)
+    similar = [is_similar(*pair, percent) for pair in zip(texts[left], texts[right], strict=True)]
+    assert letters_fit(letter_counts(texts), np.array(list(map(len, texts))), left, right, percent)[similar].all()
+
+
+def test_lines_that_repeat_a_few_words_bring_few_strangers_out_of_a_bucket():
+    prose = Prose(15)
+    stutters = ["".join(f"{word} " * 150 for word in prose.words(3))[:800] for _ in range(60)]
+    texts = [*stutters, *(" ".join(prose.words(250))[:800] for _ in range(400))]
+    texts.append(corrupted(prose, texts[-1], 80, "scattered"))
+    ids = np.arange(len(texts))
+    pieces = pa.Table.from_batches(bands.sketch_lines([batch_of(id=ids, group=ids, line=pa.array(texts))], [4], 80))
+    found = set(bands.find_candidates(pieces, 80)["line_id"].to_pylist()) - set(range(len(stutters)))
+    assert found >= set(ids[-2:]) and len(found) < 20
+
+
+def test_the_parts_of_a_family_are_merged_even_if_chance_pairs_chain_all_families(spark, monkeypatch):
+    monkeypatch.setattr(variants, "TILE_LINES", 30)
+    families = [set(range(first, first + 20)) for first in range(0, 400, 20)]
+    buckets = [family - {absent} for family in families for absent in sorted(family)[:5]]
+    buckets += [{last, last + 1} for last in range(19, 399, 20)]
+    members = [(bucket, id_) for bucket, ids in enumerate(buckets) for id_ in ids]
+    merged = {}
+    for bucket, id_ in variants._merged(spark.createDataFrame(members, "bucket long, id long")).collect():
+        merged.setdefault(bucket, set()).add(id_)
+    assert all(any(ids <= together for together in merged.values()) for ids in buckets)
+    assert sum(map(len, merged.values())) < len(members) / 2
