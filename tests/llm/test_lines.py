@@ -277,3 +277,35 @@ def test_the_parts_of_a_family_are_merged_even_if_chance_pairs_chain_all_familie
         merged.setdefault(bucket, set()).add(id_)
     assert all(any(ids <= together for together in merged.values()) for ids in buckets)
     assert sum(map(len, merged.values())) < len(members) / 2
+
+
+@pytest.mark.parametrize(("level", "length"), [(0, 50), (2, 200), (3, 500), (4, 900), (0, 9000)])
+@pytest.mark.parametrize("percent", [60, 80, 100])
+def test_a_large_bucket_gives_every_candidate_once_in_few_passes(monkeypatch, level, length, percent):
+    prose, passes = Prose(16), []
+    originals = [" ".join(prose.words(length // 3))[: length - number % 20] for number in range(50)]
+    texts = [corrupted(prose, line, len(line) // 8, "scattered") for line in originals * 10] + originals * 2
+    bitmaps = Bitmaps(bitmaps_of(texts, level), np.array(list(map(len, texts))), level, percent)
+    left, right = np.triu_indices(len(texts), 1)
+    expected = (left << 32 | right)[bitmaps.lengths_fit(left, right) & bitmaps.overlap(left, right)]
+
+    judge = Bitmaps._share_enough
+    monkeypatch.setattr(Bitmaps, "_share_enough", lambda *pairs: passes.append(1) or judge(*pairs))
+    pairs = bitmaps.candidates(np.zeros(len(texts), np.int64), np.arange(len(texts)))
+    found = np.concatenate([np.minimum(*pair) << 32 | np.maximum(*pair) for pair in pairs])
+    assert len(expected) > 0 and np.array_equal(np.sort(found), expected)
+    assert len(passes) < len(texts) / 5
+
+
+def test_lines_that_are_connected_already_are_not_screened_again(monkeypatch):
+    prose, screened, screen = Prose(17), [], Bigrams.may_be_similar
+    original = " ".join(prose.words(100))[:400]
+    tile = one_tile([corrupted(prose, original, 20, "scattered") for _ in range(2000)], level=3)
+
+    def counted(bigrams, left, right, percent):
+        screened.append(len(left))
+        return screen(bigrams, left, right, percent)
+
+    monkeypatch.setattr(Bigrams, "may_be_similar", counted)
+    assert len(variants._verify(tile, 80)) == len(tile) - 1
+    assert sum(screened) < len(tile) ** 2 / 6
