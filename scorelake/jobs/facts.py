repair_missed_windows: group interactions with one sort, not three

Symptom: Tasks that build or mend the question fact hold their rows several times over, which spills on large tables.
Evidence: The hourly parts are already sorted by key, yet both halves of the hash aggregate that lists them fall back to sorts of their own. On 0.11 GB that stage is the costliest, at 56 CPU s.
Fix: While the fact is built or mended, let Spark replace the hash aggregate with a sort aggregate that reuses the existing order.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 2444 -> 1854 s, shuffle 7.55 -> 5.40 GB, spill 0.27 -> 0.00 GB, read 7.83 -> 7.87 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 606 -> 377 MB; at 6 GB of input CPU 9384 -> 7855 s, shuffle 39.42 -> 33.10 GB, spill 4.67 -> 0.00 GB, read 48.57 -> 48.75 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 912 -> 805 MB; with hot keys, at 1 GB of input CPU 2550 -> 2226 s, shuffle 9.42 -> 7.14 GB, spill 0.42 -> 0.00 GB, read 8.44 -> 8.49 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 1056 -> 504 MB.

@@ -5,6 +5,7 @@ answers that have arrived in the meantime.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from scorelake.operators.interactions import (
 from scorelake.operators.keys import Keys
 from scorelake.operators.submissions import submission_funnel
 from scorelake.schemas import ATTEMPT_KEY, BIGINT, INTERACTION_KEY
-from scorelake.session import COMPACT_PARQUET, checkpoint, write_scratch_table
+from scorelake.session import COMPACT_PARQUET, checkpoint, setting, write_scratch_table
 from scorelake.sources.tables import Sources
 from scorelake.sources.warehouse import Warehouse
 
@@ -46,7 +47,8 @@ class Extract:
 
 def build_interactions(warehouse: Warehouse, sources: Sources) -> None:
     """Replace the question interaction fact with that of all answers."""
-    warehouse[schemas.INTERACTION_FACT].replace(interactions_with_hours(sources.answers, sources.questions))
+    with _reusing_order(warehouse):
+        warehouse[schemas.INTERACTION_FACT].replace(interactions_with_hours(sources.answers, sources.questions))
 
 
 def store_interactions(warehouse: Warehouse, sources: Sources, answers: Extract) -> None:
@@ -80,7 +82,8 @@ def rebuild_interactions(warehouse: Warehouse, sources: Sources, answers: DataFr
     keys = _hours_of(answers, INTERACTION_KEY)
     if keys.count:
         fresh = hourly_interactions(_answers_in(sources, keys), sources.questions.where(keys.in_range("question_id")))
-        warehouse[schemas.INTERACTION_FACT].merge(fresh.withColumn("fresh", F.lit(True)), combine)
+        with _reusing_order(warehouse):
+            warehouse[schemas.INTERACTION_FACT].merge(fresh.withColumn("fresh", F.lit(True)), combine)
 
 
 def build_summaries(warehouse: Warehouse, sources: Sources) -> None:
@@ -169,6 +172,14 @@ def compact_appended_interactions(warehouse: Warehouse) -> None:
     appended.replace(compact_interactions(appended.stored()))
 
 
+def _reusing_order(warehouse: Warehouse) -> AbstractContextManager[None]:
+    """Let Spark put hourly parts together as they pass, where they are in order of their key already.
+
+    Its hash aggregate for lists would sort them twice more, while the task still holds the sort before.
+    """
+    return setting(warehouse.spark, "spark.sql.execution.replaceHashWithSortAgg", "true")
+
+
 def _overlaps(window: TimeWindow) -> Column:
     """Whether an interaction may have answers within the window."""
     return (F.col(_FIRST) < timestamp_literal(window.end)) & (F.col(_LAST) >= timestamp_literal(window.start))

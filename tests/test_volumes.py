@@ -138,3 +138,12 @@ def test_a_refresh_groups_the_answers_by_question_once(spark, warehouse, term_di
 
 def test_answers_meet_their_session_and_submission_in_one_shuffle(run):
     assert rows_shuffled(run("extract_enriched_answers")) < 1.5 * ANSWERS
+
+
+def test_building_the_question_fact_reuses_the_order_of_its_hourly_parts(spark, warehouse, term_dir, tmp_path):
+    sources = Sources.parquet(spark, term_dir)
+    events = events_of(spark, lambda: facts.build_interactions(warehouse, sources), tmp_path / "log")
+    metrics = {metric["Name"] for event in events for metric in event.get("Stage Info", {}).get("Accumulables", ())}
+    assert "sort time" in metrics
+    assert "number of sort fallback tasks" not in metrics
+    assert warehouse[schemas.INTERACTION_FACT].read().count() == ANSWERS
