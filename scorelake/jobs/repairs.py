repair_missed_windows: join only the repaired rows for the report

Symptom: The gap report shuffles and sorts both whole facts, before and after the repair, so its tasks grow with all history and not with the gaps.
Evidence: On 0.11 GB it shuffled 7.75 million rows of the question fact to report on 108,000, in the query's largest task (84 MB).
Fix: Cut both versions of each fact down to the keys of the missed answers before the joins.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 2444 -> 1854 s, shuffle 7.55 -> 5.40 GB, spill 0.27 -> 0.00 GB, read 7.83 -> 7.87 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 606 -> 377 MB; at 6 GB of input CPU 9384 -> 7855 s, shuffle 39.42 -> 33.10 GB, spill 4.67 -> 0.00 GB, read 48.57 -> 48.75 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 912 -> 805 MB; with hot keys, at 1 GB of input CPU 2550 -> 2226 s, shuffle 9.42 -> 7.14 GB, spill 0.42 -> 0.00 GB, read 8.44 -> 8.49 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 1056 -> 504 MB.

@@ -101,6 +101,9 @@ def _gap_report(
     gaps: DataFrame, missed: DataFrame, spec: TableSpec, before: DataFrame, after: DataFrame, counter: str
 ) -> DataFrame:
     key = list(spec.key)
+    # Both versions of the fact hold all history. Only rows that may have missed answers go into the joins.
+    keys = Keys(missed, key)
+    before, after = (keys.split(stored)[0] for stored in (before, after))
     touched = missed.groupBy("window_start", *key).count().join(after, key)
     figures = (
         touched.join(before.select(*key, F.lit(True).alias("known")), key, "left")

@@ -47,6 +47,21 @@ def test_a_gap_is_filled_and_recorded_once(platform, warehouse):
     assert folders(warehouse) == before
 
 
+def test_a_repair_counts_repeated_answers_and_none_with_a_null_key(platform):
+    repeated, sessionless = answer(2, "10:10"), answer(3, "10:20", question=2, session=None)
+    unattributable = [answer(4, "10:30", student=None), answer(5, "10:40", test=None)]
+    platform.add(answers=[answer(1, "09:10", None), repeated, repeated, sessionless, *unattributable])
+    for start in (9, 11, 13):
+        load(platform, start, start + 1)
+
+    assert rows_of(repairs.repair_gaps(platform.env)) == [
+        (INTERACTION_FACT.name, at("10:00"), at("11:00"), 3, 2, 1, 4),
+        (INTERACTION_FACT.name, at("12:00"), at("13:00"), 0, 0, 0, 0),
+        (SUMMARY_FACT.name, at("10:00"), at("11:00"), 2, 1, 0, 3),
+        (SUMMARY_FACT.name, at("12:00"), at("13:00"), 0, 0, 0, 0),
+    ]
+
+
 def test_corrected_keys_regrade_what_is_stored_and_hold_for_later_loads(spark, platform):
     platform.add(answers=[answer(1, "09:10", "C"), answer(2, "10:10", "C"), answer(3, "10:20", "B", question=2)])
     load(platform, 9, 11)

@@ -6,15 +6,26 @@ from itertools import product
 import pytest
 
 from scorelake import schemas
-from scorelake.jobs import facts
+from scorelake.jobs import facts, repairs
 from scorelake.jobs.dashboard import refresh_tabs
+from scorelake.jobs.environment import Environment
 from scorelake.operators import keys
 from scorelake.operators.arrivals import arrived_before, with_arrival
 from scorelake.operators.keys import Keys
 from scorelake.plans.catalog import named_queries
 from scorelake.plans.defaults import AS_OF
 from scorelake.sources.tables import Sources
-from tests.support import assert_same_table, events_of, rows_of, rows_shuffled, run_sql, settings, write_tables
+from tests.support import (
+    assert_same_table,
+    at,
+    events_of,
+    frame,
+    rows_of,
+    rows_shuffled,
+    run_sql,
+    settings,
+    write_tables,
+)
 from tests.test_named_queries import STATEMENTS
 
 ATTEMPTS, QUESTIONS = 600, 50
@@ -147,3 +158,22 @@ def test_building_the_question_fact_reuses_the_order_of_its_hourly_parts(spark,
     assert "sort time" in metrics
     assert "number of sort fallback tasks" not in metrics
     assert warehouse[schemas.INTERACTION_FACT].read().count() == ANSWERS
+
+
+@pytest.mark.parametrize("limit", [1000, 40])
+def test_the_report_of_a_repair_shuffles_only_rows_of_its_gaps(
+    spark, warehouse, term_dir, tmp_path, monkeypatch, limit
+):
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", limit)
+    env, jobs = Environment(warehouse, term_dir), (schemas.INTERACTION_FACT.name, schemas.SUMMARY_FACT.name)
+    loaded = env.sources().answers.where("answered_at NOT BETWEEN '2024-05-06 10:00' AND '2024-05-06 11:00'")
+    for build in (facts.build_interactions, facts.build_summaries):
+        build(warehouse, env.sources().replacing(answers=loaded))
+    windows = product(jobs, [(datetime(2024, 4, 1), at("10:00")), (at("11:00"), AS_OF)])
+    runs = [(number, job, *window, schemas.SUCCESS, AS_OF) for number, (job, window) in enumerate(windows)]
+    warehouse[schemas.ETL_RUNS].replace(frame(spark, schemas.ETL_RUNS, runs))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        report = repairs.repair_gaps(env)
+        assert rows_shuffled(events_of(spark, report.collect, tmp_path / "log")) < ANSWERS / 20
+    assert rows_of(report) == [(job, at("10:00"), at("11:00"), 50, rows, rows, 50) for job, rows in zip(jobs, (50, 1))]
