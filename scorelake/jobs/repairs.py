@@ -68,7 +68,7 @@ def repair_gaps(env: Environment) -> DataFrame:
         if not gaps.isEmpty():
             # Hours are rebuilt whole, but must not take in answers from before the first run or after the last.
             spanned = answers_during(sources.answers, own).drop("window_start")
-            rebuild(env.warehouse, sources.replacing(answers=spanned), missed)
+            rebuild(env.warehouse.for_repairs(), sources.replacing(answers=spanned), missed)
             record_successes(env.warehouse, gaps)
         reports.append(_gap_report(gaps, missed, spec, before, env.warehouse[spec].read(), counter))
     return stack(reports)
@@ -87,14 +87,15 @@ def regrade(env: Environment, corrections: DataFrame) -> None:
         return
     env.warehouse[schemas.KEY_CORRECTIONS].upsert(corrections, questions)
 
-    fact, progress = env.warehouse[schemas.INTERACTION_FACT], env.warehouse[schemas.ATTEMPT_PROGRESS]
+    warehouse = env.warehouse.for_repairs()
+    fact, progress = warehouse[schemas.INTERACTION_FACT], warehouse[schemas.ATTEMPT_PROGRESS]
     parts = Directory(corrections).lookup(taken_apart(fact.matching(questions)))
     fact.upsert(put_together(parts.withColumn("is_correct", matches_key("final_answer_option"))), questions)
 
     # A score counts every answer, so the loaded hours of the affected attempts are graded again.
     sources = env.sources()
     loaded = progress.matching(Keys.of(questions.matching(sources.answers), schemas.ATTEMPT_KEY))
-    rebuild_summaries(env.warehouse, sources, loaded.withColumnRenamed("first_answer_time", "answered_at"))
+    rebuild_summaries(warehouse, sources, loaded.withColumnRenamed("first_answer_time", "answered_at"))
 
 
 def _gap_report(

@@ -19,16 +19,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.schemas import DAY
-from scorelake.session import COMPACT_PARQUET
+from scorelake.session import COMPACT_PARQUET, setting
 
 # Stands for all partitions among those that a write replaces.
 EVERYTHING = "everything"
 
 _PARTITION = f"{DAY}="
 _REPLACES = "_replaces-"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # Readers skip whole pages by their least and greatest ids, so short pages let them skip more.
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "parquet.page.row.count.limit": 1000}
+_WRITE_OPTIONS = {_MARK_SUCCESS: True, "parquet.page.row.count.limit": 1000}
 
 
 class _Write(NamedTuple):
@@ -84,12 +85,19 @@ class TableFolder:
             all_replaced |= EVERYTHING in write.replaces
         return sorted(folders)
 
-    def write(self, rows: DataFrame, replaces: Iterable[str], batch: str | None = None) -> None:
-        """Add ``rows`` by their ``day`` column, in place of all earlier rows of the partitions in ``replaces``."""
+    def write(
+        self, rows: DataFrame, replaces: Iterable[str], batch: str | None = None, copied: DataFrame | None = None
+    ) -> None:
+        """Add ``rows`` by their ``day`` column, in place of all earlier rows of the partitions in ``replaces``.
+
+        The ``copied`` rows come straight from the table's files. They go first, and count only together with ``rows``.
+        """
         number = 1 + max((int(name.partition("-")[0]) for name in self._write_names()), default=0)
         folder = f"{self._path}/{number:08d}-{uuid.uuid4().hex[:8]}" + (f".{batch}" if batch else "")
         for day in replaces:
             self._files.mkdirs(self._hadoop_path(f"{folder}/{_REPLACES}{day}"))
+        if copied is not None:
+            _copy_file_by_file(copied, folder)
         rows.write.options(**COMPACT_PARQUET, **_WRITE_OPTIONS).parquet(folder, mode="append", partitionBy=DAY)
 
     def _writes(self, suffix: str = "") -> Iterator[_Write]:
@@ -114,5 +122,19 @@ class TableFolder:
         return [status.getPath().getName() for status in self._files.listStatus(path)]
 
 
+def _copy_file_by_file(rows: DataFrame, folder: str) -> None:
+    """Write stored rows as they are read, without a sort and without marking the folder as finished.
+
+    A file holds one partition and is in order, so nothing needs sorting as long as no task reads two files.
+    Spark leaves out its own sort by partition only if a task is allowed several open writers.
+    """
+    spark, options = rows.sparkSession, COMPACT_PARQUET | _WRITE_OPTIONS | {_MARK_SUCCESS: False}
+    with (
+        setting(spark, "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")),
+        setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"),
+    ):
+        rows.write.options(**options).parquet(folder, mode="append", partitionBy=DAY)
+
+
 def _after_prefix(names: Iterable[str], prefix: str) -> set[str]:
     return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}

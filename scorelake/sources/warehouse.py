@@ -29,12 +29,16 @@ class Table:
 
     Changes that would count twice if repeated take a ``batch`` name. The name is committed together
     with the rows, and a batch that the table already holds is skipped.
+
+    With ``merge_files``, a change sorts the untouched rows of its partitions into fewer files, as frequent
+    changes need. Without, it copies them file by file, so that no task has to hold them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, *, merge_files: bool = True) -> None:
         self.spec = spec
         self.folder = TableFolder(spark, path)
         self._spark = spark
+        self._merge_files = merge_files
         self._unique_on = spec.key if spec.unique else ()
         self._last_opened: tuple[list[str], DataFrame] | None = None
 
@@ -183,25 +187,32 @@ class Table:
             # A quiet partition gets one file, and a busy one is split over many tasks.
             rows = rows.hint("rebalance", DAY)
         if kept is not None:
-            rows = stack([self._declared_columns(kept).withColumn(DAY, self._partition()), rows])
+            kept = self._declared_columns(kept).withColumn(DAY, self._partition())
+            if self._merge_files:
+                rows, kept = stack([kept, rows]), None
         if CLUSTER in self.spec.key:
             rows = rows.sortWithinPartitions(DAY, CLUSTER, *(name for name in self.spec.key if name != CLUSTER))
-        self.folder.write(rows, replaces, batch)
+        self.folder.write(rows, replaces, batch, copied=kept)
 
 
 class Warehouse:
     """A folder of tables. ``warehouse[spec]`` is the table of that spec, existing or not."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, *, merge_files: bool = True) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._merge_files = merge_files
         self._tables: dict[str, Table] = {}
 
     def __getitem__(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:
-            self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec)
+            self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec, merge_files=self._merge_files)
         return self._tables[spec.name]
 
+    def for_repairs(self) -> "Warehouse":
+        """The same tables, for rare changes to a few rows all over their history. These don't merge files."""
+        return Warehouse(self.spark, self.root, merge_files=False)
+
     def tables(self) -> list[Table]:
         """The tables that exist."""
         return [self[spec] for spec in TABLES.values() if self[spec].exists()]

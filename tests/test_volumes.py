@@ -177,3 +177,16 @@ def test_the_report_of_a_repair_shuffles_only_rows_of_its_gaps(
         report = repairs.repair_gaps(env)
         assert rows_shuffled(events_of(spark, report.collect, tmp_path / "log")) < ANSWERS / 20
     assert rows_of(report) == [(job, at("10:00"), at("11:00"), 50, rows, rows, 50) for job, rows in zip(jobs, (50, 1))]
+
+
+def test_regrading_does_not_hold_the_rows_that_it_leaves_alone(spark, warehouse, term_dir, tmp_path):
+    env = Environment(warehouse, term_dir)
+    facts.build_interactions(warehouse, env.sources())
+    corrections = frame(spark, schemas.KEY_CORRECTIONS, [(1, "B")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        events = events_of(spark, lambda: repairs.regrade(env, corrections), tmp_path / "log")
+    tasks = [event for event in events if "Task Metrics" in event]
+    streaming = [task for task in tasks if all(m["Name"] != "peak memory" for m in task["Task Info"]["Accumulables"])]
+    assert sum(task["Task Metrics"]["Output Metrics"]["Records Written"] for task in streaming) > 0.99 * ANSWERS
+    stored = warehouse[schemas.INTERACTION_FACT].read()
+    assert (stored.count(), stored.where("question_id = 1 AND is_correct").count()) == (ANSWERS, ATTEMPTS / 10)

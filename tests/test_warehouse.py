@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from scorelake.operators import keys
 from scorelake.operators.frames import keep_latest
 from scorelake.operators.keys import Keys
-from scorelake.schemas import ANSWERS, SUBMISSIONS
+from scorelake.schemas import ANSWERS, DISTINCT_ANSWERS, SUBMISSIONS
 from scorelake.sources.tables import SchemaMismatch
 from scorelake.sources.warehouse import Warehouse
 from tests.support import answer, at, events_of, frame, hours, in_order, rows_of, rows_shuffled, settings
@@ -153,3 +154,32 @@ def test_the_untouched_rows_of_a_large_partition_are_not_shuffled(spark, warehou
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert rows_shuffled(events_of(spark, lambda: upsert(table, answers(moved)), tmp_path / "log")) < 100
     assert rows_of(table.read()) == in_order([moved, *stored[1:]])
+
+
+def test_a_repair_is_all_or_nothing_and_keeps_odd_rows(spark, warehouse, table, answers, few_or_many_keys):
+    odd, moved = [STORED[1], answer(None, "12:00", None, day=1)], answer(1, "11:00", day=2)
+    table.append(answers(*odd), "odd")
+    repaired = warehouse.for_repairs()[ANSWERS]
+    doomed = answers(moved).withColumn("test_id", F.raise_error("lost").cast("bigint"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        touched = Keys(answers(moved, UNDATED), ANSWERS.key)
+        with pytest.raises(SparkRuntimeException):
+            repaired.upsert(doomed, touched)
+        assert rows_of(table.read()) == in_order([*STORED, *odd])
+        repaired.upsert(answers(moved, UNDATED), touched)
+    assert rows_of(table.read()) == in_order([moved, *STORED[1:], *odd])
+
+
+def test_a_repair_leaves_every_file_in_order_of_its_tests(spark, warehouse):
+    def rows(tests):
+        return frame(spark, DISTINCT_ANSWERS, [(1, test, 1, 1, "A", at("10:00"), at("10:00")) for test in tests])
+
+    table = warehouse.for_repairs()[DISTINCT_ANSWERS]
+    for first in range(3):
+        table.append(rows(range(first, 30, 3)), f"batch-{first}")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1", "spark.sql.files.openCostInBytes": "0"}):
+        upsert(table, rows([20, 10]))
+    files = [file for folder in table.folder.current()["2024-05-06"] for file in Path(folder).glob("*.parquet")]
+    tests = [pq.ParquetFile(file).read()["test_id"].to_pylist() for file in files]
+    assert all(of_file == sorted(of_file) for of_file in tests)
+    assert sorted(test for of_file in tests for test in of_file) == list(range(30))
