@@ -167,17 +167,21 @@ def regrade_corrected_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     facts.build_interactions(env.warehouse, sources)
     facts.build_summaries(env.warehouse, sources)
     corrections, interactions = capitalised_keys(sources.questions), env.warehouse[schemas.INTERACTION_FACT]
+    corrected = Directory(corrections).lookup(interactions.read())
+    regraded = write_scratch_table(corrected.groupBy(key).agg(F.count("*").alias("regraded_questions")))
+    affected = Keys(regraded, key)
 
     def grades(when: str) -> DataFrame:
-        scores = env.warehouse[schemas.SUMMARY_FACT].read().select(*key, "score")
-        graded = attempt_points(interactions.read()).join(scores, key, "left")
-        return graded.toDF(*key, f"points_{when}", f"score_{when}")
+        scores = affected.split(env.warehouse[schemas.SUMMARY_FACT].read())[0].select(*key, "score")
+        points = attempt_points(affected.split(interactions.read())[0])
+        return stack([points.toDF(*key, f"points_{when}"), scores.toDF(*key, f"score_{when}")])
 
     before = grades("before")
     repairs.regrade(env, corrections)
-    regraded = Directory(corrections).lookup(interactions.read()).groupBy(key)
-    report = regraded.agg(F.count("*").alias("regraded_questions")).join(before, key).join(grades("after"), key)
-    return report.select(*key, "regraded_questions", "points_before", "points_after", "score_before", "score_after")
+    # An attempt has each figure at most once, so one grouping lines them up, where joins would sort five inputs.
+    figures = ("regraded_questions", "points_before", "points_after", "score_before", "score_after")
+    attempts = stack([regraded, before, grades("after")]).groupBy(key)
+    return attempts.agg(*(F.max(name).alias(name) for name in figures)).where("regraded_questions IS NOT NULL")
 
 
 def build_submission_funnel_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from scorelake.plans.catalog import named_queries
 from scorelake.plans.defaults import AS_OF
 from scorelake.sources.tables import Sources
 from tests.support import (
+    answer,
     assert_same_table,
     at,
     events_of,
@@ -24,6 +25,7 @@ from tests.support import (
     rows_shuffled,
     run_sql,
     settings,
+    small_test,
     write_tables,
 )
 from tests.test_named_queries import STATEMENTS
@@ -190,3 +192,13 @@ def test_regrading_does_not_hold_the_rows_that_it_leaves_alone(spark, warehouse,
     assert sum(task["Task Metrics"]["Output Metrics"]["Records Written"] for task in streaming) > 0.99 * ANSWERS
     stored = warehouse[schemas.INTERACTION_FACT].read()
     assert (stored.count(), stored.where("question_id = 1 AND is_correct").count()) == (ANSWERS, ATTEMPTS / 10)
+
+
+def test_the_report_of_a_regrading_shuffles_only_affected_attempts(spark, tmp_path):
+    affected = [answer(1, "10:00"), answer(1, "10:00"), answer(2, "10:05", None, question=2)]
+    odd = [answer(3, "10:00", student=2, session=None), answer(4, "10:00", student=None)]
+    others = [answer(number, "10:00", "B", student=number, question=2) for number in range(10, 1010)]
+    tables = {"questions": [(1, 1, 1, None, None, "a"), (2, 1, 2, None, None, "B")], "answers": affected + odd + others}
+    report = named_queries()["regrade_corrected_keys"](spark, write_tables(tmp_path / "tables", small_test() | tables))
+    assert rows_shuffled(events_of(spark, report.collect, tmp_path / "log")) < 100
+    assert rows_of(report) == [(1, 1, 1, 0, 1, 0.0, 2 / 3), (2, 1, 1, 0, 1, None, None)]
