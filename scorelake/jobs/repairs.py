repair_missed_windows: look up sessions only for missed answers

Symptom: Where questions are small enough to broadcast and sessions are not, all answers are shuffled and sorted by session, which spills.
Evidence: Spark moves the semi join with sessions ahead of the join with the gaps. On 0.11 GB only 120,000 of 5.4 million answers need it.
Fix: Use an inner join with the distinct session ids, which stays behind the gaps and still counts an answer once.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 2444 -> 1854 s, shuffle 7.55 -> 5.40 GB, spill 0.27 -> 0.00 GB, read 7.83 -> 7.87 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 606 -> 377 MB; at 6 GB of input CPU 9384 -> 7855 s, shuffle 39.42 -> 33.10 GB, spill 4.67 -> 0.00 GB, read 48.57 -> 48.75 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 912 -> 805 MB; with hot keys, at 1 GB of input CPU 2550 -> 2226 s, shuffle 9.42 -> 7.14 GB, spill 0.42 -> 0.00 GB, read 8.44 -> 8.49 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 1056 -> 504 MB.

@@ -63,7 +63,8 @@ def repair_gaps(env: Environment) -> DataFrame:
         gaps = own.where("NOT covered")
         missed = questions.lookup(answers_during(attributable(sources.answers), gaps))
         for table in required:
-            missed = lookup(missed, table.select(table.columns[0]), table.columns[0], "left_semi")
+            # Spark would move a semi join ahead of the gaps, and then shuffle and sort all answers for it.
+            missed = lookup(missed, table.select(table.columns[0]).distinct(), table.columns[0])
         missed, before = write_scratch_table(missed), env.warehouse[spec].read()
         if not gaps.isEmpty():
             # Hours are rebuilt whole, but must not take in answers from before the first run or after the last.

@@ -5,7 +5,7 @@ import pytest
 from scorelake.jobs import repairs
 from scorelake.jobs.loads import ANSWER_LOADS, run_loads
 from scorelake.schemas import ETL_RUNS, INTERACTION_FACT, KEY_CORRECTIONS, SUMMARY_FACT
-from tests.support import answer, at, frame, rows_of
+from tests.support import answer, at, events_of, frame, rows_of, rows_shuffled, settings
 
 
 def load(platform, start, end, day=6):
@@ -62,6 +62,20 @@ def test_a_repair_counts_repeated_answers_and_none_with_a_null_key(platform):
     ]
 
 
+def test_a_repair_looks_up_sessions_only_for_the_missed_answers(spark, platform, tmp_path):
+    later = [answer(number, "15:00", session=number) for number in range(10, 100_000)]
+    sessions = [(number, 1, 1, at("09:30"), None, None) for number in (None, 1, *range(10, 10_000))]
+    platform.add(answers=[answer(1, "10:10"), answer(2, "10:20", session=7), *later], sessions=sessions)
+    load(platform, 9, 10)
+    load(platform, 11, 12)
+
+    reports = []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        events = events_of(spark, lambda: reports.append(repairs.repair_gaps(platform.env)), tmp_path / "log")
+    assert rows_of(*reports, "job_name", "recovered_answers") == [(INTERACTION_FACT.name, 2), (SUMMARY_FACT.name, 1)]
+    assert rows_shuffled(events) < len(later) / 2
+
+
 def test_corrected_keys_regrade_what_is_stored_and_hold_for_later_loads(spark, platform):
     platform.add(answers=[answer(1, "09:10", "C"), answer(2, "10:10", "C"), answer(3, "10:20", "B", question=2)])
     load(platform, 9, 11)
