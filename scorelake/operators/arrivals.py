@@ -39,11 +39,19 @@ def arrived_before(rows: DataFrame, log: DataFrame, own_time: str, moment: datet
     """
     key, bound = log.columns[:1], timestamp_literal(moment)
     earlier = (F.col(own_time) < bound).eqNullSafe(True)
-    delivered_since = Keys(log.where(F.col("arrived_at") >= bound), key).matching(rows, key)
-    ids = Keys.of(stack([delivered_since, rows.where(~earlier)]), key)
+    lowest, highest, all_earlier = rows.agg(F.min(*key), F.max(*key), F.every(earlier)).first()
+    # This drops no row. But where the rows are a window of a table, scans can skip by their ids, unlike by their times.
+    rows = rows.where(F.col(*key).between(lowest, highest) | F.col(*key).isNull())
+
+    delivered_since = Keys(checkpoint(log.where(F.col("arrived_at") >= bound).select(*key)), key).matching(rows, key)
+    ids = Keys.of(delivered_since if all_earlier else stack([delivered_since, rows.where(~earlier)]), key)
+    deliveries, in_time = ids.split(log)[0], F.col("arrived_at") < bound
+    if ids.few:
+        # Only the first delivery of each id is broadcast, and one pass over the rows settles them all.
+        return with_arrival(rows, F.broadcast(deliveries), own_time).where(in_time).select(*rows.columns)
     doubtful, others = ids.split(rows)
-    timed = with_arrival(doubtful, ids.split(log)[0], own_time)
-    return stack([others.where(earlier), timed.where(F.col("arrived_at") < bound).drop("arrived_at")])
+    timed = with_arrival(doubtful, deliveries, own_time)
+    return stack([others.where(earlier), timed.where(in_time).drop("arrived_at")])
 
 
 def late_answers(answers: DataFrame) -> DataFrame:

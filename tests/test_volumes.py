@@ -22,6 +22,7 @@ from tests.support import (
     events_of,
     frame,
     rows_of,
+    rows_read,
     rows_shuffled,
     run_sql,
     settings,
@@ -111,6 +112,27 @@ def test_a_row_is_known_by_its_first_delivery_or_else_by_its_own_time(spark, mon
     assert rows_of(arrived_before(rows, log, "own", times[2])) == rows_of(expected, "id", "own")
 
 
+@pytest.mark.parametrize("limit", [1000, 1])
+def test_judging_a_window_by_arrival_scans_the_whole_table_once(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", limit)
+    history = spark.range(10_000).selectExpr("id", "TIMESTAMP_NTZ '2024-04-01 10:00:00' AS own")
+    on_time, late, later, again, unlogged = range(10_000, 10_005)
+    recent = [(id_, at("09:30")) for id_ in (None, on_time, on_time, late, late, later, again, unlogged)]
+    history.union(spark.createDataFrame(recent, "id bigint, own timestamp_ntz")).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows")).where("month(own) = 5")
+    deliveries = [(on_time, "09:31"), (late, "10:00"), (later, "12:00"), (again, "09:40"), (again, "11:00")]
+    log = spark.createDataFrame([(id_, at(clock)) for id_, clock in deliveries], "id bigint, arrived_at timestamp_ntz")
+
+    known = []
+
+    def judge():
+        known.extend(id_ for (id_,) in rows_of(arrived_before(rows, log, "own", at("10:00")), "id"))
+
+    events = events_of(spark, judge, tmp_path / "log")
+    assert known == [None, on_time, on_time, again, unlogged]
+    assert rows_read(events) < 10_100
+
+
 def test_a_look_back_shuffles_only_doubtful_answers_to_meet_their_deliveries(run):
     # Once to be grouped, once to be written and once to meet the summaries.
     assert rows_shuffled(run("load_with_look_back")) < 4.5 * ANSWERS
