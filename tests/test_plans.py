@@ -6,13 +6,13 @@ import pytest
 
 from scorelake import schemas
 from scorelake.jobs import facts
-from scorelake.jobs.loads import ANSWER_LOADS, run_loads
+from scorelake.jobs.loads import ANSWER_LOADS, load_with_look_back, run_loads
 from scorelake.operators.attempts import accuracy_fact, attempt_scores
 from scorelake.operators.students import accuracy_over_time
 from scorelake.plans import dashboard, kpis, questions, sessions, students
 from scorelake.sources.tables import Sources
 from scorelake.streaming.facts import keep_interaction_fact
-from tests.support import answer, events_of, final_plan, frame, rows_read, rows_shuffled, settings
+from tests.support import answer, at, events_of, final_plan, frame, rows_read, rows_shuffled, settings
 
 
 @pytest.mark.parametrize(
@@ -90,6 +90,14 @@ def test_the_loads_scan_the_source_of_answers_once(spark, platform, tmp_path):
     assert 5000 <= rows_read(events_of(spark, lambda: load_an_hour(platform), tmp_path / "log")) < 5200
 
 
+def test_a_first_look_back_searches_for_the_earliest_answer_once(spark, platform, tmp_path):
+    platform.add(answers=[answer(0, "08:00"), *(answer(number, "12:00") for number in range(1, 5000))])
+    events = events_of(spark, lambda: load_with_look_back(platform.env, at("11:00"), 3), tmp_path / "log")
+    assert platform.stored(schemas.SUMMARY_FACT, "questions_answered") == [(1,)]
+    # Once for the earliest answer and once for the extract.
+    assert rows_read(events) < 2 * 5000 + 200
+
+
 @pytest.mark.parametrize("stuck", [0, 30_000])
 def test_building_the_question_fact_shuffles_once_to_group_and_once_to_write(spark, platform, tmp_path, stuck):
     answers = history(spark, 5000).union(history(spark, 1).crossJoin(spark.range(stuck)).drop("id"))
